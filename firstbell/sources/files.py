@@ -1,0 +1,59 @@
+"""Paths on any file system that Spark can reach, for the few small files that are not tables."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def unused_child(self, prefix: str) -> Location:
+        """A name in this folder that no other run will pick. Nothing is created yet."""
+        return self / f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._file_system.create(self._hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among this folder's entries that match a glob pattern."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def publish_as(self, target: Location) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"cannot publish {self.path} as {target.path}")

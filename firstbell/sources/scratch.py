@@ -1,0 +1,28 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firstbell.sources.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="firstbell-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Location(spark, path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
