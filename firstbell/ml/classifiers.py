@@ -29,8 +29,10 @@ TREE_MODEL_NAMES = (RANDOM_FOREST, BOOSTED_TREES)
 
 SEED = 42
 
-# Fitting makes hundreds of passes, and each pass costs a task and a set of partial sums per partition.
-ROWS_PER_PARTITION = 50_000
+# Fitting makes hundreds of passes, each at the cost of a task and a set of partial sums per partition. So there
+# is one partition per core, as long as that keeps a partition between these numbers of rows.
+MIN_PARTITION_ROWS = 1_000
+MAX_PARTITION_ROWS = 500_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
 
@@ -49,7 +51,7 @@ class TrainingSet:
         """Rows are laid out by ``issue_seq`` alone, so a seed gives the same model however the input was stored."""
         negatives, positives = train.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
         preparation = Preparation.fit(train).as_pipeline()
-        partitions = max(1, math.ceil((negatives + positives) / ROWS_PER_PARTITION))
+        partitions = _partition_count(negatives + positives, train.sparkSession.sparkContext.defaultParallelism)
         laid_out = train.repartition(partitions, "issue_seq").sortWithinPartitions("issue_seq")
         label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
         return cls(preparation, checkpoint(preparation.transform(laid_out).select(label, "features")), negatives, positives)
@@ -77,13 +79,22 @@ class TrainingSet:
         return dict(zip(model_names, models, strict=True))
 
 
+def _partition_count(rows: int, cores: int) -> int:
+    return max(1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 def _classifier(model_name: str, train_rows: int) -> Estimator:
     if model_name == LOGISTIC:
         # MLlib averages the loss, so 1/n makes the penalty half the squared weights against the summed loss.
-        return LogisticRegression(regParam=1 / train_rows, standardization=False, maxIter=1000, tol=1e-9)
+        return LogisticRegression(regParam=1 / train_rows, standardization=False, maxIter=1000, tol=1e-7)
     if model_name == RANDOM_FOREST:
         return RandomForestClassifier(
-            numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", weightCol="balanced_weight", seed=SEED
+            numTrees=200,
+            maxDepth=8,
+            featureSubsetStrategy="sqrt",
+            weightCol="balanced_weight",
+            seed=SEED,
+            cacheNodeIds=True,
         )
     if model_name == BOOSTED_TREES:
         return GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, seed=SEED)
