@@ -21,13 +21,13 @@ class DateForm(NamedTuple):
 
 _YEAR = r"(?!0000)\d{4}"
 
-SHORT_MONTH = DateForm("d-MMM-yyyy", r"\d\d?-[A-Za-z]{3}-" + _YEAR)
-FULL_MONTH = DateForm("d-MMMM-yyyy", r"\d\d?-[A-Za-z]{4,9}-" + _YEAR)
+SHORT_MONTH = DateForm("d-MMM-yyyy", r"\d\d?-\p{Alpha}{3}-" + _YEAR)
+FULL_MONTH = DateForm("d-MMMM-yyyy", r"\d\d?-\p{Alpha}{4,9}-" + _YEAR)
 ISO = DateForm("yyyy-M-d", _YEAR + r"-\d\d?-\d\d?")
 ISO_WITH_TIME = DateForm("yyyy-M-d H:m:s", _YEAR + r"-\d\d?-\d\d? \d\d?:\d\d?:\d\d?")
 SLASHED = DateForm("M/d/yyyy", r"\d\d?/\d\d?/" + _YEAR)
-SPACED = DateForm("d MMM yyyy", r"\d\d? [A-Za-z]{3} " + _YEAR)
-MONTH_NAME_FIRST = DateForm("MMM d, yyyy", r"[A-Za-z]{3} \d\d?, " + _YEAR)
+SPACED = DateForm("d MMM yyyy", r"\d\d? \p{Alpha}{3} " + _YEAR)
+MONTH_NAME_FIRST = DateForm("MMM d, yyyy", r"\p{Alpha}{3} \d\d?, " + _YEAR)
 
 ALL_FORMS = (SHORT_MONTH, FULL_MONTH, ISO, ISO_WITH_TIME, SLASHED, SPACED, MONTH_NAME_FIRST)
 

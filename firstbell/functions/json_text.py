@@ -50,5 +50,5 @@ def objects_at(document: Column, path: str, keys: Sequence[str]) -> Column:
 
 def has_value_at(document: Column, path: str) -> Column:
     """True if ``path`` is present and not JSON null."""
-    value = F.coalesce(F.try_variant_get(document["tree"], path, "string"), F.get_json_object(document["text"], path))
-    return value.isNotNull()
+    in_tree = F.try_variant_get(document["tree"], path, "variant")
+    return (in_tree.isNotNull() & ~F.is_variant_null(in_tree)) | F.get_json_object(document["text"], path).isNotNull()

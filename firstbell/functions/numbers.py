@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_UNSIGNED = r"[0-9]+(?:\.[0-9]+)?"
-_SIGNED = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
+_UNSIGNED = r"\d+(?:\.\d+)?"
+_SIGNED = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_EXPONENT = r"(?:[eE][+-]?\d++)?"
 
 
 def without_commas(text: Column) -> Column:
@@ -19,7 +19,7 @@ def without_commas(text: Column) -> Column:
 
 def _number_text(text: Column) -> Column:
     """The cell's number, if a number is all it holds. A bare cast would also take 'nan', 'inf' and '5d'."""
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)^\s*+({_SIGNED}{_EXPONENT})\s*+\z"), 1), 0)
+    return F.when(text.rlike(rf"^\s*+{_SIGNED}{_EXPONENT}\s*+\z"), text)
 
 
 def decimal_number(text: Column) -> Column:
@@ -55,7 +55,7 @@ def last_number(text: Column) -> Column:
 
 def first_integer(text: Column) -> Column:
     """The first run of digits in free text; null if it overflows a bigint."""
-    return F.get(_matches(text, "[0-9]+"), 0).try_cast("bigint")
+    return F.get(_matches(text, r"\d+"), 0).try_cast("bigint")
 
 
 def first_digit_run(text: Column) -> Column:
@@ -64,7 +64,7 @@ def first_digit_run(text: Column) -> Column:
     Exported models were trained on issue sizes read this way, so the dot of an abbreviation counts:
     'Rs.500' gives 0.5 and 'Rs. 750' gives null. Use :func:`first_number` for the amount itself.
     """
-    return decimal_number(F.get(_matches(text, "[0-9.]+"), 0))
+    return decimal_number(F.get(_matches(text, r"[\d.]+"), 0))
 
 
 def nan_to_null(number: Column) -> Column:

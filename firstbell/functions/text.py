@@ -28,7 +28,7 @@ def registrar_name(registrar: Column) -> Column:
 
 
 def _letters_and_digits(name: Column) -> Column:
-    return F.lower(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(name, r"\P{Alnum}+", ""))
 
 
 def company_key(name: Column) -> Column:

@@ -8,7 +8,7 @@ from firstbell.functions.text import company_key, company_stem
 from firstbell.operators.joins import lookup
 from firstbell.operators.ordering import first_per_key
 from firstbell.operators.populations import labelled
-from firstbell.operators.rows import nans_to_nulls
+from firstbell.operators.rows import nans_to_nulls, with_costly_column
 from firstbell.sources.scratch import checkpoint
 
 # The pages show two decimals.
@@ -31,8 +31,8 @@ def _verdict() -> Column:
 
 def _matched_by_key(performance: DataFrame, offerings: DataFrame) -> DataFrame:
     candidates = (
-        labelled(offerings)
-        .groupBy(F.col("ipo_year").alias("page_year"), company_key(F.col("company_name")).alias("name_key"))
+        with_costly_column(labelled(offerings), "name_key", company_key(F.col("company_name")))
+        .groupBy(F.col("ipo_year").alias("page_year"), "name_key")
         .agg(F.min("issue_seq").alias("issue_seq"), F.min_by("day_gain", "issue_seq").alias("day_gain"))
     )
     claims = performance.withColumns(
@@ -67,7 +67,7 @@ def link_spellings(performance: DataFrame, offerings: DataFrame) -> DataFrame:
         "day_gain",
     )
     preference = (F.col("day_gain").isNull(), "issue_seq")
-    stored = first_per_key(named, ["page_year", "stored_stem"], preference)
+    stored = checkpoint(first_per_key(named, ["page_year", "stored_stem"], preference))
     neighbours = _within_one_slip(unmatched.select("page_year", "stem").distinct(), stored)
     nearest = first_per_key(neighbours, ["page_year", "stem"], ("edit_distance", *preference))
 

@@ -4,6 +4,8 @@ Every function takes the output of :func:`firstbell.operators.responses.triage`
 Unpacking never shuffles, and text is passed on exactly as the feed wrote it.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from firstbell.functions.dates import ISO, SHORT_MONTH, parse_date
 from firstbell.functions.json_text import has_value_at, numbers_as_written, objects_at, parse_document
 from firstbell.functions.numbers import decimal_number
 from firstbell.functions.text import strip
-from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES, accepted
+from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES, accepted, is_accepted
 from firstbell.operators.rows import with_costly_column
 
 # The feed's JSON keys for each column. Where there are several, the first with a value is used.
@@ -56,22 +58,40 @@ DETAIL_TITLES = {
 BID_HEADER_LABEL = "Category"
 
 
-def _documents(triaged: DataFrame, kind: str) -> DataFrame:
+def _with_document(responses: DataFrame, kind: str) -> DataFrame:
+    """Parse the bodies of the accepted responses of one kind; all others get an empty document."""
     body = F.col("body") if kind == PRICES else numbers_as_written(F.col("body"))
-    return with_costly_column(accepted(triaged, kind), "document", parse_document(body))
+    return with_costly_column(responses, "document", parse_document(F.when(is_accepted(kind), body)))
+
+
+def _numbered(objects: Column, position: str, fields: Callable[[Column], Mapping[str, Column]]) -> Column:
+    """The objects of an array as structs of their original position and the given fields."""
+
+    def entry(item: Column, index: Column) -> Column:
+        named = (value.alias(name) for name, value in fields(item).items())
+        return F.when(item.isNotNull(), F.struct(index.alias(position), *named))
 
+    return F.array_compact(F.transform(objects, entry))
 
-def _each_object(documents: DataFrame, objects: Column, position: str) -> DataFrame:
-    exploded = documents.select("*", F.posexplode(objects).alias(position, "item"))
-    return exploded.where(F.col("item").isNotNull())
+
+def with_issues(responses: DataFrame) -> DataFrame:
+    """Add ``issues``, the entries of a page of the issue list; null for any other response."""
+
+    def fields(item: Column) -> dict[str, Column]:
+        return {name: F.coalesce(*(item[key] for key in choices)) for name, choices in LIST_KEYS.items()}
+
+    keys = list(dict.fromkeys(key for choices in LIST_KEYS.values() for key in choices))
+    issues = _numbered(objects_at(F.col("document"), "$", keys), "list_pos", fields)
+    return with_costly_column(_with_document(responses, ISSUE_LIST), "issues", issues).drop("document")
 
 
 def issue_list(triaged: DataFrame) -> DataFrame:
     """One row per issue on each page of the issue list, identified by ``payload_id`` and ``list_pos``."""
-    keys = list(dict.fromkeys(key for choices in LIST_KEYS.values() for key in choices))
-    issues = _each_object(_documents(triaged, ISSUE_LIST), objects_at(F.col("document"), "$", keys), "list_pos")
-    fields = (F.coalesce(*(f"item.{key}" for key in choices)).alias(name) for name, choices in LIST_KEYS.items())
-    return issues.select("payload_id", "list_pos", *fields)
+    return with_issues(accepted(triaged, ISSUE_LIST)).select("payload_id", F.inline("issues"))
+
+
+def _detail_documents(triaged: DataFrame) -> DataFrame:
+    return _with_document(accepted(triaged, DETAIL), DETAIL)
 
 
 def _info_list() -> Column:
@@ -81,14 +101,16 @@ def _info_list() -> Column:
     def at(path: str) -> Column:
         return objects_at(document, path, ("title", "value"))
 
-    nested = F.when(has_value_at(document, "$.issueInfo.dataList"), at("$.issueInfo.dataList"))
-    return F.coalesce(at("$.issueInfo"), nested.otherwise(at("$.issueInfo.data")))
+    last_resort = F.when(~has_value_at(document, "$.issueInfo.dataList"), at("$.issueInfo.data"))
+    return F.coalesce(at("$.issueInfo"), at("$.issueInfo.dataList"), last_resort)
 
 
 def info_entries(triaged: DataFrame) -> DataFrame:
     """One row per title and value pair of each detail response."""
-    entries = _each_object(_documents(triaged, DETAIL), _info_list(), "entry_pos")
-    return entries.select("payload_id", "entry_pos", "symbol", "item.title", F.col("item.value").alias("entry_value"))
+    entries = _detail_documents(triaged).select("*", F.posexplode(_info_list()).alias("entry_pos", "item"))
+    return entries.where(F.col("item").isNotNull()).select(
+        "payload_id", "entry_pos", "symbol", "item.title", F.col("item.value").alias("entry_value")
+    )
 
 
 def info_fields(triaged: DataFrame) -> DataFrame:
@@ -96,8 +118,7 @@ def info_fields(triaged: DataFrame) -> DataFrame:
     column_of_title = F.create_map(
         *(F.lit(text) for name, titles in DETAIL_TITLES.items() for title in titles for text in (title, name))
     )
-    entries = _documents(triaged, DETAIL).select("payload_id", _info_list().alias("entries"))
-    pairs = entries.select(
+    pairs = with_costly_column(_detail_documents(triaged), "entries", _info_list()).select(
         "payload_id",
         F.transform("entries.title", lambda title: F.try_element_at(column_of_title, strip(title))).alias("names"),
         F.transform("entries.value", lambda value: strip(strip(F.coalesce(value, F.lit(""))), '"')).alias("values"),
@@ -108,32 +129,28 @@ def info_fields(triaged: DataFrame) -> DataFrame:
 
 def bid_lists(triaged: DataFrame) -> DataFrame:
     """One row per detail response with ``bids``, its labelled bid rows, each with its original ``bid_pos``."""
+    objects = objects_at(F.col("document"), "$.bidDetails", list(BID_KEYS.values()))
+    rows = _numbered(objects, "bid_pos", lambda item: {name: item[key] for name, key in BID_KEYS.items()})
+    bids = F.filter(rows, lambda bid: ~bid["category"].isin("", BID_HEADER_LABEL))
+    return with_costly_column(_detail_documents(triaged), "bids", bids).select("payload_id", "bids")
 
-    def as_bid(item: Column, position: Column) -> Column:
-        return F.struct(position.alias("bid_pos"), *(item[key].alias(name) for name, key in BID_KEYS.items()))
 
-    items = objects_at(F.col("document"), "$.bidDetails", list(BID_KEYS.values()))
-    bids = F.filter(F.transform(items, as_bid), lambda bid: ~bid["category"].isin("", BID_HEADER_LABEL))
-    return with_costly_column(_documents(triaged, DETAIL), "bids", bids).select("payload_id", "bids")
+def with_price_list(responses: DataFrame) -> DataFrame:
+    """Add ``records``, the typed closes of a price response; null for any other response."""
 
+    def fields(item: Column) -> dict[str, Column]:
+        return {
+            "trade_date": parse_date(item[TRADE_DATE_KEY], (SHORT_MONTH, ISO)),
+            "close_price": decimal_number(item[CLOSE_KEY]),
+        }
 
-def price_lists(triaged: DataFrame) -> DataFrame:
-    """One row per price response with ``records``, its typed closes, each with its original ``record_pos``."""
-
-    def as_record(item: Column, position: Column) -> Column:
-        record = F.struct(
-            parse_date(item[TRADE_DATE_KEY], (SHORT_MONTH, ISO)).alias("trade_date"),
-            position.alias("record_pos"),
-            decimal_number(item[CLOSE_KEY]).alias("close_price"),
-        )
-        return F.when(item.isNotNull(), record)
-
-    items = objects_at(F.col("document"), "$.data", (TRADE_DATE_KEY, CLOSE_KEY))
-    lists = with_costly_column(_documents(triaged, PRICES), "records", F.array_compact(F.transform(items, as_record)))
-    return lists.select("payload_id", "symbol", "series", "from_date", "records")
+    records = _numbered(objects_at(F.col("document"), "$.data", (TRADE_DATE_KEY, CLOSE_KEY)), "record_pos", fields)
+    return with_costly_column(_with_document(responses, PRICES), "records", records).drop("document")
 
 
 def price_records(triaged: DataFrame) -> DataFrame:
     """One row per record of each price response. Records without a date or a close stay."""
-    records = price_lists(triaged).select("*", F.inline("records"))
-    return records.select("payload_id", "record_pos", "symbol", "series", "from_date", "trade_date", "close_price")
+    lists = with_price_list(accepted(triaged, PRICES))
+    return lists.select("payload_id", "symbol", "series", "from_date", F.inline("records")).select(
+        "payload_id", "record_pos", "symbol", "series", "from_date", "trade_date", "close_price"
+    )

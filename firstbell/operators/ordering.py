@@ -36,7 +36,15 @@ def top_rows(rows: DataFrame, ascending: Columns, count: int) -> DataFrame:
 
 def with_row_number(rows: DataFrame, order: Columns, name: str = "row_no") -> DataFrame:
     """Number the rows from 1 without gaps. ``order`` must not have ties."""
-    ranges = checkpoint(_sorted_ranges(rows, order, ()).withColumn("_slot", F.monotonically_increasing_id()))
+    return with_position(_sorted_ranges(rows, order), F.spark_partition_id(), name)
+
+
+def with_position(rows: DataFrame, piece: Column, name: str = "row_no") -> DataFrame:
+    """Number rows that are in order already, without a shuffle.
+
+    ``piece`` sorts the pieces that they come in, such as files. Each piece must be read whole by one task.
+    """
+    ranges = _checkpoint_ranges(rows.withColumn("_slot", F.monotonically_increasing_id()), piece)
     sizes = ranges.groupBy("_group", "_range").agg(F.count("*").alias("size"), F.min("_slot").alias("first_slot"))
     rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
     shifts = sizes.select("_range", (rows_before + 1 - F.col("first_slot")).alias("_shift"))
@@ -50,7 +58,7 @@ def with_running_totals(
 
     The sums restart in each group. ``order`` must not have ties within a group.
     """
-    ranges = checkpoint(_sorted_ranges(rows, order, groups))
+    ranges = _checkpoint_ranges(_sorted_ranges(rows, [*groups, *order]), F.spark_partition_id(), groups)
     sums = ranges.groupBy("_group", "_range").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     carry = F.struct(*(F.coalesce(F.sum(name).over(_earlier_ranges()), F.lit(0)).alias(name) for name in totals))
     carried = sums.select("_group", "_range", carry.alias("_carry"))
@@ -85,10 +93,13 @@ def with_rolling_mean(
     return blocks.withColumn(name, mean).where(F.col("_block") == own_block).drop("_block", "_position")
 
 
-def _sorted_ranges(rows: DataFrame, order: Columns, groups: Sequence[str]) -> DataFrame:
-    """Range boundaries differ from run to run, so the result must be checkpointed before it is read twice."""
-    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return in_order.withColumns({"_group": F.struct(*groups), "_range": F.spark_partition_id()})
+def _sorted_ranges(rows: DataFrame, order: Columns) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _checkpoint_ranges(rows: DataFrame, piece: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """Range boundaries differ from run to run, so they must be fixed before the rows are read twice."""
+    return checkpoint(rows.withColumns({"_group": F.struct(*groups), "_range": piece}))
 
 
 def _earlier_ranges() -> WindowSpec:

@@ -16,6 +16,7 @@ from firstbell.functions.market import MAIN_SERIES, SME_SERIES, preferred_series
 from firstbell.functions.numbers import nan_to_null
 from firstbell.operators.joins import lookup
 from firstbell.operators.ordering import first_per_key
+from firstbell.sources.scratch import checkpoint
 
 # A window runs from the listing date to this many calendar days later, both inclusive.
 WINDOW_DAYS = 15
@@ -77,8 +78,12 @@ def first_records(windows: DataFrame, prices: DataFrame) -> DataFrame:
 
     The arrays from two sets of prices merge by :func:`merge_first_records`.
     """
+    return _first_records(_candidates(windows, prices))
+
+
+def _first_records(candidates: DataFrame) -> DataFrame:
     order = ("is_fallback", "trade_date", "price_seq")
-    leading = first_per_key(_candidates(windows, prices), WINDOW_KEY, order, WEEK_RECORDS)
+    leading = first_per_key(candidates, WINDOW_KEY, order, WEEK_RECORDS)
     record = F.struct(*order, "series", "close_price")
     return leading.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(record)).alias("records"))
 
@@ -94,13 +99,15 @@ def in_chosen_series(records: Column) -> Column:
 
 
 def window_tallies(windows: DataFrame, prices: DataFrame) -> DataFrame:
-    """:func:`first_records` with the number of prices in the wanted and in the fallback series."""
-    counts = (
-        _candidates(windows, prices)
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count_if(~F.col("is_fallback")).alias("wanted_count"), F.count_if("is_fallback").alias("fallback_count"))
+    """:func:`first_records` with the number of prices in the wanted and in the fallback series.
+
+    The matches are checkpointed, so that the two aggregates share one pass over the far larger price history.
+    """
+    candidates = checkpoint(_candidates(windows, prices))
+    counts = candidates.groupBy(*WINDOW_KEY).agg(
+        F.count_if(~F.col("is_fallback")).alias("wanted_count"), F.count_if("is_fallback").alias("fallback_count")
     )
-    return first_records(windows, prices).join(counts, list(WINDOW_KEY))
+    return _first_records(candidates).join(counts, list(WINDOW_KEY))
 
 
 def window_prices(pending: DataFrame, prices: DataFrame) -> DataFrame:

@@ -75,9 +75,14 @@ def triage_kinds(payloads: DataFrame, *kinds: str) -> DataFrame:
     return triage(payloads.where(wanted).unionByName(rivals), *kinds).where(wanted)
 
 
+def is_accepted(kind: str) -> Column:
+    """True for the triaged responses of one kind that count."""
+    return (F.col("status") == OK) & (F.col("kind") == kind)
+
+
 def accepted(triaged: DataFrame, kind: str) -> DataFrame:
     """The accepted responses of one kind."""
-    return triaged.where((F.col("status") == OK) & (F.col("kind") == kind))
+    return triaged.where(is_accepted(kind))
 
 
 def failures(triaged: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firstbell.functions.market import MAIN_SERIES, SME_SERIES, gain, preferred_series
 from firstbell.functions.numbers import is_known
 from firstbell.operators import populations
+from firstbell.operators.feed import with_price_list
 from firstbell.operators.joins import lookup
 from firstbell.operators.price_windows import (
     WEEK_RECORDS,
@@ -70,18 +71,21 @@ def find_in_history(pending: DataFrame, prices: DataFrame) -> DataFrame:
     return chosen.select(*pending.columns, _found(*_day_and_week(F.col("records"), "close_price")))
 
 
-def response_closes(price_lists: DataFrame) -> DataFrame:
-    """The price responses that have a dated record, each reduced to ``closes``: its day and its week close."""
-    dated = F.sort_array(F.filter("records", lambda record: record["trade_date"].isNotNull()))
-    day, week = _day_and_week(F.col("dated"), "close_price")
-    in_order = with_costly_column(price_lists, "dated", dated).where(F.size("dated") > 0)
-    return in_order.withColumn("closes", F.struct(day.alias("day"), week.alias("week"))).drop("records", "dated")
+def with_response_closes(responses: DataFrame) -> DataFrame:
+    """Add ``closes``, the day and week close of an accepted price response; null without a dated record."""
+    dated = F.filter("records", lambda record: record["trade_date"].isNotNull())
+    sortable = F.transform(dated, lambda record: F.struct(record["trade_date"], record.alias("record")))
+    in_order = with_price_list(responses).withColumn("records", F.sort_array(sortable)["record"])
+    day, week = _day_and_week(F.col("records"), "close_price")
+    closes = F.when(F.array_size("records") > 0, F.struct(day.alias("day"), week.alias("week")))
+    return with_costly_column(in_order, "closes", closes).drop("records")
 
 
-def find_in_responses(pending: DataFrame, closes: DataFrame) -> DataFrame:
-    """Add ``found`` from :func:`response_closes`, using the first response that starts on the listing date."""
+def find_in_responses(pending: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``found`` from the first of some responses with ``closes`` that starts on the listing date."""
     key = ("symbol", "listing_date")
-    answers = first_response_per_series(closes.withColumnRenamed("from_date", "listing_date"), key, "closes")
+    usable = responses.where(F.col("closes").isNotNull()).withColumnRenamed("from_date", "listing_date")
+    answers = first_response_per_series(usable, key, "closes")
     wants_sme = preferred_series(F.col("security_type")) == SME_SERIES
     chosen = F.coalesce(F.when(wants_sme, F.col(SME_SERIES)), MAIN_SERIES)["closes"]
     return lookup(pending, answers, key).select(*pending.columns, _found(chosen["day"], chosen["week"]))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstbell.operators.ordering import with_row_number
 from firstbell.sources import offerings_csv
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
@@ -25,5 +24,4 @@ def export_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish the offerings as CSV in year order, and return the rows read back with their position."""
     folder = JobOutput(spark, output_dir).folder / "offerings_csv"
     offerings_csv.write_export(read_table(spark, data_dir, "offerings"), folder)
-    numbered = with_row_number(offerings_csv.read_export(folder), offerings_csv.export_order())
-    return numbered.select("issue_seq", "row_no", *offerings_csv.HEADERS)
+    return offerings_csv.read_numbered_export(folder).select("issue_seq", "row_no", *offerings_csv.HEADERS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstbell.concurrency import run_together
-from firstbell.operators import feed, gains, issues, merging, populations, responses, returns, staging
+from firstbell.operators import gains, issues, merging, populations, responses, returns, staging
 from firstbell.operators.quantiles import median_of, summarize
 from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES
 from firstbell.sources.output import JobOutput
@@ -51,7 +51,7 @@ def _merge(output: JobOutput, data_dir: str) -> None:
 
 def _enrich(output: JobOutput, data_dir: str) -> None:
     table = standing_offerings(output, output.folder.path)
-    closes = returns.response_closes(feed.price_lists(output.table("responses").read()))
+    closes = returns.with_response_closes(responses.accepted(output.table("responses").read(), PRICES))
     table.upsert(returns.changed_by_filling(returns.find_in_responses(populations.pending(table.read()), closes)))
 
 

@@ -33,6 +33,13 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
+    def size(self) -> int:
+        """The number of bytes in the file, or in all files under the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

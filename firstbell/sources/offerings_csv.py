@@ -8,6 +8,7 @@ from firstbell.functions.csv_text import split_fields, split_records
 from firstbell.functions.dates import parse_date
 from firstbell.functions.numbers import decimal_number, whole_number
 from firstbell.functions.text import placeholder_to_null
+from firstbell.operators.ordering import with_position
 from firstbell.operators.rows import nans_to_nulls, with_costly_column
 from firstbell.schemas import OFFERINGS
 from firstbell.sources.files import Location
@@ -53,14 +54,9 @@ HEADERS = {
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
-def export_order() -> list[Column]:
-    """By year, offerings without one last, then by arrival."""
-    return [F.asc_nulls_last("ipo_year"), F.asc("issue_seq")]
-
-
 def write_export(offerings: DataFrame, folder: Location) -> None:
-    """Write CSV files that, taken in name order, hold the offerings in :func:`export_order`."""
-    in_order = nans_to_nulls(offerings).orderBy(*export_order()).withColumnsRenamed(HEADERS)
+    """Write CSV files that, taken in name order, hold the offerings by year, those without one last."""
+    in_order = nans_to_nulls(offerings).orderBy(F.asc_nulls_last("ipo_year"), "issue_seq").withColumnsRenamed(HEADERS)
     in_order.write.mode("overwrite").options(**_DIALECT).csv(
         folder.path, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
@@ -71,6 +67,11 @@ def read_export(folder: Location, schema: StructType = OFFERINGS) -> DataFrame:
     return folder.spark.read.schema(schema).options(**_DIALECT).csv(folder.path, multiLine=True)
 
 
+def read_numbered_export(folder: Location) -> DataFrame:
+    """:func:`read_export` with ``row_no``, each row's 1-based position across the files."""
+    return with_position(read_export(folder), F.col("_metadata.file_name"))
+
+
 def land_files(files: DataFrame, folder: Location) -> None:
     """Write each ``csv_text`` as a file of its own, in a subfolder named after its ``file_id``."""
     texts = files.select("file_id", "csv_text").repartition(folder.spark.sparkContext.defaultParallelism, "file_id")

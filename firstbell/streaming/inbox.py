@@ -1,55 +1,63 @@
-"""Feeding a streaming job from a folder of Parquet files."""
-
-from typing import Protocol
+"""Feeding a streaming job from Parquet files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from firstbell.functions.numbers import bucket_number
+from firstbell.schemas import INPUT_TABLES
 from firstbell.sources.files import Location
+from firstbell.sources.tables import read_table
+from firstbell.streaming.job import StreamingJob
 
-REPLAY_DELIVERIES = 3
-
-# The most input that one micro-batch takes on, and so the most work that a failure can cost.
+# A backlog is cut into at least this many batches, each of at most this size. One batch is what a failure costs.
+MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
-class StreamingJob(Protocol):
-    """A job that consumes a stream and maintains a result."""
-
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's writer, still without trigger and checkpoint."""
+def catch_up(job: StreamingJob, data_dir: str, table_name: str, work_folder: Location) -> DataFrame:
+    """Stream whatever part of an input table the job has not seen yet, and return the job's result.
 
-    def result(self) -> DataFrame:
-        """The result so far, as read back from storage."""
+    A table that is a folder is streamed where it lies, so files that land in it later are found by the next
+    call. A batch cannot be smaller than a file, so any other table is replayed in several deliveries instead.
+    """
+    source = Location(work_folder.spark, data_dir) / f"{table_name}.parquet"
+    if source.is_folder():
+        batch_bytes = min(MAX_BATCH_BYTES, source.size() // MIN_BATCHES + 1)
+        drain(job, source, INPUT_TABLES[table_name], work_folder / "progress", batch_bytes)
+    else:
+        replay(job, read_table(work_folder.spark, data_dir, table_name), work_folder)
+    return job.result()
 
 
-def drain(job: StreamingJob, inbox: Location, schema: StructType, progress: Location) -> None:
-    """Run a job over the files that have landed anywhere under ``inbox`` since its last run, then stop.
+def drain(
+    job: StreamingJob, inbox: Location, schema: StructType, progress: Location, batch_bytes: int = MAX_BATCH_BYTES
+) -> None:
+    """Run a job over the files that have landed in ``inbox`` since its last run, then stop.
 
-    ``progress`` is the job's checkpoint folder, which belongs with the job's tables.
+    ``progress`` is the stream's checkpoint folder. It belongs with the job's tables: keep or discard them together.
     """
-    reader = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    writer = job.sink(reader.parquet(inbox.path, recursiveFileLookup=True))
-    writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start().awaitTermination()
+    stream = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox.path)
+    writer = job.sink(stream.select(*schema.names)).option("checkpointLocation", progress.path)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: StreamingJob, table: DataFrame, folder: Location, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """Backfill a job from a stored table and return its result.
+def replay(job: StreamingJob, table: DataFrame, work_folder: Location, deliveries: int = MIN_BATCHES) -> None:
+    """Deliver a table's rows to a job, unchanged and in the order of their first column, which numbers arrivals.
 
-    The rows land unchanged in several deliveries, in no particular order. The job stops after each one and
-    resumes from its checkpoint for the next. Called again with the same folder, it goes on where it left off.
+    The stream stops after each delivery and resumes from its checkpoint for the next. Called again with the same
+    folder, the replay goes on where it left off.
     """
-    parcels, inbox = folder / "deliveries", folder / "inbox"
+    parcels, inbox = work_folder / "deliveries", work_folder / "inbox"
     if not inbox.exists():
-        delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
-        table.withColumn("delivery", delivery).write.mode("overwrite").partitionBy("delivery").parquet(parcels.path)
-    for number in range(deliveries):
-        parcel, landed = parcels / f"delivery={number}", inbox / f"delivery-{number}"
+        arrival = table.columns[0]
+        cuts = table.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
+        packed = table.withColumn("delivery", bucket_number(F.col(arrival), cuts, cut_goes_below=True))
+        packed.write.mode("overwrite").partitionBy("delivery").parquet(parcels.path)
+    for number in range(1, deliveries + 1):
+        parcel, landed = (folder / f"delivery={number}" for folder in (parcels, inbox))
         if parcel.exists():
             parcel.publish_as(landed)
         elif not landed.exists():
             table.limit(0).write.parquet(landed.path)
-        drain(job, inbox, table.schema, folder / "progress")
-    return job.result()
+        drain(job, inbox, table.schema, work_folder / "progress")

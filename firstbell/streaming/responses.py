@@ -33,14 +33,13 @@ class LedgerChange:
         return self.added.unionByName(self.displaced)
 
 
-def _update_ledger(ledger: StoredTable, triaged: DataFrame, digests: DataFrame, act: Callable[[LedgerChange], None]):
-    """Enter a batch's accepted responses, each with its row of ``digests``, and let ``act`` draw the consequences.
+def _update_ledger(ledger: StoredTable, triaged: DataFrame, act: Callable[[LedgerChange], None]) -> None:
+    """Enter a batch's accepted responses, and let ``act`` draw the consequences.
 
     The ledger is written last. A batch that is replayed before that finds the same change and repeats the same
     upserts; one that is replayed after it finds no change at all.
     """
-    entries = triaged.where(F.col("status") == OK).drop("status", "body", "fetched_at")
-    offered = entries.join(digests, "payload_id", "left")
+    offered = triaged.where(F.col("status") == OK).drop("status", "body", "fetched_at")
     stored = ledger.read() if ledger.is_written() else offered.limit(0)
 
     contest = offered.join(stored.select("request_id", F.struct(*stored.columns).alias("held")), "request_id", "left")
@@ -64,23 +63,24 @@ class DetailPairings:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
-        triaged = checkpoint(responses.triage(payloads, ISSUE_LIST))
-        issue = F.struct("list_pos", "symbol", "security_type")
-        pages = staging.opened_since(feed.issue_list(triaged)).groupBy("payload_id")
-        _update_ledger(self.ledger, triaged, pages.agg(F.collect_list(issue).alias("issues")), self._pair_again)
+        triaged = feed.with_issues(responses.triage(payloads, ISSUE_LIST))
+        needed = ("list_pos", "symbol", "security_type", "start_date")
+        issues = F.transform("issues", lambda issue: F.struct(*(issue[name].alias(name) for name in needed)))
+        _update_ledger(self.ledger, triaged.withColumn("issues", issues), self._pair_again)
 
     def _pair_again(self, change: LedgerChange) -> None:
         """Pair anew the issues of every symbol that is on a new page or whose details changed."""
         is_detail = F.col("kind") == DETAIL
 
         def issues_of(entries: DataFrame) -> DataFrame:
-            return entries.where(F.col("kind") == ISSUE_LIST).select("payload_id", F.inline("issues"))
+            return staging.opened_since(entries.select("payload_id", F.inline("issues")))
 
         changed_details = change.touched().where(is_detail).select("symbol")
         symbols = checkpoint(issues_of(change.added).select("symbol").union(changed_details).distinct())
         issues = lookup(issues_of(change.ledger), symbols, ["symbol"], "left_semi", match_nulls=True)
         details = lookup(change.ledger.where(is_detail), symbols, ["symbol"], "left_semi")
-        pairings = staging.with_detail_choice(issues, details).drop("security_type", "used_fallback")
+        paired = staging.with_detail_choice(issues, details)
+        pairings = paired.select(*self.table.key, "symbol", "series", "detail_payload_id")
         self.table.upsert(pairings, removed=issues_of(change.displaced))
 
     def result(self) -> DataFrame:
@@ -104,13 +104,14 @@ class ResumableEnrichment:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
-        triaged = checkpoint(responses.triage(payloads, PRICES))
-        closes = returns.response_closes(feed.price_lists(triaged)).select("payload_id", "closes")
+        triaged = returns.with_response_closes(responses.triage(payloads, PRICES))
+        digested = checkpoint(triaged.withColumn("body", F.when(F.col("closes").isNull(), F.col("body"))))
+        unusable = digested.where((F.col("kind") == PRICES) & F.col("closes").isNull()).drop("closes")
         run_together(
             payloads.sparkSession,
             [
-                lambda: self.unusable.upsert(responses.failures(triaged).where(F.col("kind") == PRICES)),
-                lambda: _update_ledger(self.ledger, triaged, closes, self._fill_again),
+                lambda: self.unusable.upsert(unusable.replace(OK, "no_dated_records", "status")),
+                lambda: _update_ledger(self.ledger, digested, self._fill_again),
             ],
         )
 
