@@ -149,7 +149,8 @@ _CHARTS = (
     gain_histogram_clipped,
     gain_histogram_zoomed,
     volume_by_year,
-    yearly_summary,
+    gain_by_year,
+    hit_rate_by_year,
     subscription_gain_points,
     day_week_points,
     top_bottom_gains,
@@ -162,10 +163,7 @@ _CHARTS = (
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every chart's table under ``charts`` and the summary as JSON, and return the summary's figures.
-
-    The table ``yearly_summary`` serves both the chart of yearly gains and that of hit rates.
-    """
+    """Write every chart's table under ``charts`` and the summary as JSON, and return the summary's figures."""
     output = JobOutput(spark, output_dir)
 
     def write_chart(chart) -> None:

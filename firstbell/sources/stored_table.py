@@ -101,7 +101,7 @@ class StoredTable:
         """Merge the change sets when they get many, leaving the much larger full copy alone."""
         if len(version.changes) <= MAX_CHANGE_SETS:
             return version
-        name, _ = self._write(self._newest(self._changes(version), version.key), "changes")
+        name = self._write(self._newest(self._changes(version), version.key), "changes")
         return replace(version, changes=[name])
 
     def _read(self, version: _Version) -> DataFrame:

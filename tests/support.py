@@ -1,17 +1,22 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from firstbell.plans import sql
 from firstbell.schemas import INPUT_TABLES
+from firstbell.sources.files import Location
+from firstbell.sources.stored_table import StoredTable
 
 NAN = float("nan")
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -80,3 +85,34 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """Apply a column expression to each text."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return frame.select(function(frame["text"])).toArrow().column(0).to_pylist()
+
+
+def stored(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
+    return StoredTable(Location(spark, output_dir) / name)
+
+
+def report(output_dir: str, name: str) -> list[dict]:
+    """The lines of a report that a job wrote."""
+    parts = sorted(Path(output_dir, "reports", name).glob("part-*"))
+    assert parts, f"the report {name} was not written"
+    return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").split("\n") if line]
+
+
+def response(kind: str, body, request_id: int, **columns) -> dict:
+    """A row of ``payloads``. A body that is not text is written as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    landed = {"attempt": 1, "fetched_at": datetime(2026, 7, 1, 23, 59)}
+    return {"kind": kind, "body": text, "request_id": request_id, **landed, **columns}
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float | None:
+    """The ROC area by comparing every winner with every loser."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    order = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return float(order.mean() + 1) / 2 if order.size else None
