@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -26,9 +30,9 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def unused_child(self, prefix: str) -> Location:
+    def unused_child(self, prefix: str) -> NewLocation:
         """A name in this folder that no other run will pick. Nothing is created yet."""
-        return self / f"{prefix}-{uuid.uuid4().hex[:12]}"
+        return NewLocation(self.spark, (self / f"{prefix}-{uuid.uuid4().hex[:12]}").path)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -64,3 +68,10 @@ class Location:
         self._file_system.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
+
+
+class NewLocation(Location):
+    """A location that this run named itself, and therefore the only kind that it may remove."""
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

@@ -1,5 +1,7 @@
 """Aggregate expressions with fixed-size state, so that they combine on the map side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def correlation(first: Column, second: Column) -> Column:
     """Pearson's coefficient over rows without nulls; null if a side is constant, where ``corr`` would raise."""
     coefficient = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
     return F.when(varies(first) & varies(second), coefficient)
+
+
+def quantile_grid(number: Column, fractions: Sequence[float], accuracy: int) -> Column:
+    """``percentile_approx`` at hundreds of fractions, which reach the JVM as one literal instead of one call each."""
+    literal = F.split(F.lit(",".join(map(str, fractions))), ",").cast("array<double>")
+    return F.percentile_approx(number, literal, accuracy)

@@ -9,7 +9,7 @@ from firstbell.concurrency import run_together
 from firstbell.ml.classifiers import LOGISTIC, TrainingSet, score
 from firstbell.ml.features import LABELS
 from firstbell.ml.metrics import evaluate
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 
 # More distinct years than this means the column is corrupt, and each would cost a fit.
 MAX_YEARS = 500

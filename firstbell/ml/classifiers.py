@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from firstbell.concurrency import run_together
 from firstbell.ml.features import FEATURES, LABELS, balanced_weight
 from firstbell.ml.metrics import predicted_label
 from firstbell.ml.preparation import Preparation
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 
 LOGISTIC = "logistic"
 RANDOM_FOREST = "random_forest"
@@ -30,8 +30,9 @@ TREE_MODEL_NAMES = (RANDOM_FOREST, BOOSTED_TREES)
 SEED = 42
 
 # Fitting makes hundreds of passes, each at the cost of a task and a set of partial sums per partition. So there
-# is one partition per core, as long as that keeps a partition between these numbers of rows.
-MIN_PARTITION_ROWS = 1_000
+# is one partition per core, as long as that keeps a partition between these numbers of rows. A pass of the forest
+# grows all its trees at once, which makes far fewer rows worth a task.
+MIN_PARTITION_ROWS = {LOGISTIC: 20_000, RANDOM_FOREST: 250, BOOSTED_TREES: 5_000}
 MAX_PARTITION_ROWS = 500_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
@@ -51,10 +52,11 @@ class TrainingSet:
         """Rows are laid out by ``issue_seq`` alone, so a seed gives the same model however the input was stored."""
         negatives, positives = train.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
         preparation = Preparation.fit(train).as_pipeline()
-        partitions = _partition_count(negatives + positives, train.sparkSession.sparkContext.defaultParallelism)
+        partitions = _partition_count(train.sparkSession, negatives + positives, min(MIN_PARTITION_ROWS.values()))
         laid_out = train.repartition(partitions, "issue_seq").sortWithinPartitions("issue_seq")
         label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-        return cls(preparation, checkpoint(preparation.transform(laid_out).select(label, "features")), negatives, positives)
+        vectors = checkpoint(preparation.transform(laid_out).select(label, "features"))
+        return cls(preparation, vectors, negatives, positives)
 
     @property
     def size(self) -> int:
@@ -70,7 +72,9 @@ class TrainingSet:
             raise ValueError("there are no training rows: at least two offerings need a first-day gain")
         class_rows = F.when(F.col("label") == 1, self.positives).otherwise(self.negatives)
         weighted = self.vectors.withColumn("balanced_weight", balanced_weight(F.lit(self.size), class_rows))
-        model = _classifier(model_name, self.size).fit(weighted)
+        classifier = _classifier(model_name, self.size)
+        partitions = _partition_count(weighted.sparkSession, self.size, MIN_PARTITION_ROWS[model_name])
+        model = classifier.fit(weighted.coalesce(partitions))
         return PipelineModel([*self.preparation.stages, _without_summary(model)])
 
     def fit_all(self, model_names: Sequence[str] = MODEL_NAMES) -> dict[str, PipelineModel]:
@@ -79,8 +83,8 @@ class TrainingSet:
         return dict(zip(model_names, models, strict=True))
 
 
-def _partition_count(rows: int, cores: int) -> int:
-    return max(1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
+def _partition_count(spark: SparkSession, rows: int, min_rows: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // min_rows), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def _classifier(model_name: str, train_rows: int) -> Estimator:
@@ -115,7 +119,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``p_gain``, ``prediction`` and ``confidence``, the predicted class's probability in percent."""
     p_gain = F.col("p_gain")
     scored = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("p_gain"))
-    return scored.withColumns({"prediction": predicted_label(p_gain), "confidence": F.greatest(p_gain, 1 - p_gain) * 100})
+    confidence = F.greatest(p_gain, 1 - p_gain) * 100
+    return scored.withColumns({"prediction": predicted_label(p_gain), "confidence": confidence})
 
 
 def require_same_scores(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> None:
@@ -146,6 +151,6 @@ def top_features(spark: SparkSession, models: Mapping[str, PipelineModel], count
     return _parameter_table(spark, rows, columns)
 
 
-def _parameter_table(spark: SparkSession, rows, columns: Mapping[str, pa.DataType]) -> DataFrame:
+def _parameter_table(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str, pa.DataType]) -> DataFrame:
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))

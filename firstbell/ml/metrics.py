@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstbell.functions.aggregates import quantile_grid
 from firstbell.functions.market import gain_label
 from firstbell.functions.numbers import is_known
 from firstbell.operators.joins import attach
@@ -15,6 +16,8 @@ DECISION_THRESHOLD = 0.5
 # The name of each cell of the confusion matrix, by label and prediction.
 CELLS = {(0, 0): "true_neg", (0, 1): "false_pos", (1, 0): "false_neg", (1, 1): "true_pos"}
 
+_CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
+
 
 def predicted_label(p_gain: Column) -> Column:
     """1 only above the threshold; a score of exactly one half predicts no gain."""
@@ -30,10 +33,9 @@ def logged_cases(score_log: DataFrame) -> DataFrame:
 
 def confusion_cells(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group with the four cells of its confusion matrix."""
-    prediction = predicted_label(F.col("p_gain"))
-    return cases.groupBy(*keys).agg(
-        *(F.count_if((F.col("label") == label) & (prediction == guess)).alias(name) for (label, guess), name in CELLS.items())
-    )
+    actual, predicted = F.col("label"), predicted_label(F.col("p_gain"))
+    cells = (F.count_if((actual == label) & (predicted == guess)).alias(name) for (label, guess), name in CELLS.items())
+    return cases.groupBy(*keys).agg(*cells)
 
 
 def _case_count() -> Column:
@@ -77,7 +79,7 @@ def class_report(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         return [F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for ratio in ratios]
 
     def line(name: str, scores: Sequence[Column], support: Column) -> Column:
-        named = (score.alias(f"{kind}_score") for score, kind in zip(scores, ("precision", "recall", "f1"), strict=True))
+        named = (score.alias(column) for score, column in zip(scores, _CLASS_SCORES, strict=True))
         return F.struct(F.lit(name).alias("class_name"), *named, support.alias("support"))
 
     losses, gains = scores_of(0), scores_of(1)
@@ -127,10 +129,10 @@ def estimated_roc_auc(cases: DataFrame, keys: Sequence[str], points: int = 500)
     function, and so the area, by at most half a step plus the sketch's quarter step.
     """
     label = F.col("label")
-    fractions = F.split(F.lit(",".join(str((step + 0.5) / points) for step in range(points))), ",").cast("array<double>")
+    fractions = [(step + 0.5) / points for step in range(points)]
 
     def stand_ins(value: int) -> Column:
-        scores = F.percentile_approx(F.when(label == value, F.col("p_gain")), fractions, 4 * points)
+        scores = quantile_grid(F.when(label == value, F.col("p_gain")), fractions, 4 * points)
         return F.struct(F.lit(value).alias("label"), scores.alias("scores"))
 
     sketches = cases.groupBy(*keys).agg(

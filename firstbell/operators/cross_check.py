@@ -9,7 +9,7 @@ from firstbell.operators.joins import lookup
 from firstbell.operators.ordering import first_per_key
 from firstbell.operators.populations import labelled
 from firstbell.operators.rows import nans_to_nulls, with_costly_column
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 
 # The pages show two decimals.
 GAIN_TOLERANCE = 0.006
@@ -72,9 +72,9 @@ def link_spellings(performance: DataFrame, offerings: DataFrame) -> DataFrame:
     nearest = first_per_key(neighbours, ["page_year", "stem"], ("edit_distance", *preference))
 
     links = lookup(unmatched, nearest, ["page_year", "stem"], "inner")
-    return links.where(company_key(F.col("company")) != company_key(F.col("company_name"))).select(
-        "page_id", "row_pos", "company", "issue_seq", "company_name", "edit_distance", "page_gain", "day_gain", _verdict()
-    )
+    misspelt = links.where(company_key(F.col("company")) != company_key(F.col("company_name")))
+    evidence = ("edit_distance", "page_gain", "day_gain", _verdict())
+    return misspelt.select("page_id", "row_pos", "company", "issue_seq", "company_name", *evidence)
 
 
 def _within_one_slip(wanted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,6 +19,15 @@ def _extreme(prefix: str, rank: Column) -> dict[str, Column]:
     }
 
 
+def _extremes() -> dict[str, Column]:
+    return {**_extreme("best", -F.col("day_gain")), **_extreme("worst", F.col("day_gain"))}
+
+
+def best_and_worst(listed: DataFrame) -> DataFrame:
+    """One row that names the listings of greatest and of least first-day gain, from one scan."""
+    return summarize(listed, [], _extremes())
+
+
 def headline_figures(equity: DataFrame) -> DataFrame:
     """One row about the equity offerings; the figures on gains cover those that have listed."""
     gain = F.col("day_gain")
@@ -29,8 +38,7 @@ def headline_figures(equity: DataFrame) -> DataFrame:
         "first_year": F.min("ipo_year"),
         "last_year": F.max("ipo_year"),
         **gain_figures("mean_gain", "median_gain", "hit_rate"),
-        **_extreme("best", -gain),
-        **_extreme("worst", gain),
+        **_extremes(),
         "mainboard_count": F.count(mainboard_gain),
         "sme_count": F.count(sme_gain),
         "mainboard_mean_gain": F.avg(mainboard_gain),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 50_000
 

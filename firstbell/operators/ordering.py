@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firstbell.operators.joins import attach
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 
 ROLLING_BLOCK_ROWS = 100_000
 

@@ -3,10 +3,10 @@
 A *window* is a symbol, a listing date and the series wanted for it. The join is built so that a heavily traded
 symbol cannot pile up:
 
-* Windows are made distinct first, so a price meets a bounded number of them however many offerings repeat.
-* The calendar is cut into periods as long as a window, and the period is part of the join key. That spreads a
-  symbol's history over many tasks, and compares a price only with windows near its own date.
-* Of a window's prices, only the first few and a count leave the task that matched them.
+* Each window is spelt out day by day, which makes the range join an equi-join on symbol, series and day.
+* Each day's prices are cut down to the few that can matter before they are shuffled, and the join reuses that
+  shuffle. However often a symbol is polled, a window meets at most five of its prices per day and series.
+* Windows are made distinct, so offerings that repeat one add no work.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,80 +16,117 @@ from firstbell.functions.market import MAIN_SERIES, SME_SERIES, preferred_series
 from firstbell.functions.numbers import nan_to_null
 from firstbell.operators.joins import lookup
 from firstbell.operators.ordering import first_per_key
-from firstbell.sources.scratch import checkpoint
+from firstbell.operators.rows import has_more_rows_than
 
 # A window runs from the listing date to this many calendar days later, both inclusive.
 WINDOW_DAYS = 15
 # The first week ends with this record of the window.
 WEEK_RECORDS = 5
 
+# Up to this many offerings, the months that they need are broadcast: at most four 8-byte hashes for each.
+MAX_BROADCAST_OFFERINGS = 250_000
+
 WINDOW_KEY = ("symbol", "listing_date", "wanted_series")
 
+_TRADING_DAY = ("symbol", "series", "trade_date")
+_RECORD_ORDER = ("is_fallback", "trade_date", "price_seq")
+
 
 def with_wanted_series(offerings: DataFrame) -> DataFrame:
     """Complete the window key of each offering."""
     return offerings.withColumn("wanted_series", preferred_series(F.col("security_type")))
 
 
-def windows_of(offerings: DataFrame) -> DataFrame:
-    """The distinct windows of some offerings."""
-    return with_wanted_series(offerings).select(*WINDOW_KEY).distinct()
+def _last_day() -> Column:
+    return F.date_add("listing_date", WINDOW_DAYS)
 
 
 def price_requests(pending: DataFrame) -> DataFrame:
     """The request that would fetch each pending offering's window."""
-    return pending.select(
-        "issue_seq",
-        "symbol",
-        preferred_series(F.col("security_type")).alias("series"),
-        F.col("listing_date").alias("from_date"),
-        F.date_add("listing_date", WINDOW_DAYS).alias("to_date"),
-    )
+    series = preferred_series(F.col("security_type")).alias("series")
+    dates = F.col("listing_date").alias("from_date"), _last_day().alias("to_date")
+    return pending.select("issue_seq", "symbol", series, *dates)
+
+
+def _windows(offerings: DataFrame) -> DataFrame:
+    return offerings.select(*WINDOW_KEY).distinct()
+
 
+def _in_either_series(windows: DataFrame) -> DataFrame:
+    """Repeat each window for its wanted series and for the main series that it may have to fall back on."""
+    return windows.withColumn("series", F.explode(F.array_distinct(F.array("wanted_series", F.lit(MAIN_SERIES)))))
 
-def _period(date: Column) -> Column:
-    return F.floor(F.unix_date(date) / (WINDOW_DAYS + 1))
 
+def _join_by_day(windows: DataFrame, closes: DataFrame) -> DataFrame:
+    offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS))))
+    return offsets.withColumn("trade_date", F.date_add("listing_date", "offset")).join(closes, list(_TRADING_DAY))
 
-def _join_prices(windows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Pair rows that have a symbol, a series and a listing date with the prices inside their window."""
-    first_day, last_day = F.col("listing_date"), F.date_add("listing_date", WINDOW_DAYS)
-    spread = windows.withColumn("period", F.explode(F.sequence(_period(first_day), _period(last_day))))
+
+def _relevant_closes(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The closes that some offerings may need, with NaN as null.
+
+    A routine run has few pending offerings and a long history. Their symbols and months then filter the history as
+    it is scanned, so that almost none of it is shuffled. With more offerings, the join alone does the filtering.
+    """
     closes = prices.where(F.col("series").isin(MAIN_SERIES, SME_SERIES)).select(
-        "symbol",
-        "series",
-        _period(F.col("trade_date")).alias("period"),
-        "trade_date",
-        "price_seq",
-        nan_to_null(F.col("close_price")).alias("close_price"),
+        *_TRADING_DAY, "price_seq", nan_to_null(F.col("close_price")).alias("close_price")
     )
-    return closes.join(spread, ["symbol", "series", "period"]).where(F.col("trade_date").between(first_day, last_day))
+    if has_more_rows_than(offerings, MAX_BROADCAST_OFFERINGS):
+        return closes
 
+    def month_hash(day: Column) -> Column:
+        return F.xxhash64("symbol", "series", F.trunc(day, "month"))
 
-def _candidates(windows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each window's prices in its wanted series, and in the main series that it may have to fall back on."""
-    either = F.explode(F.array_distinct(F.array("wanted_series", F.lit(MAIN_SERIES))))
-    matched = _join_prices(windows.withColumn("series", either), prices)
-    return matched.withColumn("is_fallback", F.col("series") != F.col("wanted_series"))
+    months = F.array_distinct(F.array(month_hash(F.col("listing_date")), month_hash(_last_day())))
+    needed = _in_either_series(offerings).select(F.explode(months).alias("needed"))
+    return closes.join(F.broadcast(needed), month_hash(F.col("trade_date")) == F.col("needed"), "left_semi")
 
 
-def first_records(windows: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per window that has prices, with ``records``: its first five, the wanted series ahead of the other.
+def _candidates(offerings: DataFrame, daily: DataFrame) -> DataFrame:
+    joined = _join_by_day(_in_either_series(_windows(offerings)), daily)
+    return joined.withColumn("is_fallback", F.col("series") != F.col("wanted_series"))
+
+
+def _leading(offerings: DataFrame, closes: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` closes of each window, those of the wanted series ahead of the others."""
+    daily = first_per_key(closes, _TRADING_DAY, ["price_seq"], count)
+    return first_per_key(_candidates(offerings, daily), WINDOW_KEY, _RECORD_ORDER, count)
 
-    The arrays from two sets of prices merge by :func:`merge_first_records`.
-    """
-    return _first_records(_candidates(windows, prices))
 
+def _week_records(offerings: DataFrame, closes: DataFrame) -> DataFrame:
+    records = F.sort_array(F.collect_list(F.struct(*_RECORD_ORDER, "series", "close_price")))
+    return _leading(offerings, closes, WEEK_RECORDS).groupBy(*WINDOW_KEY).agg(records.alias("records"))
 
-def _first_records(candidates: DataFrame) -> DataFrame:
-    order = ("is_fallback", "trade_date", "price_seq")
-    leading = first_per_key(candidates, WINDOW_KEY, order, WEEK_RECORDS)
-    record = F.struct(*order, "series", "close_price")
-    return leading.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(record)).alias("records"))
+
+def with_day_record(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``trade_date`` and ``close_price`` of each offering's first record; null if its window is empty."""
+    keyed = with_wanted_series(offerings)
+    firsts = _leading(keyed, _relevant_closes(keyed, prices), 1)
+    return lookup(keyed, firsts.select(*WINDOW_KEY, "trade_date", "close_price"), WINDOW_KEY)
+
+
+def with_first_records(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``records``: the window's first five, those of the wanted series ahead of the others; null if it is empty."""
+    keyed = with_wanted_series(offerings)
+    return lookup(keyed, _week_records(keyed, _relevant_closes(keyed, prices)), WINDOW_KEY)
+
+
+def with_tallies(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The offerings that have prices, with their first ``records`` and the number of prices in either series."""
+    keyed = with_wanted_series(offerings)
+    closes = _relevant_closes(keyed, prices)
+    fallback_count = F.when(F.col("is_fallback"), F.col("count")).otherwise(0)
+    wanted_count = F.col("count") - fallback_count
+    counts = (
+        _candidates(keyed, closes.groupBy(*_TRADING_DAY).count())
+        .groupBy(*WINDOW_KEY)
+        .agg(F.sum(wanted_count).alias("wanted_count"), F.sum(fallback_count).alias("fallback_count"))
+    )
+    return lookup(keyed, _week_records(keyed, closes).join(counts, list(WINDOW_KEY)), WINDOW_KEY, "inner")
 
 
 def merge_first_records(first: Column, second: Column) -> Column:
-    """The first five of two arrays of :func:`first_records`, of which one may be null."""
+    """The first ``records`` of two sets of prices together, given those of each; one may be null."""
     return F.slice(F.sort_array(F.flatten(F.array_compact(F.array(first, second)))), 1, WEEK_RECORDS)
 
 
@@ -98,24 +135,15 @@ def in_chosen_series(records: Column) -> Column:
     return F.filter(records, lambda record: record["series"] == F.get(records, 0)["series"])
 
 
-def window_tallies(windows: DataFrame, prices: DataFrame) -> DataFrame:
-    """:func:`first_records` with the number of prices in the wanted and in the fallback series.
+def window_prices(pending: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per pending offering and price of its window, in one series per offering.
 
-    The matches are checkpointed, so that the two aggregates share one pass over the far larger price history.
+    Every price is wanted here, so none can be cut. The series is settled first, from distinct trading days, which
+    leaves the last join nothing to compare but the rows it returns.
     """
-    candidates = checkpoint(_candidates(windows, prices))
-    counts = candidates.groupBy(*WINDOW_KEY).agg(
-        F.count_if(~F.col("is_fallback")).alias("wanted_count"), F.count_if("is_fallback").alias("fallback_count")
-    )
-    return _first_records(candidates).join(counts, list(WINDOW_KEY))
-
-
-def window_prices(pending: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per pending offering and price of its window, in one series per offering."""
-    sme_windows = windows_of(pending).where(F.col("wanted_series") == SME_SERIES)
-    traded = _join_prices(sme_windows.withColumn("series", F.lit(SME_SERIES)), prices)
-    traded_as_sme = traded.select(*WINDOW_KEY, "series").distinct()
-
-    offerings = with_wanted_series(pending).select("issue_seq", *WINDOW_KEY)
-    chosen = lookup(offerings, traded_as_sme, WINDOW_KEY).fillna({"series": MAIN_SERIES})
-    return _join_prices(chosen, prices).select("issue_seq", "price_seq", "series", "trade_date", "close_price")
+    keyed = with_wanted_series(pending).select("issue_seq", *WINDOW_KEY)
+    closes = _relevant_closes(keyed, prices)
+    sme_days = closes.where(F.col("series") == SME_SERIES).select(*_TRADING_DAY).distinct()
+    traded = _join_by_day(_windows(keyed).withColumn("series", F.col("wanted_series")), sme_days)
+    chosen = lookup(keyed, traded.select(*WINDOW_KEY, "series").distinct(), WINDOW_KEY).fillna({"series": MAIN_SERIES})
+    return _join_by_day(chosen, closes).select("issue_seq", "price_seq", "series", "trade_date", "close_price")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstbell.functions.aggregates import quantile_grid
 from firstbell.functions.numbers import clip
 from firstbell.operators.joins import attach, pin
 from firstbell.operators.rows import has_more_rows_than
@@ -20,7 +21,7 @@ from firstbell.operators.rows import has_more_rows_than
 MAX_VALUES_IN_MEMORY = 250_000
 
 _GRID_STEPS = 500
-_GRID_FRACTIONS = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+_GRID_FRACTIONS = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
 # The sketch misplaces a rank by at most a quarter of a grid step; brackets allow for a whole step.
 _SKETCH_ACCURACY = 4 * _GRID_STEPS
 # A new bracket spans at most four steps, plus the sketch's error at either end.
@@ -84,8 +85,7 @@ def _narrow(quantile: Quantile, low: Column, high: Column) -> Column:
     """An aggregate: the part of a bracket that holds the two values the quantile lies between."""
     value = F.col(quantile.column)
     inside = F.when((value > low) & (value < high), value)
-    fractions = F.split(F.lit(_GRID_FRACTIONS), ",").cast("array<double>")
-    grid = F.percentile_approx(inside, fractions, _SKETCH_ACCURACY)
+    grid = quantile_grid(inside, _GRID_FRACTIONS, _SKETCH_ACCURACY)
 
     position = quantile.fraction * (F.count(value) - 1) - F.count_if(value <= low)
     steps_per_value = _GRID_STEPS / F.greatest(F.count(inside), F.lit(1))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from firstbell.functions.aggregates import correlation, percent_where
 from firstbell.functions.numbers import clip
+from firstbell.operators.gains import gain_figures
+from firstbell.operators.ordering import with_row_number
 from firstbell.operators.populations import with_year
 from firstbell.operators.quantiles import median_of, summarize
 
@@ -58,6 +60,22 @@ def subscription_by_year(listed: DataFrame) -> DataFrame:
     return yearly.withColumns({name: clip(F.col(name), high=CLASS_SUBSCRIPTION_CAP) for name in medians})
 
 
+def gain_by_demand(listed: DataFrame, groups: int = 10) -> DataFrame:
+    """Gains in equally large groups of rising total subscription; offerings of equal demand go by arrival.
+
+    A few extreme multiples drag a correlation towards zero, but cannot hide a trend across these groups.
+    """
+    subscribed = _subscribed(listed).select("issue_seq", "total_subscription", "day_gain")
+    group = F.expr(f"int((row_no - 1) * {groups} div {max(subscribed.count(), 1)}) + 1")
+    ranked = with_row_number(subscribed, ["total_subscription", "issue_seq"]).withColumn("demand_group", group)
+    figures = {
+        "least_subscription": F.min("total_subscription"),
+        "most_subscription": F.max("total_subscription"),
+        **gain_figures("listed_count", "mean_gain", "median_gain", "hit_rate"),
+    }
+    return summarize(ranked, ["demand_group"], figures)
+
+
 def subscription_points(listed: DataFrame) -> DataFrame:
     """The points of two panels, total and retail subscription against first-day gain, from one scan."""
 

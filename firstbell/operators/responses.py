@@ -4,6 +4,8 @@ A request may be retried, may succeed twice, and any response may be delivered a
 the *accepted* one, is the request's earliest attempt that is valid JSON and within the attempt limit.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,25 +56,26 @@ def with_acceptance(classified: DataFrame) -> DataFrame:
     return classified.join(flags, "payload_id", "left").fillna({"accepted": False})
 
 
-def triage(payloads: DataFrame, *kinds: str) -> DataFrame:
+def triage(payloads: DataFrame, with_bodies: Sequence[str]) -> DataFrame:
     """The accepted responses and the failed ones, each once, from one pass over the bodies.
 
-    ``status`` tells them apart. Bodies are kept for the given ``kinds`` only, so no others are shuffled.
+    ``status`` tells them apart. Only the kinds in ``with_bodies`` keep their body, so no others are shuffled.
     """
     failed = F.col("status") != OK
     contenders = with_status(payloads).where(failed | _is_eligible())
-    lightened = contenders.withColumn("body", F.when(F.col("kind").isin(*kinds), F.col("body")))
+    lightened = contenders.withColumn("body", F.when(F.col("kind").isin(*with_bodies), F.col("body")))
     return first_per_key(lightened, ["request_id", F.when(failed, F.col("payload_id"))], ATTEMPT_ORDER)
 
 
-def triage_kinds(payloads: DataFrame, *kinds: str) -> DataFrame:
-    """:func:`triage` for some kinds of response, without parsing the bodies of unrelated requests."""
+def triage_kinds(payloads: DataFrame, kinds: Sequence[str], with_bodies: Sequence[str] | None = None) -> DataFrame:
+    """:func:`triage` for some kinds of response, without parsing the bodies of unrelated requests.
+
+    Nothing stops a request from having responses of several kinds, and there the other kinds still compete.
+    """
     wanted = F.col("kind").isin(*kinds)
-    mixed_requests = (
-        payloads.groupBy("request_id").agg((F.bool_or(wanted) & F.bool_or(~wanted)).alias("mixed")).where("mixed")
-    )
-    rivals = attach(payloads.where(~wanted), mixed_requests.drop("mixed"), ["request_id"])
-    return triage(payloads.where(wanted).unionByName(rivals), *kinds).where(wanted)
+    requests = payloads.groupBy("request_id").agg((F.bool_or(wanted) & F.bool_or(~wanted)).alias("is_mixed"))
+    rivals = attach(payloads.where(~wanted), requests.where("is_mixed").select("request_id"), ["request_id"])
+    return triage(payloads.where(wanted).unionByName(rivals), with_bodies or kinds).where(wanted)
 
 
 def is_accepted(kind: str) -> Column:

@@ -14,17 +14,18 @@ from firstbell.operators.feed import with_price_list
 from firstbell.operators.joins import lookup
 from firstbell.operators.price_windows import (
     WEEK_RECORDS,
-    WINDOW_KEY,
-    first_records,
     in_chosen_series,
-    window_tallies,
-    windows_of,
-    with_wanted_series,
+    with_day_record,
+    with_first_records,
+    with_tallies,
 )
 from firstbell.operators.rows import with_costly_column
 from firstbell.operators.series import first_response_per_series
 from firstbell.schemas import RETURN_COLUMNS
 
+# Closes are quoted to two decimals.
+CLOSE_TOLERANCE = 0.005
+
 LISTING_RETURN_COLUMNS = ("issue_seq", "series", "record_count", "day_date", "week_date", *RETURN_COLUMNS)
 
 
@@ -60,14 +61,18 @@ def with_listing_returns(tallied: DataFrame) -> DataFrame:
 
 def listing_returns(pending: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per pending offering that has prices in its window."""
-    tallied = lookup(with_wanted_series(pending), window_tallies(windows_of(pending), prices), WINDOW_KEY, "inner")
-    return with_listing_returns(tallied).select(*LISTING_RETURN_COLUMNS)
+    return with_listing_returns(with_tallies(pending, prices)).select(*LISTING_RETURN_COLUMNS)
+
+
+def with_day_gain(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add only ``day_gain``, which needs one record per window instead of five, to offerings without that column."""
+    day_gain = gain(F.col("close_price"), F.col("issue_price")).alias("day_gain")
+    return with_day_record(offerings, prices).select(*offerings.columns, day_gain)
 
 
 def find_in_history(pending: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``found``, a struct of the four returns that the price history gives each offering."""
-    matched = lookup(with_wanted_series(pending), first_records(windows_of(pending), prices), WINDOW_KEY)
-    chosen = matched.withColumn("records", in_chosen_series(F.col("records")))
+    chosen = with_first_records(pending, prices).withColumn("records", in_chosen_series(F.col("records")))
     return chosen.select(*pending.columns, _found(*_day_and_week(F.col("records"), "close_price")))
 
 
@@ -114,12 +119,32 @@ def coverage(offerings: DataFrame, prices: DataFrame) -> DataFrame:
         .when(~is_known(F.col("issue_price")) | (F.col("issue_price") == 0), "no_issue_price")
     )
     from_prices = (
-        F.when(F.col("records").isNull(), "no_history")
-        .when(F.get("records", 0)["close_price"].isNull(), "no_close")
+        F.when(F.col("trade_date").isNull(), "no_history")
+        .when(F.col("close_price").isNull(), "no_close")
         .otherwise("fillable")
     )
-    still_open = offerings.where(settled.isNull())
-    searched = lookup(with_wanted_series(still_open), first_records(windows_of(still_open), prices), WINDOW_KEY)
+    searched = with_day_record(offerings.where(settled.isNull()), prices)
     outcomes = offerings.where(settled.isNotNull()).select("ipo_year", settled.alias("outcome"))
     outcomes = outcomes.unionByName(searched.select("ipo_year", from_prices.alias("outcome")))
     return outcomes.groupBy("ipo_year", "outcome").agg(F.count("*").alias("offering_count"))
+
+
+def audit(labelled: DataFrame, prices: DataFrame) -> DataFrame:
+    """Set each stored first-day close against the price history, where that has a close to offer.
+
+    Enrichment never revisits a finished row, so a history that was restated since, as after a split, goes unseen.
+    """
+    stored, current = F.col("day_close"), F.col("close_price")
+    return (
+        with_day_record(labelled.where(stored.isNotNull()), prices)
+        .where(current.isNotNull())
+        .select(
+            "issue_seq",
+            "symbol",
+            "day_close",
+            "day_gain",
+            current.alias("history_close"),
+            gain(current, F.col("issue_price")).alias("history_gain"),
+            (F.abs(current - stored) > CLOSE_TOLERANCE).alias("is_restated"),
+        )
+    )

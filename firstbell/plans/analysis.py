@@ -89,6 +89,11 @@ def subscription_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.subscription_by_year(_listed(spark, data_dir))
 
 
+def gain_by_demand_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether heavier demand pays, in ten equally large groups of rising total subscription."""
+    return relationships.gain_by_demand(_listed(spark, data_dir))
+
+
 def price_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether cheap shares list better than dear ones, in seven ranges of issue price."""
     return gains.by_price_bucket(_listed(spark, data_dir))
@@ -129,6 +134,11 @@ def rolling_mean_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_mean(_listed(spark, data_dir))
 
 
+def best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the best and the worst debut of all time."""
+    return headline.best_and_worst(_listed(spark, data_dir))
+
+
 def top_bottom_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the 20 best and the 20 worst debuts."""
     return gains.top_and_bottom(_listed(spark, data_dir))

@@ -6,9 +6,9 @@ from firstbell.concurrency import run_together
 from firstbell.operators import bids, issues, merging, profiling
 from firstbell.operators.joins import lookup
 from firstbell.schemas import DATE_COLUMNS, MERGED_COLUMNS, OFFERING_KEY, OFFERINGS
+from firstbell.scratch import checkpoint
 from firstbell.sources import offerings_csv
 from firstbell.sources.output import JobOutput
-from firstbell.sources.scratch import checkpoint
 from firstbell.sources.tables import read_table, standing_offerings
 
 

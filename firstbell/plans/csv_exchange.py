@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstbell.files import Location
 from firstbell.sources import offerings_csv
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
+def _load(files: DataFrame, output: JobOutput) -> DataFrame:
+    records = offerings_csv.file_records(files)
+    output.quarantine("csv_records").replace(offerings_csv.over_long_records(records))
+    return offerings_csv.typed_offerings(records)
+
+
 def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the archived CSV files into a folder and load them, whatever their columns, as typed offerings.
 
@@ -15,9 +22,18 @@ def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = JobOutput(spark, output_dir)
     folder = output.folder / "offering_files"
     offerings_csv.land_files(read_table(spark, data_dir, "offering_files"), folder)
-    records = offerings_csv.file_records(offerings_csv.read_landed_files(folder))
-    output.quarantine("csv_records").replace(offerings_csv.over_long_records(records))
-    return offerings_csv.typed_offerings(records)
+    return _load(offerings_csv.read_landed_files(folder), output).drop("record_no")
+
+
+def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store merged CSV files as a numbered ``offerings`` table, on which all other jobs can then run.
+
+    The files are the data folder's own ``*.csv`` or, if it has none, those archived in ``offering_files``.
+    """
+    output, folder = JobOutput(spark, output_dir), Location(spark, data_dir)
+    has_own_files = folder.last_name("*.csv") is not None
+    files = offerings_csv.read_files(folder) if has_own_files else read_table(spark, data_dir, "offering_files")
+    return output.store("offerings", offerings_csv.as_offerings_table(_load(files, output)))
 
 
 def export_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

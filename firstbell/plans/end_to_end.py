@@ -9,9 +9,10 @@ from firstbell.concurrency import run_together
 from firstbell.operators import gains, issues, merging, populations, responses, returns, staging
 from firstbell.operators.quantiles import median_of, summarize
 from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES
+from firstbell.schemas import OFFERING_KEY, OFFERINGS
+from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
-from firstbell.sources.scratch import checkpoint
-from firstbell.sources.tables import read_table, standing_offerings
+from firstbell.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -20,56 +21,54 @@ def staged_to_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each year's listings straight from the staged issues and the price history."""
     equity = issues.clean_issues(read_table(spark, data_dir, "issues_raw").where(populations.is_equity()))
     typed = checkpoint(equity.select("symbol", "security_type", "ipo_year", "listing_date", "issue_price"))
-    searched = returns.find_in_history(typed, read_table(spark, data_dir, "prices"))
-    listed = searched.select("ipo_year", "found.day_gain").where(F.col("day_gain").isNotNull())
+    searched = returns.with_day_gain(typed, read_table(spark, data_dir, "prices"))
+    listed = searched.select("ipo_year", "day_gain").where(F.col("day_gain").isNotNull())
     return gains.yearly_summary(checkpoint(listed))
 
 
-def _validate(output: JobOutput, data_dir: str) -> None:
-    triaged = responses.triage(read_table(output.spark, data_dir, "payloads"), ISSUE_LIST, DETAIL, PRICES)
+def _validate(output: JobOutput, payloads: DataFrame) -> DataFrame:
+    triaged = responses.triage(payloads, with_bodies=[ISSUE_LIST, DETAIL, PRICES])
+    # Sorted, so that a later stage's filter on the kind can skip most of each file.
     stored = output.store("responses", triaged.sortWithinPartitions("kind", "status"))
     output.report("failed_responses", responses.failures(stored).drop("body"))
+    return stored
 
 
-def _ingest(output: JobOutput, data_dir: str) -> None:
+def _ingest(output: JobOutput, payloads: DataFrame) -> DataFrame:
     triaged = output.table("responses").read()
     paired = staging.pair_issues(triaged)
-    unresolved = staging.unresolved(paired, read_table(output.spark, data_dir, "payloads"))
-    run_together(
+    stored, *_ = run_together(
         output.spark,
         [
             lambda: output.store("issues_raw", staging.staged_issues(paired, triaged)),
             lambda: output.store("bids_raw", staging.in_arrival_order(staging.staged_bids(paired, triaged))),
-            lambda: output.report("unresolved_issues", unresolved),
+            lambda: output.report("unresolved_issues", staging.unresolved(paired, payloads)),
         ],
     )
+    return stored
 
 
-def _merge(output: JobOutput, data_dir: str) -> None:
-    output.store("offerings", merging.merge_offerings(output.table("issues_raw").read(), output.table("bids_raw").read()))
+def _merge(output: JobOutput, payloads: DataFrame) -> DataFrame:
+    merged = merging.merge_offerings(output.table("issues_raw").read(), output.table("bids_raw").read())
+    return output.store("offerings", merged)
 
 
-def _enrich(output: JobOutput, data_dir: str) -> None:
-    table = standing_offerings(output, output.folder.path)
+def _enrich(output: JobOutput, payloads: DataFrame) -> DataFrame:
+    table = output.table("offerings", OFFERING_KEY)
+    table.add_columns(OFFERINGS)
     closes = returns.with_response_closes(responses.accepted(output.table("responses").read(), PRICES))
     table.upsert(returns.changed_by_filling(returns.find_in_responses(populations.pending(table.read()), closes)))
+    return table.read()
 
 
-def _summarize(output: JobOutput, data_dir: str) -> None:
+def _summarize(output: JobOutput, payloads: DataFrame) -> DataFrame:
     listed = populations.with_year(populations.listed(output.table("offerings").read()))
     figures = {**gains.gain_figures(), "median_total_subscription": median_of("total_subscription")}
     narrow = checkpoint(listed.select("ipo_year", "day_gain", "total_subscription"))
-    output.store("yearly_summary", summarize(narrow, ["ipo_year"], figures))
+    return output.store("yearly_summary", summarize(narrow, ["ipo_year"], figures))
 
 
-# In running order: each stage's step, and the table that shows its result.
-STAGES = {
-    "validate": (_validate, "responses"),
-    "ingest": (_ingest, "issues_raw"),
-    "merge": (_merge, "offerings"),
-    "enrich": (_enrich, "offerings"),
-    "summarize": (_summarize, "yearly_summary"),
-}
+STAGES = {"validate": _validate, "ingest": _ingest, "merge": _merge, "enrich": _enrich, "summarize": _summarize}
 
 
 def responses_to_yearly_summary(
@@ -77,19 +76,26 @@ def responses_to_yearly_summary(
 ) -> DataFrame:
     """Take landed responses through validation, ingest, merge and enrichment to the yearly summary.
 
-    Every stage reads the tables that earlier ones stored, and the last finished stage is noted in the output
-    folder, so a stopped run goes on from there. Naming a ``stage`` runs only that one, even if it had finished,
-    and returns its table; the stages after it then count as not yet run.
+    Every stage reads the tables that earlier ones stored, and the finished stages are noted in the output folder,
+    so a stopped run goes on from there. Naming a ``stage`` runs only that one, even if it had finished, and
+    returns its table; the stages after it then count as not yet run.
     """
-    output, names = JobOutput(spark, output_dir), list(STAGES)
-    bookmark = output.folder / "last_finished_stage"
-    last_finished = bookmark.read_text() if bookmark.exists() else None
-    finished = names.index(last_finished) + 1 if last_finished in names else 0
+    output, payloads, names = JobOutput(spark, output_dir), read_table(spark, data_dir, "payloads"), list(STAGES)
+    bookmark = output.folder / "finished_stages.txt"
+    finished = len(bookmark.read_text().split()) if bookmark.exists() else 0
 
-    if stage is not None and stage not in names[: finished + 1]:
-        raise ValueError(f"cannot run stage {stage!r} now; the choice is {', '.join(names[: finished + 1])}")
-    for name in [stage] if stage else names[finished:]:
+    def run(name: str) -> DataFrame:
         log.info("running stage %s", name)
-        STAGES[name][0](output, data_dir)
-        bookmark.write_text(name)
-    return output.table(STAGES[stage or names[-1]][1]).read()
+        earlier = names[: names.index(name)]
+        bookmark.write_text("\n".join(earlier))
+        table = STAGES[name](output, payloads)
+        bookmark.write_text("\n".join([*earlier, name]))
+        return table
+
+    if stage is None:
+        for name in names[finished:]:
+            run(name)
+        return output.table("yearly_summary").read()
+    if stage not in names[: finished + 1]:
+        raise ValueError(f"cannot run stage {stage!r} now; the choice is {', '.join(names[: finished + 1])}")
+    return run(stage)

@@ -33,6 +33,12 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.coverage(read_table(spark, data_dir, "offerings"), read_table(spark, data_dir, "prices"))
 
 
+def audit_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the finished offerings whose stored first-day close no longer agrees with the price history."""
+    finished = populations.labelled(read_table(spark, data_dir, "offerings"))
+    return returns.audit(finished, read_table(spark, data_dir, "prices"))
+
+
 def enrich_listing_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge returns from the price history into the stored offerings. Only rows that change are written."""
     output = JobOutput(spark, output_dir)

@@ -33,7 +33,8 @@ def model_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact chance that a model scores a winner above a loser."""
-    return metrics.evaluate(_cases(spark, data_dir), _PER_MODEL).select(*_PER_MODEL, "positives", "negatives", "roc_auc")
+    results = metrics.evaluate(_cases(spark, data_dir), _PER_MODEL)
+    return results.select(*_PER_MODEL, "positives", "negatives", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

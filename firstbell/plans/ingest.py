@@ -1,29 +1,36 @@
 """Jobs that turn landed responses of the exchange feed into rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.concurrency import run_together
 from firstbell.operators import feed, responses, staging
 from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES
+from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
-from firstbell.sources.scratch import checkpoint
 from firstbell.sources.tables import read_table
 
 
-def _triaged(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return responses.triage_kinds(read_table(spark, data_dir, "payloads"), *kinds)
+def _triaged(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return responses.triage_kinds(read_table(spark, data_dir, "payloads"), [kind])
 
 
-def _lists_and_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lists_and_details(payloads: DataFrame, with_bodies: Sequence[str] | None = None) -> DataFrame:
     """Checkpointed, because several steps read them and validating bodies is the costly part."""
-    return checkpoint(_triaged(spark, data_dir, ISSUE_LIST, DETAIL))
+    return checkpoint(responses.triage_kinds(payloads, [ISSUE_LIST, DETAIL], with_bodies))
+
+
+def _paired(payloads: DataFrame) -> DataFrame:
+    return staging.pair_issues(_lists_and_details(payloads, with_bodies=[ISSUE_LIST]))
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each response a status, mark the one that counts for its request, and quarantine the failed ones."""
     classified = checkpoint(responses.classify(read_table(spark, data_dir, "payloads")))
     JobOutput(spark, output_dir).quarantine("responses").replace(responses.failures(classified))
-    return responses.with_acceptance(classified).select("payload_id", "request_id", "kind", "attempt", "status", "accepted")
+    verdicts = responses.with_acceptance(classified)
+    return verdicts.select("payload_id", "request_id", "kind", "attempt", "status", "accepted")
 
 
 def master_issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +46,14 @@ def recent_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_issue_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which detail response serves each issue, and whether it came from the fallback series."""
-    paired = staging.pair_issues(_lists_and_details(spark, data_dir))
+    paired = _paired(read_table(spark, data_dir, "payloads"))
     return staging.resolved(paired).select("issue_seq", "symbol", "series", "detail_payload_id", "used_fallback")
 
 
 def unresolved_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the issues that have no usable detail response, so that they can be fetched again."""
-    paired = staging.pair_issues(_lists_and_details(spark, data_dir))
-    return staging.unresolved(paired, read_table(spark, data_dir, "payloads"))
+    payloads = read_table(spark, data_dir, "payloads")
+    return staging.unresolved(_paired(payloads), payloads)
 
 
 def issue_info_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +73,15 @@ def price_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_issue_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the staged issues as ``issues_raw``, quarantine failed responses and report issues without details."""
-    output, triaged = JobOutput(spark, output_dir), _lists_and_details(spark, data_dir)
+    output, payloads = JobOutput(spark, output_dir), read_table(spark, data_dir, "payloads")
+    triaged = _lists_and_details(payloads)
     paired = staging.pair_issues(triaged)
-    unresolved = staging.unresolved(paired, read_table(spark, data_dir, "payloads"))
     stored, *_ = run_together(
         spark,
         [
             lambda: output.store("issues_raw", staging.staged_issues(paired, triaged)),
             lambda: output.quarantine("responses").replace(responses.failures(triaged)),
-            lambda: output.report("unresolved_issues", unresolved),
+            lambda: output.report("unresolved_issues", staging.unresolved(paired, payloads)),
         ],
     )
     return stored
@@ -82,5 +89,5 @@ def ingest_issue_details(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_bid_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the demand that the detail responses report per issue and investor label, as ``issue_bids``."""
-    triaged = _lists_and_details(spark, data_dir)
+    triaged = _lists_and_details(read_table(spark, data_dir, "payloads"))
     return JobOutput(spark, output_dir).store("issue_bids", staging.staged_bids(staging.pair_issues(triaged), triaged))

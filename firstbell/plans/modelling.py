@@ -28,7 +28,8 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = populations.labelled(read_table(spark, data_dir, "offerings"))
-    return features.split_by_time(labelled.select("issue_seq", "start_date", gain_label(F.col("day_gain")).alias("label")))
+    label = gain_label(F.col("day_gain")).alias("label")
+    return features.split_by_time(labelled.select("issue_seq", "start_date", label))
 
 
 def _training_set(split: DataFrame) -> TrainingSet:
@@ -108,7 +109,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str
     training, held_out = _training_set(split), features.held_out_part(split)
     models = training.fit_all()
 
-    scored = (classifiers.score(model, held_out).withColumn("model_name", F.lit(name)) for name, model in models.items())
+    scored = (classifiers.score(models[name], held_out).withColumn("model_name", F.lit(name)) for name in models)
     results = pin(metrics.evaluate(reduce(DataFrame.unionByName, scored), ["model_name"]))
     tree_models = {name: models[name] for name in TREE_MODEL_NAMES}
     run_together(
@@ -159,12 +160,23 @@ def score_staged_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("issue_seq", "symbol", "total_subscription", "p_gain", "prediction", "confidence")
 
 
-def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every offering with the newest exported ONNX model, beside the outcome where it is known."""
+def _scored_by_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = onnx_scoring.newest_model(read_table(spark, data_dir, "model_files"))
     scored = onnx_scoring.score_with_onnx(features.with_features(read_table(spark, data_dir, "offerings")), model)
-    actual = gain_label(F.col("day_gain")).alias("actual")
-    return scored.select("issue_seq", "company_name", "prediction", "p_gain", "confidence", actual)
+    return scored.withColumn("label", gain_label(F.col("day_gain")))
+
+
+def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every offering with the newest exported ONNX model, beside the outcome where it is known."""
+    scored = _scored_by_supplied_model(spark, data_dir).withColumnRenamed("label", "actual")
+    return scored.select("issue_seq", "company_name", "prediction", "p_gain", "confidence", "actual")
+
+
+def supplied_model_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the newest exported model against every known outcome, per year, before trusting its forecasts."""
+    cases = populations.with_year(_scored_by_supplied_model(spark, data_dir).where(populations.is_labelled()))
+    results = metrics.evaluate(cases, ["ipo_year"])
+    return results.select(F.col("ipo_year").cast("int"), "positives", "negatives", "accuracy", "roc_auc")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

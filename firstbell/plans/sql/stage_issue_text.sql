@@ -1,26 +1,26 @@
 -- uses: placeholders
 SELECT
     issue_seq,
-    CASE WHEN symbol NOT IN (SELECT token FROM placeholders) THEN symbol END AS symbol,
-    CASE WHEN company_name NOT IN (SELECT token FROM placeholders) THEN company_name END AS company_name,
-    CASE WHEN security_type NOT IN (SELECT token FROM placeholders) THEN security_type END AS security_type,
-    CASE WHEN start_date NOT IN (SELECT token FROM placeholders) THEN start_date END AS start_date,
-    CASE WHEN end_date NOT IN (SELECT token FROM placeholders) THEN end_date END AS end_date,
-    CASE WHEN price_range NOT IN (SELECT token FROM placeholders) THEN price_range END AS price_range,
-    CASE WHEN issue_price NOT IN (SELECT token FROM placeholders) THEN issue_price END AS issue_price,
-    CASE WHEN listing_date NOT IN (SELECT token FROM placeholders) THEN listing_date END AS listing_date,
-    CASE WHEN issue_period NOT IN (SELECT token FROM placeholders) THEN issue_period END AS issue_period,
-    CASE WHEN issue_type NOT IN (SELECT token FROM placeholders) THEN issue_type END AS issue_type,
-    CASE WHEN detail_price_range NOT IN (SELECT token FROM placeholders) THEN detail_price_range END AS detail_price_range,
-    CASE WHEN discount NOT IN (SELECT token FROM placeholders) THEN discount END AS discount,
-    CASE WHEN face_value NOT IN (SELECT token FROM placeholders) THEN face_value END AS face_value,
-    CASE WHEN lot_size NOT IN (SELECT token FROM placeholders) THEN lot_size END AS lot_size,
-    CASE WHEN listing_at NOT IN (SELECT token FROM placeholders) THEN listing_at END AS listing_at,
-    CASE WHEN issue_size NOT IN (SELECT token FROM placeholders) THEN issue_size END AS issue_size,
-    CASE WHEN fresh_issue_size NOT IN (SELECT token FROM placeholders) THEN fresh_issue_size END AS fresh_issue_size,
-    CASE WHEN ofs_issue_size NOT IN (SELECT token FROM placeholders) THEN ofs_issue_size END AS ofs_issue_size,
-    CASE WHEN total_issue_size NOT IN (SELECT token FROM placeholders) THEN total_issue_size END AS total_issue_size,
-    CASE WHEN categories NOT IN (SELECT token FROM placeholders) THEN categories END AS categories,
-    CASE WHEN upi_sub_categories NOT IN (SELECT token FROM placeholders) THEN upi_sub_categories END AS upi_sub_categories,
-    CASE WHEN registrar NOT IN (SELECT token FROM placeholders) THEN registrar END AS registrar
+    if(symbol IN (SELECT token FROM placeholders), NULL, symbol) AS symbol,
+    if(company_name IN (SELECT token FROM placeholders), NULL, company_name) AS company_name,
+    if(security_type IN (SELECT token FROM placeholders), NULL, security_type) AS security_type,
+    if(start_date IN (SELECT token FROM placeholders), NULL, start_date) AS start_date,
+    if(end_date IN (SELECT token FROM placeholders), NULL, end_date) AS end_date,
+    if(price_range IN (SELECT token FROM placeholders), NULL, price_range) AS price_range,
+    if(issue_price IN (SELECT token FROM placeholders), NULL, issue_price) AS issue_price,
+    if(listing_date IN (SELECT token FROM placeholders), NULL, listing_date) AS listing_date,
+    if(issue_period IN (SELECT token FROM placeholders), NULL, issue_period) AS issue_period,
+    if(issue_type IN (SELECT token FROM placeholders), NULL, issue_type) AS issue_type,
+    if(detail_price_range IN (SELECT token FROM placeholders), NULL, detail_price_range) AS detail_price_range,
+    if(discount IN (SELECT token FROM placeholders), NULL, discount) AS discount,
+    if(face_value IN (SELECT token FROM placeholders), NULL, face_value) AS face_value,
+    if(lot_size IN (SELECT token FROM placeholders), NULL, lot_size) AS lot_size,
+    if(listing_at IN (SELECT token FROM placeholders), NULL, listing_at) AS listing_at,
+    if(issue_size IN (SELECT token FROM placeholders), NULL, issue_size) AS issue_size,
+    if(fresh_issue_size IN (SELECT token FROM placeholders), NULL, fresh_issue_size) AS fresh_issue_size,
+    if(ofs_issue_size IN (SELECT token FROM placeholders), NULL, ofs_issue_size) AS ofs_issue_size,
+    if(total_issue_size IN (SELECT token FROM placeholders), NULL, total_issue_size) AS total_issue_size,
+    if(categories IN (SELECT token FROM placeholders), NULL, categories) AS categories,
+    if(upi_sub_categories IN (SELECT token FROM placeholders), NULL, upi_sub_categories) AS upi_sub_categories,
+    if(registrar IN (SELECT token FROM placeholders), NULL, registrar) AS registrar
 FROM issues_raw

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstbell.sources.files import Location
+from firstbell.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

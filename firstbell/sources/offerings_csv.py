@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
 
+from firstbell.files import Location
 from firstbell.functions.csv_text import split_fields, split_records
 from firstbell.functions.dates import parse_date
 from firstbell.functions.numbers import decimal_number, whole_number
 from firstbell.functions.text import placeholder_to_null
-from firstbell.operators.ordering import with_position
+from firstbell.operators.ordering import with_position, with_row_number
 from firstbell.operators.rows import nans_to_nulls, with_costly_column
 from firstbell.schemas import OFFERINGS
-from firstbell.sources.files import Location
 
 # The header under which each column is published.
 HEADERS = {
@@ -74,7 +74,10 @@ def read_numbered_export(folder: Location) -> DataFrame:
 
 def land_files(files: DataFrame, folder: Location) -> None:
     """Write each ``csv_text`` as a file of its own, in a subfolder named after its ``file_id``."""
-    texts = files.select("file_id", "csv_text").repartition(folder.spark.sparkContext.defaultParallelism, "file_id")
+    texts, cores = files.select("file_id", "csv_text"), folder.spark.sparkContext.defaultParallelism
+    # Creating files is slow however small they are, so an archive of only a few partitions is spread out first.
+    if texts.rdd.getNumPartitions() < cores:
+        texts = texts.repartition(cores, "file_id")
     texts.write.mode("overwrite").partitionBy("file_id").text(folder.path)
 
 
@@ -111,13 +114,18 @@ def over_long_records(records: DataFrame) -> DataFrame:
 
 
 def typed_offerings(records: DataFrame) -> DataFrame:
-    """All other records in the offerings schema. Absent columns and unreadable values are null."""
+    """All other records, by ``file_id`` and ``record_no``. Absent columns and unreadable values are null."""
     texts = records.where(~_is_over_long()).selectExpr(
-        "file_id", *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(HEADERS))
+        "file_id", "record_no", *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(HEADERS))
     )
     return texts.withColumns({name: _typed(F.col(name), OFFERINGS[name].dataType) for name in HEADERS})
 
 
+def as_offerings_table(typed: DataFrame) -> DataFrame:
+    """:func:`typed_offerings` with an ``issue_seq`` that follows the order of the files and of their records."""
+    return with_row_number(typed, ["file_id", "record_no"], "issue_seq").select(*OFFERINGS.names)
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     match data_type:
         case StringType():

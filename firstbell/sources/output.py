@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstbell.sources.files import Location
-from firstbell.sources.scratch import shared_folder
+from firstbell.files import Location
+from firstbell.scratch import shared_folder
 from firstbell.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)

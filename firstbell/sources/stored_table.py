@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and counts only once a small version file names it. A job that stops while
 writing therefore leaves the previous table intact, and an upsert writes the changed rows alone. One job
-writes to a table at a time. Nothing is ever deleted: folders that the latest version does not name are left
+writes to a table at a time. Earlier versions are never deleted, since someone may be reading them; that is left
 to the storage's retention rules.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from firstbell.sources.files import Location
+from firstbell.files import Location
 
 MAX_CHANGE_SETS = 16
 
@@ -58,11 +58,10 @@ class StoredTable:
         return self._read(self._latest())
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back. No data is published if there are none."""
+        """Make ``rows`` the whole table and return them as read back. Without rows, no data is stored."""
         name = self._write(rows, "full")
-        written = self._scan(name, rows.schema)
-        self._publish(_Version(rows.schema.jsonValue(), self.key, None if written.isEmpty() else name))
-        return written
+        self._publish(_Version(rows.schema.jsonValue(), self.key, name))
+        return self._scan(name, rows.schema)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` and drop the keys in ``removed``, in one step; return ``rows`` as read back.
@@ -78,11 +77,10 @@ class StoredTable:
             removals = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         name = self._write(changes, "changes")
-        written = self._scan(name, changes.schema)
-        if not written.isEmpty():
+        if name:
             before = self._latest()
             self._publish(self._with_few_change_sets(replace(before, key=self.key, changes=[*before.changes, name])))
-        return written.where(~F.col(_REMOVED)).drop(_REMOVED)
+        return self._scan(name, changes.schema).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def add_columns(self, schema: StructType) -> None:
         """Add those columns of ``schema`` that the table lacks. They read as null; no data is rewritten."""
@@ -129,12 +127,16 @@ class StoredTable:
         paths = [(self.folder / name).path] if name else []
         return self.folder.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, prefix: str) -> str:
+    def _write(self, rows: DataFrame, prefix: str) -> str | None:
+        """Write to a new folder and return its name. If it turns out to hold no rows, it is taken back."""
         target = self.folder.unused_child(prefix)
         # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
         laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        laid_out.write.partitionBy(*self.partition_by).parquet(target.path)
-        return target.path.rpartition("/")[2]
+        laid_out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target.path)
+        if self._scan(target.name, rows.schema).isEmpty():
+            target.discard()
+            return None
+        return target.name
 
     def _latest_number(self) -> int:
         name = self._versions.last_name("*.json")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstbell.files import Location
 from firstbell.operators.rows import nans_to_nulls
 from firstbell.schemas import INPUT_TABLES, OFFERING_KEY, OFFERINGS
-from firstbell.sources.files import Location
 from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
 
@@ -16,9 +16,8 @@ from firstbell.sources.stored_table import StoredTable
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order, with typed nulls for those the rows lack."""
     present = set(rows.columns)
-    return rows.select(
-        *(field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+    return rows.withColumns(absent).select(*schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstbell.concurrency import run_together
 from firstbell.functions.numbers import is_known
 from firstbell.operators import populations
-from firstbell.operators.joins import lookup
-from firstbell.operators.price_windows import WINDOW_KEY, merge_first_records, window_tallies, with_wanted_series
+from firstbell.operators.price_windows import merge_first_records, with_tallies
 from firstbell.operators.returns import LISTING_RETURN_COLUMNS, with_listing_returns
 from firstbell.sources.output import JobOutput
 
@@ -67,15 +66,14 @@ class ListingReturns:
 
     def __init__(self, output: JobOutput, offerings: DataFrame):
         self.table = output.table("listing_returns", key=["issue_seq"])
-        pending = with_wanted_series(populations.pending(offerings)).select("issue_seq", "issue_price", *WINDOW_KEY)
-        self.pending = output.store_once("pending_offerings", pending)
+        needed = ("issue_seq", "symbol", "security_type", "listing_date", "issue_price")
+        self.pending = output.store_once("pending_offerings", populations.pending(offerings).select(*needed))
 
     def sink(self, prices: DataFrame) -> DataStreamWriter:
         return prices.writeStream.foreachBatch(self.apply)
 
     def apply(self, prices: DataFrame, batch_id: int) -> None:
-        tallies = window_tallies(self.pending.select(*WINDOW_KEY).distinct(), prices)
-        touched = lookup(self.pending, tallies, WINDOW_KEY, "inner").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        touched = with_tallies(self.pending, prices).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.table.is_written():
             touched = self._added_to_stored(touched)
         self.table.upsert(with_listing_returns(touched))
@@ -86,7 +84,8 @@ class ListingReturns:
         due = F.col("stored").isNull() | (F.col("stored.batch_id") < F.col("batch_id"))
         sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in self.COUNTS}
         records = merge_first_records(F.col("records"), F.col("stored.records"))
-        return touched.join(stored, "issue_seq", "left").where(due).withColumns({"records": records, **sums}).drop("stored")
+        compared = touched.join(stored, "issue_seq", "left")
+        return compared.where(due).withColumns({"records": records, **sums}).drop("stored")
 
     def result(self) -> DataFrame:
         return self.table.read().select(*LISTING_RETURN_COLUMNS)

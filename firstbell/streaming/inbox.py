@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstbell.files import Location
 from firstbell.functions.numbers import bucket_number
 from firstbell.schemas import INPUT_TABLES
-from firstbell.sources.files import Location
 from firstbell.sources.tables import read_table
 from firstbell.streaming.job import StreamingJob
 

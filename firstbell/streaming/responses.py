@@ -16,8 +16,8 @@ from firstbell.concurrency import run_together
 from firstbell.operators import feed, populations, responses, returns, staging
 from firstbell.operators.joins import lookup
 from firstbell.operators.responses import ATTEMPT_ORDER, DETAIL, ISSUE_LIST, OK, PRICES
+from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
-from firstbell.sources.scratch import checkpoint
 from firstbell.sources.stored_table import StoredTable
 
 
@@ -63,7 +63,7 @@ class DetailPairings:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
-        triaged = feed.with_issues(responses.triage(payloads, ISSUE_LIST))
+        triaged = feed.with_issues(responses.triage(payloads, with_bodies=[ISSUE_LIST]))
         needed = ("list_pos", "symbol", "security_type", "start_date")
         issues = F.transform("issues", lambda issue: F.struct(*(issue[name].alias(name) for name in needed)))
         _update_ledger(self.ledger, triaged.withColumn("issues", issues), self._pair_again)
@@ -104,7 +104,7 @@ class ResumableEnrichment:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
-        triaged = returns.with_response_closes(responses.triage(payloads, PRICES))
+        triaged = returns.with_response_closes(responses.triage(payloads, with_bodies=[PRICES]))
         digested = checkpoint(triaged.withColumn("body", F.when(F.col("closes").isNull(), F.col("body"))))
         unusable = digested.where((F.col("kind") == PRICES) & F.col("closes").isNull()).drop("closes")
         run_together(

@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from firstbell.files import Location
 from firstbell.plans import sql
 from firstbell.schemas import INPUT_TABLES
-from firstbell.sources.files import Location
 from firstbell.sources.stored_table import StoredTable
 
 NAN = float("nan")

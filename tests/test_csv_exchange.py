@@ -4,13 +4,12 @@ import csv
 import io
 import math
 from datetime import date, datetime
+from itertools import cycle
 from pathlib import Path
 
 from firstbell.functions.text import PLACEHOLDERS
-from firstbell.plans import csv_exchange
+from firstbell.plans import analysis, csv_exchange
 from firstbell.schemas import OFFERINGS
-from firstbell.sources import offerings_csv
-from firstbell.sources.files import Location
 from firstbell.sources.offerings_csv import HEADERS
 from tests.support import NAN, assert_same_rows, load, records, stated, stored
 
@@ -24,7 +23,8 @@ def attempt(convert, *arguments):
         return None
 
 
-def typed(text: str, kind: str):
+def typed(text: str, column: str):
+    kind = OFFERINGS[column].dataType.typeName()
     if text in PLACEHOLDERS:
         return None
     if kind == "string":
@@ -47,13 +47,16 @@ def test_sample_files_match_the_csv_module(spark, data_dir, out):
             if None in record:
                 over_long.append((file["file_id"],))
                 continue
-            cells = (typed(record.get(title, ""), OFFERINGS[name].dataType.typeName()) for name, title in HEADERS.items())
+            cells = (typed(record.get(title, ""), name) for name, title in HEADERS.items())
             expected.append((file["file_id"], *cells))
 
     assert_same_rows(csv_exchange.read_offerings_csv(spark, data_dir, out), expected)
     assert over_long
     assert_same_rows(stored(spark, out, "quarantine/csv_records").read().select("file_id"), over_long)
 
+    numbered = [(number, *row[1:]) for number, row in enumerate(sorted(expected, key=lambda row: row[0]), start=1)]
+    assert_same_rows(csv_exchange.import_offerings_csv(spark, data_dir), numbered)
+
 
 def test_each_file_is_read_by_its_own_header(spark, tables, out):
     # Made-up files with awkward quoting and deliberately broken records.
@@ -79,20 +82,23 @@ def test_each_file_is_read_by_its_own_header(spark, tables, out):
     assert_same_rows(stored(spark, out, "quarantine/csv_records").read(), [(1, 3, "C,,,")])
 
 
-def test_any_folder_of_csv_files_can_be_read(spark, tmp_path):
-    (tmp_path / "merged.csv").write_text("Issue Price (₹),Symbol\n72.5,ACME\n", encoding="utf-8")
+def test_a_folder_of_csv_files_becomes_a_table_that_other_jobs_read(spark, tmp_path, out):
+    header = "Symbol,Security Type,IPO Year,Listing Day Gain (%)\n"
+    (tmp_path / "b.csv").write_text(header + "LAST,SME,2021.0,30\n")
+    (tmp_path / "a.csv").write_text(header + "ONE,EQ,2021,-10\nTWO,EQ,,\n")
     (tmp_path / "notes.txt").write_text("Symbol\nIGNORED\n")
-    files = offerings_csv.read_files(Location(spark, str(tmp_path)))
-    offerings = offerings_csv.typed_offerings(offerings_csv.file_records(files))
-    assert_same_rows(offerings.select("symbol", "issue_price"), [("ACME", 72.5)])
+
+    imported = csv_exchange.import_offerings_csv(spark, str(tmp_path), out)
+    assert_same_rows(imported.select("issue_seq", "symbol"), [(1, "ONE"), (2, "TWO"), (3, "LAST")])
+    assert_same_rows(analysis.hit_rate_by_year(spark, out), [(2021, 2, 50.0)])
 
 
 def test_awkward_values_survive_the_export(spark, tables):
-    texts = ['a,"b"', "\\", 'x\\"', "l1\nl2", "l1\r\nl2", "l1\rl2\r", " padded\t", " ", "वस्त्र ₹", "#", "NA", '"', '""']
+    texts = ['a,"b"', '"', '""', "\\", 'x\\"', "1\n2", "1\r\n2", "1\r2\r", " padded\t", " ", "वस्त्र ₹", "#", "NA"]
     numbers = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, -12345678.123456789]
     offerings = [
-        {"symbol": text, "registrar": text, "day_gain": numbers[index % 4], "lot_size": 2**62, "end_date": date(1, 2, 3)}
-        for index, text in enumerate(texts)
+        {"symbol": text, "registrar": text, "day_gain": number, "lot_size": 2**62, "end_date": date(1, 2, 3)}
+        for text, number in zip(texts, cycle(numbers))
     ]
     data_dir = tables(offerings=[*offerings, {"symbol": "", "day_gain": NAN}])
 

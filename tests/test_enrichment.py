@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from firstbell.operators import price_windows
 from firstbell.plans import enrichment
 from firstbell.schemas import RETURN_COLUMNS
-from tests.support import NAN, assert_same_rows, stated, stored
+from tests.support import NAN, assert_same_rows, final_plan, stated, stored
 
 LISTING = date(2024, 2, 20)
 
@@ -60,8 +62,16 @@ def test_day_and_week_records_and_the_choice_of_series(spark, tables):
     )
 
 
-def test_shuffled_joins_give_the_same_returns(spark, rough_dir, many_partitions):
-    assert_same_rows(enrichment.listing_returns(spark, rough_dir), stated(rough_dir, "listing_returns"))
+@pytest.mark.parametrize("name", ["listing_window_prices", "listing_returns", "enrichment_coverage"])
+def test_results_are_the_same_without_any_broadcast(spark, rough_dir, many_partitions, monkeypatch, name):
+    monkeypatch.setattr(price_windows, "MAX_BROADCAST_OFFERINGS", 10)
+    result = getattr(enrichment, name)(spark, rough_dir)
+    assert "Broadcast" not in final_plan(result)
+    assert_same_rows(result, stated(rough_dir, name))
+
+
+def enriched(spark, data_dir: str, output_dir: str | None = None):
+    return enrichment.enrich_listing_returns(spark, data_dir, output_dir).select("issue_seq", *RETURN_COLUMNS)
 
 
 def filled(output_dir: str) -> dict:
@@ -77,13 +87,13 @@ def test_null_never_overwrites_and_a_second_run_writes_nothing(spark, tables, ou
     data_dir = tables(offerings=offerings, prices=[price("A", 0, 12.0), price("A", 1, None)])
     expected = [(1, 12.0, 99.0, 20.0, 1.0), (2, None, None, 3.0, None), (3, 12.0, None, None, None)]
 
-    assert_same_rows(enrichment.enrich_listing_returns(spark, data_dir, out).select("issue_seq", *RETURN_COLUMNS), expected)
+    assert_same_rows(enriched(spark, data_dir, out), expected)
     assert filled(out) == {"changed_rows": 2, "filled_day_gains": 1}
     table = stored(spark, out, "offerings")
     assert table.read().where("issue_seq = 1").first().registrar == "kept"
 
     folders = table.data_folders()
-    assert_same_rows(enrichment.enrich_listing_returns(spark, data_dir, out).select("issue_seq", *RETURN_COLUMNS), expected)
+    assert_same_rows(enriched(spark, data_dir, out), expected)
     assert filled(out) == {"changed_rows": 0, "filled_day_gains": 0}
     assert table.data_folders() == folders
 
@@ -92,4 +102,4 @@ def test_a_table_without_return_columns_gets_them(spark, tables):
     data_dir = tables(offerings=[offering("A")], prices=[price("A", 0, 12.0)])
     path = f"{data_dir}/offerings.parquet"
     pq.write_table(pq.read_table(path).drop_columns(list(RETURN_COLUMNS)), path)
-    assert_same_rows(enrichment.enrich_listing_returns(spark, data_dir).select(*RETURN_COLUMNS), [(12.0, 12.0, 20.0, 20.0)])
+    assert_same_rows(enriched(spark, data_dir), [(1, 12.0, 12.0, 20.0, 20.0)])

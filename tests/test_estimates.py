@@ -72,7 +72,7 @@ def test_roc_areas(spark, folder):
 def test_roc_area_of_scores_too_close_for_any_fixed_bins(spark, tables):
     chance = random.Random(2)
     gains = [chance.gauss(0, 1) for _ in range(6000)]
-    log = [{"model_name": "timid", "p_gain": 0.6 + (gain + chance.gauss(0, 1)) * 1e-9, "actual_gain": gain} for gain in gains]
+    log = [{"model_name": "timid", "p_gain": 0.6 + chance.gauss(gain, 1) * 1e-9, "actual_gain": gain} for gain in gains]
     log.append({"model_name": "one label", "p_gain": 0.3, "actual_gain": 1.0})
     assert_roc_areas(spark, tables(score_log=[{**row, "scored_at": datetime(2024, 1, 1)} for row in log]))
 

@@ -29,7 +29,8 @@ def unreadable(*cells: str) -> dict:
 
 def test_only_exact_placeholders_become_null(check):
     kept = {cell: cell for cell in ("-5", "Nil", "none", " - ", "Na", " ")}
-    check(text.placeholder_to_null, unreadable("", "-", "nan", "NaN", "NA", "N/A", "n/a", "null", "NULL", "None") | kept)
+    placeholders = unreadable("", "-", "nan", "NaN", "NA", "N/A", "n/a", "null", "NULL", "None")
+    check(text.placeholder_to_null, placeholders | kept)
 
 
 def test_strip_removes_every_kind_of_white_space(check):
@@ -38,7 +39,8 @@ def test_strip_removes_every_kind_of_white_space(check):
 
 
 def test_registrar_is_trimmed_once_and_cut_at_the_comma(check):
-    check(text.registrar_name, {"\tAcme Ltd, Pune,\nFloor 2": "Acme Ltd", "Acme , Pune": "Acme ", " , x": "", None: None})
+    cases = {"\tAcme Ltd, Pune,\nFloor 2": "Acme Ltd", "Acme , Pune": "Acme ", " , x": "", None: None}
+    check(text.registrar_name, cases)
 
 
 def test_company_key_ignores_case_punctuation_and_one_legal_form(check):
@@ -47,7 +49,7 @@ def test_company_key_ignores_case_punctuation_and_one_legal_form(check):
 
 
 def test_company_stem_drops_badges_but_not_words_of_the_name(check):
-    cases = {"Acme Ltd.New": "acme", "Acme Pvt. Ltd ": "acme", "Unlimited Foods": "unlimitedfoods", "Limited": "limited"}
+    cases = {"Acme Ltd.New": "acme", "Acme Pvt. Ltd ": "acme", "Unlimited Tea": "unlimitedtea", "Limited": "limited"}
     check(text.company_stem, cases)
 
 
@@ -71,7 +73,8 @@ def test_decimal_number_takes_the_whole_cell_or_nothing(check):
 
 
 def test_whole_number_loses_no_digits(check):
-    check(lambda cell: numbers.whole_number(cell, IntegerType()), {"2021.0": 2021, "2e3": 2000} | unreadable("1.5", "3e9"))
+    years = {"2021.0": 2021, "2e3": 2000} | unreadable("1.5", "3e9")
+    check(lambda cell: numbers.whole_number(cell, IntegerType()), years)
     check(lambda cell: numbers.whole_number(cell, LongType()), {"9007199254740993": 2**53 + 1} | unreadable("1e400"))
 
 
@@ -123,8 +126,10 @@ def is_strict_json(body: str) -> bool:
 def test_json_validity_agrees_with_a_strict_parser(check):
     # Made-up bodies, most of them broken on purpose.
     whole = '{"a": [1, -2.5e3, {"b": "x\\"]"}], "c": null}'
-    bodies = [whole[:end] for end in range(len(whole) + 1)] + [whole + tail for tail in (" \n", "]", "}", ",1", "{}", " x")]
-    bodies += ["null", "1", "1 2", "1,2", "1],[2", "NaN", "[1,]", "{'a':1}", '{"a":01}', '{"a":1,"a":2}', '"x\ty"', "/**/1"]
+    bodies = [whole[:end] for end in range(len(whole) + 1)]
+    bodies += [whole + tail for tail in (" \n", "]", "}", ",1", "{}", " x")]
+    bodies += ["null", "1", "1 2", "1,2", "1],[2", "NaN", "[1,]", "/**/1"]
+    bodies += ["{'a':1}", '{"a":01}', '{"a":1,"a":2}', '"x\ty"']
     check(json_text.is_one_value, {body: is_strict_json(body) for body in bodies})
 
 
@@ -138,4 +143,5 @@ def test_objects_keep_their_positions_and_numbers_their_spelling(check):
         '{"k": [{"a": 12345678.5}, {"a": "say \\": 1.0"}]}': [{"a": "12345678.5"}, {"a": 'say ": 1.0'}],
         '{"k": [{"a": 1, "a": 2}, 7]}': [{"a": "2"}, None],
     }
-    check(values, cases | unreadable('{"k": {"a": 1}}', '{"k": "[{}]"}', '{"K": [{}]}', "[]", '{"k": {"a": 1, "a": 2}}'))
+    without_array = ('{"k": {"a": 1}}', '{"k": "[{}]"}', '{"K": [{}]}', "[]", '{"k": {"a": 1, "a": 2}}')
+    check(values, cases | unreadable(*without_array))

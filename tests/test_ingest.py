@@ -51,7 +51,11 @@ def test_a_response_of_another_kind_can_take_the_request(spark, tables):
 
 
 def test_issue_list_takes_objects_of_arrays_only(spark, tables):
-    page = [{"symbol": "A", "companyName": "", "company": "x"}, 5, {"symbol": "B", "companyName": None, "issuePrice": 72}]
+    page = [
+        {"symbol": "A", "companyName": "", "company": "x"},
+        5,
+        {"symbol": "B", "companyName": None, "issuePrice": 72},
+    ]
     payloads = [response("master", page, 1), response("master", {"symbol": "LONE"}, 2)]
     issues = ingest.master_issue_list(spark, tables(payloads=payloads))
     assert_same_rows(issues.select("list_pos", "company_name", "issue_price"), [(0, "", None), (2, "B", "72")])

@@ -107,7 +107,8 @@ def test_backtest_matches_a_refit_per_year(spark, data_dir):
     for year in sorted(rows["ipo_year"].unique())[1:]:
         earlier, current, values = rows["ipo_year"] < year, rows["ipo_year"] == year, rows[list(FEATURES)]
         filled = values.fillna(values[earlier].median())
-        scaled = ((filled - filled[earlier].mean()) / filled[earlier].std(ddof=0).replace(0, 1)).assign(label=rows["label"])
+        deviations = filled[earlier].std(ddof=0).replace(0, 1)
+        scaled = ((filled - filled[earlier].mean()) / deviations).assign(label=rows["label"])
         scores, labels = chances(scaled[current], newton_fit(scaled[earlier])), rows["label"][current]
         accuracy = ((scores > 0.5) == labels).mean()
         expected.append((year, earlier.sum(), current.sum(), labels.sum(), accuracy, roc_area(labels, scores)))
@@ -192,7 +193,8 @@ def test_staged_issues_score_higher_with_more_demand(data_dir, trained):
 
 def onnx_forecasts(data_dir: str) -> pd.DataFrame:
     """Every offering's scores from one direct call of the newest model."""
-    rows = stated(data_dir, "offerings_without_nan").to_pandas().merge(stated(data_dir, "issue_size_numbers").to_pandas())
+    sizes = stated(data_dir, "issue_size_numbers").to_pandas()
+    rows = stated(data_dir, "offerings_without_nan").to_pandas().merge(sizes)
     rows["ipo_month"] = pd.to_datetime(rows["start_date"]).dt.month
     rows["is_sme"] = rows["security_type"].isin(["SME", "SM"])
     newest = max(load(data_dir, "model_files"), key=lambda file: file["model_id"])
@@ -216,6 +218,17 @@ def test_the_supplied_model_scores_tables_and_streams_alike(spark, rough_dir):
     assert_same_forecasts(streams.stream_score_offerings(spark, rough_dir), expected[expected["day_gain"].isna()])
 
 
+def test_the_supplied_model_is_measured_per_year(spark, rough_dir):
+    expected = []
+    for year, rows in onnx_forecasts(rough_dir).dropna(subset="day_gain").groupby("ipo_year"):
+        labels = list(rows["actual"].astype(int))
+        accuracy = float(((rows["p_gain"] > 0.5) == labels).mean())
+        expected.append((int(year), labels.count(1), labels.count(0), accuracy, roc_area(labels, rows["p_gain"])))
+
+    measured = modelling.supplied_model_by_year(spark, rough_dir).orderBy("ipo_year").collect()
+    assert np.array(measured) == pytest.approx(np.array(expected), abs=1e-4)
+
+
 def test_an_oversized_model_is_refused_before_it_is_fetched(spark, small_dir):
     with pytest.raises(ValueError, match="more than the 1000"):
         onnx_scoring.newest_model(read_table(spark, small_dir, "model_files"), max_bytes=1000)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstbell.operators import quantiles
 from firstbell.operators.quantiles import Quantile, median_of, summarize
-from firstbell.sources.scratch import checkpoint
+from firstbell.scratch import checkpoint
 from tests.support import assert_same_rows
 
 FRACTIONS = (0.0, 0.01, 0.5, 0.75, 1.0)

@@ -7,8 +7,6 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from statistics import fmean
 
-import pytest
-
 from firstbell.plans import second_source
 from tests.support import NAN, assert_same_rows, load, records, report, stored
 
@@ -77,7 +75,8 @@ def test_sample_pages_match_the_html_parser(spark, large_dir):
 def test_jumbled_markup_matches_the_html_parser(spark, tables):
     # Made-up fragments, chosen to trip a careless reader.
     pieces = [
-        " A ", "b\n", "&nbsp;", "&amp;", "&#x27;", "&lt;td&gt;", "&percnt;", "R&D", "1 < 2", "<>", "वस्त्र", "<br>", "<B>", "</b>",
+        " A ", "b\n", "&nbsp;", "&amp;", "&#x27;", "&lt;td&gt;", "&percnt;", "R&D", "1 < 2", "<>", "वस्त्र",
+        "<br>", "<B>", "</b>",
         '<img alt="a > b">', "<a title='<td>'>", "<track>", "<!-- </td><td> -->", "<!---->", "<span class=it's>",
         "<script>'</td></tr></table>'</script>", "<STYLE>td > b {}</Style >", "<?php ?>",
     ]

@@ -7,11 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstbell.files import Location
 from firstbell.schemas import OFFERINGS
+from firstbell.scratch import shared_folder
 from firstbell.sources import stored_table
-from firstbell.sources.files import Location
 from firstbell.sources.output import JobOutput
-from firstbell.sources.scratch import shared_folder
 from firstbell.sources.stored_table import StoredTable
 from firstbell.sources.tables import read_table
 from tests.support import assert_same_rows

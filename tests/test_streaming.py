@@ -94,7 +94,8 @@ def test_a_better_price_response_leaves_no_trace_of_the_earlier_one(spark, table
 
     def closes(*values: float | None) -> dict:
         days = (str(LISTING + timedelta(day)) for day in range(len(values)))
-        return {"data": [{"CH_TIMESTAMP": day, "CH_CLOSING_PRICE": value} for day, value in zip(days, values, strict=True)]}
+        pairs = zip(days, values, strict=True)
+        return {"data": [{"CH_TIMESTAMP": day, "CH_CLOSING_PRICE": value} for day, value in pairs]}
 
     def returns():
         return streams.enrich_resumable(spark, data_dir, out).select(*RETURN_COLUMNS)
@@ -124,10 +125,12 @@ def test_a_late_earlier_attempt_withdraws_a_page_and_a_detail(spark, tables, out
     assert_same_rows(streams.stream_resolve_details(spark, data_dir, out), expected)
 
     land(data_dir, "payloads", [page(3, 1, "B", "A")])
-    assert_same_rows(streams.stream_resolve_details(spark, data_dir, out), [(3, 0, "B", None, None), (3, 1, "A", "SM", 2)])
+    expected = [(3, 0, "B", None, None), (3, 1, "A", "SM", 2)]
+    assert_same_rows(streams.stream_resolve_details(spark, data_dir, out), expected)
 
     land(data_dir, "payloads", [detail(4, 1, "B")])
-    assert_same_rows(streams.stream_resolve_details(spark, data_dir, out), [(3, 0, "B", "SM", 4), (3, 1, "A", None, None)])
+    expected = [(3, 0, "B", "SM", 4), (3, 1, "A", None, None)]
+    assert_same_rows(streams.stream_resolve_details(spark, data_dir, out), expected)
 
 
 def test_only_a_later_known_close_replaces_a_stored_one(spark, tables, out):
