@@ -20,7 +20,7 @@ def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     Records with more fields than their header go to quarantine.
     """
     output = JobOutput(spark, output_dir)
-    folder = output.folder / "offering_files"
+    folder = output.folder / "unpacked_csv"
     offerings_csv.land_files(read_table(spark, data_dir, "offering_files"), folder)
     return _load(offerings_csv.read_landed_files(folder), output).drop("record_no")
 

@@ -135,18 +135,18 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str
 def save_reload_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the forest, then score every offering with the copy loaded from storage.
 
-    The job fails if the loaded copy scores any test row differently from the model that was saved.
+    The job fails if the loaded copy scores any offering differently from the model that was saved.
     """
     offerings, split = read_table(spark, data_dir, "offerings"), _split(spark, data_dir)
     forest = _training_set(split).fit(RANDOM_FOREST)
     loaded = PipelineModel.load(_save_forest(forest, JobOutput(spark, output_dir)))
-    classifiers.require_same_scores(forest, loaded, features.held_out_part(split))
 
     stored_years = features.has_stored_years(populations.labelled(offerings))
     upcoming = features.with_features(offerings.where(~populations.is_labelled()), stored_years)
     everything = split.unionByName(
         upcoming.select("issue_seq", F.lit("unlabelled").alias("split_name"), *FEATURES), allowMissingColumns=True
     )
+    classifiers.require_same_scores(forest, loaded, everything)
     return classifiers.score(loaded, everything).select(
         "issue_seq", "split_name", F.col("label").alias("actual"), "p_gain", "prediction", "confidence"
     )

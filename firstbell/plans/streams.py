@@ -19,50 +19,50 @@ from firstbell.streaming.scoring import OfferingScores
 def stream_payload_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count responses and retries per day, kind and status as they land."""
     output = JobOutput(spark, output_dir)
-    return catch_up(PayloadHealth(output), data_dir, "payloads", output.folder)
+    return catch_up(PayloadHealth(output), data_dir, "payloads", output)
 
 
 def stream_resolve_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every recent issue paired with the best detail response that has landed for it."""
     output = JobOutput(spark, output_dir)
-    return catch_up(DetailPairings(output), data_dir, "payloads", output.folder)
+    return catch_up(DetailPairings(output), data_dir, "payloads", output)
 
 
 def stream_bid_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the demand of each symbol and investor class current as bids arrive."""
     output = JobOutput(spark, output_dir)
-    return catch_up(BidBook(output), data_dir, "bids_raw", output.folder)
+    return catch_up(BidBook(output), data_dir, "bids_raw", output)
 
 
 def stream_price_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest known close of each symbol, series and day; rows without all three go to quarantine."""
     output = JobOutput(spark, output_dir)
-    return catch_up(LatestCloses(output), data_dir, "prices", output.folder)
+    return catch_up(LatestCloses(output), data_dir, "prices", output)
 
 
 def stream_listing_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the returns of pending offerings current as daily closes arrive in any order."""
     output = JobOutput(spark, output_dir)
     job = ListingReturns(output, read_table(spark, data_dir, "offerings"))
-    return catch_up(job, data_dir, "prices", output.folder)
+    return catch_up(job, data_dir, "prices", output)
 
 
 def enrich_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge returns into the stored offerings batch by batch as price responses land, surviving any stop."""
     output = JobOutput(spark, output_dir)
     job = ResumableEnrichment(output, standing_offerings(output, data_dir))
-    enriched = catch_up(job, data_dir, "payloads", output.folder)
+    enriched = catch_up(job, data_dir, "payloads", output)
     return enriched.select("issue_seq", "symbol", *RETURN_COLUMNS)
 
 
 def stream_yearly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each year's count, mean gain, hit rate and extremes current as offerings arrive."""
     output = JobOutput(spark, output_dir)
-    return catch_up(YearlySummary(output), data_dir, "offerings", output.folder)
+    return catch_up(YearlySummary(output), data_dir, "offerings", output)
 
 
 def stream_score_offerings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the newest exported model's forecast for each arriving offering that has not listed yet."""
     output = JobOutput(spark, output_dir)
     job = OfferingScores(output, newest_model(read_table(spark, data_dir, "model_files")))
-    return catch_up(job, data_dir, "offerings", output.folder)
+    return catch_up(job, data_dir, "offerings", output)

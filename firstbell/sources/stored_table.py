@@ -1,9 +1,8 @@
 """A Parquet table that can be replaced or upserted while it is being read.
 
 Every write goes to a new folder and counts only once a small version file names it. A job that stops while
-writing therefore leaves the previous table intact, and an upsert writes the changed rows alone. One job
-writes to a table at a time. Earlier versions are never deleted, since someone may be reading them; that is left
-to the storage's retention rules.
+writing therefore leaves the previous table intact, and an upsert writes the changed rows alone. One job writes to
+a table at a time. Earlier versions stay, since someone may be reading them.
 """
 
 from __future__ import annotations
@@ -20,7 +19,10 @@ from pyspark.sql.types import BooleanType, StructType
 
 from firstbell.files import Location
 
+# Beyond this many change sets, they are merged: into the full copy if they have reached this share of its size,
+# and otherwise only with each other.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.25
 
 _REMOVED = "row_removed"
 
@@ -31,6 +33,7 @@ class _Version:
 
     schema: dict
     key: Sequence[str]
+    partition_by: Sequence[str]
     base: str | None = None
     changes: Sequence[str] = ()
 
@@ -59,8 +62,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back. Without rows, no data is stored."""
-        name = self._write(rows, "full")
-        self._publish(_Version(rows.schema.jsonValue(), self.key, name))
+        name = self._write(rows, "full", self.partition_by)
+        self._publish(_Version(rows.schema.jsonValue(), self.key, self.partition_by, name))
         return self._scan(name, rows.schema)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -76,9 +79,9 @@ class StoredTable:
         if removed is not None:
             removals = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        name = self._write(changes, "changes")
+        before = self._latest()
+        name = self._write(changes, "changes", before.partition_by)
         if name:
-            before = self._latest()
             self._publish(self._with_few_change_sets(replace(before, key=self.key, changes=[*before.changes, name])))
         return self._scan(name, changes.schema).where(~F.col(_REMOVED)).drop(_REMOVED)
 
@@ -92,15 +95,21 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the change sets into one full copy, which any Parquet reader can use."""
-        if self._latest().changes:
-            self.replace(self.read())
+        version = self._latest()
+        if version.changes:
+            self._publish(self._compacted(version))
+
+    def _compacted(self, version: _Version) -> _Version:
+        return replace(version, base=self._write(self._read(version), "full", version.partition_by), changes=())
 
     def _with_few_change_sets(self, version: _Version) -> _Version:
-        """Merge the change sets when they get many, leaving the much larger full copy alone."""
         if len(version.changes) <= MAX_CHANGE_SETS:
             return version
-        name = self._write(self._newest(self._changes(version), version.key), "changes")
-        return replace(version, changes=[name])
+        changed_bytes = sum((self.folder / name).size() for name in version.changes)
+        if not version.base or changed_bytes >= MAX_CHANGED_SHARE * (self.folder / version.base).size():
+            return self._compacted(version)
+        merged = self._newest(self._changes(version), version.key)
+        return replace(version, changes=[self._write(merged, "changes", version.partition_by)])
 
     def _read(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -127,12 +136,12 @@ class StoredTable:
         paths = [(self.folder / name).path] if name else []
         return self.folder.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, prefix: str) -> str | None:
+    def _write(self, rows: DataFrame, prefix: str, partition_by: Sequence[str]) -> str | None:
         """Write to a new folder and return its name. If it turns out to hold no rows, it is taken back."""
         target = self.folder.unused_child(prefix)
         # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
-        laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        laid_out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target.path)
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        laid_out.write.mode("errorifexists").partitionBy(*partition_by).parquet(target.path)
         if self._scan(target.name, rows.schema).isEmpty():
             target.discard()
             return None

@@ -19,8 +19,10 @@ def _upsert_changed_groups(aggregate: DataFrame, table: StoredTable) -> DataStre
 class YearlySummary:
     """Count, mean gain, hit rate and extremes per year, from a stream of offerings."""
 
+    name = "yearly_figures"
+
     def __init__(self, output: JobOutput):
-        self.table = output.table("yearly_summary", key=["ipo_year"])
+        self.table = output.table(self.name, key=["ipo_year"])
 
     def sink(self, offerings: DataFrame) -> DataStreamWriter:
         figures = ("listed_count", "mean_gain", "hit_rate", "best_gain", "worst_gain")
@@ -33,8 +35,10 @@ class YearlySummary:
 class BidBook:
     """Demand per symbol and investor class, from a stream of raw bids."""
 
+    name = "bid_book"
+
     def __init__(self, output: JobOutput):
-        self.table = output.table("bid_book", key=["symbol", "investor_class"])
+        self.table = output.table(self.name, key=["symbol", "investor_class"])
 
     def sink(self, bids_raw: DataFrame) -> DataStreamWriter:
         return _upsert_changed_groups(bids.bid_book(bids.clean_bids(bids_raw)), self.table)
@@ -53,8 +57,10 @@ class PayloadHealth:
 
     GROUP = ("fetch_date", "kind", "status")
 
+    name = "payload_health"
+
     def __init__(self, output: JobOutput):
-        self.table = output.table("payload_health", key=[*self.GROUP, "id_word"])
+        self.table = output.table(self.name, key=[*self.GROUP, "id_word"])
 
     def sink(self, payloads: DataFrame) -> DataStreamWriter:
         keyed = responses.with_status(payloads).withColumns(

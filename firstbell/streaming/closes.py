@@ -21,8 +21,10 @@ class LatestCloses:
 
     KEY = ("symbol", "series", "trade_date")
 
+    name = "closes"
+
     def __init__(self, output: JobOutput):
-        self.table = output.table("closes", key=self.KEY)
+        self.table = output.table(self.name, key=self.KEY)
         self.rejected = output.quarantine("prices", key=["price_seq"])
 
     def sink(self, prices: DataFrame) -> DataStreamWriter:
@@ -64,10 +66,12 @@ class ListingReturns:
 
     COUNTS = ("wanted_count", "fallback_count")
 
+    name = "listing_returns"
+
     def __init__(self, output: JobOutput, offerings: DataFrame):
-        self.table = output.table("listing_returns", key=["issue_seq"])
+        self.table = output.table(self.name, key=["issue_seq"])
         needed = ("issue_seq", "symbol", "security_type", "listing_date", "issue_price")
-        self.pending = output.store_once("pending_offerings", populations.pending(offerings).select(*needed))
+        self.pending = output.store_once(f"{self.name}_pending", populations.pending(offerings).select(*needed))
 
     def sink(self, prices: DataFrame) -> DataStreamWriter:
         return prices.writeStream.foreachBatch(self.apply)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from firstbell.files import Location
 from firstbell.functions.numbers import bucket_number
 from firstbell.schemas import INPUT_TABLES
+from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 from firstbell.streaming.job import StreamingJob
 
@@ -15,18 +16,19 @@ MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
-def catch_up(job: StreamingJob, data_dir: str, table_name: str, work_folder: Location) -> DataFrame:
+def catch_up(job: StreamingJob, data_dir: str, table_name: str, output: JobOutput) -> DataFrame:
     """Stream whatever part of an input table the job has not seen yet, and return the job's result.
 
     A table that is a folder is streamed where it lies, so files that land in it later are found by the next
     call. A batch cannot be smaller than a file, so any other table is replayed in several deliveries instead.
     """
-    source = Location(work_folder.spark, data_dir) / f"{table_name}.parquet"
+    source = Location(output.spark, data_dir) / f"{table_name}.parquet"
+    work_folder = output.folder / "streams" / job.name
     if source.is_folder():
         batch_bytes = min(MAX_BATCH_BYTES, source.size() // MIN_BATCHES + 1)
         drain(job, source, INPUT_TABLES[table_name], work_folder / "progress", batch_bytes)
     else:
-        replay(job, read_table(work_folder.spark, data_dir, table_name), work_folder)
+        replay(job, read_table(output.spark, data_dir, table_name), work_folder)
     return job.result()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 class StreamingJob(Protocol):
     """A job that consumes a stream, from files or from any other source, and maintains a result."""
 
+    name: str
+
     def sink(self, stream: DataFrame, /) -> DataStreamWriter:
         """The job's writer, still without trigger and checkpoint."""
 

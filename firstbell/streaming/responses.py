@@ -16,6 +16,7 @@ from firstbell.concurrency import run_together
 from firstbell.operators import feed, populations, responses, returns, staging
 from firstbell.operators.joins import lookup
 from firstbell.operators.responses import ATTEMPT_ORDER, DETAIL, ISSUE_LIST, OK, PRICES
+from firstbell.schemas import OFFERING_KEY, RETURN_COLUMNS
 from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
@@ -55,9 +56,11 @@ def _update_ledger(ledger: StoredTable, triaged: DataFrame, act: Callable[[Ledge
 class DetailPairings:
     """Each recent issue with its chosen detail response, whichever of the two lands first."""
 
+    name = "pairings"
+
     def __init__(self, output: JobOutput):
-        self.table = output.table("pairings", key=["payload_id", "list_pos"])
-        self.ledger = output.table("accepted_responses", key=["request_id"])
+        self.table = output.table(self.name, key=["payload_id", "list_pos"])
+        self.ledger = output.table(f"{self.name}_ledger", key=["request_id"])
 
     def sink(self, payloads: DataFrame) -> DataStreamWriter:
         return payloads.writeStream.foreachBatch(self.apply)
@@ -90,14 +93,20 @@ class DetailPairings:
 class ResumableEnrichment:
     """Fills the returns of a stored offerings table from price responses.
 
-    Returns are always laid over a row as it was when the job first ran. A response that is displaced by a better
-    one thus leaves no trace, even where the better one has no close.
+    The job notes which offerings are pending when it first runs, and with what returns. New returns are always laid
+    over those, so a response that is displaced by a better one leaves no trace, even where that has no close.
     """
 
+    # An offering that has been given another date or price since no longer matches, and is left alone.
+    MATCH = (*OFFERING_KEY, "security_type", "listing_date", "issue_price")
+
+    name = "enrichment"
+
     def __init__(self, output: JobOutput, offerings: StoredTable):
         self.offerings = offerings
-        self.pending = output.store_once("pending_offerings", populations.pending(offerings.read()))
-        self.ledger = output.table("accepted_responses", key=["request_id"])
+        pending = populations.pending(offerings.read()).select(*self.MATCH, *RETURN_COLUMNS)
+        self.pending = output.store_once(f"{self.name}_pending", pending)
+        self.ledger = output.table(f"{self.name}_ledger", key=["request_id"])
         self.unusable = output.quarantine("price_responses", key=["payload_id"])
 
     def sink(self, payloads: DataFrame) -> DataStreamWriter:
@@ -121,8 +130,10 @@ class ResumableEnrichment:
         windows = change.touched().where(has_closes).select("symbol", "from_date").distinct()
         answers = lookup(change.ledger.where(has_closes), windows, ["symbol", "from_date"], "left_semi")
         asked = windows.withColumnRenamed("from_date", "listing_date")
-        offerings = lookup(self.pending, asked, ["symbol", "listing_date"], "left_semi")
-        self.offerings.upsert(returns.fill_returns(returns.find_in_responses(offerings, answers)))
+        affected = lookup(self.pending, asked, ["symbol", "listing_date"], "left_semi")
+        filled = returns.fill_returns(returns.find_in_responses(affected, answers))
+        other_columns = self.offerings.read().drop(*RETURN_COLUMNS)
+        self.offerings.upsert(lookup(other_columns, filled, self.MATCH, "inner", match_nulls=True))
 
     def result(self) -> DataFrame:
         return self.offerings.read()

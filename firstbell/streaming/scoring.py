@@ -15,8 +15,10 @@ class OfferingScores:
     The job needs no state, and Spark's file sink logs the files of each batch, so every row is appended once.
     """
 
+    name = "scores"
+
     def __init__(self, output: JobOutput, model: bytes):
-        self.folder = output.folder / "scores.parquet"
+        self.folder = output.folder / f"{self.name}.parquet"
         self.model = model
 
     def sink(self, offerings: DataFrame) -> DataStreamWriter:

@@ -57,13 +57,16 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, write):
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (None, "c")])
 
 
-def test_many_change_sets_are_merged_and_removals_survive(table, rows, monkeypatch):
+@pytest.mark.parametrize(("unchanged_rows", "folders_left"), [(0, 1), (50_000, 2)])
+def test_change_sets_are_merged_and_removals_survive(spark, table, rows, monkeypatch, unchanged_rows, folders_left):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table.replace(table.read().union(spark.range(unchanged_rows).selectExpr("int(id + 100)", "'unchanged'")))
     table.upsert(rows("(5, 'e')"), removed=rows("(1, '')"))
     table.upsert(rows("(5, 'E')"))
     table.upsert(rows("(6, 'f')"))
-    assert len(table.data_folders()) == 2
-    assert_same_rows(table.read(), [(2, "b"), (None, "c"), (5, "E"), (6, "f")])
+    assert len(table.data_folders()) == folders_left
+    assert table.read().count() == unchanged_rows + 4
+    assert_same_rows(table.read().where("text != 'unchanged'"), [(2, "b"), (None, "c"), (5, "E"), (6, "f")])
 
 
 def test_a_compacted_table_is_one_plain_parquet_folder(spark, table, rows):

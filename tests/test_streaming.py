@@ -2,13 +2,14 @@
 
 import random
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firstbell.plans import streams
+from firstbell.plans import cleaning, streams
 from firstbell.schemas import RETURN_COLUMNS
 from firstbell.sources.stored_table import StoredTable
 from tests.support import NAN, arrow_table, assert_same_rows, load, response, stated, stored
@@ -34,7 +35,7 @@ def land(data_dir: str, name: str, rows: list[dict]) -> None:
 
 
 def finished_batches(output_dir: str) -> list[Path]:
-    return sorted(Path(output_dir, "progress", "commits").glob("[0-9]"))
+    return sorted(Path(output_dir).glob("streams/*/progress/commits/[0-9]"))
 
 
 def forget_last_batch(output_dir: str) -> None:
@@ -111,6 +112,28 @@ def test_a_better_price_response_leaves_no_trace_of_the_earlier_one(spark, table
     assert_same_rows(unusable, [(1, "no_dated_records"), (2, "markup")])
 
 
+def test_streams_share_a_folder_and_keep_what_a_refresh_changed_in_between(spark, tables, out):
+    standing = {"start_date": date(2024, 2, 12), "listing_date": LISTING, "issue_price": 10.0}
+    restated = {"start_date": "2024-02-12", "listing_date": str(LISTING), "registrar": "new"}
+    data_dir = tables(
+        offerings=[{"symbol": "SAME", **standing}, {"symbol": "REPRICED", **standing}],
+        issues_raw=[{"symbol": "SAME", "issue_price": "10", **restated}, {"symbol": "REPRICED", **restated}],
+        bids_raw=[],
+    )
+    land(data_dir, "payloads", [])
+    streams.enrich_resumable(spark, data_dir, out)
+    cleaning.refresh_offerings(spark, data_dir, out)
+
+    body = {"data": [{"CH_TIMESTAMP": str(LISTING), "CH_CLOSING_PRICE": 12}]}
+    answer = partial(response, "prices", body, series="EQ", from_date=LISTING)
+    land(data_dir, "payloads", [answer(1, symbol="SAME"), answer(2, symbol="REPRICED")])
+    assert streams.stream_payload_health(spark, data_dir, out).first().response_count == 2
+    streams.enrich_resumable(spark, data_dir, out)
+
+    offerings = stored(spark, out, "offerings").read().select("symbol", "registrar", "day_gain")
+    assert_same_rows(offerings, [("SAME", "new", 20.0), ("REPRICED", "new", None)])
+
+
 def test_a_late_earlier_attempt_withdraws_a_page_and_a_detail(spark, tables, out):
     def page(payload_id: int, attempt: int, *symbols: str | None) -> dict:
         issues = [{"symbol": symbol, "ipoStartDate": "1-Jan-2020"} for symbol in symbols]
