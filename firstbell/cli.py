@@ -15,7 +15,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description, parameters = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
         if "output_dir" in parameters:
@@ -34,8 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firstbell").setLevel(logging.INFO)
 
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"firstbell: {missing}") from missing
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=40)
+        result.orderBy(*result.columns[:2]).show(show, truncate=40)

@@ -78,7 +78,7 @@ def land_files(files: DataFrame, folder: Location) -> None:
     # Creating files is slow however small they are, so an archive of only a few partitions is spread out first.
     if texts.rdd.getNumPartitions() < cores:
         texts = texts.repartition(cores, "file_id")
-    texts.write.mode("overwrite").partitionBy("file_id").text(folder.path)
+    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_id").text(folder.path)
 
 
 def read_landed_files(folder: Location) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from firstbell.cli import main
@@ -13,12 +15,17 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_job_prints_its_result(spark, small_dir, capsys):
+def test_a_job_prints_its_result_in_order(spark, small_dir, capsys):
     main(["volume_by_year", small_dir, "--show", "3"])
-    assert "offering_count" in capsys.readouterr().out
+    assert re.findall(r"20\d\d", capsys.readouterr().out) == ["2016", "2017", "2018"]
 
 
 def test_jobs_chain_through_their_output_folder(spark, small_dir, out, tmp_path):
     main(["stage_issue_text", small_dir, out])
     main(["parse_issue_dates", out, "--save", str(tmp_path / "dates")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "dates")), stated(small_dir, "parse_issue_dates"))
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="offerings.parquet"):
+        main(["yearly_summary", str(tmp_path)])
