@@ -32,7 +32,11 @@ MONTH_NAME_FIRST = DateForm("MMM d, yyyy", r"\p{Alpha}{3} \d\d?, " + _YEAR)
 ALL_FORMS = (SHORT_MONTH, FULL_MONTH, ISO, ISO_WITH_TIME, SLASHED, SPACED, MONTH_NAME_FIRST)
 
 
+def exact_date(text: Column, forms: Sequence[DateForm]) -> Column:
+    """The date in a cell that has exactly one of the forms; null for any other text and for impossible dates."""
+    return F.coalesce(*(F.when(text.rlike(rf"^{form.shape}\z"), F.try_to_date(text, form.pattern)) for form in forms))
+
+
 def parse_date(text: Column, forms: Sequence[DateForm] = ALL_FORMS) -> Column:
-    """The date in a trimmed cell; null for any other text and for impossible dates."""
-    cell = strip(text)
-    return F.coalesce(*(F.when(cell.rlike(rf"^{form.shape}\z"), F.try_to_date(cell, form.pattern)) for form in forms))
+    """:func:`exact_date` for a cell that may be padded."""
+    return exact_date(strip(text), forms)

@@ -20,6 +20,7 @@ from firstbell.functions.aggregates import varies
 from firstbell.functions.numbers import finite
 from firstbell.ml.features import FEATURES
 from firstbell.operators.quantiles import median_of, summarize
+from firstbell.operators.rows import for_sketching
 
 
 def training_medians(train: DataFrame) -> dict[str, float]:
@@ -92,4 +93,4 @@ def estimated_medians(train: DataFrame, accuracy: int = 4000) -> DataFrame:
             F.percentile_approx(name, 0.5, accuracy).alias("median_estimate"),
         )
 
-    return train.agg(F.array(*map(estimate, FEATURES)).alias("estimates")).select(F.inline("estimates"))
+    return for_sketching(train).agg(F.array(*map(estimate, FEATURES)).alias("estimates")).select(F.inline("estimates"))

@@ -7,6 +7,7 @@ from firstbell.functions.numbers import bucket_number, clip
 from firstbell.operators.joins import attach
 from firstbell.operators.populations import with_year
 from firstbell.operators.quantiles import Quantile, median_of, summarize
+from firstbell.operators.rows import for_sketching
 
 CLIPPED_RANGE = (-100.0, 300.0)
 ZOOMED_RANGE = (-50.0, 150.0)
@@ -83,4 +84,4 @@ def estimated_quartiles_by_year(listed: DataFrame, accuracy: int = 4000) -> Data
     """Each year's quartiles from a single scan, off by at most ``1 / accuracy`` of its rows in rank."""
     estimates = F.percentile_approx("day_gain", list(QUARTILES.values()), accuracy)
     quartiles = (estimates[index].alias(name) for index, name in enumerate(QUARTILES))
-    return with_year(listed).groupBy("ipo_year").agg(F.count("*").alias("listed_count"), *quartiles)
+    return for_sketching(with_year(listed)).groupBy("ipo_year").agg(F.count("*").alias("listed_count"), *quartiles)

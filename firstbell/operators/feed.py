@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbell.functions.dates import ISO, SHORT_MONTH, parse_date
+from firstbell.functions.dates import ISO, SHORT_MONTH, exact_date
 from firstbell.functions.json_text import has_value_at, numbers_as_written, objects_at, parse_document
 from firstbell.functions.numbers import decimal_number
 from firstbell.functions.text import strip
@@ -140,7 +140,7 @@ def with_price_list(responses: DataFrame) -> DataFrame:
 
     def fields(item: Column) -> dict[str, Column]:
         return {
-            "trade_date": parse_date(item[TRADE_DATE_KEY], (SHORT_MONTH, ISO)),
+            "trade_date": exact_date(item[TRADE_DATE_KEY], (SHORT_MONTH, ISO)),
             "close_price": decimal_number(item[CLOSE_KEY]),
         }
 

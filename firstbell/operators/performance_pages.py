@@ -1,6 +1,6 @@
 """The second source: web pages that track how listings have performed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbell.functions.aggregates import percent_where
@@ -13,23 +13,30 @@ PERFORMANCE_TABLE_INDEX = 1
 CELL_COLUMNS = ("company", "listing_gain_text", "current_gain_text")
 
 
-def performance_rows(pages: DataFrame) -> DataFrame:
-    """The text of each page's data rows: those after the first that have exactly three cells."""
-    rows = pages.select(
-        "page_id", "page_year", F.posexplode(table_rows(F.col("html"), PERFORMANCE_TABLE_INDEX)).alias("row_pos", "row")
-    )
-    split = with_costly_column(rows.where(F.col("row_pos") > 0), "cells", row_cells(F.col("row")))
+def page_tables(pages: DataFrame) -> DataFrame:
+    """Each page reduced to ``data_rows``, which is null if it lacks the performance table.
+
+    The data rows are those after the first that have exactly three cells.
+    """
+
+    def split(row: Column, position: Column) -> Column:
+        return F.struct(position.alias("row_pos"), row_cells(row).alias("cells"))
+
+    rows = F.transform(table_rows(F.col("html"), PERFORMANCE_TABLE_INDEX), split)
+    data_rows = F.filter(rows, lambda row: (row["row_pos"] > 0) & (F.size(row["cells"]) == len(CELL_COLUMNS)))
+    return with_costly_column(pages, "data_rows", data_rows).select("page_id", "page_year", "data_rows")
+
+
+def performance_rows(tables: DataFrame) -> DataFrame:
+    """The text of each data row of :func:`page_tables`."""
     texts = (cell_text(F.get("cells", index)).alias(name) for index, name in enumerate(CELL_COLUMNS))
-    return split.where(F.size("cells") == len(CELL_COLUMNS)).select("page_id", "row_pos", *texts, "page_year")
+    return tables.select("*", F.inline("data_rows")).select("page_id", "row_pos", *texts, "page_year")
 
 
-def unusable_pages(pages: DataFrame, performance: DataFrame) -> DataFrame:
-    """The pages that gave no row of ``performance``, and why."""
-    has_table = table_rows(F.col("html"), PERFORMANCE_TABLE_INDEX).isNotNull()
-    problem = F.when(has_table, "no_data_rows").otherwise("no_second_table").alias("problem")
-    productive = performance.select("page_id").distinct()
-    verdicts = with_costly_column(pages, "verdict", F.struct("page_id", "page_year", problem)).select("verdict.*")
-    return verdicts.join(productive, "page_id", "left_anti")
+def unusable_pages(tables: DataFrame) -> DataFrame:
+    """The pages of :func:`page_tables` that give no row, and why."""
+    problem = F.when(F.col("data_rows").isNull(), "no_second_table").when(F.size("data_rows") == 0, "no_data_rows")
+    return tables.where(problem.isNotNull()).select("page_id", "page_year", problem.alias("problem"))
 
 
 def performance_by_year(performance: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstbell.functions.numbers import first_digit_run, first_number, is_known
 from firstbell.functions.text import registrar_name
-from firstbell.operators.rows import nans_to_nulls
+from firstbell.operators.rows import for_sketching, nans_to_nulls
 
 # 2^14 registers: a standard error of 0.8% from 8 KB per group.
 DISTINCT_SKETCH_BITS = 14
@@ -44,7 +44,7 @@ def price_coverage(prices: DataFrame) -> DataFrame:
     # The sketch skips empty strings, so it is fed their hash instead.
     symbol = F.when(F.col("symbol").isNotNull(), F.xxhash64("symbol"))
     return (
-        prices.where(F.col("trade_date").isNotNull() & F.col("series").isNotNull())
+        for_sketching(prices.where(F.col("trade_date").isNotNull() & F.col("series").isNotNull()))
         .groupBy(F.year("trade_date").alias("trade_year"), "series")
         .agg(
             F.count("*").alias("record_count"),

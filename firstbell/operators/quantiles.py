@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstbell.functions.aggregates import quantile_grid
 from firstbell.functions.numbers import clip
 from firstbell.operators.joins import attach, pin
-from firstbell.operators.rows import has_more_rows_than
+from firstbell.operators.rows import for_sketching, has_more_rows_than
 
 MAX_VALUES_IN_MEMORY = 250_000
 
@@ -70,7 +70,8 @@ def _with_brackets(
 
     def narrowed(bracketed: DataFrame) -> DataFrame:
         brackets = (_narrow(quantile, *_bracket_of(name)).alias(name) for name, quantile in quantiles.items())
-        return pin(bracketed.groupBy(*keys).agg(F.struct(*brackets).alias("_brackets"), F.count("*").alias("_size")))
+        groups = for_sketching(bracketed).groupBy(*keys)
+        return pin(groups.agg(F.struct(*brackets).alias("_brackets"), F.count("*").alias("_size")))
 
     whole_line = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
     summary = narrowed(rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles))))

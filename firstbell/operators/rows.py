@@ -1,8 +1,10 @@
-"""Small row-level helpers."""
+"""Small helpers that apply to any table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_SKETCHING_TASKS = 10_000
+
 
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Make null the only form of a missing number."""
@@ -22,3 +24,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def has_more_rows_than(rows: DataFrame, count: int) -> bool:
     """Compare a table's length with a limit, reading only as many partitions as it takes to tell."""
     return bool(rows.select().offset(count).take(1))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that build sketches, without a shuffle; a smaller table is left as it is.
+
+    Every task sends one sketch per group, and a single task then merges all of a group's.
+    """
+    return rows.coalesce(MAX_SKETCHING_TASKS)

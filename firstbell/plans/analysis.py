@@ -1,5 +1,6 @@
 """Jobs that analyse first-day gains. Each returns the table behind a chart; :func:`analysis_report` writes them all."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstbell.concurrency import run_together
 from firstbell.operators import distributions, gains, headline, populations, relationships, trends
 from firstbell.operators.joins import pin
+from firstbell.scratch import scratch_folder
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
@@ -171,17 +173,38 @@ _CHARTS = (
     board_comparison,
 )
 
+_CHARTED_COLUMNS = (
+    "issue_seq",
+    "symbol",
+    "company_name",
+    "security_type",
+    "ipo_year",
+    "start_date",
+    "listing_date",
+    "registrar",
+    *relationships.METRICS,
+)
 
-def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every chart's table under ``charts`` and the summary as JSON, and return the summary's figures."""
-    output = JobOutput(spark, output_dir)
 
-    def write_chart(chart) -> None:
-        chart(spark, data_dir).write.mode("overwrite").parquet((output.folder / "charts" / chart.__name__).path)
+def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every chart's table under ``charts`` and the summary as JSON, and return the summary's figures.
 
-    def write_summary() -> DataFrame:
-        figures = pin(headline.headline_figures(_equity(spark, data_dir)))
-        output.report_figures("summary", headline.summary_report(figures.first()))
-        return figures
+    The offerings are read once, into a narrow copy that all charts share. They therefore agree with each other
+    even if the table is updated meanwhile.
+    """
+    output = JobOutput(spark, output_dir)
 
-    return run_together(spark, [write_summary, *(partial(write_chart, chart) for chart in _CHARTS)])[0]
+    def write_chart(chart: Callable[[SparkSession, str], DataFrame], source_dir: str) -> None:
+        chart(spark, source_dir).write.mode("overwrite").parquet((output.folder / "charts" / chart.__name__).path)
+
+    with scratch_folder(spark) as snapshot:
+        _equity(spark, data_dir).select(*_CHARTED_COLUMNS).write.parquet((snapshot / "offerings.parquet").path)
+        figures, *_ = run_together(
+            spark,
+            [
+                lambda: pin(headline.headline_figures(_equity(spark, snapshot.path))),
+                *(partial(write_chart, chart, snapshot.path) for chart in _CHARTS),
+            ],
+        )
+    output.report_figures("summary", headline.summary_report(figures.first()))
+    return figures

@@ -58,14 +58,14 @@ def _enrich(output: JobOutput, payloads: DataFrame) -> DataFrame:
     table.add_columns(OFFERINGS)
     closes = returns.with_response_closes(responses.accepted(output.table("responses").read(), PRICES))
     table.upsert(returns.changed_by_filling(returns.find_in_responses(populations.pending(table.read()), closes)))
+    table.compact()
     return table.read()
 
 
 def _summarize(output: JobOutput, payloads: DataFrame) -> DataFrame:
     listed = populations.with_year(populations.listed(output.table("offerings").read()))
     figures = {**gains.gain_figures(), "median_total_subscription": median_of("total_subscription")}
-    narrow = checkpoint(listed.select("ipo_year", "day_gain", "total_subscription"))
-    return output.store("yearly_summary", summarize(narrow, ["ipo_year"], figures))
+    return output.store("yearly_summary", summarize(listed, ["ipo_year"], figures))
 
 
 STAGES = {"validate": _validate, "ingest": _ingest, "merge": _merge, "enrich": _enrich, "summarize": _summarize}

@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.operators import cross_check, performance_pages
+from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
+def _page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance_pages.page_tables(read_table(spark, data_dir, "html_pages"))
+
+
 def _performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return performance_pages.performance_rows(read_table(spark, data_dir, "html_pages"))
+    return performance_pages.performance_rows(_page_tables(spark, data_dir))
 
 
 def ingest_performance_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the rows of the pages' performance tables as ``performance``, and report the pages that have none."""
-    output, pages = JobOutput(spark, output_dir), read_table(spark, data_dir, "html_pages")
-    performance = output.store("performance", performance_pages.performance_rows(pages))
-    output.report("unusable_pages", performance_pages.unusable_pages(pages, performance))
-    return performance
+    output, tables = JobOutput(spark, output_dir), checkpoint(_page_tables(spark, data_dir))
+    output.report("unusable_pages", performance_pages.unusable_pages(tables))
+    return output.store("performance", performance_pages.performance_rows(tables))
 
 
 def performance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,16 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new folder inside the shared one, which is removed again on leaving."""
+    folder = shared_folder(spark).unused_child("firstbell-scratch")
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
