@@ -88,8 +88,8 @@ def clip(number: Column, low: Column | float = float("-inf"), high: Column | flo
 
 
 def bucket_number(number: Column, cuts: Sequence[float], *, cut_goes_below: bool) -> Column:
-    """The 1-based bucket of a known number among ascending ``cuts``, found by comparison alone."""
-    bucket = F
+    """The 1-based bucket of a number among ascending ``cuts``, found by comparison alone."""
+    bucket = F.when(number.isNull(), None)
     for bucket_no, cut in enumerate(cuts, start=1):
         bucket = bucket.when(number <= cut if cut_goes_below else number < cut, bucket_no)
-    return bucket.otherwise(len(cuts) + 1) if cuts else F.lit(1)
+    return bucket.otherwise(len(cuts) + 1)

@@ -78,7 +78,7 @@ def link_spellings(performance: DataFrame, offerings: DataFrame) -> DataFrame:
 
 
 def _within_one_slip(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pair distinct stems of one year that differ by at most one inserted, dropped or changed character.
+    """Pair distinct stems of one year that differ by at most one inserted, dropped, changed or misplaced character.
 
     Two such stems become equal once at most one character is dropped from each, so they meet in an equi-join on
     those shortened forms. No form is shared by more stems than there are ways to insert one character into it.
@@ -92,5 +92,7 @@ def _within_one_slip(wanted: DataFrame, stored: DataFrame) -> DataFrame:
         return stems.select("page_year", name, F.explode(F.array_distinct(hashes)).alias("form"))
 
     met = forms(wanted, "stem").join(forms(stored, "stored_stem"), ["page_year", "form"]).drop("form")
-    close = met.withColumn("edit_distance", F.levenshtein("stem", "stored_stem", 1)).where(F.col("edit_distance") >= 0)
+    measured = met.withColumn("edit_distance", F.levenshtein("stem", "stored_stem", 2))
+    same_characters = F.sort_array(F.split("stem", "")) == F.sort_array(F.split("stored_stem", ""))
+    close = measured.where((F.col("edit_distance") <= 1) | same_characters)
     return close.join(stored, ["page_year", "stored_stem"])

@@ -21,19 +21,19 @@ from firstbell.operators.quantiles import Quantile, median_of, summarize
 PRICE_CUTS = (50, 100, 200, 500, 1000, 2500)
 SHORT_NAME_LENGTH = 20
 
-_FIGURES = {
-    "listed_count": lambda gain: F.count(gain),
-    "mean_gain": lambda gain: F.avg(gain),
-    "median_gain": lambda gain: median_of("day_gain"),
-    "hit_rate": lambda gain: percent_where(gain > 0),
-    "best_gain": lambda gain: F.max(gain),
-    "worst_gain": lambda gain: F.min(gain),
-}
-
 
 def gain_figures(*names: str) -> dict[str, Column | Quantile]:
     """The named standard figures of ``day_gain``, or all six, for :func:`~.quantiles.summarize`."""
-    return {name: _FIGURES[name](F.col("day_gain")) for name in names or _FIGURES}
+    gain = F.col("day_gain")
+    figures = {
+        "listed_count": F.count(gain),
+        "mean_gain": F.avg(gain),
+        "median_gain": median_of("day_gain"),
+        "hit_rate": percent_where(gain > 0),
+        "best_gain": F.max(gain),
+        "worst_gain": F.min(gain),
+    }
+    return {name: figures[name] for name in names or figures}
 
 
 def yearly_summary(listed: DataFrame, *figures: str) -> DataFrame:

@@ -34,6 +34,10 @@ class Quantile(NamedTuple):
     column: str
     fraction: float
 
+    def position(self) -> Column:
+        """An aggregate: where the quantile lies among the group's sorted values."""
+        return self.fraction * (F.count(self.column) - 1)
+
 
 def median_of(column: str) -> Quantile:
     return Quantile(column, 0.5)
@@ -51,11 +55,11 @@ def summarize(
     scanned more than once, so checkpoint it first if it is costly to compute.
     """
     quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
-    values = {name: F.col(quantile.column) for name, quantile in quantiles.items()}
     if quantiles and has_more_rows_than(rows, max_values):
         rows = _with_brackets(rows, keys, quantiles, max_values)
-        values = {name: clip(value, *_bracket_of(name)) for name, value in values.items()}
-    exact = {name: F.percentile(values[name], quantile.fraction) for name, quantile in quantiles.items()}
+        exact = {name: _within_bracket(quantile, *_bracket_of(name)) for name, quantile in quantiles.items()}
+    else:
+        exact = {name: F.percentile(*quantile) for name, quantile in quantiles.items()}
     return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in {**figures, **exact}.items()))
 
 
@@ -63,6 +67,15 @@ def _bracket_of(name: str) -> tuple[Column, Column]:
     return F.col("_brackets")[name]["low"], F.col("_brackets")[name]["high"]
 
 
+def _within_bracket(quantile: Quantile, low: Column, high: Column) -> Column:
+    """An aggregate: the exact quantile. It counts what was clipped, so a wrong bracket cannot pass unnoticed."""
+    value, position = F.col(quantile.column), quantile.position()
+    missed = (F.count_if(value < low) > F.floor(position)) | (F.count_if(value <= high) <= F.ceil(position))
+    failure = F.raise_error(f"the sketch of {quantile.column} missed its {quantile.fraction} quantile")
+    exact = F.percentile(clip(value, low, high), quantile.fraction)
+    return F.when(exact.isNotNull() & missed, failure).otherwise(exact)
+
+
 def _with_brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], max_values: int
 ) -> DataFrame:
@@ -88,7 +101,7 @@ def _narrow(quantile: Quantile, low: Column, high: Column) -> Column:
     inside = F.when((value > low) & (value < high), value)
     grid = quantile_grid(inside, _GRID_FRACTIONS, _SKETCH_ACCURACY)
 
-    position = quantile.fraction * (F.count(value) - 1) - F.count_if(value <= low)
+    position = quantile.position() - F.count_if(value <= low)
     steps_per_value = _GRID_STEPS / F.greatest(F.count(inside), F.lit(1))
     low_step = clip(F.floor((position - 1) * steps_per_value) - 1, -1, _GRID_STEPS).cast("int")
     high_step = clip(F.ceil((position + 2) * steps_per_value) + 1, 0, _GRID_STEPS + 1).cast("int")

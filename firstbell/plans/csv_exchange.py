@@ -8,10 +8,10 @@ from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
-def _load(files: DataFrame, output: JobOutput) -> DataFrame:
+def _screened_records(files: DataFrame, output: JobOutput) -> DataFrame:
     records = offerings_csv.file_records(files)
     output.quarantine("csv_records").replace(offerings_csv.over_long_records(records))
-    return offerings_csv.typed_offerings(records)
+    return records
 
 
 def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = JobOutput(spark, output_dir)
     folder = output.folder / "unpacked_csv"
     offerings_csv.land_files(read_table(spark, data_dir, "offering_files"), folder)
-    return _load(offerings_csv.read_landed_files(folder), output).drop("record_no")
+    return offerings_csv.typed_offerings(_screened_records(offerings_csv.read_landed_files(folder), output))
 
 
 def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     output, folder = JobOutput(spark, output_dir), Location(spark, data_dir)
     has_own_files = folder.last_name("*.csv") is not None
     files = offerings_csv.read_files(folder) if has_own_files else read_table(spark, data_dir, "offering_files")
-    return output.store("offerings", offerings_csv.as_offerings_table(_load(files, output)))
+    return output.store("offerings", offerings_csv.numbered_offerings(_screened_records(files, output)))
 
 
 def export_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

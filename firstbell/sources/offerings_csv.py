@@ -88,7 +88,7 @@ def read_landed_files(folder: Location) -> DataFrame:
 
 def read_files(folder: Location) -> DataFrame:
     """The ``csv_text`` of each ``*.csv`` file in any folder, with its path as ``file_id``."""
-    texts = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.csv")
+    texts = folder.spark.read.text((folder / "*.csv").path, wholetext=True)
     return texts.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
 
 
@@ -114,16 +114,23 @@ def over_long_records(records: DataFrame) -> DataFrame:
 
 
 def typed_offerings(records: DataFrame) -> DataFrame:
-    """All other records, by ``file_id`` and ``record_no``. Absent columns and unreadable values are null."""
-    texts = records.where(~_is_over_long()).selectExpr(
-        "file_id", "record_no", *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(HEADERS))
-    )
-    return texts.withColumns({name: _typed(F.col(name), OFFERINGS[name].dataType) for name in HEADERS})
+    """All other records, with their ``file_id``. Absent columns and unreadable values are null."""
+    return _typed_records(records.where(~_is_over_long()), "file_id")
+
 
+def numbered_offerings(records: DataFrame) -> DataFrame:
+    """:func:`typed_offerings` with an ``issue_seq`` that follows the order of the files and of their records.
 
-def as_offerings_table(typed: DataFrame) -> DataFrame:
-    """:func:`typed_offerings` with an ``issue_seq`` that follows the order of the files and of their records."""
-    return with_row_number(typed, ["file_id", "record_no"], "issue_seq").select(*OFFERINGS.names)
+    Numbering comes first, because its shuffle also spreads the typing of one large file over many tasks.
+    """
+    usable = records.where(~_is_over_long()).select("file_id", "record_no", "positions", "fields")
+    return _typed_records(with_row_number(usable, ["file_id", "record_no"], "issue_seq"), "issue_seq")
+
+
+def _typed_records(records: DataFrame, id_column: str) -> DataFrame:
+    cells = (f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(HEADERS))
+    texts = records.selectExpr(id_column, *cells)
+    return texts.withColumns({name: _typed(F.col(name), OFFERINGS[name].dataType) for name in HEADERS})
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

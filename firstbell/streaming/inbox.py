@@ -15,6 +15,9 @@ from firstbell.streaming.job import StreamingJob
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# By default, a file that lands with a timestamp a week older than the newest is skipped without notice.
+_ANY_AGE = "36500d"
+
 
 def catch_up(job: StreamingJob, data_dir: str, table_name: str, output: JobOutput) -> DataFrame:
     """Stream whatever part of an input table the job has not seen yet, and return the job's result.
@@ -39,7 +42,8 @@ def drain(
 
     ``progress`` is the stream's checkpoint folder. It belongs with the job's tables: keep or discard them together.
     """
-    stream = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox.path)
+    reader = inbox.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    stream = reader.parquet(inbox.path)
     writer = job.sink(stream.select(*schema.names)).option("checkpointLocation", progress.path)
     writer.trigger(availableNow=True).start().awaitTermination()
 

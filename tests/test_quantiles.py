@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firstbell.operators import quantiles
@@ -54,5 +55,16 @@ def test_a_bracket_holds_no_more_values_than_allowed(rows, max_values):
     assert inside.groupBy("name").count().agg(F.max("count")).first()[0] <= max_values
 
 
+def test_hundreds_of_sketches_of_sorted_stretches_merge_correctly(spark):
+    squares = spark.range(3_000_000, numPartitions=600).selectExpr("double(id * id) AS value")
+    expected = np.quantile(np.arange(3_000_000.0) ** 2, FRACTIONS)
+    assert_same_rows(summarize(squares, [], FIGURES), [map(float, expected)])
+
+
+def test_a_bracket_that_misses_fails_instead_of_misleading(rows):
+    with pytest.raises(PySparkException, match="missed its 0.5 quantile"):
+        rows.agg(quantiles._within_bracket(median_of("value"), F.lit(50.0), F.lit(60.0))).collect()
+
+
 def test_a_whole_table_without_rows_still_gives_one_row(rows):
     assert_same_rows(summarize(rows.limit(0), [], {"n": F.count("*"), "middle": median_of("value")}), [(0, None)])

@@ -154,11 +154,19 @@ def test_only_misspelt_names_are_linked(spark, tables):
         ("Northgle Ralty Ltd", "10%"),
         ("Seabrim Motors Ltd", "5%"),
         ("Abd Limited", "1%"),
+        ("Northgale Raelty Ltd", "10%"),
+        ("Northgle Realtys Ltd", "10%"),
     ]
     pages = [page(*((*claim, "") for claim in claims)), page(("Northgale Ralty Ltd", "10%", ""), year=2020)]
 
     links = second_source.link_company_spellings(spark, tables(offerings=offerings, html_pages=pages))
-    expected = [(1, 1, 1, "agrees"), (2, 1, 0, "differs"), (3, 1, 1, "no_figure"), (4, 1, 1, "agrees")]
+    expected = [
+        (1, 1, 1, "agrees"),
+        (2, 1, 0, "differs"),
+        (3, 1, 1, "no_figure"),
+        (4, 1, 1, "agrees"),
+        (9, 1, 2, "agrees"),
+    ]
     assert_same_rows(links.select("row_pos", "issue_seq", "edit_distance", "verdict"), expected)
 
 

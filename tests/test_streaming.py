@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, redelivery, crashes and restarts."""
 
+import os
 import random
 from datetime import date, timedelta
 from functools import partial
@@ -60,6 +61,21 @@ def test_any_order_a_restart_and_a_replayed_batch_give_the_same_result(spark, ro
     assert len(finished_batches(out)) == 2
 
 
+def test_a_backlog_takes_several_batches_and_no_file_is_too_old(spark, tables, out):
+    def listings(*gains: float) -> list[dict]:
+        return [{"security_type": "EQ", "ipo_year": 2021, "day_gain": gain} for gain in gains]
+
+    data_dir = tables()
+    for gain in (1.0, 2.0, 3.0):
+        land(data_dir, "offerings", listings(gain))
+    streams.stream_yearly_summary(spark, data_dir, out)
+    assert len(finished_batches(out)) == 3
+
+    land(data_dir, "offerings", listings(-6.0))
+    os.utime(Path(data_dir, "offerings.parquet", "part-3.parquet"), (1e9, 1e9))
+    assert_same_rows(streams.stream_yearly_summary(spark, data_dir, out), [(2021, 4, 0.0, 75.0, 3.0, -6.0)])
+
+
 def test_scores_are_appended_once_despite_a_replay(spark, small_dir, empty_dir, out):
     first = streams.stream_score_offerings(spark, small_dir, out).toArrow()
     assert len(finished_batches(out)) == 3
