@@ -123,12 +123,14 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumns({"prediction": predicted_label(p_gain), "confidence": confidence})
 
 
-def require_same_scores(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> None:
-    """Raise unless two models, such as one and its reloaded copy, give each row the same probability."""
-    expected = score(first, rows).select(*FEATURES, F.col("p_gain").alias("expected"))
-    differing = score(second, expected).where(F.abs(F.col("p_gain") - F.col("expected")) > 1e-12).count()
+def score_with_copy(copy: PipelineModel, original: PipelineModel, rows: DataFrame) -> DataFrame:
+    """:func:`score` with a reloaded model, after making sure that it gives every row the original's probability."""
+    expected = score(original, rows).select(*rows.columns, F.col("p_gain").alias("expected"))
+    scored = checkpoint(score(copy, expected))
+    differing = scored.where(F.abs(F.col("p_gain") - F.col("expected")) > 1e-12).count()
     if differing:
-        raise RuntimeError(f"the two models score {differing} rows differently")
+        raise RuntimeError(f"the copy scores {differing} rows differently from the original")
+    return scored.drop("expected")
 
 
 def coefficients(spark: SparkSession, model: PipelineModel | None) -> DataFrame:

@@ -146,8 +146,7 @@ def save_reload_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     everything = split.unionByName(
         upcoming.select("issue_seq", F.lit("unlabelled").alias("split_name"), *FEATURES), allowMissingColumns=True
     )
-    classifiers.require_same_scores(forest, loaded, everything)
-    return classifiers.score(loaded, everything).select(
+    return classifiers.score_with_copy(loaded, forest, everything).select(
         "issue_seq", "split_name", F.col("label").alias("actual"), "p_gain", "prediction", "confidence"
     )
 

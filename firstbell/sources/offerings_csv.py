@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
 from firstbell.files import Location
 from firstbell.functions.csv_text import split_fields, split_records
@@ -63,8 +63,10 @@ def write_export(offerings: DataFrame, folder: Location) -> None:
 
 
 def read_export(folder: Location, schema: StructType = OFFERINGS) -> DataFrame:
-    """Read back what :func:`write_export` wrote for rows of the given schema."""
-    return folder.spark.read.schema(schema).options(**_DIALECT).csv(folder.path, multiLine=True)
+    """Read back what :func:`write_export` wrote for rows of the given schema. Any other content is an error."""
+    titled = StructType([StructField(HEADERS.get(field.name, field.name), field.dataType) for field in schema])
+    reader = folder.spark.read.schema(titled).options(**_DIALECT)
+    return reader.csv(folder.path, multiLine=True, enforceSchema=False, mode="FAILFAST").toDF(*schema.names)
 
 
 def read_numbered_export(folder: Location) -> DataFrame:

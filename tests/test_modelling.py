@@ -185,6 +185,13 @@ def test_the_reloaded_forest_scores_every_offering(data_dir, trained):
     assert scored["confidence"].between(50, 100).all()
 
 
+def test_a_copy_that_scores_differently_is_refused(spark, small_dir, trained):
+    examples = modelling.model_features(spark, small_dir)
+    other = classifiers.TrainingSet.prepare(examples).fit(classifiers.LOGISTIC)
+    with pytest.raises(RuntimeError, match="differently from the original"):
+        classifiers.score_with_copy(other, PipelineModel.load(f"{trained.output_dir}/models/random_forest"), examples)
+
+
 def test_staged_issues_score_higher_with_more_demand(data_dir, trained):
     scored = trained.staged.toPandas()
     assert len(scored) == len(load(data_dir, "issues_raw")) and scored["p_gain"].notna().all()
