@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="folder for the job's tables, quarantine and reports")
         if "stage" in parameters:
             command.add_argument("--stage", choices=STAGES, help="run only this stage")
+        if "model_dir" in parameters:
+            command.add_argument("--model-dir", metavar="FOLDER", help="use this saved model instead of training")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print unless saving")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")

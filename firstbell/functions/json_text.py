@@ -14,12 +14,13 @@ _NEXT_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 def is_one_value(text: Column) -> Column:
     """True if the whole text is exactly one JSON value.
 
-    Spark's parsers stop after the first value and so accept trailing junk. Here the text is put in an array
-    ahead of its own hash, which comes out second only if the text was one value and nothing more.
+    Spark's parsers stop after the first value and so accept trailing junk. But only a single value fits both inside
+    an array and after an object's key, so the text is put in both places. Its own hash comes last, to show that the
+    parser got to the end. Everything else is checked and skipped, without being built.
     """
-    stamp = F.xxhash64(text).cast("string")
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), stamp, F.lit("]")), "array<string>", _STRICT)
-    return F.get(values, 1).eqNullSafe(stamp)
+    stamp = F.xxhash64(text)
+    parts = (F.lit('{"element":['), text, F.lit('],"member":'), text, F.lit(',"stamp":'), stamp, F.lit("}"))
+    return F.from_json(F.concat(*parts), "stamp bigint", _STRICT)["stamp"].eqNullSafe(stamp)
 
 
 def numbers_as_written(text: Column) -> Column:

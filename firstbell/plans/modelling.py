@@ -151,9 +151,12 @@ def save_reload_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def score_staged_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the newly staged issues with a forest trained on the standing offerings."""
-    forest = _training_set(_split(spark, data_dir)).fit(RANDOM_FOREST)
+def score_staged_issues(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Forecast the newly staged issues with a forest trained on the standing offerings.
+
+    With ``model_dir``, the model that an earlier job saved there is used instead of training a new one.
+    """
+    forest = PipelineModel.load(model_dir) if model_dir else _training_set(_split(spark, data_dir)).fit(RANDOM_FOREST)
     batch = merging.merge_offerings(read_table(spark, data_dir, "issues_raw"), read_table(spark, data_dir, "bids_raw"))
     scored = classifiers.score(forest, features.with_features(batch, stored_years=True))
     return scored.select("issue_seq", "symbol", "total_subscription", "p_gain", "prediction", "confidence")

@@ -15,8 +15,8 @@ from firstbell.sources.output import JobOutput
 class LatestCloses:
     """One close per symbol, series and trading day: the known one that arrived last.
 
-    The stored table is the only state. A batch is compared with the stored rows of its own range of dates, and
-    only new and corrected days are written.
+    The stored table, laid out by year, is the only state. A batch is compared with the stored rows of its own range
+    of dates, and only new and corrected days are written.
     """
 
     KEY = ("symbol", "series", "trade_date")
@@ -24,7 +24,7 @@ class LatestCloses:
     name = "closes"
 
     def __init__(self, output: JobOutput):
-        self.table = output.table(self.name, key=self.KEY)
+        self.table = output.table(self.name, key=self.KEY, partition_by=["trade_year"])
         self.rejected = output.quarantine("prices", key=["price_seq"])
 
     def sink(self, prices: DataFrame) -> DataStreamWriter:
@@ -43,18 +43,21 @@ class LatestCloses:
     def _news(self, prices: DataFrame) -> DataFrame:
         arrival = F.when(is_known(F.col("close_price")), F.col("price_seq"))
         latest = prices.groupBy(*self.KEY).agg(
-            F.max_by("close_price", arrival).alias("close_price"), F.max(arrival).alias("price_seq")
+            F.max_by("close_price", arrival).alias("close_price"),
+            F.max(arrival).alias("price_seq"),
+            F.year("trade_date").alias("trade_year"),
         )
         if not self.table.is_written():
             return latest
-        dates = prices.agg(F.min("trade_date"), F.max("trade_date")).first()
-        stored = self.table.read().where(F.col("trade_date").between(*dates))
+        first, last = map(F.lit, prices.agg(F.min("trade_date"), F.max("trade_date")).first())
+        in_range = F.col("trade_date").between(first, last) & F.col("trade_year").between(F.year(first), F.year(last))
+        stored = self.table.read().where(in_range)
         compared = latest.join(stored.select(*self.KEY, F.struct("price_seq").alias("stored")), list(self.KEY), "left")
         # Structs compare with null as their least value, so any known close replaces a missing one.
         return compared.where(F.col("stored").isNull() | (F.struct("price_seq") > F.col("stored"))).drop("stored")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("trade_year")
 
 
 class ListingReturns:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,7 +130,13 @@ def test_json_validity_agrees_with_a_strict_parser(check):
     bodies = [whole[:end] for end in range(len(whole) + 1)]
     bodies += [whole + tail for tail in (" \n", "]", "}", ",1", "{}", " x")]
     bodies += ["null", "1", "1 2", "1,2", "1],[2", "NaN", "[1,]", "/**/1"]
-    bodies += ["{'a':1}", '{"a":01}', '{"a":1,"a":2}', '"x\ty"']
+    bodies += ["{'a':1}", '{"a":01}', '{"a":1,"a":2}', '"x\ty"', '["\\ud800"]', '"\\x"', '1],"stamp":1}']
+    check(json_text.is_one_value, {body: is_strict_json(body) for body in bodies})
+
+
+def test_no_short_string_of_json_tokens_fools_the_validity_test(check):
+    tokens = ("[", "]", "{", "}", ",", ":", '"', '"stamp"', "1", "\\")
+    bodies = ["".join(chosen) for length in range(1, 6) for chosen in product(tokens, repeat=length)]
     check(json_text.is_one_value, {body: is_strict_json(body) for body in bodies})
 
 

@@ -198,6 +198,12 @@ def test_staged_issues_score_higher_with_more_demand(data_dir, trained):
     assert scored[["p_gain", "total_subscription"]].dropna().rank().corr().iloc[0, 1] >= 0.6
 
 
+def test_a_saved_model_scores_staged_issues_without_the_training_data(spark, data_dir, tables, trained):
+    staged_only = tables(issues_raw=load(data_dir, "issues_raw"), bids_raw=load(data_dir, "bids_raw"))
+    scored = modelling.score_staged_issues(spark, staged_only, f"{trained.output_dir}/models/random_forest")
+    assert_same_rows(scored, trained.staged)
+
+
 def onnx_forecasts(data_dir: str) -> pd.DataFrame:
     """Every offering's scores from one direct call of the newest model."""
     sizes = stated(data_dir, "issue_size_numbers").to_pandas()
