@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        self.path = os.fspath(self.path)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 

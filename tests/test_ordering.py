@@ -50,6 +50,14 @@ def test_running_totals_carry_across_ranges(rows, frame):
     assert_same_rows(running, table(frame.assign(total=frame["value"].cumsum())))
 
 
+def test_totals_come_out_the_same_after_all_shuffle_output_is_lost(spark, rows):
+    running = ordering.with_running_totals(rows, ORDER, {"total": F.col("value")})
+    before = running.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(running, before)
+
+
 def test_running_totals_restart_in_each_group(rows, frame):
     running = ordering.with_running_totals(rows, ORDER, {"total": F.col("value")}, groups=["group"])
     assert_same_rows(running, table(frame.assign(total=frame.groupby("group", dropna=False)["value"].cumsum())))
