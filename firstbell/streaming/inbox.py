@@ -52,14 +52,13 @@ def replay(job: StreamingJob, table: DataFrame, work_folder: Location, deliverie
     """Deliver a table's rows to a job, unchanged and in the order of their first column, which numbers arrivals.
 
     The stream stops after each delivery and resumes from its checkpoint for the next. Called again with the same
-    folder, the replay goes on where it left off.
+    table and folder, the replay goes on where it left off.
     """
     parcels, inbox = work_folder / "deliveries", work_folder / "inbox"
-    if not inbox.exists():
-        arrival = table.columns[0]
-        cuts = table.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
-        packed = table.withColumn("delivery", bucket_number(F.col(arrival), cuts, cut_goes_below=True))
-        packed.write.mode("overwrite").partitionBy("delivery").parquet(parcels.path)
+    if inbox.exists():
+        _require_same_length(table, parcels, inbox)
+    else:
+        _pack(table, parcels, deliveries)
     for number in range(1, deliveries + 1):
         parcel, landed = (folder / f"delivery={number}" for folder in (parcels, inbox))
         if parcel.exists():
@@ -67,3 +66,20 @@ def replay(job: StreamingJob, table: DataFrame, work_folder: Location, deliverie
         elif not landed.exists():
             table.limit(0).write.parquet(landed.path)
         drain(job, inbox, table.schema, work_folder / "progress")
+
+
+def _pack(table: DataFrame, parcels: Location, deliveries: int) -> None:
+    arrival = table.columns[0]
+    cuts = table.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
+    packed = table.withColumn("delivery", bucket_number(F.col(arrival), cuts, cut_goes_below=True))
+    packed.write.mode("overwrite").partitionBy("delivery").parquet(parcels.path)
+
+
+def _require_same_length(table: DataFrame, *folders: Location) -> None:
+    """Rows that a table has gained since it was packed would never be delivered."""
+    reader = table.sparkSession.read.schema(table.schema).option("recursiveFileLookup", True)
+    if reader.parquet(*(folder.path for folder in folders if folder.exists())).count() != table.count():
+        raise ValueError(
+            "the table has changed since its replay began: use a new output folder, or land new rows as files in a"
+            " table that is a folder"
+        )

@@ -76,6 +76,13 @@ def test_a_backlog_takes_several_batches_and_no_file_is_too_old(spark, tables, o
     assert_same_rows(streams.stream_yearly_summary(spark, data_dir, out), [(2021, 4, 0.0, 75.0, 3.0, -6.0)])
 
 
+def test_a_replay_refuses_to_go_on_with_a_table_that_has_grown(spark, tables, out):
+    listing = {"security_type": "EQ", "ipo_year": 2021, "day_gain": 1.0}
+    streams.stream_yearly_summary(spark, tables(offerings=[listing]), out)
+    with pytest.raises(ValueError, match="has changed since its replay began"):
+        streams.stream_yearly_summary(spark, tables(offerings=[listing] * 2), out)
+
+
 def test_scores_are_appended_once_despite_a_replay(spark, small_dir, empty_dir, out):
     first = streams.stream_score_offerings(spark, small_dir, out).toArrow()
     assert len(finished_batches(out)) == 3
