@@ -4,6 +4,8 @@
 * *listed*: equity with a first-day gain; the base of the analysis.
 * *labelled*: any type with a first-day gain; the base of the models.
 * *pending*: any type that could have a first-day gain but has none yet.
+
+Each has a predicate, and a function that returns its rows with NaN turned into null.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstbell.operators import ordering
+from firstbell.operators.joins import MAX_BROADCAST_ROWS
 from tests.support import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -63,6 +64,13 @@ def test_running_totals_restart_in_each_group(rows, frame):
     assert_same_rows(running, table(frame.assign(total=frame.groupby("group", dropna=False)["value"].cumsum())))
 
 
+def test_running_totals_of_more_groups_than_may_be_broadcast(spark):
+    size = 3 * (MAX_BROADCAST_ROWS + 1)
+    triples = spark.range(size).selectExpr("id", "id div 3 AS group")
+    running = ordering.with_running_totals(triples, ["id"], {"total": F.lit(1)}, groups=["group"])
+    assert running.where("total = id % 3 + 1").count() == size
+
+
 @pytest.mark.parametrize("block_rows", [1, 37, ordering.ROLLING_BLOCK_ROWS])
 def test_rolling_mean_reaches_across_blocks(rows, frame, block_rows):
     rolling = ordering.with_rolling_mean(rows, ORDER, "value", name="mean", size=20, min_rows=5, block_rows=block_rows)

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firstbell.operators import quantiles
+from firstbell.operators.joins import MAX_BROADCAST_ROWS
 from firstbell.operators.quantiles import Quantile, median_of, summarize
 from firstbell.scratch import checkpoint
 from tests.support import assert_same_rows
@@ -61,6 +62,13 @@ def test_hundreds_of_sketches_of_sorted_stretches_merge_correctly(spark):
     assert_same_rows(summarize(squares, [], FIGURES), [map(float, expected)])
 
 
+def test_more_groups_than_may_be_broadcast(spark):
+    group_count = MAX_BROADCAST_ROWS + 1
+    rows = spark.range(6 * group_count).selectExpr("id div 6 AS name", "double(id) AS value")
+    medians = summarize(rows, ["name"], {"middle": median_of("value")})
+    assert medians.where("middle = 6 * name + 2.5").count() == group_count
+
+
 def test_a_bracket_that_misses_fails_instead_of_misleading(rows):
     with pytest.raises(PySparkException, match="missed its 0.5 quantile"):
         rows.agg(quantiles._within_bracket(median_of("value"), F.lit(50.0), F.lit(60.0))).collect()
