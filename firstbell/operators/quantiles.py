@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size, in bounded memory and without shuffling the rows.
 
 Spark's exact ``percentile`` gathers every distinct value of a group in one task, so it is used as it stands
-only on a table that is checked to be short. On a longer one, a sketch first finds a narrow bracket that is sure
+only on groups that are checked to be small. For larger ones, a sketch first finds a narrow bracket that is sure
 to hold the quantile. Clipping the values to that bracket changes no rank inside it but folds everything outside
 into two values, so ``percentile`` then gives the same answer from a small state. Each sketching scan narrows
 the bracket a hundredfold: a group of 10^7 rows needs one, and a group of 10^11 rows three.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firstbell.functions.aggregates import quantile_grid
 from firstbell.functions.numbers import clip
-from firstbell.operators.joins import attach, pin
+from firstbell.operators.joins import attach
 from firstbell.operators.rows import for_sketching, has_more_rows_than
 
 MAX_VALUES_IN_MEMORY = 250_000
@@ -80,19 +80,15 @@ def _with_brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], max_values: int
 ) -> DataFrame:
     """Give each row its group's bracket for every quantile, narrowed until it holds few enough values."""
-
-    def narrowed(bracketed: DataFrame) -> DataFrame:
-        brackets = (_narrow(quantile, *_bracket_of(name)).alias(name) for name, quantile in quantiles.items())
-        groups = for_sketching(bracketed).groupBy(*keys)
-        return pin(groups.agg(F.struct(*brackets).alias("_brackets"), F.count("*").alias("_size")))
-
     whole_line = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
-    summary = narrowed(rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles))))
-    values_left = (summary.agg(F.max("_size")).first()[0] or 0) / _NARROWING
+    bracketed = rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles)))
+    narrower = F.struct(*(_narrow(quantile, *_bracket_of(name)).alias(name) for name, quantile in quantiles.items()))
+
+    values_left = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
     while values_left > max_values:
-        summary = narrowed(attach(rows, summary, keys))
+        bracketed = attach(rows, for_sketching(bracketed).groupBy(*keys).agg(narrower.alias("_brackets")), keys)
         values_left /= _NARROWING
-    return attach(rows, summary, keys)
+    return bracketed
 
 
 def _narrow(quantile: Quantile, low: Column, high: Column) -> Column:

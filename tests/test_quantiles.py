@@ -65,7 +65,7 @@ def test_hundreds_of_sketches_of_sorted_stretches_merge_correctly(spark):
 def test_more_groups_than_may_be_broadcast(spark):
     group_count = MAX_BROADCAST_ROWS + 1
     rows = spark.range(6 * group_count).selectExpr("id div 6 AS name", "double(id) AS value")
-    medians = summarize(rows, ["name"], {"middle": median_of("value")})
+    medians = summarize(rows, ["name"], {"middle": median_of("value")}, max_values=5)
     assert medians.where("middle = 6 * name + 2.5").count() == group_count
 
 
