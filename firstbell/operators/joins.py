@@ -11,6 +11,9 @@ from firstbell.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 50_000
 
+# A Bloom filter has at most this many 64-bit words. With eight million keys, it lets 3% of the other keys pass.
+BLOOM_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -28,6 +31,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS) -> DataFrame:
+    """Thin ``rows`` out ahead of a join, without a shuffle: all whose key is in ``wanted`` stay, and a few others.
+
+    The keys go into a Bloom filter, which is broadcast as a table of its non-empty words. More keys make the filter
+    less selective, but never larger than ``words`` rows. The key columns must have the same types on both sides.
+    """
+    code = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(code, 24) % words
+    places = (F.shiftrightunsigned(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def pin(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a table of narrow rows once: into memory if it has at most ``max_rows``, else into a checkpoint."""
     if summary.isLocal():
