@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from firstbell.llm.batches import Columns, map_texts, with_text_columns
 from firstbell.llm.fitting import MAX_EXAMPLES, labelled_texts, minimise, sigmoid
-from firstbell.llm.steps import scratch_tables
+from firstbell.llm.steps import Store, scratch_tables
 from firstbell.llm.words import ALPHANUMERIC, Words, lists_by_row, mix, run_starts, structs
 
 # Tokens are hashed to this many values, which bounds the model whatever the vocabulary.
 TOKEN_BUCKETS = 1 << 22
 
-# A word is also known by its first bytes, so that what is learnt about one inflection carries over to the others.
-STEM_BYTES = 4
+# A word is also known by its first letters, so that what is learnt about one inflection carries over to the others.
+STEM_CHARS = 5
 
 # A token is a sign of toxicity if its odds ratio exceeds MIN_ODDS_RATIO by this many standard errors.
-MIN_ODDS_RATIO = 2.0
+MIN_ODDS_RATIO = 3.0
 STANDARD_ERRORS = 2.0
 
 _COUNTING_SLICE_BYTES = 2 << 20
@@ -94,7 +94,7 @@ def fit_toxicity(
     with scratch_tables(docs.sparkSession) as store:
         examples = labelled_texts(docs, labels, "toxic", max_examples)
         examples = store(examples.select("text", (F.col("label") > 0).alias("toxic")))
-        lexicon, for_clean, for_toxic = _lexicons(store(_token_counts(examples)), prior_strength)
+        lexicon, for_clean, for_toxic = _lexicons(_token_counts(examples, store), prior_strength)
         clean, toxic = examples.where(~F.col("toxic")), examples.where(F.col("toxic"))
         scanned = store(_with_segments(clean, for_clean).unionByName(_with_segments(toxic, for_toxic)).drop("text"))
         law = _chance_law(scanned.where(~F.col("toxic")), max_expected)
@@ -147,7 +147,7 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts, and two rows of tokens: each whole word, and its stem."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = Words(spaced, ALPHANUMERIC)
-    return words, (np.stack([words.hashes, mix(words.prefixes(STEM_BYTES))]) % TOKEN_BUCKETS).astype(np.int64)
+    return words, (np.stack([words.hashes, mix(words.prefix_hashes(STEM_CHARS))]) % TOKEN_BUCKETS).astype(np.int64)
 
 
 def _count_slice(batch: pa.RecordBatch) -> Columns:
@@ -164,21 +164,30 @@ def _count_slice(batch: pa.RecordBatch) -> Columns:
     return {"token": token, "toxic": toxic == 1, "uses": np.diff(groups, append=len(keys)), "contexts": contexts}
 
 
-def _token_counts(examples: DataFrame) -> DataFrame:
+def _token_counts(examples: DataFrame, store: Store) -> DataFrame:
     """How often each token is used ``in_toxic`` and ``in_clean`` examples.
 
     Copies of one toxic text must not make its rare words look toxic. Each use sets one of 64 bits by the words
-    around it, and a token counts no more often than the number of contexts that its bits suggest.
+    around it, and a token counts no more often than the number of contexts that its bits suggest. A token that sets
+    all the bits is discounted as much as the others of its class are on average.
     """
     schema = "token long, toxic boolean, uses long, contexts long"
     counted = map_texts(examples, _count_slice, schema, _COUNTING_SLICE_BYTES)
+    classes = {"in_toxic": F.col("toxic"), "in_clean": ~F.col("toxic")}
 
-    def uses(of_class: Column) -> Column:
-        free_bits = 64 - F.bit_count(F.bit_or(F.when(of_class, F.col("contexts")).otherwise(0)))
-        contexts = F.when(free_bits > 0, F.round(64 * F.log(64 / free_bits)).cast("long"))
-        return F.least(F.sum(F.when(of_class, F.col("uses")).otherwise(0)), contexts)
+    def tally(name: str) -> Column:
+        uses, contexts = (F.when(classes[name], F.col(column)).otherwise(0) for column in ("uses", "contexts"))
+        free_bits = 64 - F.bit_count(F.bit_or(contexts))
+        distinct = F.when(free_bits > 0, F.least(F.sum(uses), F.round(64 * F.log(64 / free_bits))))
+        return F.struct(F.sum(uses).alias("uses"), distinct.alias("distinct")).alias(name)
 
-    return counted.groupBy("token").agg(uses(F.col("toxic")).alias("in_toxic"), uses(~F.col("toxic")).alias("in_clean"))
+    def discounted(name: str) -> Column:
+        uses, distinct = F.col(name)["uses"], F.col(name)["distinct"]
+        share = tallies.where(distinct.isNotNull()).agg(F.try_divide(F.sum(distinct), F.sum(uses))).first()[0]
+        return F.coalesce(distinct, F.round(uses * (share or 1))).alias(name)
+
+    tallies = store(counted.groupBy("token").agg(*map(tally, classes)))
+    return tallies.select("token", *map(discounted, classes))
 
 
 def _lexicons(counts: DataFrame, prior_strength: float) -> list[Lexicon]:

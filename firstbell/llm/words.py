@@ -119,20 +119,25 @@ class Words:
         overlapping = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
         return overlapping[offsets] & _FIRST_BYTES[np.minimum(sizes, 8)]
 
-    def prefixes(self, size: int) -> np.ndarray:
-        """The first ``size`` bytes of each word, at most eight, as an integer."""
-        return self._packed(self.starts, np.minimum(self.ends - self.starts, size))
-
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every process."""
-        sizes = self.ends - self.starts
+        return self._hashes_up_to(self.ends)
+
+    def prefix_hashes(self, chars: int) -> np.ndarray:
+        """The hash of the first ``chars`` code points of each word."""
+        char_starts = np.flatnonzero(np.frombuffer(self.raw, np.uint8) & 0xC0 != 0x80)
+        cuts = char_starts.take(self.code_points(self.starts) + chars, mode="clip")
+        return self._hashes_up_to(np.minimum(self.ends, cuts))
+
+    def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
+        sizes = ends - self.starts
         hashes = mix(sizes.astype(np.uint64) * MULTIPLIERS[0] ^ self._packed(self.starts, sizes))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             hashes[longer] = mix(hashes[longer] ^ self._packed(self.starts[longer] + done, sizes[longer] - done))
             longer = longer[sizes[longer] > done + 8]
-        spans = zip(self.starts[longer].tolist(), self.ends[longer].tolist())
+        spans = zip(self.starts[longer].tolist(), ends[longer].tolist())
         hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(self.raw[a:b]) for a, b in spans), np.uint64)
         return hashes
 
