@@ -3,9 +3,10 @@
 Seed entities are validated emails, IP addresses, card and phone numbers, values assigned to a credential's name,
 and any that the caller knows. Candidates and the lexical patterns around them form a bipartite graph, on which trust
 flows back and forth (Agichtein and Gravano, 2000): a pattern is as good as the distinct values it surrounds, and a
-value as good as the confident patterns it stands in.
+value as good as the best pattern it stands in.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -97,23 +98,24 @@ def _flagged_contexts(graph: DataFrame, settings: Bootstrap, store: Store) -> Da
     pattern_count = 0
     for _ in range(settings.max_iterations):
         confidence = (F.sum("trust") / (F.count("*") + settings.doubt)).alias("confidence")
-        patterns = lookup(edges, _trust(contexts), ["value"], "inner").groupBy("pattern").agg(confidence)
+        patterns = lookup(edges, _trust(contexts, F.max), ["value"], "inner").groupBy("pattern").agg(confidence)
         patterns = store(patterns.where(F.col("confidence") >= settings.min_confidence))
         before, pattern_count = pattern_count, patterns.count()
         if pattern_count == before:
             break
         best = F.coalesce(F.max("confidence"), F.lit(0.0)).alias("confidence")
         contexts = store(graph.join(patterns, "pattern", "left").groupBy("value", "context", "seed").agg(best))
-    rated = lookup(contexts, _trust(contexts), ["value"], "inner")
+    # One confident context makes a value evidence, but it is taken out of all others only if most are confident.
+    rated = lookup(contexts, _trust(contexts, F.avg), ["value"], "inner")
     return rated.where(F.greatest("confidence", "trust") >= settings.min_confidence).select("value", "context")
 
 
-def _trust(contexts: DataFrame) -> DataFrame:
-    """Seeds have full ``trust``; another value has the mean confidence of its contexts.
+def _trust(contexts: DataFrame, aggregate: Callable[[Column], Column]) -> DataFrame:
+    """Seeds have full ``trust``; another value has an aggregate of the confidence of its contexts.
 
     It is held as a decimal, whose sums do not depend on the order of the rows.
     """
-    trust = F.when(F.bool_or("seed"), 1).otherwise(F.avg(F.col("confidence").cast("decimal(7, 6)")))
+    trust = F.when(F.bool_or("seed"), 1).otherwise(aggregate(F.col("confidence").cast("decimal(7, 6)")))
     return contexts.groupBy("value").agg(trust.cast("decimal(7, 6)").alias("trust"))
 
 
