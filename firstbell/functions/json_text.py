@@ -1,13 +1,18 @@
 """Strict validation of JSON text, and arrays of objects read out of loosely shaped documents."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default, the parser gives up on deep nesting and long numbers.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
 
-_FRACTIONAL_VALUE = r'"\s*+:\s*+-?\d++[.eE]'
+# A value with a fraction or an exponent, a negative zero, or an integer beyond 64 bits.
+_RESPELT_VALUE = r'"\s*+:\s*+(?:-?\d++[.eE]|-0|-?\d{19})'
 _NEXT_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -25,13 +30,14 @@ def is_one_value(text: Column) -> Column:
 
 def numbers_as_written(text: Column) -> Column:
     """Valid JSON text with its numbers quoted where parsing would respell them, as 1.50 to 1.5."""
-    return F.when(text.rlike(_FRACTIONAL_VALUE), F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(text)
+    return F.when(text.rlike(_RESPELT_VALUE), F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def parse_document(text: Column) -> Column:
     """Valid JSON text, parsed once for :func:`objects_at` and :func:`has_value_at`.
 
-    A variant cannot hold an object that repeats a key, so such a document is carried as text instead.
+    A variant cannot hold an object that repeats a key, nor very long strings or very deep nesting. Such a document
+    is carried as text instead, for a slower parser without those limits.
     """
     tree = F.try_parse_json(text)
     return F.struct(tree.alias("tree"), F.when(tree.isNull(), text).alias("text"))
@@ -44,12 +50,21 @@ def objects_at(document: Column, path: str, keys: Sequence[str]) -> Column:
     """
     element = "struct<" + ", ".join(f"{key}: string" for key in keys) + ">"
     from_tree = F.try_variant_get(document["tree"], path, f"array<{element}>")
-    items = F.from_json(F.get_json_object(document["text"], path), "array<string>")
-    from_text = F.transform(items, lambda item: F.when(item.startswith("{"), F.from_json(item, element)))
-    return F.coalesce(from_tree, from_text)
+    items = _member(document["text"], path, "array<string>")
+    from_text = F.transform(items, lambda item: F.when(item.startswith("{"), F.from_json(item, element, _UNLIMITED)))
+    # An element that nests very deeply can be skipped through, but not copied out as text.
+    return F.coalesce(from_tree, from_text, _member(document["text"], path, f"array<{element}>"))
 
 
 def has_value_at(document: Column, path: str) -> Column:
     """True if ``path`` is present and not JSON null."""
     in_tree = F.try_variant_get(document["tree"], path, "variant")
-    return (in_tree.isNotNull() & ~F.is_variant_null(in_tree)) | F.get_json_object(document["text"], path).isNotNull()
+    return (in_tree.isNotNull() & ~F.is_variant_null(in_tree)) | _member(document["text"], path, "string").isNotNull()
+
+
+def _member(text: Column, path: str, data_type: str) -> Column:
+    """The value at a path of object keys, such as ``$.a.b``."""
+    keys = ["root", *path.split(".")[1:]]
+    schema = reduce(lambda inner, key: f"struct<{key}: {inner}>", reversed(keys), data_type)
+    parsed = F.from_json(F.concat(F.lit('{"root":'), text, F.lit("}")), schema, _UNLIMITED)
+    return reduce(operator.getitem, keys, parsed)
