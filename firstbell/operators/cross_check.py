@@ -1,6 +1,6 @@
 """Checking stored first-day gains against the second source, which knows companies by name and year only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstbell.functions.numbers import percent_number
@@ -14,8 +14,8 @@ from firstbell.scratch import checkpoint
 # The pages show two decimals.
 GAIN_TOLERANCE = 0.006
 
-# In a shorter name, one changed letter more likely means another company than a slip.
-MIN_FUZZY_LENGTH = 6
+# In a name this short, one changed letter may well mean another company, so a link needs more than the spelling.
+SHORT_STEM_LENGTH = 5
 
 
 def _verdict() -> Column:
@@ -52,7 +52,8 @@ def link_spellings(performance: DataFrame, offerings: DataFrame) -> DataFrame:
 
     Names are linked if their stems are equal or one typing slip apart. The nearest name wins, so a company that
     is stored under its own name but has no gain yet is not mistaken for a neighbour. ``verdict`` compares the
-    two gains, which is independent evidence for or against a link.
+    two gains, which is independent evidence for or against a link. A slip in a short name is linked if no
+    other name is as near and the gains agree.
     """
     unmatched = checkpoint(
         _matched_by_key(performance, offerings)
@@ -69,9 +70,15 @@ def link_spellings(performance: DataFrame, offerings: DataFrame) -> DataFrame:
     preference = (F.col("day_gain").isNull(), "issue_seq")
     stored = checkpoint(first_per_key(named, ["page_year", "stored_stem"], preference))
     neighbours = _within_one_slip(unmatched.select("page_year", "stem").distinct(), stored)
-    nearest = first_per_key(neighbours, ["page_year", "stem"], ("edit_distance", *preference))
-
-    links = lookup(unmatched, nearest, ["page_year", "stem"], "inner")
+    rivals = Window.partitionBy("page_year", "stem")
+    is_unique = F.min("stored_stem").over(rivals) == F.max("stored_stem").over(rivals)
+    by_distance = ("edit_distance", *preference)
+    nearest = first_per_key(neighbours.withColumn("is_unique", is_unique), ["page_year", "stem"], by_distance)
+
+    length = F.greatest(F.length("stem"), F.length("stored_stem"))
+    is_plain = (F.col("edit_distance") == 0) | (length > SHORT_STEM_LENGTH)
+    is_borne_out = F.col("is_unique") & (_verdict() == "agrees")
+    links = lookup(unmatched, nearest, ["page_year", "stem"], "inner").where(is_plain | is_borne_out)
     misspelt = links.where(company_key(F.col("company")) != company_key(F.col("company_name")))
     evidence = ("edit_distance", "page_gain", "day_gain", _verdict())
     return misspelt.select("page_id", "row_pos", "company", "issue_seq", "company_name", *evidence)
@@ -86,8 +93,7 @@ def _within_one_slip(wanted: DataFrame, stored: DataFrame) -> DataFrame:
 
     def forms(stems: DataFrame, name: str) -> DataFrame:
         stem = F.col(name)
-        length = F.length(stem)
-        dropped = F.sequence(F.when(length >= MIN_FUZZY_LENGTH, 1).otherwise(length + 1), length + 1)
+        dropped = F.sequence(F.lit(1), F.length(stem) + 1)
         hashes = F.transform(dropped, lambda position: F.xxhash64(F.overlay(stem, F.lit(""), position, 1)))
         return stems.select("page_year", name, F.explode(F.array_distinct(hashes)).alias("form"))
 

@@ -143,6 +143,8 @@ def test_only_misspelt_names_are_linked(spark, tables):
         ("Seabrim Motors Limited", NAN),
         ("Seabrin Motors Limited", 5.0),
         ("Abc Limited", 1.0),
+        ("Xya Limited", 2.0),
+        ("Xyb Limited", 2.0),
     ]
     offerings = [{"company_name": name, "day_gain": gain, "ipo_year": 2021} for name, gain in stored_names]
     claims = [
@@ -156,6 +158,8 @@ def test_only_misspelt_names_are_linked(spark, tables):
         ("Abd Limited", "1%"),
         ("Northgale Raelty Ltd", "10%"),
         ("Northgle Realtys Ltd", "10%"),
+        ("Abd Limited", "7%"),
+        ("Xyz Limited", "2%"),
     ]
     pages = [page(*((*claim, "") for claim in claims)), page(("Northgale Ralty Ltd", "10%", ""), year=2020)]
 
@@ -165,6 +169,7 @@ def test_only_misspelt_names_are_linked(spark, tables):
         (2, 1, 0, "differs"),
         (3, 1, 1, "no_figure"),
         (4, 1, 1, "agrees"),
+        (8, 4, 1, "agrees"),
         (9, 1, 2, "agrees"),
     ]
     assert_same_rows(links.select("row_pos", "issue_seq", "edit_distance", "verdict"), expected)
