@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstbell.concurrency import run_together
-from firstbell.ml.classifiers import LOGISTIC, TrainingSet, score
+from firstbell.ml.classifiers import LOGISTIC, TrainingSet, lay_out, score
 from firstbell.ml.features import LABELS
 from firstbell.ml.metrics import evaluate
-from firstbell.scratch import checkpoint
-
-# More distinct years than this means the column is corrupt, and each would cost a fit.
-MAX_YEARS = 500
 
 
 def walk_forward(examples: DataFrame, model_name: str = LOGISTIC) -> DataFrame:
     """One row of sizes, accuracy and ROC area per year whose earlier years hold both labels."""
-    dated = checkpoint(examples.where(F.col("ipo_year").isNotNull()))
+    dated = examples.where(F.col("ipo_year").isNotNull())
+    dated = lay_out(dated, dated.count(), model_name)
     no_cases = dated.limit(0).selectExpr("ipo_year", "0L AS train_rows", "label", "0D AS p_gain")
     folds = (partial(_predict_year, dated, year, model_name) for year in _testable_years(dated))
     cases = reduce(DataFrame.unionByName, run_together(examples.sparkSession, folds), no_cases)
@@ -32,9 +29,7 @@ def walk_forward(examples: DataFrame, model_name: str = LOGISTIC) -> DataFrame:
 
 
 def _testable_years(dated: DataFrame) -> list[float]:
-    years = dated.groupBy("ipo_year").agg(F.collect_set("label")).orderBy("ipo_year").take(MAX_YEARS + 1)
-    if len(years) > MAX_YEARS:
-        raise ValueError(f"ipo_year has more than {MAX_YEARS} distinct values")
+    years = sorted(dated.groupBy("ipo_year").agg(F.collect_set("label")).collect())
     testable, seen = [], set()
     for year, labels in years:
         if seen == set(LABELS):
@@ -45,5 +40,5 @@ def _testable_years(dated: DataFrame) -> list[float]:
 
 def _predict_year(dated: DataFrame, year: float, model_name: str) -> DataFrame:
     training = TrainingSet.prepare(dated.where(F.col("ipo_year") < year))
-    scored = score(training.fit(model_name), dated.where(F.col("ipo_year") == year))
+    scored = score(training.fit(model_name, is_laid_out=True), dated.where(F.col("ipo_year") == year))
     return scored.select("ipo_year", F.lit(training.size).cast("bigint").alias("train_rows"), "label", "p_gain")

@@ -29,34 +29,38 @@ TREE_MODEL_NAMES = (RANDOM_FOREST, BOOSTED_TREES)
 
 SEED = 42
 
-# Fitting makes hundreds of passes, each at the cost of a task and a set of partial sums per partition. So there
-# is one partition per core, as long as that keeps a partition between these numbers of rows. A pass of the forest
-# grows all its trees at once, which makes far fewer rows worth a task.
+# Fitting makes hundreds of passes, each at the cost of a task and a set of partial sums per partition. So the rows
+# go into this many partitions, as long as that keeps a partition between these numbers of rows. A pass of the forest
+# grows all its trees at once, which makes far fewer rows worth a task. MLlib samples by partition, so the count must
+# follow from the rows alone, and never from the cluster.
+USUAL_PARTITIONS = 8
 MIN_PARTITION_ROWS = {LOGISTIC: 20_000, RANDOM_FOREST: 250, BOOSTED_TREES: 5_000}
-MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 200_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
 
 
+def lay_out(examples: DataFrame, row_count: int, model_name: str) -> DataFrame:
+    """Deal and order the rows by ``issue_seq`` alone, so that a seed gives the same model wherever it is fitted."""
+    usual = min(USUAL_PARTITIONS, row_count // MIN_PARTITION_ROWS[model_name])
+    partitions = max(1, usual, math.ceil(row_count / MAX_PARTITION_ROWS))
+    needed = examples.select("issue_seq", "label", *FEATURES)
+    return checkpoint(needed.repartition(partitions, "issue_seq").sortWithinPartitions("issue_seq"))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as standardized vectors, prepared once for any number of fits."""
+    """Training rows with the statistics that standardize them, worked out once for any number of fits."""
 
-    preparation: PipelineModel
-    vectors: DataFrame
+    preparation: Preparation
+    rows: DataFrame
     negatives: int
     positives: int
 
     @classmethod
     def prepare(cls, train: DataFrame) -> TrainingSet:
-        """Rows are laid out by ``issue_seq`` alone, so a seed gives the same model however the input was stored."""
         negatives, positives = train.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
-        preparation = Preparation.fit(train).as_pipeline()
-        partitions = _partition_count(train.sparkSession, negatives + positives, min(MIN_PARTITION_ROWS.values()))
-        laid_out = train.repartition(partitions, "issue_seq").sortWithinPartitions("issue_seq")
-        label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-        vectors = checkpoint(preparation.transform(laid_out).select(label, "features"))
-        return cls(preparation, vectors, negatives, positives)
+        return cls(Preparation.fit(train), train, negatives, positives)
 
     @property
     def size(self) -> int:
@@ -66,27 +70,30 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return self.negatives > 0 and self.positives > 0
 
-    def fit(self, model_name: str) -> PipelineModel:
-        """Fit one classifier. The result includes the preparation, so it scores raw features."""
+    def fit(self, model_name: str, *, is_laid_out: bool = False) -> PipelineModel:
+        """Fit one classifier. The result includes the preparation, so it scores raw features.
+
+        Rows that come from :func:`lay_out` need not be copied again.
+        """
         if not self.size:
             raise ValueError("there are no training rows: at least two offerings need a first-day gain")
-        class_rows = F.when(F.col("label") == 1, self.positives).otherwise(self.negatives)
-        weighted = self.vectors.withColumn("balanced_weight", balanced_weight(F.lit(self.size), class_rows))
         classifier = _classifier(model_name, self.size)
-        partitions = _partition_count(weighted.sparkSession, self.size, MIN_PARTITION_ROWS[model_name])
-        model = classifier.fit(weighted.coalesce(partitions))
-        return PipelineModel([*self.preparation.stages, _without_summary(model)])
+        class_rows = F.when(F.col("label") == 1, self.positives).otherwise(self.negatives)
+        laid_out = self.rows if is_laid_out else lay_out(self.rows, self.size, model_name)
+        preparation = self.preparation.as_pipeline()
+        vectors = preparation.transform(laid_out).select(
+            F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
+            "features",
+            balanced_weight(F.lit(self.size), class_rows).alias("balanced_weight"),
+        )
+        return PipelineModel([*preparation.stages, _without_summary(classifier.fit(vectors))])
 
     def fit_all(self, model_names: Sequence[str] = MODEL_NAMES) -> dict[str, PipelineModel]:
         """Fit several classifiers side by side."""
-        models = run_together(self.vectors.sparkSession, (partial(self.fit, name) for name in model_names))
+        models = run_together(self.rows.sparkSession, (partial(self.fit, name) for name in model_names))
         return dict(zip(model_names, models, strict=True))
 
 
-def _partition_count(spark: SparkSession, rows: int, min_rows: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // min_rows), math.ceil(rows / MAX_PARTITION_ROWS))
-
-
 def _classifier(model_name: str, train_rows: int) -> Estimator:
     if model_name == LOGISTIC:
         # MLlib averages the loss, so 1/n makes the penalty half the squared weights against the summed loss.

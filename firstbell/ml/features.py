@@ -31,8 +31,14 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def has_stored_years(offerings: DataFrame) -> bool:
-    """False for a table in which no row has an ``ipo_year``. A stream cannot be checked, and is trusted."""
-    return offerings.isStreaming or not offerings.where(F.col("ipo_year").isNotNull()).isEmpty()
+    """False if the table has labelled rows and none has an ``ipo_year``, or else if no row at all has one.
+
+    Models learn from the labelled rows, so those decide for scoring too. A stream cannot be checked, and is trusted.
+    """
+    if offerings.isStreaming:
+        return True
+    deciding = offerings if labelled(offerings).isEmpty() else labelled(offerings)
+    return not deciding.where(F.col("ipo_year").isNotNull()).isEmpty()
 
 
 def with_features(offerings: DataFrame, stored_years: bool | None = None) -> DataFrame:
@@ -60,13 +66,30 @@ def examples(offerings: DataFrame) -> DataFrame:
     return with_features(labelled(offerings)).select("issue_seq", "start_date", label, *FEATURES)
 
 
-def split_by_time(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Add ``row_no`` and ``split_name``: the oldest rows train, and the newest and the undated ones test."""
-    numbered = with_row_number(rows, [F.asc_nulls_last("start_date"), "issue_seq"])
-    train_rows = int(rows.count() * train_share)
+def _time_order() -> list[Column]:
+    day = F.unix_date("start_date")
+    return [day.isNull().alias("is_undated"), F.coalesce(day, F.lit(0)).alias("day"), F.col("issue_seq")]
+
+
+def numbered_split(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+    """The ``issue_seq`` and ``start_date`` of each row, with its ``row_no`` in time and its ``split_name``."""
+    numbered = with_row_number(rows.select("issue_seq", "start_date"), _time_order())
+    train_rows = int(numbered.count() * train_share)
     return numbered.withColumn("split_name", F.when(F.col("row_no") <= train_rows, TRAIN).otherwise(TEST))
 
 
+def split_by_time(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+    """Add ``split_name``: the oldest rows train, and the newest and the undated ones test.
+
+    Only dates and numbers are sorted, to find the last training row. The rows themselves are compared with that one
+    where they lie.
+    """
+    moment = F.struct(*_time_order())
+    cut = train_part(numbered_split(rows, train_share)).agg(F.max(moment)).first()[0]
+    trains = moment <= F.struct(*(F.lit(cut[name]).alias(name) for name in cut.asDict())) if cut else F.lit(False)
+    return rows.withColumn("split_name", F.when(trains, TRAIN).otherwise(TEST))
+
+
 def train_part(split: DataFrame) -> DataFrame:
     return split.where(F.col("split_name") == TRAIN)
 

@@ -26,24 +26,19 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_by_time(model_features(spark, data_dir))
 
 
-def _split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = populations.labelled(read_table(spark, data_dir, "offerings"))
-    label = gain_label(F.col("day_gain")).alias("label")
-    return features.split_by_time(labelled.select("issue_seq", "start_date", label))
-
-
 def _training_set(split: DataFrame) -> TrainingSet:
     return TrainingSet.prepare(features.train_part(split))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the oldest four fifths of the labelled offerings to training and the rest to testing."""
-    return _split_labels(spark, data_dir).select("issue_seq", "row_no", "start_date", "split_name")
+    labelled = populations.labelled(read_table(spark, data_dir, "offerings"))
+    return features.numbered_split(labelled).select("issue_seq", "row_no", "start_date", "split_name")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how gains and losses are shared out in each part of the split, and the weights that even them."""
-    return features.class_balance(_split_labels(spark, data_dir))
+    return features.class_balance(_split(spark, data_dir))
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +136,7 @@ def save_reload_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     forest = _training_set(split).fit(RANDOM_FOREST)
     loaded = PipelineModel.load(_save_forest(forest, JobOutput(spark, output_dir)))
 
-    stored_years = features.has_stored_years(populations.labelled(offerings))
-    upcoming = features.with_features(offerings.where(~populations.is_labelled()), stored_years)
+    upcoming = features.with_features(offerings).where(~populations.is_labelled())
     everything = split.unionByName(
         upcoming.select("issue_seq", F.lit("unlabelled").alias("split_name"), *FEATURES), allowMissingColumns=True
     )

@@ -102,6 +102,25 @@ def test_a_forest_that_saw_only_losses_predicts_losses(spark, tables):
     assert_same_rows(scored, [(5, 0, 0.0, 0)])
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, data_dir, monkeypatch):
+    examples = modelling.model_features(spark, data_dir).where("issue_seq % 3 > 0")
+    small_forest = partial(classifiers.RandomForestClassifier, numTrees=10, seed=classifiers.SEED)
+    monkeypatch.setattr(classifiers, "_classifier", lambda *arguments: small_forest())
+
+    def scores(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forest = classifiers.TrainingSet.prepare(examples.repartition(cores)).fit(classifiers.RANDOM_FOREST)
+        return classifiers.score(forest, examples).select("issue_seq", "p_gain").toArrow()
+
+    assert_same_rows(scores(2), scores(5))
+
+
+def test_a_backtest_takes_any_number_of_years(spark, tables):
+    offerings = [{"ipo_year": year, "day_gain": -1.0 if year == 600 else 1.0} for year in range(1, 602)]
+    backtest = modelling.walk_forward_backtest(spark, tables(offerings=offerings))
+    assert_same_rows(backtest, [(601, 600, 1, 1, 1.0, None)])
+
+
 def test_backtest_matches_a_refit_per_year(spark, data_dir):
     rows, expected = stated(data_dir, "model_features").to_pandas().dropna(subset="ipo_year"), []
     for year in sorted(rows["ipo_year"].unique())[1:]:
