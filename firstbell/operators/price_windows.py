@@ -3,6 +3,8 @@
 A *window* is a symbol, a listing date and the series wanted for it. The join is built so that a heavily traded
 symbol cannot pile up:
 
+* Only the dates from the first window to the last are read, and a Bloom filter drops the symbols and months that no
+  window needs as they are scanned.
 * Each window is spelt out day by day, which makes the range join an equi-join on symbol, series and day.
 * Each day's prices are cut down to the few that can matter before they are shuffled, and the join reuses that
   shuffle. However often a symbol is polled, a window meets at most five of its prices per day and series.
@@ -14,18 +16,15 @@ from pyspark.sql import functions as F
 
 from firstbell.functions.market import MAIN_SERIES, SME_SERIES, preferred_series
 from firstbell.functions.numbers import nan_to_null
-from firstbell.operators.joins import lookup
+from firstbell.operators.joins import lookup, maybe_among
 from firstbell.operators.ordering import first_per_key
-from firstbell.operators.rows import has_more_rows_than
+from firstbell.scratch import checkpoint
 
 # A window runs from the listing date to this many calendar days later, both inclusive.
 WINDOW_DAYS = 15
 # The first week ends with this record of the window.
 WEEK_RECORDS = 5
 
-# Up to this many offerings, the months that they need are broadcast: at most four 8-byte hashes for each.
-MAX_BROADCAST_OFFERINGS = 250_000
-
 WINDOW_KEY = ("symbol", "listing_date", "wanted_series")
 
 _TRADING_DAY = ("symbol", "series", "trade_date")
@@ -37,14 +36,10 @@ def with_wanted_series(offerings: DataFrame) -> DataFrame:
     return offerings.withColumn("wanted_series", preferred_series(F.col("security_type")))
 
 
-def _last_day() -> Column:
-    return F.date_add("listing_date", WINDOW_DAYS)
-
-
-def price_requests(pending: DataFrame) -> DataFrame:
+def price_requests(pending: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """The request that would fetch each pending offering's window."""
     series = preferred_series(F.col("security_type")).alias("series")
-    dates = F.col("listing_date").alias("from_date"), _last_day().alias("to_date")
+    dates = F.col("listing_date").alias("from_date"), F.date_add("listing_date", window_days).alias("to_date")
     return pending.select("issue_seq", "symbol", series, *dates)
 
 
@@ -57,77 +52,97 @@ def _in_either_series(windows: DataFrame) -> DataFrame:
     return windows.withColumn("series", F.explode(F.array_distinct(F.array("wanted_series", F.lit(MAIN_SERIES)))))
 
 
-def _join_by_day(windows: DataFrame, closes: DataFrame) -> DataFrame:
-    offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS))))
+def _join_by_day(windows: DataFrame, closes: DataFrame, window_days: int) -> DataFrame:
+    offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(window_days))))
     return offsets.withColumn("trade_date", F.date_add("listing_date", "offset")).join(closes, list(_TRADING_DAY))
 
 
-def _relevant_closes(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+def _relevant_closes(offerings: DataFrame, prices: DataFrame, window_days: int) -> DataFrame:
     """The closes that some offerings may need, with NaN as null.
 
-    A routine run has few pending offerings and a long history. Their symbols and months then filter the history as
-    it is scanned, so that almost none of it is shuffled. With more offerings, the join alone does the filtering.
+    A routine run has few pending offerings and a long history. The bounds on the date are literals, so that the scan
+    can skip whole files, and almost nothing that it does read is shuffled.
     """
-    closes = prices.where(F.col("series").isin(MAIN_SERIES, SME_SERIES)).select(
+    if window_days < 0:
+        raise ValueError("a price window cannot end before the listing date")
+    first_day, last_day = F.col("listing_date"), F.date_add("listing_date", window_days)
+    earliest, latest = offerings.agg(F.unix_date(F.min(first_day)), F.unix_date(F.max(last_day))).first()
+    in_span = F.col("trade_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (earliest, latest)))
+    closes = prices.where(F.col("series").isin(MAIN_SERIES, SME_SERIES) & in_span).select(
         *_TRADING_DAY, "price_seq", nan_to_null(F.col("close_price")).alias("close_price")
     )
-    if has_more_rows_than(offerings, MAX_BROADCAST_OFFERINGS):
-        return closes
 
-    def month_hash(day: Column) -> Column:
-        return F.xxhash64("symbol", "series", F.trunc(day, "month"))
+    def month(day: Column) -> Column:
+        return 12 * F.year(day) + F.month(day)
 
-    months = F.array_distinct(F.array(month_hash(F.col("listing_date")), month_hash(_last_day())))
-    needed = _in_either_series(offerings).select(F.explode(months).alias("needed"))
-    return closes.join(F.broadcast(needed), month_hash(F.col("trade_date")) == F.col("needed"), "left_semi")
+    needed = _in_either_series(offerings).withColumn("month", F.explode(F.sequence(month(first_day), month(last_day))))
+    by_month = closes.withColumn("month", month(F.col("trade_date")))
+    return maybe_among(by_month, needed, ["symbol", "series", "month"]).drop("month")
 
 
-def _candidates(offerings: DataFrame, daily: DataFrame) -> DataFrame:
-    joined = _join_by_day(_in_either_series(_windows(offerings)), daily)
+def _candidates(offerings: DataFrame, daily: DataFrame, window_days: int) -> DataFrame:
+    joined = _join_by_day(_in_either_series(_windows(offerings)), daily, window_days)
     return joined.withColumn("is_fallback", F.col("series") != F.col("wanted_series"))
 
 
-def _leading(offerings: DataFrame, closes: DataFrame, count: int) -> DataFrame:
+def _leading(offerings: DataFrame, prices: DataFrame, count: int, window_days: int) -> DataFrame:
     """The first ``count`` closes of each window, those of the wanted series ahead of the others."""
-    daily = first_per_key(closes, _TRADING_DAY, ["price_seq"], count)
-    return first_per_key(_candidates(offerings, daily), WINDOW_KEY, _RECORD_ORDER, count)
+    daily = first_per_key(_relevant_closes(offerings, prices, window_days), _TRADING_DAY, ["price_seq"], count)
+    return first_per_key(_candidates(offerings, daily, window_days), WINDOW_KEY, _RECORD_ORDER, count)
+
+
+def _record(price_seq: Column, close_price: Column) -> Column:
+    order = F.col("is_fallback"), F.col("trade_date"), price_seq.alias("price_seq")
+    return F.struct(*order, "series", close_price.alias("close_price"))
 
 
-def _week_records(offerings: DataFrame, closes: DataFrame) -> DataFrame:
-    records = F.sort_array(F.collect_list(F.struct(*_RECORD_ORDER, "series", "close_price")))
-    return _leading(offerings, closes, WEEK_RECORDS).groupBy(*WINDOW_KEY).agg(records.alias("records"))
+def _first_week(records: Column) -> Column:
+    return F.slice(F.sort_array(records), 1, WEEK_RECORDS)
 
 
-def with_day_record(offerings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the ``trade_date`` and ``close_price`` of each offering's first record; null if its window is empty."""
+def with_day_record(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Add the ``series``, ``trade_date`` and ``close_price`` of each offering's first record; null if it has none."""
     keyed = with_wanted_series(offerings)
-    firsts = _leading(keyed, _relevant_closes(keyed, prices), 1)
-    return lookup(keyed, firsts.select(*WINDOW_KEY, "trade_date", "close_price"), WINDOW_KEY)
+    firsts = _leading(keyed, prices, 1, window_days)
+    return lookup(keyed, firsts.select(*WINDOW_KEY, "series", "trade_date", "close_price"), WINDOW_KEY)
 
 
-def with_first_records(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+def with_first_records(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Add ``records``: the window's first five, those of the wanted series ahead of the others; null if it is empty."""
     keyed = with_wanted_series(offerings)
-    return lookup(keyed, _week_records(keyed, _relevant_closes(keyed, prices)), WINDOW_KEY)
+    records = F.sort_array(F.collect_list(_record(F.col("price_seq"), F.col("close_price")))).alias("records")
+    firsts = _leading(keyed, prices, WEEK_RECORDS, window_days)
+    return lookup(keyed, firsts.groupBy(*WINDOW_KEY).agg(records), WINDOW_KEY)
+
+
+def _daily_tallies(closes: DataFrame) -> DataFrame:
+    """Each trading day's ``count`` of closes and its ``firsts``, from one pass over them.
+
+    A day is first tallied within each input partition, so no list grows beyond one partition's share of a hot day.
+    """
+    shares = closes.withColumn("share", F.spark_partition_id()).groupBy(*_TRADING_DAY, "share")
+    firsts = _first_week(F.collect_list(F.struct("price_seq", "close_price")))
+    days = shares.agg(F.count("*").alias("count"), firsts.alias("firsts")).groupBy(*_TRADING_DAY)
+    return days.agg(F.sum("count").alias("count"), _first_week(F.flatten(F.collect_list("firsts"))).alias("firsts"))
 
 
-def with_tallies(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+def with_tallies(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """The offerings that have prices, with their first ``records`` and the number of prices in either series."""
     keyed = with_wanted_series(offerings)
-    closes = _relevant_closes(keyed, prices)
+    days = _candidates(keyed, _daily_tallies(_relevant_closes(keyed, prices, window_days)), window_days)
+    records = F.transform("firsts", lambda close: _record(close["price_seq"], close["close_price"]))
     fallback_count = F.when(F.col("is_fallback"), F.col("count")).otherwise(0)
-    wanted_count = F.col("count") - fallback_count
-    counts = (
-        _candidates(keyed, closes.groupBy(*_TRADING_DAY).count())
-        .groupBy(*WINDOW_KEY)
-        .agg(F.sum(wanted_count).alias("wanted_count"), F.sum(fallback_count).alias("fallback_count"))
+    tallies = days.groupBy(*WINDOW_KEY).agg(
+        _first_week(F.flatten(F.collect_list(records))).alias("records"),
+        F.sum(F.col("count") - fallback_count).alias("wanted_count"),
+        F.sum(fallback_count).alias("fallback_count"),
     )
-    return lookup(keyed, _week_records(keyed, closes).join(counts, list(WINDOW_KEY)), WINDOW_KEY, "inner")
+    return lookup(keyed, tallies, WINDOW_KEY, "inner")
 
 
 def merge_first_records(first: Column, second: Column) -> Column:
     """The first ``records`` of two sets of prices together, given those of each; one may be null."""
-    return F.slice(F.sort_array(F.flatten(F.array_compact(F.array(first, second)))), 1, WEEK_RECORDS)
+    return _first_week(F.flatten(F.array_compact(F.array(first, second))))
 
 
 def in_chosen_series(records: Column) -> Column:
@@ -135,15 +150,16 @@ def in_chosen_series(records: Column) -> Column:
     return F.filter(records, lambda record: record["series"] == F.get(records, 0)["series"])
 
 
-def window_prices(pending: DataFrame, prices: DataFrame) -> DataFrame:
+def window_prices(pending: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per pending offering and price of its window, in one series per offering.
 
     Every price is wanted here, so none can be cut. The series is settled first, from distinct trading days, which
     leaves the last join nothing to compare but the rows it returns.
     """
     keyed = with_wanted_series(pending).select("issue_seq", *WINDOW_KEY)
-    closes = _relevant_closes(keyed, prices)
+    closes = checkpoint(_relevant_closes(keyed, prices, window_days))
     sme_days = closes.where(F.col("series") == SME_SERIES).select(*_TRADING_DAY).distinct()
-    traded = _join_by_day(_windows(keyed).withColumn("series", F.col("wanted_series")), sme_days)
+    traded = _join_by_day(_windows(keyed).withColumn("series", F.col("wanted_series")), sme_days, window_days)
     chosen = lookup(keyed, traded.select(*WINDOW_KEY, "series").distinct(), WINDOW_KEY).fillna({"series": MAIN_SERIES})
-    return _join_by_day(chosen, closes).select("issue_seq", "price_seq", "series", "trade_date", "close_price")
+    paired = _join_by_day(chosen, closes, window_days)
+    return paired.select("issue_seq", "price_seq", "series", "trade_date", "close_price")

@@ -14,6 +14,7 @@ from firstbell.operators.feed import with_price_list
 from firstbell.operators.joins import lookup
 from firstbell.operators.price_windows import (
     WEEK_RECORDS,
+    WINDOW_DAYS,
     in_chosen_series,
     with_day_record,
     with_first_records,
@@ -59,20 +60,20 @@ def with_listing_returns(tallied: DataFrame) -> DataFrame:
     return tallied.withColumn("chosen", in_chosen_series(F.col("records"))).withColumns(columns).drop("chosen")
 
 
-def listing_returns(pending: DataFrame, prices: DataFrame) -> DataFrame:
+def listing_returns(pending: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per pending offering that has prices in its window."""
-    return with_listing_returns(with_tallies(pending, prices)).select(*LISTING_RETURN_COLUMNS)
+    return with_listing_returns(with_tallies(pending, prices, window_days)).select(*LISTING_RETURN_COLUMNS)
 
 
-def with_day_gain(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+def with_day_gain(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Add only ``day_gain``, which needs one record per window instead of five, to offerings without that column."""
     day_gain = gain(F.col("close_price"), F.col("issue_price")).alias("day_gain")
-    return with_day_record(offerings, prices).select(*offerings.columns, day_gain)
+    return with_day_record(offerings, prices, window_days).select(*offerings.columns, day_gain)
 
 
-def find_in_history(pending: DataFrame, prices: DataFrame) -> DataFrame:
+def find_in_history(pending: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Add ``found``, a struct of the four returns that the price history gives each offering."""
-    chosen = with_first_records(pending, prices).withColumn("records", in_chosen_series(F.col("records")))
+    chosen = with_first_records(pending, prices, window_days).withColumn("records", in_chosen_series(F.col("records")))
     return chosen.select(*pending.columns, _found(*_day_and_week(F.col("records"), "close_price")))
 
 
@@ -111,7 +112,7 @@ def changed_by_filling(searched: DataFrame) -> DataFrame:
     return fill_returns(searched.where(filled != F.struct(*RETURN_COLUMNS)))
 
 
-def coverage(offerings: DataFrame, prices: DataFrame) -> DataFrame:
+def coverage(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Per year, how many offerings have or can get a first-day return, and why the others cannot."""
     settled = (
         F.when(populations.is_labelled(), "finished")
@@ -123,28 +124,33 @@ def coverage(offerings: DataFrame, prices: DataFrame) -> DataFrame:
         .when(F.col("close_price").isNull(), "no_close")
         .otherwise("fillable")
     )
-    searched = with_day_record(offerings.where(settled.isNull()), prices)
+    searched = with_day_record(offerings.where(settled.isNull()), prices, window_days)
     outcomes = offerings.where(settled.isNotNull()).select("ipo_year", settled.alias("outcome"))
     outcomes = outcomes.unionByName(searched.select("ipo_year", from_prices.alias("outcome")))
     return outcomes.groupBy("ipo_year", "outcome").agg(F.count("*").alias("offering_count"))
 
 
-def audit(labelled: DataFrame, prices: DataFrame) -> DataFrame:
-    """Set each stored first-day close against the price history, where that has a close to offer.
+def audit(labelled: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Set every finished offering's stored first-day close against the price history.
 
     Enrichment never revisits a finished row, so a history that was restated since, as after a split, goes unseen.
+    ``status`` is 'confirmed' or 'restated', or says why the two cannot be compared.
     """
     stored, current = F.col("day_close"), F.col("close_price")
-    return (
-        with_day_record(labelled.where(stored.isNotNull()), prices)
-        .where(current.isNotNull())
-        .select(
-            "issue_seq",
-            "symbol",
-            "day_close",
-            "day_gain",
-            current.alias("history_close"),
-            gain(current, F.col("issue_price")).alias("history_gain"),
-            (F.abs(current - stored) > CLOSE_TOLERANCE).alias("is_restated"),
-        )
+    status = (
+        F.when(F.col("listing_date").isNull(), "no_listing_date")
+        .when(F.col("trade_date").isNull(), "no_history")
+        .when(current.isNull(), "no_close")
+        .when(stored.isNull(), "no_stored_close")
+        .when(F.abs(current - stored) > CLOSE_TOLERANCE, "restated")
+        .otherwise("confirmed")
+    )
+    return with_day_record(labelled, prices, window_days).select(
+        "issue_seq",
+        "symbol",
+        "day_close",
+        "day_gain",
+        current.alias("history_close"),
+        gain(current, F.col("issue_price")).alias("history_gain"),
+        status.alias("status"),
     )
