@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    @property
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -65,10 +66,16 @@ class Location:
         finally:
             stream.close()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that match a glob pattern."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches a glob pattern."""
+        return bool(self._matches(pattern))
+
+    def children(self, pattern: str) -> list[Location]:
+        """The entries of this folder that match a glob pattern."""
+        return [self / match.getPath().getName() for match in self._matches(pattern)]
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or ()
 
     def publish_as(self, target: Location) -> None:
         """Give a finished file or folder its final name, which must be free."""

@@ -1,19 +1,21 @@
-"""Records and fields of CSV text.
+"""Quoting and fields of CSV text.
 
-Spark's CSV reader applies one header to a whole folder and cannot tell an empty field from an absent one.
-These expressions keep both, so that files of different layouts can be read in one scan.
+Spark's CSV reader applies one header to a whole folder, cannot tell an empty field from an absent one, and cannot
+split a file whose fields hold line breaks. These expressions let files of any layout and size be read in one scan.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,]*+'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
-def split_records(text: Column) -> Column:
-    """A file's records, header included. Blank lines and a byte order mark are skipped."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:\A\x{{FEFF}})?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"), 1)
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line. Only a field's first character can open one."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
 def split_fields(record: Column) -> Column:

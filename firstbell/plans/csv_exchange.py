@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.files import Location
-from firstbell.sources import offerings_csv
+from firstbell.sources import csv_records, offerings_csv
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
-def _screened_records(files: DataFrame, output: JobOutput) -> DataFrame:
-    records = offerings_csv.file_records(files)
+def _unpacked_lines(data_dir: str, output: JobOutput) -> DataFrame:
+    archive = read_table(output.spark, data_dir, "offering_files")
+    return csv_records.land_and_read(archive, output.folder / "unpacked_csv")
+
+
+def _screened_records(lines: DataFrame, output: JobOutput) -> DataFrame:
+    records = offerings_csv.file_records(lines)
     output.quarantine("csv_records").replace(offerings_csv.over_long_records(records))
     return records
 
@@ -20,9 +25,7 @@ def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     Records with more fields than their header go to quarantine.
     """
     output = JobOutput(spark, output_dir)
-    folder = output.folder / "unpacked_csv"
-    offerings_csv.land_files(read_table(spark, data_dir, "offering_files"), folder)
-    return offerings_csv.typed_offerings(_screened_records(offerings_csv.read_landed_files(folder), output))
+    return offerings_csv.typed_offerings(_screened_records(_unpacked_lines(data_dir, output), output))
 
 
 def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,9 +34,8 @@ def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     The files are the data folder's own ``*.csv`` or, if it has none, those archived in ``offering_files``.
     """
     output, folder = JobOutput(spark, output_dir), Location(spark, data_dir)
-    has_own_files = folder.last_name("*.csv") is not None
-    files = offerings_csv.read_files(folder) if has_own_files else read_table(spark, data_dir, "offering_files")
-    return output.store("offerings", offerings_csv.numbered_offerings(_screened_records(files, output)))
+    lines = csv_records.read_lines(folder / "*.csv") if folder.holds("*.csv") else _unpacked_lines(data_dir, output)
+    return output.store("offerings", offerings_csv.numbered_offerings(_screened_records(lines, output)))
 
 
 def export_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each job streams an input table through a streaming job until none of it is left, and returns the result.
 
 Run again with the same ``output_dir``, a job resumes from its checkpoint. Where the table is a folder, it also takes
-the files that have landed there since.
+the files that have landed there since. If the table has changed in any other way, it is streamed from the start.
 """
 
 from pyspark.sql import DataFrame, SparkSession

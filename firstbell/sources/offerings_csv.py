@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
 from firstbell.files import Location
-from firstbell.functions.csv_text import split_fields, split_records
+from firstbell.functions.csv_text import split_fields
 from firstbell.functions.dates import parse_date
 from firstbell.functions.numbers import decimal_number, whole_number
 from firstbell.functions.text import placeholder_to_null
+from firstbell.operators.joins import attach
 from firstbell.operators.ordering import with_position, with_row_number
-from firstbell.operators.rows import nans_to_nulls, with_costly_column
+from firstbell.operators.rows import nans_to_nulls
 from firstbell.schemas import OFFERINGS
+from firstbell.scratch import checkpoint
+from firstbell.sources.csv_records import records_of
 
 # The header under which each column is published.
 HEADERS = {
@@ -74,36 +77,16 @@ def read_numbered_export(folder: Location) -> DataFrame:
     return with_position(read_export(folder), F.col("_metadata.file_name"))
 
 
-def land_files(files: DataFrame, folder: Location) -> None:
-    """Write each ``csv_text`` as a file of its own, in a subfolder named after its ``file_id``."""
-    texts, cores = files.select("file_id", "csv_text"), folder.spark.sparkContext.defaultParallelism
-    # Creating files is slow however small they are, so an archive of only a few partitions is spread out first.
-    if texts.rdd.getNumPartitions() < cores:
-        texts = texts.repartition(cores, "file_id")
-    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_id").text(folder.path)
+def file_records(lines: DataFrame) -> DataFrame:
+    """One row per data record: its ``fields``, its header's ``width``, and the ``positions`` of the known columns.
 
-
-def read_landed_files(folder: Location) -> DataFrame:
-    """The ``file_id`` and ``csv_text`` of each file written by :func:`land_files`."""
-    return folder.spark.read.schema("csv_text string, file_id bigint").text(folder.path, wholetext=True)
-
-
-def read_files(folder: Location) -> DataFrame:
-    """The ``csv_text`` of each ``*.csv`` file in any folder, with its path as ``file_id``."""
-    texts = folder.spark.read.text((folder / "*.csv").path, wholetext=True)
-    return texts.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
-
-
-def file_records(files: DataFrame) -> DataFrame:
-    """One row per data record: its ``fields``, its header's ``width``, and the ``positions`` of the known columns."""
-    split = files.select("file_id", split_records(F.col("csv_text")).alias("records"))
-    headed = with_costly_column(split, "header", split_fields(F.get("records", 0)))
+    The text is parsed once, however often the result is read.
+    """
+    parsed = checkpoint(records_of(lines).withColumn("fields", split_fields(F.col("record"))))
     known = F.lit(list(HEADERS.values()))
-    positions = F.transform(known, lambda title: F.array_position("header", title).cast("int") - 1)
-    records = with_costly_column(headed, "positions", positions).select(
-        "file_id", F.size("header").alias("width"), "positions", F.posexplode("records").alias("record_no", "record")
-    )
-    return with_costly_column(records.where(F.col("record_no") > 0), "fields", split_fields(F.col("record")))
+    positions = F.transform(known, lambda title: F.array_position("fields", title).cast("int") - 1).alias("positions")
+    layouts = parsed.where(F.col("record_no") == 0).select("file_id", F.size("fields").alias("width"), positions)
+    return attach(parsed.where(F.col("record_no") > 0), layouts, ["file_id"])
 
 
 def _is_over_long() -> Column:
@@ -121,10 +104,7 @@ def typed_offerings(records: DataFrame) -> DataFrame:
 
 
 def numbered_offerings(records: DataFrame) -> DataFrame:
-    """:func:`typed_offerings` with an ``issue_seq`` that follows the order of the files and of their records.
-
-    Numbering comes first, because its shuffle also spreads the typing of one large file over many tasks.
-    """
+    """:func:`typed_offerings` with an ``issue_seq`` that follows the order of the files and of their records."""
     usable = records.where(~_is_over_long()).select("file_id", "record_no", "positions", "fields")
     return _typed_records(with_row_number(usable, ["file_id", "record_no"], "issue_seq"), "issue_seq")
 

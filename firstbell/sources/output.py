@@ -34,10 +34,12 @@ class JobOutput:
         """Replace a table and return it as read back."""
         return self.table(name).replace(rows)
 
-    def store_once(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like :meth:`store`, but a table that an earlier run stored is kept."""
-        table = self.table(name)
-        return table.read() if table.is_written() else self.store(name, rows)
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`store`, but without rows there is no table, so that the next job cannot carry on unawares."""
+        return self.table(name).replace(rows, even_if_empty=False)
+
+    def chart_folder(self, name: str) -> Location:
+        return self.folder / "charts" / name
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write rows for people to read, as JSON lines, in place of the last run's."""

@@ -2,22 +2,22 @@
 
 Every write goes to a new folder and counts only once a small version file names it. A job that stops while
 writing therefore leaves the previous table intact, and an upsert writes the changed rows alone. One job writes to
-a table at a time. Earlier versions stay, since someone may be reading them.
+a table at a time. Earlier versions stay until they are given up, since someone may be reading them.
 """
 
 from __future__ import annotations
 
-import json
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from firstbell.files import Location
+from firstbell.files import Location, NewLocation
+from firstbell.sources.bookmark import Bookmark
 
 # Beyond this many change sets, they are merged: into the full copy if they have reached this share of its size,
 # and otherwise only with each other.
@@ -45,41 +45,73 @@ class StoredTable:
         self.folder = folder
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._versions = folder / "_versions"
+        self._versions = Bookmark(folder / "_versions")
+        self._own_folders: list[NewLocation] = []
 
     def is_written(self) -> bool:
-        """True once a write has finished, even one without rows."""
-        return self._latest_number() > 0
+        """True once a write has finished, even one without rows, and until the table is retired."""
+        return bool(self._versions.read())
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._versions.number()
 
     def data_folders(self) -> list[Location]:
         """The Parquet folders that make up the table now; none if the last replacement had no rows."""
         version = self._latest()
         return [self.folder / name for name in (version.base, *version.changes) if name]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned rows."""
-        return self._read(self._latest())
+    def read(self, part: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned rows.
+
+        ``part`` is a condition that depends on the key alone, such as one on a partition column made from it. It is
+        applied before the change sets are, so the rest of the table is neither read nor shuffled.
+        """
+        return self._read(self._latest(), part)
+
+    def read_in_place(self, scan: Callable[[Location, StructType], DataFrame]) -> DataFrame:
+        """The table as it is now, with every data folder read by ``scan``, which may return a stream."""
+        version = self._latest()
+        schema, names = StructType.fromJson(version.schema), [version.base, *version.changes]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back. Without rows, no data is stored."""
+        def current_rows(age: int) -> DataFrame:
+            rows = scan(self.folder / names[age], _with_removals(schema))
+            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*schema.names)
+            later = replace(version, changes=version.changes[age:])
+            return _without_keys(rows, self._changes(later), version.key) if later.changes else rows
+
+        return reduce(DataFrame.unionByName, (current_rows(age) for age, name in enumerate(names) if name))
+
+    def replace(self, rows: DataFrame, *, even_if_empty: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table and return them as read back.
+
+        Without rows, no data is stored, and the table exists only if ``even_if_empty``.
+        """
         name = self._write(rows, "full", self.partition_by)
-        self._publish(_Version(rows.schema.jsonValue(), self.key, self.partition_by, name))
+        if name or even_if_empty:
+            self._publish(_Version(rows.schema.jsonValue(), self.key, self.partition_by, name))
+        else:
+            self.retire()
         return self._scan(name, rows.schema)
 
+    def retire(self) -> None:
+        """Make the table read as if it had never been written."""
+        if self.is_written():
+            self._versions.write({})
+
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` and drop the keys in ``removed``, in one step; return ``rows`` as read back.
 
-        A key may occur only once in the two together.
+        A key may occur only once in the two together. ``removed`` must have the partition columns too.
         """
         if not self.key:
             raise ValueError(f"the table at {self.folder.path} needs a key to be upserted")
         if not self.is_written():
             return self.replace(rows)
-        changes = rows.withColumn(_REMOVED, F.lit(False))
+        before, changes = self._latest(), rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
-            removals = removed.select(*self.key, F.lit(True).alias(_REMOVED))
+            removals = removed.select(*{*self.key, *before.partition_by}, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        before = self._latest()
         name = self._write(changes, "changes", before.partition_by)
         if name:
             self._publish(self._with_few_change_sets(replace(before, key=self.key, changes=[*before.changes, name])))
@@ -99,6 +131,19 @@ class StoredTable:
         if version.changes:
             self._publish(self._compacted(version))
 
+    def superseded_folders(self) -> list[Location]:
+        """The data folders that the table no longer uses, whichever run wrote them."""
+        in_use = self.data_folders() if self.is_written() else []
+        return [folder for folder in self.folder.children("{full,changes}-*") if folder not in in_use]
+
+    def discard_superseded(self) -> None:
+        """Remove the superseded folders that were written through this object. Nobody may be reading them."""
+        superseded = {folder.path for folder in self.superseded_folders()}
+        for folder in self._own_folders:
+            if folder.path in superseded:
+                folder.discard()
+        self._own_folders = [folder for folder in self._own_folders if folder.path not in superseded]
+
     def _compacted(self, version: _Version) -> _Version:
         return replace(version, base=self._write(self._read(version), "full", version.partition_by), changes=())
 
@@ -111,18 +156,17 @@ class StoredTable:
         merged = self._newest(self._changes(version), version.key)
         return replace(version, changes=[self._write(merged, "changes", version.partition_by)])
 
-    def _read(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        base = self._scan(version.base, schema)
+    def _read(self, version: _Version, part: Column | None = None) -> DataFrame:
+        part = F.lit(True) if part is None else part
+        base = self._scan(version.base, StructType.fromJson(version.schema)).where(part)
         if not version.changes:
             return base
-        changes = self._changes(version)
-        same_key = reduce(operator.and_, (base[name].eqNullSafe(changes[name]) for name in version.key))
+        changes = self._changes(version).where(part)
         current = self._newest(changes, version.key).where(~F.col(_REMOVED)).drop(_REMOVED)
-        return base.join(changes, same_key, "left_anti").unionByName(current)
+        return _without_keys(base, changes, version.key).unionByName(current)
 
     def _changes(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_REMOVED, BooleanType())
+        schema = _with_removals(StructType.fromJson(version.schema))
         newest_first = enumerate(reversed(version.changes))
         scans = (self._scan(name, schema).withColumn("_age", F.lit(age)) for age, name in newest_first)
         return reduce(DataFrame.unionByName, scans)
@@ -142,25 +186,26 @@ class StoredTable:
         # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
         laid_out.write.mode("errorifexists").partitionBy(*partition_by).parquet(target.path)
-        if self._scan(target.name, rows.schema).isEmpty():
+        has_rows = target.holds("*=*") if partition_by else not self._scan(target.name, rows.schema).isEmpty()
+        if not has_rows:
             target.discard()
             return None
+        self._own_folders.append(target)
         return target.name
 
-    def _latest_number(self) -> int:
-        name = self._versions.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:012d}.json"
-
     def _latest(self) -> _Version:
-        number = self._latest_number()
-        if not number:
+        note = self._versions.read()
+        if not note:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return _Version(**json.loads(self._version_file(number).read_text()))
+        return _Version(**note)
 
     def _publish(self, version: _Version) -> None:
-        draft = self._versions.unused_child("draft")
-        draft.write_text(json.dumps(asdict(version)))
-        draft.publish_as(self._version_file(self._latest_number() + 1))
+        self._versions.write(asdict(version))
+
+
+def _with_removals(schema: StructType) -> StructType:
+    return StructType([*schema]).add(_REMOVED, BooleanType())
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(others, reduce(operator.and_, (rows[name].eqNullSafe(others[name]) for name in key)), "left_anti")

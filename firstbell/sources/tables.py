@@ -36,6 +36,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(stored.read(), schema)
 
 
+def file_stamps(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A ``stamp`` for each file of a table, which changes with the file's path, size or time. No file is opened."""
+    parquet, stored = Location(spark, data_dir) / f"{name}.parquet", StoredTable(Location(spark, data_dir) / name)
+    places = [parquet] if parquet.exists() else stored.data_folders()
+    files = spark.read.load([place.path for place in places], "binaryFile", recursiveFileLookup=True)
+    return files.select(F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes whenever a file of the table is added, removed or rewritten."""
+    return file_stamps(spark, data_dir, name).agg(F.bit_xor("stamp")).first()[0] or 0
+
+
 def standing_offerings(output: JobOutput, data_dir: str, partition_by: Sequence[str] = ()) -> StoredTable:
     """The offerings table that a job may change: the one in its output folder, with all columns declared.
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstbell.operators import bids, gains, populations, responses
 from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
+from firstbell.streaming.job import StreamingJob
 
 
 def _upsert_changed_groups(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -16,7 +17,7 @@ def _upsert_changed_groups(aggregate: DataFrame, table: StoredTable) -> DataStre
     return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-class YearlySummary:
+class YearlySummary(StreamingJob):
     """Count, mean gain, hit rate and extremes per year, from a stream of offerings."""
 
     name = "yearly_figures"
@@ -28,11 +29,8 @@ class YearlySummary:
         figures = ("listed_count", "mean_gain", "hit_rate", "best_gain", "worst_gain")
         return _upsert_changed_groups(gains.yearly_summary(populations.listed(offerings), *figures), self.table)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
-class BidBook:
+class BidBook(StreamingJob):
     """Demand per symbol and investor class, from a stream of raw bids."""
 
     name = "bid_book"
@@ -43,11 +41,8 @@ class BidBook:
     def sink(self, bids_raw: DataFrame) -> DataStreamWriter:
         return _upsert_changed_groups(bids.bid_book(bids.clean_bids(bids_raw)), self.table)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
-class PayloadHealth:
+class PayloadHealth(StreamingJob):
     """Daily counts of good and failed responses, from a stream of payloads.
 
     A copy may arrive at any time, so every id must be remembered. Each is kept as one bit of a 64-bit word: a

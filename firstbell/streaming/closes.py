@@ -7,16 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstbell.concurrency import run_together
 from firstbell.functions.numbers import is_known
 from firstbell.operators import populations
-from firstbell.operators.price_windows import merge_first_records, with_tallies
+from firstbell.operators.joins import lookup
+from firstbell.operators.price_windows import WINDOW_DAYS, merge_first_records, with_tallies
 from firstbell.operators.returns import LISTING_RETURN_COLUMNS, with_listing_returns
+from firstbell.schemas import OFFERING_KEY
 from firstbell.sources.output import JobOutput
+from firstbell.sources.stored_table import StoredTable
+from firstbell.streaming.job import StreamingJob
+from firstbell.streaming.partitions import month_of, period_of, touched_by
 
 
-class LatestCloses:
+class LatestCloses(StreamingJob):
     """One close per symbol, series and trading day: the known one that arrived last.
 
-    The stored table, laid out by year, is the only state. A batch is compared with the stored rows of its own range
-    of dates, and only new and corrected days are written.
+    The stored table, laid out by month, is the only state. A batch is compared with the stored rows of the months
+    that it has rows in, and only new and corrected days are written.
     """
 
     KEY = ("symbol", "series", "trade_date")
@@ -24,9 +29,12 @@ class LatestCloses:
     name = "closes"
 
     def __init__(self, output: JobOutput):
-        self.table = output.table(self.name, key=self.KEY, partition_by=["trade_year"])
+        self.table = output.table(self.name, key=self.KEY, partition_by=["month"])
         self.rejected = output.quarantine("prices", key=["price_seq"])
 
+    def state(self) -> list[StoredTable]:
+        return [self.table, self.rejected]
+
     def sink(self, prices: DataFrame) -> DataStreamWriter:
         return prices.writeStream.foreachBatch(self.apply)
 
@@ -45,23 +53,21 @@ class LatestCloses:
         latest = prices.groupBy(*self.KEY).agg(
             F.max_by("close_price", arrival).alias("close_price"),
             F.max(arrival).alias("price_seq"),
-            F.year("trade_date").alias("trade_year"),
+            month_of("trade_date").alias("month"),
         )
         if not self.table.is_written():
             return latest
-        first, last = map(F.lit, prices.agg(F.min("trade_date"), F.max("trade_date")).first())
-        in_range = F.col("trade_date").between(first, last) & F.col("trade_year").between(F.year(first), F.year(last))
-        stored = self.table.read().where(in_range)
+        stored = self.table.read(touched_by(prices.select(month_of("trade_date").alias("month")), "month"))
         compared = latest.join(stored.select(*self.KEY, F.struct("price_seq").alias("stored")), list(self.KEY), "left")
         # Structs compare with null as their least value, so any known close replaces a missing one.
         return compared.where(F.col("stored").isNull() | (F.struct("price_seq") > F.col("stored"))).drop("stored")
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("trade_year")
+        return self.table.read().drop("month")
 
 
-class ListingReturns:
-    """The returns of the offerings that were pending when the job first ran.
+class ListingReturns(StreamingJob):
+    """The returns of the offerings that were pending when the job first ran, laid out by period of listing.
 
     Beside its returns, each stored row keeps its window's first five records and two counts. Those merge exactly
     with the same tallies of a new batch, so history is never read again and a row's size is fixed.
@@ -72,26 +78,38 @@ class ListingReturns:
     name = "listing_returns"
 
     def __init__(self, output: JobOutput, offerings: DataFrame):
-        self.table = output.table(self.name, key=["issue_seq"])
-        needed = ("issue_seq", "symbol", "security_type", "listing_date", "issue_price")
-        self.pending = output.store_once(f"{self.name}_pending", populations.pending(offerings).select(*needed))
+        self.offerings = offerings
+        self.table = output.table(self.name, OFFERING_KEY, ["period"])
+        self.pending = output.table(f"{self.name}_pending", partition_by=["period"])
+
+    def state(self) -> list[StoredTable]:
+        return [self.table, self.pending]
+
+    def prepare(self) -> None:
+        if not self.pending.is_written():
+            needed = (*OFFERING_KEY, "security_type", "listing_date", "issue_price")
+            period = period_of("listing_date").alias("period")
+            self.pending.replace(populations.pending(self.offerings).select(*needed, period))
 
     def sink(self, prices: DataFrame) -> DataStreamWriter:
         return prices.writeStream.foreachBatch(self.apply)
 
     def apply(self, prices: DataFrame, batch_id: int) -> None:
-        touched = with_tallies(self.pending, prices).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.prepare()
+        listing_periods = F.array(period_of(F.date_sub("trade_date", WINDOW_DAYS)), period_of("trade_date"))
+        periods = touched_by(prices.select(F.explode(listing_periods).alias("period")), "period")
+        touched = with_tallies(self.pending.read(periods), prices).withColumn("batch_id", F.lit(batch_id).cast("long"))
         if self.table.is_written():
-            touched = self._added_to_stored(touched)
+            touched = self._added_to(self.table.read(periods), touched)
         self.table.upsert(with_listing_returns(touched))
 
-    def _added_to_stored(self, touched: DataFrame) -> DataFrame:
+    def _added_to(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
         """Rows that already include this batch are left out, so that a replay does not count it twice."""
-        stored = self.table.read().select("issue_seq", F.struct("records", *self.COUNTS, "batch_id").alias("stored"))
+        stored = stored.select(*OFFERING_KEY, F.struct("records", *self.COUNTS, "batch_id").alias("stored"))
         due = F.col("stored").isNull() | (F.col("stored.batch_id") < F.col("batch_id"))
         sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in self.COUNTS}
         records = merge_first_records(F.col("records"), F.col("stored.records"))
-        compared = touched.join(stored, "issue_seq", "left")
+        compared = lookup(touched, stored, OFFERING_KEY, match_nulls=True)
         return compared.where(due).withColumns({"records": records, **sums}).drop("stored")
 
     def result(self) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Feeding a streaming job from Parquet files."""
+"""Feeding a streaming job from a table."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +9,10 @@ from pyspark.sql.types import StructType
 from firstbell.files import Location
 from firstbell.functions.numbers import bucket_number
 from firstbell.schemas import INPUT_TABLES
+from firstbell.sources.bookmark import Bookmark
 from firstbell.sources.output import JobOutput
-from firstbell.sources.tables import read_table
+from firstbell.sources.stored_table import StoredTable
+from firstbell.sources.tables import conform, file_stamps, read_table
 from firstbell.streaming.job import StreamingJob
 
 # A backlog is cut into at least this many batches, each of at most this size. One batch is what a failure costs.
@@ -22,30 +26,59 @@ _ANY_AGE = "36500d"
 def catch_up(job: StreamingJob, data_dir: str, table_name: str, output: JobOutput) -> DataFrame:
     """Stream whatever part of an input table the job has not seen yet, and return the job's result.
 
-    A table that is a folder is streamed where it lies, so files that land in it later are found by the next
-    call. A batch cannot be smaller than a file, so any other table is replayed in several deliveries instead.
+    A folder or a stored table is streamed where it lies. A batch cannot be smaller than a file, so a table that is a
+    single file is replayed in several deliveries instead. Files that land in a folder later are found by the next
+    call. A stream cannot take rows back, so after any other change to the table the job starts afresh.
     """
-    source = Location(output.spark, data_dir) / f"{table_name}.parquet"
-    work_folder = output.folder / "streams" / job.name
+    table, folder = read_table(output.spark, data_dir, table_name), Location(output.spark, data_dir)
+    source, stored = folder / f"{table_name}.parquet", StoredTable(folder / table_name)
+    schema, stamps = INPUT_TABLES[table_name], file_stamps(output.spark, data_dir, table_name)
+    work_folder = _work_folder(job, output, stamps, may_grow=source.is_folder())
+    job.prepare()
     if source.is_folder():
-        batch_bytes = min(MAX_BATCH_BYTES, source.size() // MIN_BATCHES + 1)
-        drain(job, source, INPUT_TABLES[table_name], work_folder / "progress", batch_bytes)
+        drain(job, file_stream(source, schema), work_folder / "progress")
+    elif not source.exists() and stored.data_folders():
+        drain(job, conform(stored.read_in_place(file_stream), schema), work_folder / "progress")
     else:
-        replay(job, read_table(output.spark, data_dir, table_name), work_folder)
+        replay(job, table, work_folder)
+    for own in job.state():
+        own.discard_superseded()
     return job.result()
 
 
-def drain(
-    job: StreamingJob, inbox: Location, schema: StructType, progress: Location, batch_bytes: int = MAX_BATCH_BYTES
-) -> None:
-    """Run a job over the files that have landed in ``inbox`` since its last run, then stop.
+def _work_folder(job: StreamingJob, output: JobOutput, stamps: DataFrame, may_grow: bool) -> Location:
+    """The folder of the job's last run if the files are as they were; else a new one, with the state retired."""
+    home = output.folder / "streams" / job.name
+    bookmark, seen = Bookmark(home / "current"), StoredTable(home / "seen_files")
+    name = bookmark.read().get("name")
+    if name:
+        before = seen.read()
+        changed = before.subtract(stamps) if may_grow else before.subtract(stamps).union(stamps.subtract(before))
+        if not changed.isEmpty():
+            name = None
+            bookmark.write({})
+    seen.replace(stamps)
+    if not name:
+        for table in job.state():
+            table.retire()
+        name = f"pass-{uuid.uuid4().hex[:12]}"
+        bookmark.write({"name": name})
+    return home / name
+
+
+def file_stream(inbox: Location, schema: StructType, min_batches: int = MIN_BATCHES) -> DataFrame:
+    """The Parquet files of a folder as a stream."""
+    batch_bytes = min(MAX_BATCH_BYTES, inbox.size() // min_batches + 1)
+    reader = inbox.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(inbox.path).select(*schema.names)
+
+
+def drain(job: StreamingJob, stream: DataFrame, progress: Location) -> None:
+    """Run a job over what a stream has received since its last run, then stop.
 
     ``progress`` is the stream's checkpoint folder. It belongs with the job's tables: keep or discard them together.
     """
-    reader = inbox.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
-    stream = reader.parquet(inbox.path)
-    writer = job.sink(stream.select(*schema.names)).option("checkpointLocation", progress.path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    job.sink(stream).option("checkpointLocation", progress.path).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(job: StreamingJob, table: DataFrame, work_folder: Location, deliveries: int = MIN_BATCHES) -> None:
@@ -55,31 +88,20 @@ def replay(job: StreamingJob, table: DataFrame, work_folder: Location, deliverie
     table and folder, the replay goes on where it left off.
     """
     parcels, inbox = work_folder / "deliveries", work_folder / "inbox"
-    if inbox.exists():
-        _require_same_length(table, parcels, inbox)
-    else:
-        _pack(table, parcels, deliveries)
+    if not parcels.exists():
+        _pack(table, work_folder.unused_child("packing"), deliveries).publish_as(parcels)
     for number in range(1, deliveries + 1):
         parcel, landed = (folder / f"delivery={number}" for folder in (parcels, inbox))
         if parcel.exists():
             parcel.publish_as(landed)
         elif not landed.exists():
             table.limit(0).write.parquet(landed.path)
-        drain(job, inbox, table.schema, work_folder / "progress")
+        drain(job, file_stream(inbox, table.schema, min_batches=1), work_folder / "progress")
 
 
-def _pack(table: DataFrame, parcels: Location, deliveries: int) -> None:
+def _pack(table: DataFrame, folder: Location, deliveries: int) -> Location:
     arrival = table.columns[0]
     cuts = table.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
     packed = table.withColumn("delivery", bucket_number(F.col(arrival), cuts, cut_goes_below=True))
-    packed.write.mode("overwrite").partitionBy("delivery").parquet(parcels.path)
-
-
-def _require_same_length(table: DataFrame, *folders: Location) -> None:
-    """Rows that a table has gained since it was packed would never be delivered."""
-    reader = table.sparkSession.read.schema(table.schema).option("recursiveFileLookup", True)
-    if reader.parquet(*(folder.path for folder in folders if folder.exists())).count() != table.count():
-        raise ValueError(
-            "the table has changed since its replay began: use a new output folder, or land new rows as files in a"
-            " table that is a folder"
-        )
+    packed.write.partitionBy("delivery").parquet(folder.path)
+    return folder

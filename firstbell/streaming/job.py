@@ -1,18 +1,30 @@
 """What a streaming job offers to the code that runs it."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from firstbell.sources.stored_table import StoredTable
 
-class StreamingJob(Protocol):
-    """A job that consumes a stream, from files or from any other source, and maintains a result."""
+
+class StreamingJob(ABC):
+    """A job that consumes a stream, from files or from any other source, and maintains a ``table``."""
 
     name: str
+    table: StoredTable
 
+    @abstractmethod
     def sink(self, stream: DataFrame, /) -> DataStreamWriter:
         """The job's writer, still without trigger and checkpoint."""
 
+    def prepare(self) -> None:
+        """Take account of what has changed outside the stream since the last run."""
+
+    def state(self) -> list[StoredTable]:
+        """The tables that belong with the stream's checkpoint, and must be given up together with it."""
+        return [self.table]
+
     def result(self) -> DataFrame:
         """The result so far, as read back from storage."""
+        return self.table.read()

@@ -2,13 +2,13 @@
 
 Which response of a request counts can change when an earlier attempt lands late. Both jobs therefore keep a
 ledger of the accepted responses, without their bodies, and recompute only the results that a batch's changes
-to the ledger touch.
+to the ledger touch. A ledger is laid out by range of request, and by what its job looks entries up by.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,120 +20,163 @@ from firstbell.schemas import OFFERING_KEY, RETURN_COLUMNS
 from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
+from firstbell.streaming.job import StreamingJob
+from firstbell.streaming.partitions import bucket_of, period_of, range_of, touched_by
 
 
 @dataclass(frozen=True)
 class LedgerChange:
-    """What one batch does to the ledger: the entries it adds, those they displace, and the ledger afterwards."""
+    """What one batch does to a ledger: the entries it adds, and those they displace."""
 
+    ledger: StoredTable
     added: DataFrame
     displaced: DataFrame
-    ledger: DataFrame
 
     def touched(self) -> DataFrame:
         return self.added.unionByName(self.displaced)
 
+    def entries(self, part: Column) -> DataFrame:
+        """A part of the ledger as it will be afterwards."""
+        stored = self.ledger.read(part) if self.ledger.is_written() else self.added.limit(0)
+        return stored.join(self.displaced, "payload_id", "left_anti").unionByName(self.added.where(part))
+
 
 def _update_ledger(ledger: StoredTable, triaged: DataFrame, act: Callable[[LedgerChange], None]) -> None:
-    """Enter a batch's accepted responses, and let ``act`` draw the consequences.
+    """Enter a batch's accepted responses, each in one row or several, and let ``act`` draw the consequences.
 
     The ledger is written last. A batch that is replayed before that finds the same change and repeats the same
     upserts; one that is replayed after it finds no change at all.
     """
-    offered = triaged.where(F.col("status") == OK).drop("status", "body", "fetched_at")
-    stored = ledger.read() if ledger.is_written() else offered.limit(0)
-
-    contest = offered.join(stored.select("request_id", F.struct(*stored.columns).alias("held")), "request_id", "left")
-    is_earlier = F.struct(*ATTEMPT_ORDER) < F.struct(*(f"held.{name}" for name in ATTEMPT_ORDER))
-    won = checkpoint(contest.where(F.col("held").isNull() | is_earlier))
-
-    added = won.drop("held")
-    displaced = won.where(F.col("held").isNotNull()).select("held.*")
-    act(LedgerChange(added, displaced, stored.join(added, "request_id", "left_anti").unionByName(added)))
-    ledger.upsert(added)
-
-
-class DetailPairings:
-    """Each recent issue with its chosen detail response, whichever of the two lands first."""
+    accepted = triaged.where(F.col("status") == OK).drop("status", "body", "fetched_at")
+    offered = accepted.withColumn("request_range", range_of("request_id"))
+    if not ledger.is_written():
+        change = LedgerChange(ledger, offered, offered.limit(0))
+    else:
+        held = ledger.read(touched_by(offered, "request_range")).join(offered, "request_id", "left_semi")
+        entries = offered.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
+        standing = F.struct(*ATTEMPT_ORDER, "is_new")
+        wins = standing == F.min(standing).over(Window.partitionBy("request_id"))
+        moved = checkpoint(entries.withColumn("wins", wins).where(F.col("wins") == F.col("is_new")).drop("wins"))
+        change = LedgerChange(ledger, *(moved.where(F.col("is_new") == side).drop("is_new") for side in (True, False)))
+    act(change)
+    ledger.upsert(change.added, removed=change.displaced)
+
+
+class DetailPairings(StreamingJob):
+    """Each recent issue with its chosen detail response, whichever of the two lands first.
+
+    The ledger has a row for each issue of a page, and is looked up by symbol.
+    """
 
     name = "pairings"
 
     def __init__(self, output: JobOutput):
         self.table = output.table(self.name, key=["payload_id", "list_pos"])
-        self.ledger = output.table(f"{self.name}_ledger", key=["request_id"])
+        self.ledger = output.table(f"{self.name}_ledger", self.table.key, ["symbol_bucket", "request_range"])
+
+    def state(self) -> list[StoredTable]:
+        return [self.table, self.ledger]
 
     def sink(self, payloads: DataFrame) -> DataStreamWriter:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
         triaged = feed.with_issues(responses.triage(payloads, with_bodies=[ISSUE_LIST]))
-        needed = ("list_pos", "symbol", "security_type", "start_date")
-        issues = F.transform("issues", lambda issue: F.struct(*(issue[name].alias(name) for name in needed)))
-        _update_ledger(self.ledger, triaged.withColumn("issues", issues), self._pair_again)
+        symbol = F.when(F.col("kind") == ISSUE_LIST, F.col("issue.symbol")).otherwise(F.col("symbol"))
+        entries = triaged.withColumn("issue", F.explode_outer("issues")).select(
+            *("payload_id", "request_id", "attempt", "kind", "series", "status"),
+            *("issue.list_pos", "issue.security_type", "issue.start_date", symbol.alias("symbol")),
+        )
+        _update_ledger(self.ledger, checkpoint(entries.withColumn("symbol_bucket", bucket_of("symbol"))), self._pair)
 
-    def _pair_again(self, change: LedgerChange) -> None:
+    def _pair(self, change: LedgerChange) -> None:
         """Pair anew the issues of every symbol that is on a new page or whose details changed."""
-        is_detail = F.col("kind") == DETAIL
-
-        def issues_of(entries: DataFrame) -> DataFrame:
-            return staging.opened_since(entries.select("payload_id", F.inline("issues")))
-
-        changed_details = change.touched().where(is_detail).select("symbol")
-        symbols = checkpoint(issues_of(change.added).select("symbol").union(changed_details).distinct())
-        issues = lookup(issues_of(change.ledger), symbols, ["symbol"], "left_semi", match_nulls=True)
-        details = lookup(change.ledger.where(is_detail), symbols, ["symbol"], "left_semi")
-        paired = staging.with_detail_choice(issues, details)
+        symbols = change.touched().select("symbol", "symbol_bucket").distinct()
+        nearby = change.entries(touched_by(symbols, "symbol_bucket"))
+        entries = lookup(nearby, symbols.select("symbol"), ["symbol"], "left_semi", match_nulls=True)
+        issues = staging.opened_since(entries.drop("series"))
+        paired = staging.with_detail_choice(issues, entries.where(F.col("kind") == DETAIL))
         pairings = paired.select(*self.table.key, "symbol", "series", "detail_payload_id")
-        self.table.upsert(pairings, removed=issues_of(change.displaced))
+        self.table.upsert(pairings, removed=staging.opened_since(change.displaced))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
 
-
-class ResumableEnrichment:
+class ResumableEnrichment(StreamingJob):
     """Fills the returns of a stored offerings table from price responses.
 
-    The job notes which offerings are pending when it first runs, and with what returns. New returns are always laid
-    over those, so a response that is displaced by a better one leaves no trace, even where that has no close.
+    The job works on the *open* rows: those that are pending, and those that still hold what it gave them itself. It
+    records each of its fills with the returns that the row had before, and lays new returns over those. A response that
+    is displaced by a better one therefore leaves no trace, while a row that another job finished is never touched.
+
+    The open rows are picked from the table on every run, and again whenever another job has written to it. They are
+    copied by period of listing, so that a batch need not read the table.
     """
 
-    # An offering that has been given another date or price since no longer matches, and is left alone.
+    # An offering that has been given another date or price since it was filled no longer matches.
     MATCH = (*OFFERING_KEY, "security_type", "listing_date", "issue_price")
 
     name = "enrichment"
 
     def __init__(self, output: JobOutput, offerings: StoredTable):
-        self.offerings = offerings
-        pending = populations.pending(offerings.read()).select(*self.MATCH, *RETURN_COLUMNS)
-        self.pending = output.store_once(f"{self.name}_pending", pending)
-        self.ledger = output.table(f"{self.name}_ledger", key=["request_id"])
+        self.table = offerings
+        self.open_rows = output.table(f"{self.name}_open", partition_by=["period"])
+        self.fills = output.table(f"{self.name}_fills", OFFERING_KEY)
+        self.ledger = output.table(f"{self.name}_ledger", ["payload_id"], ["period", "request_range"])
         self.unusable = output.quarantine("price_responses", key=["payload_id"])
+        self._known_version: int | None = None
+
+    def state(self) -> list[StoredTable]:
+        return [self.open_rows, self.fills, self.ledger, self.unusable]
+
+    def prepare(self) -> None:
+        """Pick the open rows, and fill any that the responses seen so far answer."""
+        version, rows = self.table.version(), self.table.read().withColumn("stored", F.struct(*RETURN_COLUMNS))
+        if version == self._known_version:
+            return
+        if self.fills.is_written():
+            recorded = lookup(rows, self.fills.read(), self.MATCH, match_nulls=True)
+            # A fill that was recorded against the present version was cut off before it reached the table.
+            is_own = (F.col("stored") == F.col("written")) | (F.col("table_version") == version)
+            earlier = {name: F.when(is_own, F.col("before")[name]).otherwise(F.col(name)) for name in RETURN_COLUMNS}
+            rows = recorded.withColumns(earlier).select(*rows.columns)
+        open_rows = self.open_rows.replace(populations.pending(rows).withColumn("period", period_of("listing_date")))
+        self._known_version = version
+        if self.ledger.is_written():
+            self._write(self._filled(open_rows, self.ledger.read()).where(F.col("written") != F.col("stored")))
 
     def sink(self, payloads: DataFrame) -> DataStreamWriter:
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
+        self.prepare()
         triaged = returns.with_response_closes(responses.triage(payloads, with_bodies=[PRICES]))
         digested = checkpoint(triaged.withColumn("body", F.when(F.col("closes").isNull(), F.col("body"))))
         unusable = digested.where((F.col("kind") == PRICES) & F.col("closes").isNull()).drop("closes")
+        entries = digested.withColumn("period", F.when(F.col("closes").isNotNull(), period_of("from_date")))
         run_together(
             payloads.sparkSession,
             [
                 lambda: self.unusable.upsert(unusable.replace(OK, "no_dated_records", "status")),
-                lambda: _update_ledger(self.ledger, digested, self._fill_again),
+                lambda: _update_ledger(self.ledger, entries, self._fill_again),
             ],
         )
 
     def _fill_again(self, change: LedgerChange) -> None:
         """Recompute the offerings of every symbol and listing date that gained or lost a response."""
-        has_closes = F.col("closes").isNotNull()
-        windows = change.touched().where(has_closes).select("symbol", "from_date").distinct()
-        answers = lookup(change.ledger.where(has_closes), windows, ["symbol", "from_date"], "left_semi")
+        touched = change.touched().where(F.col("closes").isNotNull())
+        periods, windows = touched_by(touched, "period"), touched.select("symbol", "from_date").distinct()
+        answers = lookup(change.entries(periods), windows, ["symbol", "from_date"], "left_semi")
         asked = windows.withColumnRenamed("from_date", "listing_date")
-        affected = lookup(self.pending, asked, ["symbol", "listing_date"], "left_semi")
-        filled = returns.fill_returns(returns.find_in_responses(affected, answers))
-        other_columns = self.offerings.read().drop(*RETURN_COLUMNS)
-        self.offerings.upsert(lookup(other_columns, filled, self.MATCH, "inner", match_nulls=True))
-
-    def result(self) -> DataFrame:
-        return self.offerings.read()
+        affected = lookup(self.open_rows.read(periods), asked, ["symbol", "listing_date"], "left_semi")
+        self._write(self._filled(affected, answers))
+
+    @staticmethod
+    def _filled(open_rows: DataFrame, answers: DataFrame) -> DataFrame:
+        searched = returns.find_in_responses(open_rows.withColumn("before", F.struct(*RETURN_COLUMNS)), answers)
+        return returns.fill_returns(searched).withColumn("written", F.struct(*RETURN_COLUMNS))
+
+    def _write(self, filled: DataFrame) -> None:
+        """The fills are recorded first, so that the table never holds one that the job would not know for its own."""
+        filled, version = checkpoint(filled), F.lit(self.table.version()).cast("bigint")
+        self.fills.upsert(filled.select(*self.MATCH, "before", "written", version.alias("table_version")))
+        self.table.upsert(filled.drop("before", "written", "stored", "period"))
+        self._known_version = self.table.version()

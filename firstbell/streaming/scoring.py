@@ -6,25 +6,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstbell.ml.features import with_features
 from firstbell.ml.onnx_scoring import score_with_onnx
 from firstbell.operators.populations import is_labelled
+from firstbell.schemas import OFFERING_KEY
 from firstbell.sources.output import JobOutput
+from firstbell.streaming.job import StreamingJob
 
 
-class OfferingScores:
+class OfferingScores(StreamingJob):
     """An exported model's forecast for each offering that has no first-day gain yet.
 
-    The job needs no state, and Spark's file sink logs the files of each batch, so every row is appended once.
+    A batch appends its scores without reading the table. They are keyed, so a replayed batch repeats no row.
     """
 
     name = "scores"
 
     def __init__(self, output: JobOutput, model: bytes):
-        self.folder = output.folder / f"{self.name}.parquet"
+        self.table = output.table(self.name, OFFERING_KEY)
         self.model = model
 
     def sink(self, offerings: DataFrame) -> DataStreamWriter:
         scored = score_with_onnx(with_features(offerings.where(~is_labelled())), self.model)
-        forecasts = scored.select("issue_seq", "symbol", "prediction", "p_gain", "confidence")
-        return forecasts.writeStream.format("parquet").option("path", self.folder.path)
+        return scored.select(*OFFERING_KEY, "prediction", "p_gain", "confidence").writeStream.foreachBatch(self.apply)
+
+    def apply(self, forecasts: DataFrame, batch_id: int) -> None:
+        self.table.upsert(forecasts)
 
     def result(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.folder.path)
+        return self.table.read().drop("start_date")

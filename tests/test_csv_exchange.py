@@ -3,13 +3,16 @@
 import csv
 import io
 import math
+import random
 from datetime import date, datetime
 from itertools import cycle
 from pathlib import Path
 
+from firstbell.files import Location
 from firstbell.functions.text import PLACEHOLDERS
 from firstbell.plans import analysis, csv_exchange
 from firstbell.schemas import OFFERINGS
+from firstbell.sources import csv_records
 from firstbell.sources.offerings_csv import HEADERS
 from tests.support import NAN, assert_same_rows, load, records, stated, stored
 
@@ -93,6 +96,19 @@ def test_a_folder_of_csv_files_becomes_a_table_that_other_jobs_read(spark, tmp_p
     assert_same_rows(analysis.hit_rate_by_year(spark, out), [(2021, 2, 50.0)])
 
 
+def test_one_file_is_read_in_many_pieces_although_its_fields_hold_line_breaks(spark, tmp_path, settings):
+    draw, pieces = random.Random(0), ["a", "b c", ",", '"', '""', "\n", "\r\n", "\n\n", ',"', '",']
+    cells = [["s" + "".join(draw.choices(pieces, k=draw.choice([0, 3, 8, 300]))) for _ in "ab"] for _ in range(300)]
+    with (tmp_path / "all.csv").open("w", newline="") as file:
+        file.write('Symbol,Registrar\r\n5" pipe,x\r\n\r\n')
+        csv.writer(file).writerows(cells)
+
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    assert csv_records.read_lines(Location(spark, tmp_path)).select("piece").distinct().count() > 100
+    imported = csv_exchange.import_offerings_csv(spark, str(tmp_path)).select("issue_seq", "symbol", "registrar")
+    assert_same_rows(imported, [(number, *row) for number, row in enumerate([['5" pipe', "x"], *cells], start=1)])
+
+
 def test_awkward_values_survive_the_export(spark, tables):
     texts = ['a,"b"', '"', '""', "\\", 'x\\"', "1\n2", "1\r\n2", "1\r2\r", " padded\t", " ", "वस्त्र ₹", "#", "NA"]
     numbers = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, -12345678.123456789]

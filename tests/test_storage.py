@@ -11,6 +11,7 @@ from firstbell.files import Location
 from firstbell.schemas import OFFERINGS
 from firstbell.scratch import shared_folder
 from firstbell.sources import stored_table
+from firstbell.sources.bookmark import Bookmark
 from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
 from firstbell.sources.tables import read_table
@@ -76,6 +77,24 @@ def test_a_compacted_table_is_one_plain_parquet_folder(spark, table, rows):
     assert_same_rows(spark.read.parquet(folder.path), [(1, "a"), (2, "B"), (None, "c")])
 
 
+def test_a_writer_gives_up_only_the_superseded_folders_that_it_wrote(spark, out, table, rows):
+    earlier, writer = table.data_folders(), StoredTable(Location(spark, out), key=["id"])
+    writer.upsert(rows("(2, 'B')"))
+    writer.compact()
+    assert len(writer.superseded_folders()) == 2
+    writer.discard_superseded()
+    assert writer.superseded_folders() == earlier
+    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (None, "c")])
+
+
+def test_a_bookmark_gives_its_latest_edition(spark, out):
+    bookmark = Bookmark(Location(spark, out))
+    assert (bookmark.number(), bookmark.read()) == (0, {})
+    for number in range(1, 19):
+        bookmark.write({"edition": number})
+        assert (bookmark.number(), bookmark.read()) == (number, {"edition": number})
+
+
 def test_added_columns_read_as_null_until_they_are_upserted(table, rows):
     table.add_columns(StructType.fromDDL("id int, extra double"))
     table.upsert(rows("(1, 'a')").withColumn("extra", F.lit(1.5)))

@@ -10,10 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firstbell.plans import cleaning, streams
+from firstbell.plans import analysis, cleaning, enrichment, streams
 from firstbell.schemas import RETURN_COLUMNS
+from firstbell.sources.output import JobOutput
 from firstbell.sources.stored_table import StoredTable
-from tests.support import NAN, arrow_table, assert_same_rows, load, response, stated, stored
+from firstbell.sources.tables import read_table, standing_offerings
+from firstbell.streaming.closes import LatestCloses, ListingReturns
+from firstbell.streaming.responses import DetailPairings, ResumableEnrichment
+from tests.support import NAN, arrow_table, assert_same_rows, load, response, stated, stored, tuples, write_tables
 
 LISTING = date(2024, 2, 20)
 
@@ -36,7 +40,7 @@ def land(data_dir: str, name: str, rows: list[dict]) -> None:
 
 
 def finished_batches(output_dir: str) -> list[Path]:
-    return sorted(Path(output_dir).glob("streams/*/progress/commits/[0-9]"))
+    return sorted(Path(output_dir).glob("streams/*/*/progress/commits/[0-9]"))
 
 
 def forget_last_batch(output_dir: str) -> None:
@@ -76,11 +80,41 @@ def test_a_backlog_takes_several_batches_and_no_file_is_too_old(spark, tables, o
     assert_same_rows(streams.stream_yearly_summary(spark, data_dir, out), [(2021, 4, 0.0, 75.0, 3.0, -6.0)])
 
 
-def test_a_replay_refuses_to_go_on_with_a_table_that_has_grown(spark, tables, out):
-    listing = {"security_type": "EQ", "ipo_year": 2021, "day_gain": 1.0}
-    streams.stream_yearly_summary(spark, tables(offerings=[listing]), out)
-    with pytest.raises(ValueError, match="has changed since its replay began"):
-        streams.stream_yearly_summary(spark, tables(offerings=[listing] * 2), out)
+def test_a_table_that_has_changed_is_streamed_from_the_start(spark, tables, out):
+    def summary() -> list[tuple]:
+        return tuples(streams.stream_yearly_summary(spark, data_dir, out).select("ipo_year", "mean_gain"))
+
+    def listing(year: int, gain: float) -> dict:
+        return {"security_type": "EQ", "ipo_year": year, "day_gain": gain}
+
+    data_dir = tables(offerings=[listing(2020, 1.0)])
+    assert summary() == [(2020, 1.0)]
+    write_tables(Path(data_dir), offerings=[listing(2021, -50.0)])
+    assert summary() == [(2021, -50.0)]
+
+    data_dir = tables()
+    land(data_dir, "offerings", [listing(2021, 2.0)])
+    assert summary() == [(2021, 2.0)]
+    pq.write_table(arrow_table("offerings", [listing(2021, 4.0)]), f"{data_dir}/offerings.parquet/part-0.parquet")
+    assert summary() == [(2021, 4.0)]
+
+
+def test_a_stored_table_is_streamed_where_it_lies_with_its_changes(spark, small_dir, tmp_path, out):
+    built = str(tmp_path / "built")
+    for change in (cleaning.refresh_offerings, enrichment.enrich_listing_returns):
+        change(spark, small_dir, built)
+        expected = analysis.yearly_summary(spark, built).drop("median_gain")
+        assert_same_rows(streams.stream_yearly_summary(spark, built, out), expected)
+    assert not list(Path(out).glob("streams/*/*/inbox"))
+
+
+def test_offerings_that_share_a_number_are_not_mixed_up(spark, tables):
+    listing = {"issue_seq": 1, "listing_date": LISTING}
+    offerings = [{"symbol": "A", "issue_price": 10.0, **listing}, {"symbol": "B", "issue_price": 100.0, **listing}]
+    closes = [("A", 12.0), ("B", 150.0), ("B", 200.0)]
+    prices = [{"symbol": name, "series": "EQ", "trade_date": LISTING, "close_price": close} for name, close in closes]
+    returns = streams.stream_listing_returns(spark, tables(offerings=offerings, prices=prices))
+    assert_same_rows(returns.select("day_gain", "week_gain"), [(20.0, 20.0), (50.0, 100.0)])
 
 
 def test_scores_are_appended_once_despite_a_replay(spark, small_dir, empty_dir, out):
@@ -95,7 +129,7 @@ def test_enrichment_resumes_after_a_crash_in_the_middle_of_a_batch(spark, data_d
     upsert, ledger_writes = StoredTable.upsert, []
 
     def crash_once(table: StoredTable, *arguments, **options):
-        if table.key == ["request_id"]:
+        if table.folder.name.endswith("ledger"):
             ledger_writes.append(table)
             if len(ledger_writes) == 3:
                 raise RuntimeError("stopped on purpose")
@@ -157,6 +191,60 @@ def test_streams_share_a_folder_and_keep_what_a_refresh_changed_in_between(spark
     assert_same_rows(offerings, [("SAME", "new", 20.0), ("REPRICED", "new", None)])
 
 
+def price_response(number: int, symbol: str, close: float | None, day: date = LISTING) -> dict:
+    body = {"data": [{"CH_TIMESTAMP": str(day), "CH_CLOSING_PRICE": close}]}
+    return response("prices", body, number, payload_id=number, symbol=symbol, series="EQ", from_date=day)
+
+
+def test_new_rows_are_filled_and_those_that_another_job_finished_are_untouched(spark, tables, out):
+    staged = {"start_date": "2024-02-12", "listing_date": str(LISTING), "issue_price": "10"}
+    data_dir = tables(
+        offerings=[{"symbol": "OTHER", "listing_date": LISTING, "issue_price": 10.0}],
+        issues_raw=[{"symbol": "EARLY", **staged}, {"symbol": "LATE", **staged}],
+        bids_raw=[],
+        prices=[{"symbol": "OTHER", "series": "EQ", "trade_date": LISTING, "close_price": 12.0}],
+    )
+
+    def gains() -> dict:
+        return dict(streams.enrich_resumable(spark, data_dir, out).select("symbol", "day_gain").collect())
+
+    land(data_dir, "payloads", [price_response(5, "EARLY", 15), price_response(6, "OTHER", None)])
+    assert gains() == {"OTHER": None}
+    cleaning.refresh_offerings(spark, data_dir, out)
+    enrichment.enrich_listing_returns(spark, data_dir, out)
+    assert gains() == {"OTHER": 20.0, "EARLY": 50.0, "LATE": None}
+    land(data_dir, "payloads", [price_response(1, "OTHER", None), price_response(7, "LATE", 5)])
+    assert gains() == {"OTHER": 20.0, "EARLY": 50.0, "LATE": -50.0}
+
+
+@pytest.mark.parametrize("name", ["enrichment", "pairings", "closes", "listing_returns"])
+def test_a_batch_reads_only_the_partitions_that_it_touches(spark, tables, out, name):
+    days = {"OLD": date(2020, 1, 20), "NEW": LISTING}
+    offerings = [{"symbol": symbol, "listing_date": day, "issue_price": 10.0} for symbol, day in days.items()]
+    output, data_dir = JobOutput(spark, out), tables(offerings=offerings)
+    job = {
+        "enrichment": lambda: ResumableEnrichment(output, standing_offerings(output, data_dir)),
+        "pairings": lambda: DetailPairings(output),
+        "closes": lambda: LatestCloses(output),
+        "listing_returns": lambda: ListingReturns(output, read_table(spark, data_dir, "offerings")),
+    }[name]()
+
+    def apply(number: int, symbol: str) -> None:
+        close = {"price_seq": number, "symbol": symbol, "series": "EQ", "trade_date": days[symbol], "close_price": 1.0}
+        batch = tables(prices=[close], payloads=[price_response(number, symbol, 1, days[symbol])])
+        job.apply(read_table(spark, batch, "payloads" if name in ("enrichment", "pairings") else "prices"), number)
+
+    apply(1, "OLD")
+    elsewhere = {file: file.read_bytes() for file in Path(out).rglob("*.parquet") if "=2024" not in str(file)}
+    for file in elsewhere:
+        file.write_text("deliberately corrupted, so that reading it fails")
+    apply(10**9, "NEW")
+    apply(10**9 + 1, "NEW")
+    for file, content in elsewhere.items():
+        file.write_bytes(content)
+    assert elsewhere and job.result().count() == (0 if name == "pairings" else 2)
+
+
 def test_a_late_earlier_attempt_withdraws_a_page_and_a_detail(spark, tables, out):
     def page(payload_id: int, attempt: int, *symbols: str | None) -> dict:
         issues = [{"symbol": symbol, "ipoStartDate": "1-Jan-2020"} for symbol in symbols]
