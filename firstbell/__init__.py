@@ -8,4 +8,4 @@
 * ``plans``: ready-made jobs that take a session and a data folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

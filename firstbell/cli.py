@@ -3,17 +3,26 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from firstbell.plans.catalog import all_jobs
+from firstbell.plans.catalog import Job, all_jobs
 from firstbell.plans.end_to_end import STAGES
 from firstbell.session import build_session
 
+# How each setting of a job is given.
+_SETTINGS = {
+    "stage": {"choices": STAGES, "help": "run only this stage"},
+    "model_dir": {"metavar": "FOLDER", "help": "use this saved model instead of training"},
+    "first_year": {"type": int, "metavar": "YEAR", "help": "earliest year of opening (default: %(default)s)"},
+    "max_attempts": {"type": int, "metavar": "N", "help": "attempts of a request that count (default: %(default)s)"},
+    "window_days": {"type": int, "metavar": "N", "help": "days of prices after listing (default: %(default)s)"},
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="firstbell", description="Analytics on public share offerings.")
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="firstbell", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description, parameters = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
         command = commands.add_parser(
             name,
@@ -25,18 +34,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         if "output_dir" in parameters:
             command.add_argument("output_dir", help="folder for the job's tables, quarantine and reports")
-        if "stage" in parameters:
-            command.add_argument("--stage", choices=STAGES, help="run only this stage")
-        if "model_dir" in parameters:
-            command.add_argument("--model-dir", metavar="FOLDER", help="use this saved model instead of training")
+        for setting in list(parameters.values())[2:]:
+            if setting.name != "output_dir":
+                flag = f"--{setting.name.replace('_', '-')}"
+                command.add_argument(flag, default=setting.default, **_SETTINGS.get(setting.name, {}))
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print unless saving")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firstbell").setLevel(logging.INFO)

@@ -54,6 +54,17 @@ def overview(listed: DataFrame) -> DataFrame:
     return summarize(listed, [], figures)
 
 
+def by_period(listed: DataFrame) -> DataFrame:
+    """The standard figures and the percent of losses per ``period``: a year as text, or 'all' for every row."""
+    figures = {
+        **gain_figures("listed_count", "mean_gain", "median_gain", "hit_rate"),
+        "negative_pct": percent_where(F.col("day_gain") < 0),
+        **gain_figures("best_gain", "worst_gain"),
+    }
+    years = summarize(with_year(listed).withColumn("period", F.col("ipo_year").cast("string")), ["period"], figures)
+    return years.unionByName(summarize(listed, [], figures).withColumn("period", F.lit("all")))
+
+
 def volume_by_year(equity: DataFrame) -> DataFrame:
     """The number of equity offerings per year, with or without returns."""
     return with_year(equity).groupBy("ipo_year").agg(F.count("*").alias("offering_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstbell.operators.bids import clean_bids, demand_by_symbol
 from firstbell.operators.issues import clean_issues
 from firstbell.operators.joins import lookup
-from firstbell.operators.ordering import first_per_key
+from firstbell.operators.ordering import first_per_key, with_row_number
 from firstbell.operators.rows import nans_to_nulls
 from firstbell.schemas import MERGED_COLUMNS, RETURN_COLUMNS
 
@@ -33,7 +33,8 @@ def changes_from_batch(offerings: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows that a batch inserts into or updates in ``offerings``, told apart by ``action``.
 
     The batch's last word on an offering counts. An updated row keeps its returns only while the issue price
-    and listing date they were computed from stand.
+    and listing date they were computed from stand. Inserted rows are numbered on from the greatest stored
+    ``issue_seq``, in the batch's order.
     """
     latest = first_per_key(batch.where(_can_match()), MATCH_KEY, [F.desc("issue_seq")])
     stored = nans_to_nulls(offerings.where(_can_match())).select(
@@ -48,5 +49,9 @@ def changes_from_batch(offerings: DataFrame, batch: DataFrame) -> DataFrame:
         *MERGED_COLUMNS,
         *(F.when(same_price & same_listing, F.col("stored")[name]).alias(name) for name in RETURN_COLUMNS),
     )
-    inserted = latest.join(stored.select(*MATCH_KEY).distinct(), list(MATCH_KEY), "left_anti")
-    return updated.unionByName(inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True)
+    unmatched = latest.join(stored.select(*MATCH_KEY).distinct(), list(MATCH_KEY), "left_anti")
+    greatest = offerings.agg(F.max("issue_seq")).first()[0] or 0
+    inserted = with_row_number(unmatched, ["issue_seq"]).select(
+        F.lit("inserted").alias("action"), (F.col("row_no") + greatest).alias("issue_seq"), *MERGED_COLUMNS
+    )
+    return updated.unionByName(inserted, allowMissingColumns=True)

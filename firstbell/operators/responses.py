@@ -39,8 +39,8 @@ def with_status(payloads: DataFrame) -> DataFrame:
     return with_costly_column(payloads, "status", status)
 
 
-def _is_eligible() -> Column:
-    limit = F.when(F.col("kind") == PRICES, MAX_PRICE_ATTEMPTS).otherwise(MAX_ATTEMPTS)
+def _is_eligible(max_attempts: int) -> Column:
+    limit = F.when(F.col("kind") == PRICES, MAX_PRICE_ATTEMPTS).otherwise(max_attempts)
     return (F.col("attempt") <= limit) & (F.col("status") == OK)
 
 
@@ -49,25 +49,27 @@ def classify(payloads: DataFrame) -> DataFrame:
     return with_status(payloads).withColumn("body", F.when(F.col("status") != OK, F.col("body"))).distinct()
 
 
-def with_acceptance(classified: DataFrame) -> DataFrame:
+def with_acceptance(classified: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Add ``accepted`` to the rows of :func:`classify`."""
-    winners = first_per_key(classified.where(_is_eligible()), ["request_id"], ATTEMPT_ORDER)
+    winners = first_per_key(classified.where(_is_eligible(max_attempts)), ["request_id"], ATTEMPT_ORDER)
     flags = winners.select("payload_id", F.lit(True).alias("accepted"))
     return classified.join(flags, "payload_id", "left").fillna({"accepted": False})
 
 
-def triage(payloads: DataFrame, with_bodies: Sequence[str]) -> DataFrame:
+def triage(payloads: DataFrame, with_bodies: Sequence[str], max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The accepted responses and the failed ones, each once, from one pass over the bodies.
 
     ``status`` tells them apart. Only the kinds in ``with_bodies`` keep their body, so no others are shuffled.
     """
     failed = F.col("status") != OK
-    contenders = with_status(payloads).where(failed | _is_eligible())
+    contenders = with_status(payloads).where(failed | _is_eligible(max_attempts))
     lightened = contenders.withColumn("body", F.when(F.col("kind").isin(*with_bodies), F.col("body")))
     return first_per_key(lightened, ["request_id", F.when(failed, F.col("payload_id"))], ATTEMPT_ORDER)
 
 
-def triage_kinds(payloads: DataFrame, kinds: Sequence[str], with_bodies: Sequence[str] | None = None) -> DataFrame:
+def triage_kinds(
+    payloads: DataFrame, kinds: Sequence[str], with_bodies: Sequence[str] = (), max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """:func:`triage` for some kinds of response, without parsing the bodies of unrelated requests.
 
     Nothing stops a request from having responses of several kinds, and there the other kinds still compete.
@@ -75,7 +77,7 @@ def triage_kinds(payloads: DataFrame, kinds: Sequence[str], with_bodies: Sequenc
     wanted = F.col("kind").isin(*kinds)
     requests = payloads.groupBy("request_id").agg((F.bool_or(wanted) & F.bool_or(~wanted)).alias("is_mixed"))
     rivals = attach(payloads.where(~wanted), requests.where("is_mixed").select("request_id"), ["request_id"])
-    return triage(payloads.where(wanted).unionByName(rivals), with_bodies or kinds).where(wanted)
+    return triage(payloads.where(wanted).unionByName(rivals), with_bodies or kinds, max_attempts).where(wanted)
 
 
 def is_accepted(kind: str) -> Column:

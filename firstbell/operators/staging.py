@@ -11,7 +11,7 @@ from firstbell.operators.ordering import with_row_number
 from firstbell.operators.responses import DETAIL, accepted
 from firstbell.operators.rows import with_costly_column
 from firstbell.operators.series import first_response_per_series
-from firstbell.schemas import ISSUES_RAW
+from firstbell.schemas import BIDS_RAW, ISSUES_RAW
 
 FIRST_YEAR = 2016
 
@@ -78,6 +78,5 @@ def staged_bids(paired: DataFrame, triaged: DataFrame) -> DataFrame:
 
 
 def in_arrival_order(bids: DataFrame) -> DataFrame:
-    """Staged bids as a ``bids_raw`` table, with ``bid_seq`` following issue and position."""
-    numbered = with_row_number(bids, ["issue_seq", "bid_pos"], "bid_seq")
-    return numbered.select("bid_seq", "symbol", "company_name", *feed.BID_KEYS)
+    """Staged bids as a ``bids_raw`` table, with ``bid_seq`` following the issue and position that they still show."""
+    return with_row_number(bids, ["issue_seq", "bid_pos"], "bid_seq").select(*BIDS_RAW.names, "issue_seq", "bid_pos")

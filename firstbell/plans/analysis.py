@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.concurrency import run_together
-from firstbell.operators import distributions, gains, headline, populations, relationships, trends
+from firstbell.operators import distributions, gains, headline, populations, price_paths, relationships, trends
 from firstbell.operators.joins import pin
+from firstbell.operators.price_windows import WINDOW_DAYS
 from firstbell.scratch import scratch_folder
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
@@ -41,6 +42,11 @@ def gain_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.overview(_listed(spark, data_dir))
 
 
+def gain_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the first-day gains of each year and of all years together, with the percent of losses."""
+    return gains.by_period(_listed(spark, data_dir))
+
+
 def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each year's equity offerings, listed or not."""
     return gains.volume_by_year(_equity(spark, data_dir))
@@ -136,6 +142,11 @@ def rolling_mean_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_mean(_listed(spark, data_dir))
 
 
+def post_listing_price_path(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Follow each board's listings trading day by trading day, to show whether prices settle on the first."""
+    return price_paths.by_board(_equity(spark, data_dir), read_table(spark, data_dir, "prices"), window_days)
+
+
 def best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the best and the worst debut of all time."""
     return headline.best_and_worst(_listed(spark, data_dir))
@@ -152,6 +163,9 @@ def top_registrars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CHARTS = (
+    yearly_summary,
+    gain_overview,
+    gain_by_period,
     expanding_mean_gain,
     rolling_mean_gain,
     metric_correlations,
@@ -195,7 +209,7 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = JobOutput(spark, output_dir)
 
     def write_chart(chart: Callable[[SparkSession, str], DataFrame], source_dir: str) -> None:
-        chart(spark, source_dir).write.mode("overwrite").parquet((output.folder / "charts" / chart.__name__).path)
+        chart(spark, source_dir).write.mode("overwrite").parquet(output.chart_folder(chart.__name__).path)
 
     with scratch_folder(spark) as snapshot:
         _equity(spark, data_dir).select(*_CHARTED_COLUMNS).write.parquet((snapshot / "offerings.parquet").path)

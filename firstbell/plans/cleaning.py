@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firstbell.concurrency import run_together
 from firstbell.operators import bids, issues, merging, profiling
 from firstbell.operators.joins import lookup
+from firstbell.plans import steps
 from firstbell.schemas import DATE_COLUMNS, MERGED_COLUMNS, OFFERING_KEY, OFFERINGS
-from firstbell.scratch import checkpoint
 from firstbell.sources import offerings_csv
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table, standing_offerings
@@ -15,7 +15,7 @@ from firstbell.sources.tables import read_table, standing_offerings
 def stage_issue_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the staged issues with nulls in place of placeholders such as '-' and 'N/A'."""
     cleaned = issues.placeholders_to_nulls(read_table(spark, data_dir, "issues_raw"))
-    return JobOutput(spark, output_dir).store("issues_raw", cleaned)
+    return JobOutput(spark, output_dir).stage("issues_raw", cleaned)
 
 
 def parse_issue_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +66,11 @@ def build_offerings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_offerings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the staged batch into the stored offerings, and return the table with what happened to each row.
 
-    Batch rows without a symbol or a start date cannot be matched and go to quarantine.
+    Batch rows without a symbol or a start date cannot be matched and go to quarantine. New offerings are
+    numbered after the stored ones.
     """
     output = JobOutput(spark, output_dir)
-    table, batch = run_together(
-        spark,
-        [
-            lambda: standing_offerings(output, data_dir, partition_by=["ipo_year"]),
-            lambda: checkpoint(_merged_batch(spark, data_dir)),
-        ],
-    )
-    changes = checkpoint(merging.changes_from_batch(table.read(), batch))
-    run_together(
-        spark,
-        [
-            lambda: table.upsert(changes.drop("action")),
-            lambda: output.quarantine("offerings").replace(merging.unmatchable(batch)),
-        ],
-    )
+    table = standing_offerings(output, data_dir, partition_by=["ipo_year"])
+    changes = steps.upsert_batch(output, table, _merged_batch(spark, data_dir))
     refreshed = lookup(table.read(), changes.select(*OFFERING_KEY, "action"), OFFERING_KEY)
     return refreshed.fillna({"action": "kept"}).select("action", *OFFERINGS.names)

@@ -1,95 +1,122 @@
-"""Jobs that go all the way from raw input to the yearly performance table."""
+"""Jobs that take raw input through several stages, to stored offerings or to published figures."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstbell.concurrency import run_together
 from firstbell.operators import gains, issues, merging, populations, responses, returns, staging
+from firstbell.operators.joins import pin
+from firstbell.operators.price_windows import WINDOW_DAYS
 from firstbell.operators.quantiles import median_of, summarize
-from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES
+from firstbell.operators.responses import DETAIL, ISSUE_LIST, MAX_ATTEMPTS, PRICES
+from firstbell.operators.rows import nans_to_nulls
+from firstbell.operators.staging import FIRST_YEAR
+from firstbell.plans import analysis, steps
 from firstbell.schemas import OFFERING_KEY, OFFERINGS
 from firstbell.scratch import checkpoint
+from firstbell.sources.bookmark import Bookmark
 from firstbell.sources.output import JobOutput
-from firstbell.sources.tables import read_table
+from firstbell.sources.tables import fingerprint, read_table, standing_offerings
 
 log = logging.getLogger(__name__)
 
 
-def staged_to_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_to_yearly_summary(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Sum up each year's listings straight from the staged issues and the price history."""
     equity = issues.clean_issues(read_table(spark, data_dir, "issues_raw").where(populations.is_equity()))
     typed = checkpoint(equity.select("symbol", "security_type", "ipo_year", "listing_date", "issue_price"))
-    searched = returns.with_day_gain(typed, read_table(spark, data_dir, "prices"))
+    searched = returns.with_day_gain(typed, read_table(spark, data_dir, "prices"), window_days)
     listed = searched.select("ipo_year", "day_gain").where(F.col("day_gain").isNotNull())
     return gains.yearly_summary(checkpoint(listed))
 
 
-def _validate(output: JobOutput, payloads: DataFrame) -> DataFrame:
-    triaged = responses.triage(payloads, with_bodies=[ISSUE_LIST, DETAIL, PRICES])
+@dataclass(frozen=True)
+class _Crawl:
+    """Landed responses, and the settings under which they are taken in."""
+
+    payloads: DataFrame
+    first_year: int
+    max_attempts: int
+
+    def triaged(self) -> DataFrame:
+        return responses.triage(self.payloads, [ISSUE_LIST, DETAIL, PRICES], self.max_attempts)
+
+
+def _validate(output: JobOutput, crawl: _Crawl) -> DataFrame:
     # Sorted, so that a later stage's filter on the kind can skip most of each file.
-    stored = output.store("responses", triaged.sortWithinPartitions("kind", "status"))
+    stored = output.store("responses", crawl.triaged().sortWithinPartitions("kind", "status"))
     output.report("failed_responses", responses.failures(stored).drop("body"))
     return stored
 
 
-def _ingest(output: JobOutput, payloads: DataFrame) -> DataFrame:
+def _ingest(output: JobOutput, crawl: _Crawl) -> DataFrame:
     triaged = output.table("responses").read()
-    paired = staging.pair_issues(triaged)
+    paired = staging.pair_issues(triaged, crawl.first_year)
     stored, *_ = run_together(
         output.spark,
         [
             lambda: output.store("issues_raw", staging.staged_issues(paired, triaged)),
             lambda: output.store("bids_raw", staging.in_arrival_order(staging.staged_bids(paired, triaged))),
-            lambda: output.report("unresolved_issues", staging.unresolved(paired, payloads)),
+            lambda: output.report("unresolved_issues", staging.unresolved(paired, crawl.payloads)),
         ],
     )
     return stored
 
 
-def _merge(output: JobOutput, payloads: DataFrame) -> DataFrame:
+def _merge(output: JobOutput, crawl: _Crawl) -> DataFrame:
     merged = merging.merge_offerings(output.table("issues_raw").read(), output.table("bids_raw").read())
     return output.store("offerings", merged)
 
 
-def _enrich(output: JobOutput, payloads: DataFrame) -> DataFrame:
+def _enrich(output: JobOutput, crawl: _Crawl) -> DataFrame:
     table = output.table("offerings", OFFERING_KEY)
     table.add_columns(OFFERINGS)
-    closes = returns.with_response_closes(responses.accepted(output.table("responses").read(), PRICES))
-    table.upsert(returns.changed_by_filling(returns.find_in_responses(populations.pending(table.read()), closes)))
-    table.compact()
+    steps.fill_from_responses(output, table, output.table("responses").read())
     return table.read()
 
 
-def _summarize(output: JobOutput, payloads: DataFrame) -> DataFrame:
+def _summarize(output: JobOutput, crawl: _Crawl) -> DataFrame:
     listed = populations.with_year(populations.listed(output.table("offerings").read()))
     figures = {**gains.gain_figures(), "median_total_subscription": median_of("total_subscription")}
-    return output.store("yearly_summary", summarize(listed, ["ipo_year"], figures))
+    needed = checkpoint(listed.select("ipo_year", "day_gain", "total_subscription"))
+    return output.store("yearly_summary", summarize(needed, ["ipo_year"], figures))
 
 
 STAGES = {"validate": _validate, "ingest": _ingest, "merge": _merge, "enrich": _enrich, "summarize": _summarize}
 
 
 def responses_to_yearly_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Take landed responses through validation, ingest, merge and enrichment to the yearly summary.
 
     Every stage reads the tables that earlier ones stored, and the finished stages are noted in the output folder,
-    so a stopped run goes on from there. Naming a ``stage`` runs only that one, even if it had finished, and
-    returns its table; the stages after it then count as not yet run.
+    so a stopped run goes on from there. The note holds only for the same files of responses and the same settings;
+    with others, the job starts again. Naming a ``stage`` runs only that one, even if it had finished, and returns its
+    table; the stages after it then count as not yet run.
     """
-    output, payloads, names = JobOutput(spark, output_dir), read_table(spark, data_dir, "payloads"), list(STAGES)
-    bookmark = output.folder / "finished_stages.txt"
-    finished = len(bookmark.read_text().split()) if bookmark.exists() else 0
+    output, names = JobOutput(spark, output_dir), list(STAGES)
+    crawl = _Crawl(read_table(spark, data_dir, "payloads"), first_year, max_attempts)
+    source = [fingerprint(spark, data_dir, "payloads"), first_year, max_attempts]
+    bookmark = Bookmark(output.folder / "finished_stages")
+    note = bookmark.read()
+    finished = len(note["stages"]) if note.get("source") == source else 0
 
     def run(name: str) -> DataFrame:
         log.info("running stage %s", name)
         earlier = names[: names.index(name)]
-        bookmark.write_text("\n".join(earlier))
-        table = STAGES[name](output, payloads)
-        bookmark.write_text("\n".join([*earlier, name]))
+        bookmark.write({"source": source, "stages": earlier})
+        table = STAGES[name](output, crawl)
+        bookmark.write({"source": source, "stages": [*earlier, name]})
         return table
 
     if stage is None:
@@ -99,3 +126,59 @@ def responses_to_yearly_summary(
     if stage not in names[: finished + 1]:
         raise ValueError(f"cannot run stage {stage!r} now; the choice is {', '.join(names[: finished + 1])}")
     return run(stage)
+
+
+def update_offerings_from_responses(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
+    """Bring the stored offerings up to date from landed responses: stage, merge, upsert and fill in returns.
+
+    Run it after every crawl, with the same output folder. Each run works from all the responses that have landed and
+    from the table as it then is, so a run that stopped is simply started again, and a repeated one changes nothing.
+    """
+    output = JobOutput(spark, output_dir)
+    crawl = _Crawl(read_table(spark, data_dir, "payloads"), first_year, max_attempts)
+    table, triaged = run_together(
+        spark, [lambda: standing_offerings(output, data_dir, ["ipo_year"]), lambda: _validate(output, crawl)]
+    )
+    paired = staging.pair_issues(triaged, first_year)
+    staged = run_together(
+        spark,
+        [
+            lambda: steps.stage_issues(output, crawl.payloads, triaged, paired),
+            lambda: steps.stage_bids(output, triaged, paired),
+        ],
+    )
+    steps.upsert_batch(output, table, merging.merge_offerings(*staged))
+    steps.fill_from_responses(output, table, triaged)
+    return table.read().select(*OFFERINGS.names)
+
+
+def refresh_and_republish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Publish the analysis, take in the staged batch and publish again, and return both reports' figures per period.
+
+    Run 1 starts from the data folder's offerings, and run 2 from the table that run 1 stored. Each fills the returns
+    of the rows that are then pending. The output folder is left with run 2's table and report.
+    """
+    output, prices = JobOutput(spark, output_dir), read_table(spark, data_dir, "prices")
+    table = output.table("offerings", OFFERING_KEY, ["ipo_year"])
+
+    def fill_and_publish(run_no: int) -> DataFrame:
+        steps.fill_from_history(output, table, prices, window_days)
+        analysis.analysis_report(spark, output.folder.path, output.folder.path)
+        published = spark.read.parquet(output.chart_folder(analysis.gain_by_period.__name__).path)
+        # Pinned, because the next run replaces the report.
+        return pin(published.select(F.lit(run_no).alias("run_no"), "*"))
+
+    table.replace(nans_to_nulls(read_table(spark, data_dir, "offerings")))
+    before = fill_and_publish(1)
+    staged = (read_table(spark, data_dir, name) for name in ("issues_raw", "bids_raw"))
+    steps.upsert_batch(output, table, merging.merge_offerings(*staged))
+    return before.unionByName(fill_and_publish(2))

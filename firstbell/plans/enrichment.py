@@ -1,9 +1,13 @@
-"""Jobs that give pending offerings their first-day and first-week returns."""
+"""Jobs that give pending offerings their first-day and first-week returns.
+
+``window_days`` is the number of calendar days after the listing date whose prices count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstbell.operators import populations, price_windows, returns
+from firstbell.operators.price_windows import WINDOW_DAYS
+from firstbell.plans import steps
 from firstbell.schemas import RETURN_COLUMNS
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table, standing_offerings
@@ -13,38 +17,38 @@ def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return populations.pending(read_table(spark, data_dir, "offerings"))
 
 
-def pending_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_price_requests(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
     """List the symbol, series and dates to fetch prices for, per offering that still lacks a first-day gain."""
-    return price_windows.price_requests(_pending(spark, data_dir))
+    return price_windows.price_requests(_pending(spark, data_dir), window_days)
 
 
-def listing_window_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the prices of each pending offering's listing day and the 15 days after it."""
-    return price_windows.window_prices(_pending(spark, data_dir), read_table(spark, data_dir, "prices"))
+def listing_window_prices(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """List the prices of each pending offering's listing day and, by default, the 15 days after it."""
+    return price_windows.window_prices(_pending(spark, data_dir), read_table(spark, data_dir, "prices"), window_days)
 
 
-def listing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_returns(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Work out the returns that the price history gives pending offerings, and show the records behind them."""
-    return returns.listing_returns(_pending(spark, data_dir), read_table(spark, data_dir, "prices"))
+    return returns.listing_returns(_pending(spark, data_dir), read_table(spark, data_dir, "prices"), window_days)
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Count per year the offerings that are finished, that can be filled, and that cannot, by reason."""
-    return returns.coverage(read_table(spark, data_dir, "offerings"), read_table(spark, data_dir, "prices"))
+    offerings = read_table(spark, data_dir, "offerings")
+    return returns.coverage(offerings, read_table(spark, data_dir, "prices"), window_days)
 
 
-def audit_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the finished offerings whose stored first-day close no longer agrees with the price history."""
+def audit_stored_returns(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Say for every finished offering whether the price history still confirms its stored first-day close."""
     finished = populations.labelled(read_table(spark, data_dir, "offerings"))
-    return returns.audit(finished, read_table(spark, data_dir, "prices"))
+    return returns.audit(finished, read_table(spark, data_dir, "prices"), window_days)
 
 
-def enrich_listing_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_listing_returns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Merge returns from the price history into the stored offerings. Only rows that change are written."""
     output = JobOutput(spark, output_dir)
     table = standing_offerings(output, data_dir)
-    searched = returns.find_in_history(populations.pending(table.read()), read_table(spark, data_dir, "prices"))
-    changed = table.upsert(returns.changed_by_filling(searched))
-    counts = changed.agg(F.count("*").alias("changed_rows"), F.count("day_gain").alias("filled_day_gains"))
-    output.report_figures("enrichment", counts.first().asDict())
+    steps.fill_from_history(output, table, read_table(spark, data_dir, "prices"), window_days)
     return table.read().select("issue_seq", "symbol", "listing_date", "issue_price", *RETURN_COLUMNS)

@@ -1,69 +1,80 @@
-"""Jobs that turn landed responses of the exchange feed into rows."""
+"""Jobs that turn landed responses of the exchange feed into rows.
 
-from collections.abc import Sequence
+``first_year`` is the earliest year of opening that is taken in, and ``max_attempts`` the last attempt of a request for
+the issue list or for details that counts. Price requests have one attempt.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstbell.concurrency import run_together
 from firstbell.operators import feed, responses, staging
-from firstbell.operators.responses import DETAIL, ISSUE_LIST, PRICES
+from firstbell.operators.responses import DETAIL, ISSUE_LIST, MAX_ATTEMPTS, PRICES
+from firstbell.operators.staging import FIRST_YEAR
+from firstbell.plans import steps
 from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
-def _triaged(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return responses.triage_kinds(read_table(spark, data_dir, "payloads"), [kind])
+def _triaged(spark: SparkSession, data_dir: str, kind: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    return responses.triage_kinds(read_table(spark, data_dir, "payloads"), [kind], max_attempts=max_attempts)
 
 
-def _lists_and_details(payloads: DataFrame, with_bodies: Sequence[str] | None = None) -> DataFrame:
+def _lists_and_details(payloads: DataFrame, max_attempts: int, *with_bodies: str) -> DataFrame:
     """Checkpointed, because several steps read them and validating bodies is the costly part."""
-    return checkpoint(responses.triage_kinds(payloads, [ISSUE_LIST, DETAIL], with_bodies))
+    return checkpoint(responses.triage_kinds(payloads, [ISSUE_LIST, DETAIL], with_bodies, max_attempts))
 
 
-def _paired(payloads: DataFrame) -> DataFrame:
-    return staging.pair_issues(_lists_and_details(payloads, with_bodies=[ISSUE_LIST]))
+def _paired(payloads: DataFrame, first_year: int, max_attempts: int) -> DataFrame:
+    return staging.pair_issues(_lists_and_details(payloads, max_attempts, ISSUE_LIST), first_year)
 
 
-def validate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Give each response a status, mark the one that counts for its request, and quarantine the failed ones."""
     classified = checkpoint(responses.classify(read_table(spark, data_dir, "payloads")))
     JobOutput(spark, output_dir).quarantine("responses").replace(responses.failures(classified))
-    verdicts = responses.with_acceptance(classified)
+    verdicts = responses.with_acceptance(classified, max_attempts)
     return verdicts.select("payload_id", "request_id", "kind", "attempt", "status", "accepted")
 
 
-def master_issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_issue_list(spark: SparkSession, data_dir: str, *, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """List every issue on the accepted pages of the issue list, as raw text."""
-    return feed.issue_list(_triaged(spark, data_dir, ISSUE_LIST))
+    return feed.issue_list(_triaged(spark, data_dir, ISSUE_LIST, max_attempts))
 
 
-def recent_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the issues that opened in 2016 or later, oldest first."""
-    issues = staging.recent_issues(_triaged(spark, data_dir, ISSUE_LIST))
+def recent_issues(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Number the issues that opened in the first year, by default 2016, or later, oldest first."""
+    issues = staging.recent_issues(_triaged(spark, data_dir, ISSUE_LIST, max_attempts), first_year)
     return issues.select("issue_seq", "payload_id", "list_pos", "symbol", "company_name", "security_type", "opened_on")
 
 
-def resolve_issue_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_issue_details(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Show which detail response serves each issue, and whether it came from the fallback series."""
-    paired = _paired(read_table(spark, data_dir, "payloads"))
+    paired = _paired(read_table(spark, data_dir, "payloads"), first_year, max_attempts)
     return staging.resolved(paired).select("issue_seq", "symbol", "series", "detail_payload_id", "used_fallback")
 
 
-def unresolved_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def unresolved_issues(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """List the issues that have no usable detail response, so that they can be fetched again."""
     payloads = read_table(spark, data_dir, "payloads")
-    return staging.unresolved(_paired(payloads), payloads)
+    return staging.unresolved(_paired(payloads, first_year, max_attempts), payloads)
 
 
-def issue_info_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_info_entries(spark: SparkSession, data_dir: str, *, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """List every title and value that the detail responses state, known or not."""
-    return feed.info_entries(_triaged(spark, data_dir, DETAIL))
+    return feed.info_entries(_triaged(spark, data_dir, DETAIL, max_attempts))
 
 
-def issue_info_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_info_fields(spark: SparkSession, data_dir: str, *, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Spread each detail response's known titles over 14 columns."""
-    return feed.info_fields(_triaged(spark, data_dir, DETAIL))
+    return feed.info_fields(_triaged(spark, data_dir, DETAIL, max_attempts))
 
 
 def price_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +82,29 @@ def price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.price_records(_triaged(spark, data_dir, PRICES))
 
 
-def ingest_issue_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_issue_details(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
     """Store the staged issues as ``issues_raw``, quarantine failed responses and report issues without details."""
-    output, payloads = JobOutput(spark, output_dir), read_table(spark, data_dir, "payloads")
-    triaged = _lists_and_details(payloads)
-    paired = staging.pair_issues(triaged)
-    stored, *_ = run_together(
-        spark,
-        [
-            lambda: output.store("issues_raw", staging.staged_issues(paired, triaged)),
-            lambda: output.quarantine("responses").replace(responses.failures(triaged)),
-            lambda: output.report("unresolved_issues", staging.unresolved(paired, payloads)),
-        ],
-    )
-    return stored
-
-
-def ingest_bid_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the demand that the detail responses report per issue and investor label, as ``issue_bids``."""
-    triaged = _lists_and_details(read_table(spark, data_dir, "payloads"))
-    return JobOutput(spark, output_dir).store("issue_bids", staging.staged_bids(staging.pair_issues(triaged), triaged))
+    payloads = read_table(spark, data_dir, "payloads")
+    triaged = _lists_and_details(payloads, max_attempts)
+    return steps.stage_issues(JobOutput(spark, output_dir), payloads, triaged, staging.pair_issues(triaged, first_year))
+
+
+def ingest_bid_details(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
+    """Store the demand that the detail responses report per issue and investor label, as ``bids_raw``."""
+    triaged = _lists_and_details(read_table(spark, data_dir, "payloads"), max_attempts)
+    bids = steps.stage_bids(JobOutput(spark, output_dir), triaged, staging.pair_issues(triaged, first_year))
+    return bids.select("issue_seq", "bid_pos", "symbol", "company_name", *feed.BID_KEYS)

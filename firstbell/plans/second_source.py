@@ -20,7 +20,7 @@ def ingest_performance_pages(spark: SparkSession, data_dir: str, output_dir: str
     """Store the rows of the pages' performance tables as ``performance``, and report the pages that have none."""
     output, tables = JobOutput(spark, output_dir), checkpoint(_page_tables(spark, data_dir))
     output.report("unusable_pages", performance_pages.unusable_pages(tables))
-    return output.store("performance", performance_pages.performance_rows(tables))
+    return output.stage("performance", performance_pages.performance_rows(tables))
 
 
 def performance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ restated AS (
 )
 SELECT 'kept' AS action, * FROM offerings_without_nan ANTI JOIN batch USING (symbol, start_date)
 UNION ALL BY NAME
-SELECT 'inserted' AS action, * FROM batch ANTI JOIN offerings USING (symbol, start_date)
+SELECT 'inserted' AS action, * REPLACE (
+    (SELECT coalesce(max(issue_seq), 0) FROM offerings) + row_number() OVER (ORDER BY issue_seq) AS issue_seq
+)
+FROM batch ANTI JOIN offerings USING (symbol, start_date)
 UNION ALL BY NAME
 SELECT 'updated' AS action, * EXCLUDE (still_valid) REPLACE (
     if(still_valid, day_close, NULL) AS day_close,

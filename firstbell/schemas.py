@@ -121,5 +121,6 @@ INPUT_TABLES = {
 # The columns of an offering that are known before it lists.
 MERGED_COLUMNS = tuple(name for name in OFFERINGS.names if name not in ("issue_seq", *RETURN_COLUMNS))
 
-# What identifies a stored offering. Every batch numbers its issues afresh, so the number alone is not enough.
+# What identifies a stored offering. Every batch numbers its issues afresh, so a table put together
+# from several may repeat a number.
 OFFERING_KEY = ("issue_seq", "symbol", "start_date")

@@ -26,6 +26,12 @@ def test_jobs_chain_through_their_output_folder(spark, small_dir, out, tmp_path)
     assert_same_rows(spark.read.parquet(str(tmp_path / "dates")), stated(small_dir, "parse_issue_dates"))
 
 
+def test_settings_are_options(spark, small_dir, tmp_path):
+    main(["pending_price_requests", small_dir, "--window-days", "3", "--save", str(tmp_path / "requests")])
+    lengths = spark.read.parquet(str(tmp_path / "requests")).selectExpr("datediff(to_date, from_date)")
+    assert_same_rows(lengths.distinct(), [(3,)])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="offerings.parquet"):
         main(["yearly_summary", str(tmp_path)])

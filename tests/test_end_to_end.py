@@ -1,11 +1,14 @@
-"""The staged run from landed responses to the yearly summary."""
+"""Jobs of several stages, against the statements of the single jobs run one after another."""
+
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from firstbell.plans import end_to_end
-from tests.support import assert_same_rows, load, records, report, stated, stored
+from firstbell.plans import analysis, cleaning, end_to_end, ingest, streams
+from firstbell.schemas import RETURN_COLUMNS
+from tests.support import assert_same_rows, load, records, report, stated, stored, write_tables
 
 
 @pytest.fixture
@@ -57,3 +60,65 @@ def test_a_stopped_run_goes_on_without_redoing_finished_stages(spark, data_dir,
     assert "day_gain" not in end_to_end.responses_to_yearly_summary(spark, data_dir, out, stage="merge").columns
     assert_same_rows(end_to_end.responses_to_yearly_summary(spark, data_dir, out), expected)
     assert folders("issues_raw") == staged
+
+
+def test_new_responses_or_settings_start_a_finished_run_again(spark, small_dir, tables, expected_summary, out):
+    data_dir = tables(payloads=[])
+    assert end_to_end.responses_to_yearly_summary(spark, data_dir, out).isEmpty()
+    write_tables(Path(data_dir), payloads=load(small_dir, "payloads"))
+    assert_same_rows(end_to_end.responses_to_yearly_summary(spark, data_dir, out), expected_summary(small_dir))
+    assert end_to_end.responses_to_yearly_summary(spark, data_dir, out, first_year=2100).isEmpty()
+
+
+def test_the_single_jobs_chain_from_responses_to_the_report(spark, small_dir, expected_summary, out):
+    ingest.ingest_issue_details(spark, small_dir, out)
+    ingest.ingest_bid_details(spark, small_dir, out)
+    cleaning.build_offerings(spark, out, out)
+    streams.enrich_resumable(spark, small_dir, out)
+    analysis.analysis_report(spark, out, out)
+    expected = expected_summary(small_dir).drop_columns("median_total_subscription")
+    assert expected.num_rows
+    assert_same_rows(spark.read.parquet(f"{out}/charts/yearly_summary"), expected)
+
+
+def with_returns(offerings: pa.Table, filled: pa.Table) -> pa.Table:
+    returns = list(RETURN_COLUMNS)
+    return offerings.drop_columns(returns).join(filled.select(["issue_seq", *returns]), "issue_seq")
+
+
+def test_offerings_follow_the_responses_run_after_run(spark, rough_dir, tables, out):
+    def updated(offerings: pa.Table) -> pa.Table:
+        bids = stated(data_dir, "ingest_bid_details").sort_by([("issue_seq", "ascending"), ("bid_pos", "ascending")])
+        issues = stated(data_dir, "ingest_issue_details")
+        staged = tables(issues_raw=records(issues), bids_raw=records(bids), offerings=records(offerings))
+        refreshed = stated(staged, "refresh_offerings").drop_columns("action")
+        answered = tables(offerings=records(refreshed), payloads=load(data_dir, "payloads"))
+        return with_returns(refreshed, stated(answered, "enrich_resumable"))
+
+    data_dir, payloads = tables(offerings=load(rough_dir, "offerings"), payloads=[]), load(rough_dir, "payloads")
+    expected = stated(data_dir, "offerings_without_nan")
+    assert_same_rows(end_to_end.update_offerings_from_responses(spark, data_dir, out), expected)
+    for landed in (payloads[::2], payloads):
+        write_tables(Path(data_dir), payloads=landed)
+        expected = updated(expected)
+        assert_same_rows(end_to_end.update_offerings_from_responses(spark, data_dir, out), expected)
+    assert_same_rows(end_to_end.update_offerings_from_responses(spark, data_dir, out), expected)
+    assert expected.num_rows == len(set(expected["issue_seq"])) > len(load(rough_dir, "offerings"))
+    assert report(out, "failed_responses") and report(out, "unresolved_issues")
+
+
+@pytest.mark.parametrize("data", ["rough_dir", "empty_dir"])
+def test_the_report_is_published_before_and_after_a_refresh(request, spark, tables, out, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    offerings = stated(data_dir, "offerings_without_nan")
+    batch = {name: load(data_dir, name) for name in ("issues_raw", "bids_raw")}
+    for run_no in (1, 2):
+        priced = tables(offerings=records(offerings), prices=load(data_dir, "prices"))
+        filled = with_returns(offerings, stated(priced, "enrich_listing_returns"))
+        current = tables(offerings=records(filled), **batch)
+        expected += [(run_no, *row.values()) for row in records(stated(current, "gain_by_period"))]
+        offerings = stated(current, "refresh_offerings")
+
+    assert_same_rows(end_to_end.refresh_and_republish(spark, data_dir, out), expected)
+    for chart in ("yearly_summary", "gain_overview"):
+        assert_same_rows(spark.read.parquet(f"{out}/charts/{chart}"), stated(current, chart))

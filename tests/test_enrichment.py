@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,13 +64,20 @@ def test_day_and_week_records_and_the_choice_of_series(spark, tables):
 
 
 @pytest.mark.parametrize("name", ["listing_window_prices", "listing_returns", "enrichment_coverage"])
-def test_results_are_the_same_without_any_broadcast(spark, rough_dir, many_partitions, monkeypatch, name):
-    monkeypatch.setattr(price_windows, "MAX_BROADCAST_OFFERINGS", 10)
+def test_results_are_the_same_with_a_saturated_key_filter(spark, rough_dir, many_partitions, monkeypatch, name):
+    monkeypatch.setattr(price_windows, "maybe_among", partial(price_windows.maybe_among, words=1))
     result = getattr(enrichment, name)(spark, rough_dir)
-    assert "Broadcast" not in final_plan(result)
+    assert all("LeftSemi" in line for line in final_plan(result).splitlines() if "BroadcastHashJoin" in line)
     assert_same_rows(result, stated(rough_dir, name))
 
 
+def test_the_window_length_is_a_setting(spark, tables):
+    data_dir = tables(offerings=[offering("A")], prices=[price("A", day, 10.0 + day) for day in (0, 3, 20, 70, 71)])
+    for days, expected in ((0, (1, 10.0)), (15, (2, 13.0)), (70, (4, 80.0))):
+        returns = enrichment.listing_returns(spark, data_dir, window_days=days)
+        assert_same_rows(returns.select("record_count", "week_close"), [expected])
+
+
 def enriched(spark, data_dir: str, output_dir: str | None = None):
     return enrichment.enrich_listing_returns(spark, data_dir, output_dir).select("issue_seq", *RETURN_COLUMNS)
 

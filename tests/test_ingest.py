@@ -1,10 +1,12 @@
 """Landed responses, from hand-written bodies. All of them are made up, and several are broken on purpose."""
 
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
 
-from firstbell.plans import ingest
+from firstbell.plans import cleaning, ingest, second_source
 from tests.support import NO_BREAK_SPACE, assert_same_rows, report, response, stored
 
 
@@ -137,4 +139,44 @@ def test_a_rerun_without_rows_replaces_the_bids_with_no_table(spark, landed, emp
     assert_same_rows(bids, [(2, 2, "BOTH", "BOTH", "QIB", None, None, "2")])
 
     assert ingest.ingest_bid_details(spark, empty_dir, out).isEmpty()
-    assert stored(spark, out, "issue_bids").data_folders() == []
+    assert not stored(spark, out, "bids_raw").is_written()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.ingest_issue_details, "issues_raw"),
+        (cleaning.stage_issue_text, "issues_raw"),
+        (second_source.ingest_performance_pages, "performance"),
+    ],
+)
+def test_no_rows_leave_no_table(spark, empty_dir, out, job, table):
+    assert job(spark, empty_dir, out).isEmpty()
+    assert not list(Path(out, table).glob("*"))
+
+
+def test_the_first_year_and_the_attempt_limit_are_settings(spark, tables):
+    payloads = [
+        response("master", [issue("OLD", "EQ", "1-Jan-2015"), issue("NEW", "EQ", "1-Jan-2020")], 1),
+        response("master", [issue("RETRIED", "EQ", "1-Jan-2021")], 2, attempt=4),
+    ]
+    symbols = partial(ingest.recent_issues, spark, tables(payloads=payloads))
+    assert_same_rows(symbols().select("symbol"), [("NEW",)])
+    assert_same_rows(symbols(first_year=2015).select("symbol"), [("OLD",), ("NEW",)])
+    assert_same_rows(symbols(max_attempts=4).select("symbol"), [("NEW",), ("RETRIED",)])
+
+
+def test_very_long_strings_and_numbers_and_deep_nesting_lose_no_rows(spark, tables):
+    long, digits, deep = "x" * 21_000_000, "1" * 1100, "[" * 1001 + "]" * 1001
+    payloads = [
+        response("master", [{"symbol": "LONG", "issuePrice": long}, 5, {"symbol": "NEXT"}], 1),
+        response("master", f'[{{"symbol": "DIGITS", "issuePrice": {digits}}}]', 2),
+        response("master", f'[{{"symbol": "DEEP", "other": {deep}}}]', 3),
+        response("master", '[{"symbol": "ZERO", "issuePrice": -0}]', 4),
+        detail(5, "A", "EQ", {"note": long, "issueInfo": {"dataList": info(("Discount", "5"))}}),
+    ]
+    data_dir = tables(payloads=payloads)
+    issues = ingest.master_issue_list(spark, data_dir).selectExpr("list_pos", "symbol", "length(issue_price)")
+    expected = [(0, "LONG", len(long)), (2, "NEXT", None), (0, "DIGITS", 1100), (0, "DEEP", None), (0, "ZERO", 2)]
+    assert_same_rows(issues, expected)
+    assert_same_rows(ingest.issue_info_entries(spark, data_dir).select("title", "entry_value"), [("Discount", "5")])
