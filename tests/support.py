@@ -2,6 +2,8 @@
 
 import json
 import math
+import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -87,6 +89,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plans_run_by(spark: SparkSession, job: Callable[[], DataFrame]) -> str:
+    """The outlines of every plan that making and evaluating a result runs, those of eager steps included."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    name = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(name)
+    try:
+        job().collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    bus.waitUntilEmpty()
+    latest = store.executionsList().takeRight(50)
+    runs = (latest.apply(index) for index in range(latest.size()))
+    plans = (run.physicalPlanDescription() for run in runs if run.description() == name)
+    return "\n".join(re.split("== Initial Plan ==|\n\n", plan)[0] for plan in plans)
+
+
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
     """Apply a column expression to each text."""
     frame = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firstbell.operators.joins import attach, lookup
+from firstbell.operators.joins import attach, lookup, maybe_among
 from firstbell.operators.rows import has_more_rows_than
 from tests.support import assert_same_rows, final_plan
 
@@ -56,3 +56,10 @@ def test_a_one_row_summary_is_attached_without_a_join(rows, table):
 def test_length_check_is_exact(spark):
     rows = spark.range(100, numPartitions=9)
     assert [has_more_rows_than(rows, limit) for limit in (0, 99, 100)] == [True, True, False]
+
+
+def test_a_key_filter_keeps_every_wanted_row_and_only_lets_more_pass_when_it_is_full(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
+    for words, most in ((1000, 2500), (1, 100_000)):
+        passed = maybe_among(rows, wanted, ["id"], words)
+        assert wanted.subtract(passed).isEmpty() and passed.count() <= most

@@ -5,27 +5,27 @@ import re
 import pytest
 
 from firstbell.plans.catalog import all_jobs
-from tests.support import final_plan
+from tests.support import final_plan, plans_run_by
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-# The most shuffles that each job's returned plan may take.
+# The most shuffles that each job may take in its returned plan, and together with its eager steps.
 SHUFFLES = {
-    "parse_issue_amounts": 0,
-    "parse_issue_dates": 0,
-    "clean_bids": 0,
-    "subscription_gain_points": 0,
-    "gain_outliers_by_year": 0,
-    "model_features": 0,
-    "chronological_split": 0,
-    "bids_by_symbol": 1,
-    "metric_correlations": 1,
-    "issue_info_fields": 1,
-    "price_records": 1,
-    "rolling_mean_gain": 1,
-    "population_sizes": 2,
-    "enrichment_coverage": 7,
-    "listing_window_prices": 8,
+    "parse_issue_amounts": (0, 0),
+    "parse_issue_dates": (0, 0),
+    "clean_bids": (0, 0),
+    "subscription_gain_points": (0, 0),
+    "gain_outliers_by_year": (0, 2),
+    "model_features": (0, 0),
+    "chronological_split": (0, 4),
+    "bids_by_symbol": (1, 1),
+    "metric_correlations": (1, 1),
+    "issue_info_fields": (1, 3),
+    "price_records": (1, 3),
+    "rolling_mean_gain": (1, 5),
+    "population_sizes": (2, 2),
+    "enrichment_coverage": (8, 9),
+    "listing_window_prices": (8, 10),
 }
 
 
@@ -34,11 +34,41 @@ def plan(spark, small_dir):
     return lambda name: final_plan(all_jobs()[name](spark, small_dir))
 
 
+@pytest.fixture
+def all_plans(spark, small_dir, settings):
+    settings({"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"})
+    return lambda name: plans_run_by(spark, lambda: all_jobs()[name](spark, small_dir))
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
-def test_few_shuffles_no_nested_loops_and_no_python(plan, name):
-    text = plan(name)
-    assert len(re.findall(r"- Exchange ", text)) <= SHUFFLES[name]
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", text)
+def test_few_shuffles_no_nested_loops_and_no_python(plan, all_plans, name):
+    for text, most in zip((plan(name), all_plans(name)), SHUFFLES[name], strict=True):
+        assert "Scan" in text and len(re.findall(r"- Exchange ", text)) <= most
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python", text)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "listing_returns",
+        "listing_window_prices",
+        "enrich_listing_returns",
+        "enrichment_coverage",
+        "audit_stored_returns",
+        "staged_to_yearly_summary",
+    ],
+)
+def test_prices_are_scanned_once_within_date_bounds_and_filtered_by_key(all_plans, name):
+    text = all_plans(name)
+    (scan,) = [line for line in text.splitlines() if "FileScan" in line and "prices.parquet" in line]
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_date,20.*LessThanOrEqual\(trade_date,20", scan)
+    assert re.search("BroadcastHashJoin.*xxhash64.*LeftSemi", text)
+
+
+def test_estimating_medians_shuffles_no_feature_rows(all_plans):
+    text = all_plans("approx_feature_medians")
+    (sketching,) = [plan for plan in text.split("== Physical Plan ==") if "qib_subscription" in plan]
+    assert re.findall(r"- Exchange (\w+)", sketching) in ([], ["SinglePartition"])
 
 
 def test_filters_and_columns_reach_the_scan(plan, settings):
