@@ -27,6 +27,9 @@ MIN_WORDS = 50
 # A false hit only costs an extension, so blocks are keyed by 48 bits, which compress better in the largest shuffle.
 _BLOCK_KEY_BITS = 0xFFFF_FFFF_FFFF_0000
 
+# Up to this many anchors per shuffle partition are held in a hash table, which spares the probes a sort.
+_MAX_HASHED_ANCHORS = 1_000_000
+
 _FINGERPRINT = ("high", "low")
 
 
@@ -56,11 +59,12 @@ def _block_words(min_words: int) -> int:
 
 
 def _anchor_hits(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Per document, where it ``hits`` an earlier document's block, and which of its ``anchors`` a later one hits."""
-    texts = texts.select("doc_id", "text")
-    schema = "doc_id long, block long, position int"
+    """Per document, the earlier documents' blocks that it ``hits``, and its ``anchors`` that a later one hits."""
+    texts, schema = texts.select("doc_id", "text"), "doc_id long, block long"
     anchors = store(map_texts(texts, partial(_fixed_blocks, min_words=min_words), f"{schema}, surroundings long"))
     index = anchors.groupBy("block").agg(F.min("doc_id").alias("first_id"))
+    if anchors.count() <= _MAX_HASHED_ANCHORS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        index = index.hint("shuffle_hash")
     probes = map_texts(texts, partial(_rolling_blocks, min_words=min_words), schema)
     hits = store(lookup(probes, index, ["block"], "inner").where(F.col("first_id") < F.col("doc_id")).drop("first_id"))
 
@@ -69,12 +73,11 @@ def _anchor_hits(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
         lookup(anchors, latest, ["block"], "inner")
         .where(F.col("doc_id") < F.col("last_id"))
         # Anchors with the same words around them extend alike, so the earliest stands for all.
-        .groupBy("block", "surroundings")
-        .agg(F.min(F.struct("doc_id", "position")).alias("earliest"))
-        .select("earliest.doc_id", F.col("earliest.position").alias("anchor"))
+        .groupBy(F.col("block").alias("anchor"), "surroundings")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     both = hits.unionByName(sources, allowMissingColumns=True)
-    return both.groupBy("doc_id").agg(F.collect_set("position").alias("hits"), F.collect_set("anchor").alias("anchors"))
+    return both.groupBy("doc_id").agg(F.collect_set("block").alias("hits"), F.collect_set("anchor").alias("anchors"))
 
 
 def _extended(texts: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
@@ -92,18 +95,20 @@ def _extended(texts: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
     return by_document.agg(F.collect_list(F.struct("position", "source_id")).alias("matches"))
 
 
-def _blocks(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray) -> dict:
-    return {
-        "doc_id": batch["doc_id"].take(words.rows[firsts]),
-        "block": (hashes & _BLOCK_KEY_BITS).view(np.int64),
-        "position": words.positions(firsts),
-    }
+def _block_keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & _BLOCK_KEY_BITS).view(np.int64)
+
+
+def _window_starts(words: Words, min_words: int) -> np.ndarray:
+    """Every place at which a block fits, in the texts that are long enough to hold a repeat."""
+    return np.flatnonzero((words.remaining >= _block_words(min_words)) & (words.counts >= min_words)[words.rows])
 
 
 def _rolling_blocks(batch: pa.RecordBatch, min_words: int) -> Columns:
-    words, length = Words(batch["text"]), _block_words(min_words)
-    firsts = np.flatnonzero((words.remaining >= length) & (words.counts >= min_words)[words.rows])
-    return _blocks(batch, words, RollingHash(words)(firsts, length), firsts)
+    words = Words(batch["text"])
+    firsts = _window_starts(words, min_words)
+    blocks = _block_keys(RollingHash(words)(firsts, _block_words(min_words)))
+    return {"doc_id": batch["doc_id"].take(words.rows[firsts]), "block": blocks}
 
 
 def _fixed_blocks(batch: pa.RecordBatch, min_words: int) -> Columns:
@@ -113,21 +118,29 @@ def _fixed_blocks(batch: pa.RecordBatch, min_words: int) -> Columns:
     rolling = RollingHash(words)
     left = np.minimum(words.positions(firsts), min_words - length)
     right = np.minimum(words.remaining[firsts], min_words)
-    surroundings = rolling(firsts - left, left) * MULTIPLIERS[0] + rolling(firsts, right)
-    return _blocks(batch, words, rolling(firsts, length), firsts) | {"surroundings": surroundings.view(np.int64)}
+    return {
+        "doc_id": batch["doc_id"].take(words.rows[firsts]),
+        "block": _block_keys(rolling(firsts, length)),
+        "surroundings": (rolling(firsts - left, left) * MULTIPLIERS[0] + rolling(firsts, right)).view(np.int64),
+    }
 
 
 def _widened(batch: pa.RecordBatch, min_words: int) -> Columns:
-    """Every run of ``min_words`` words that holds one of the row's ``blocks``, once."""
-    words = Words(batch["text"])
-    rows, positions = pc.list_parent_indices(batch["blocks"]).to_numpy(), batch["blocks"].flatten().to_numpy()
-    leftmost = np.maximum(positions - (min_words - _block_words(min_words)), 0)
-    rightmost = np.minimum(positions, words.counts[rows] - min_words)
-    origins, fits = words.bounds[rows], leftmost <= rightmost
-    firsts = np.flatnonzero(_covered((origins + leftmost)[fits], (origins + rightmost + 1)[fits], len(words)))
-    high, low = (RollingHash(words, base)(firsts, min_words).view(np.int64) for base in MULTIPLIERS[::2])
-    keys = {name: batch[name].take(words.rows[firsts]) for name in ROW_KEY}
-    return keys | {"high": high, "low": low, "position": words.positions(firsts)}
+    """Every run of ``min_words`` words that holds one of its row's ``blocks``, once."""
+    words, length = Words(batch["text"]), _block_words(min_words)
+    high, low = (RollingHash(words, base) for base in MULTIPLIERS[::2])
+    places = _window_starts(words, min_words)
+    wanted = batch["blocks"].flatten().to_numpy() + pc.list_parent_indices(batch["blocks"]).to_numpy()
+    places = places[np.isin(_block_keys(high(places, length)) + words.rows[places], wanted)]
+
+    leftmost = places - np.minimum(words.positions(places), min_words - length)
+    rightmost = places - np.maximum(min_words - words.remaining[places], 0)
+    firsts = np.flatnonzero(_covered(leftmost, rightmost + 1, len(words)))
+    return {name: batch[name].take(words.rows[firsts]) for name in ROW_KEY} | {
+        "high": high(firsts, min_words).view(np.int64),
+        "low": low(firsts, min_words).view(np.int64),
+        "position": words.positions(firsts),
+    }
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
