@@ -1,8 +1,10 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
+import struct
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import islice, pairwise
+from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,16 @@ from firstbell.llm.words import bounds_of, ranges
 
 SEQUENCE_TOKENS = 2048
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # Each Python worker remembers the ids of this many words, at about 150 bytes apiece.
 CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_CHARS = 32
 
+# A plain word is a run of Latin-1 letters, perhaps with punctuation after it.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(rf"(?P<letters>[{_PLAIN_LETTERS}]+)(?P<marks>[!-/:-@]*)")
+
 _SLICE_BYTES = 2 << 20
 
 
@@ -34,20 +40,20 @@ def cut_pieces(
     ``ids`` as little-endian unsigned 32-bit integers. Other columns are dropped. A null or empty text gives one piece
     that holds ``end_id``. Every row is tokenised, whether its id is null or repeated.
 
-    Set ``by_word`` for a tokenizer that drops white space and lets no token span it. Frequent words are then
-    tokenised once per worker, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that splits its input into words and punctuation and drops the white space, such
+    as BPE with word ends. Frequent words are then tokenised once per worker, which gives the same ids much faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    ending = np.array(end_id, ID_TYPE).tobytes()
+    ending = _packed([end_id])
 
     def cut(batch: pa.RecordBatch) -> Columns:
         encoder, texts = _encoder(definition.value), batch["text"].fill_null("")
         encoded = pc.binary_join_element_wise(encoder.by_word(texts) if by_word else encoder.whole(texts), ending, b"")
-        sizes = pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize
+        sizes = pc.binary_length(encoded).to_numpy() // ID_BYTES
         counts = -(-sizes // max_tokens)
         rows, pieces = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(sizes[rows] - pieces * max_tokens, max_tokens)
-        offsets = pa.py_buffer((bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32))
+        offsets = pa.py_buffer((bounds_of(lengths) * ID_BYTES).astype(np.int32))
         return {
             "doc_id": batch["doc_id"].take(rows),
             "piece": pieces.astype(np.int32),
@@ -60,45 +66,55 @@ def cut_pieces(
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema, _SLICE_BYTES)
 
 
-class _Encoder:
-    """Gives each text's ids as bytes."""
+class _Encoder(dict):
+    """Gives each text's ids as bytes, and maps a word to its ids, remembering those it has met."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+        return pa.array(list(map(self._encode, texts.to_pylist())), pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
+        if len(self) > CACHED_WORDS:
+            # The words that were met first are likely to be the frequent ones.
+            for word in list(islice(reversed(self), len(self) - CACHED_WORDS * 3 // 4)):
+                del self[word]
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for index, new in zip(unknown, self._learn(words[unknown].tolist()), strict=True):
-            ids[index] = new
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
-
-    def _learn(self, words: Sequence[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            # The words that were met first are likely to be the frequent ones.
-            for word in list(islice(reversed(self._known), len(self._known) - CACHED_WORDS * 3 // 4)):
-                del self._known[word]
-        ids = []
-        for first in range(0, len(words), 1000):
-            some = words[first : first + 1000]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            ids += [packed[start:end] for start, end in pairwise(bounds.tolist())]
-        self._known.update(entry for entry in zip(words, ids) if len(entry[0]) <= _MAX_CACHED_WORD_CHARS)
+        ids = pa.array(list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+
+    def __missing__(self, word: str) -> bytes:
+        """Normalising and splitting cost more than the model does, and a plain word needs neither."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._encode(word)
+        elif plain["marks"]:
+            return self[plain["letters"]] + self[plain["marks"]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        if len(word) <= _MAX_CACHED_WORD_CHARS:
+            self[word] = ids
         return ids
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's own first steps hand each plain letter to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = map(normalizer.normalize_str, _PLAIN_LETTERS) if normalizer else _PLAIN_LETTERS
+        return {ord(letter): splitter.pre_tokenize_str(form)[0][0] for letter, form in zip(_PLAIN_LETTERS, normal)}
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
