@@ -1,11 +1,17 @@
 """Building blocks for expressions over array columns."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, schema: str) -> Column:
+    """A large nested value as one literal, instead of an expression with a node per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,12 +1,11 @@
 """Recognise licence statements by the Dice coefficient of their word bigrams, in built-in expressions alone."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstbell.llm.arrays import let
+from firstbell.llm.arrays import constant, let
 from firstbell.llm.license_templates import TEMPLATES, Template
 from firstbell.llm.steps import unused_name
 
@@ -38,7 +37,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARS} characters; scan for them in several calls")
     prepared = _prepared(docs.sparkSession, templates)
-    catalogue = _constant(prepared, "array<struct<license: string, terms: string, bigrams: array<string>>>")
+    catalogue = constant(prepared, "array<struct<license: string, terms: string, bigrams: array<string>>>")
     # Dice >= t needs an overlap of at least t / (2 - t) times the size of either set.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
 
@@ -54,14 +53,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     return scanned.withColumns({name: F.get("matches", 0)[name] for name in ("license", "terms", "dice")})
 
 
-def _constant(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates with their bigrams, made by the same expression as those of the documents."""
     schema = "array<struct<license: string, terms: string, text: string>>"
-    rows = spark.sql("SELECT 1").select(F.inline(_constant([template._asdict() for template in templates], schema)))
+    rows = spark.sql("SELECT 1").select(F.inline(constant([template._asdict() for template in templates], schema)))
     return [row.asDict() for row in rows.select("license", "terms", _bigrams(F.col("text")).alias("bigrams")).collect()]
 
 

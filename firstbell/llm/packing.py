@@ -1,19 +1,21 @@
 """Pack pieces of documents into as few training sequences as possible, without cutting any piece."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firstbell.llm.arrays import constant
 from firstbell.llm.packing_plan import Layout, plan_layouts
 from firstbell.llm.steps import write_and_read
 from firstbell.llm.tokens import SEQUENCE_TOKENS
 from firstbell.scratch import shared_folder
 
-# The pieces of one length are numbered in this many separate groups, so that a common length is no hot key.
-SALTS = 4096
+# The pieces of one length are numbered in up to this many separate groups, so that a common length is no hot key.
+MAX_SALTS = 16_384
+_MIN_PIECES_PER_SALT = 64
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -38,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     counts = dict(boxed.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
     slots = F.broadcast(_slots(spark, plan_layouts(counts, capacity)))
     in_slot = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    placed = _ranked(boxed).join(slots, (F.col("length") == F.col("slot_length")) & in_slot, "left")
+    placed = _ranked(boxed, counts).join(slots, (F.col("length") == F.col("slot_length")) & in_slot, "left")
     return placed.selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
@@ -59,9 +61,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(boxed: DataFrame) -> DataFrame:
+def _ranked(boxed: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0: within their salted group, after the sizes of the groups before it."""
-    salted = boxed.withColumns({"group": F.coalesce("length", F.lit(0)), "salt": F.pmod("draw", F.lit(SALTS))})
+    by_length = [counts.get(length, 0) // _MIN_PIECES_PER_SALT + 1 for length in range(max(counts, default=0) + 1)]
+    salts = F.least(F.get(constant(by_length, "array<long>"), F.col("length").try_cast("int")), F.lit(MAX_SALTS))
+    salted = boxed.withColumns({"group": F.coalesce("length", F.lit(0)), "salt": F.pmod("draw", salts)})
     up_to_group = F.sum("count").over(Window.partitionBy("group").orderBy("salt"))
     sizes = salted.groupBy("group", "salt").count()
     starts = sizes.select("group", "salt", (up_to_group - F.col("count")).alias("before"))
