@@ -32,6 +32,10 @@ from firstbell.scratch import checkpoint
 PART_TEXTS = 500
 _TEXT_SHINGLES = 500
 
+# A neighbourhood that would fill few blocks is cut into up to this many smaller ones, to spread it over more tasks.
+_SPREAD_BLOCKS = 32
+_MIN_BLOCK_TEXTS = 64
+
 _MAX_PAIRS = 250_000
 
 
@@ -107,8 +111,9 @@ def _with_blocks(distinct: DataFrame, members: DataFrame, part_texts: int) -> Da
     Any dealing gives the same links. This one only makes most of them fall inside a block.
     """
     led = distinct.join(members.groupBy("doc_id").agg(F.min("leader").alias("leader")), "doc_id")
-    weight = F.sum(F.greatest("size", F.lit(_TEXT_SHINGLES)))
-    parts = led.groupBy("leader").agg(F.ceil(weight / (part_texts * _TEXT_SHINGLES)).alias("parts"))
+    full_blocks = F.sum(F.greatest("size", F.lit(_TEXT_SHINGLES))) / (part_texts * _TEXT_SHINGLES)
+    small_blocks = F.least(F.count("*") / _MIN_BLOCK_TEXTS, F.lit(_SPREAD_BLOCKS))
+    parts = led.groupBy("leader").agg(F.ceil(F.greatest(full_blocks, small_blocks)).alias("parts"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")
     return lookup(led, parts, ["leader"], "inner").select(*ROW_KEY, "signature", "copies", block)
 
