@@ -11,6 +11,7 @@ split into parts of bounded size, and each pair of parts, a *tile*, is a unit of
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -94,6 +95,11 @@ def _visits(distinct: DataFrame, similarity: Similarity, part_texts: int, store:
     buckets = entries.groupBy("band", "key").agg(F.count("*").alias("texts"), F.min("doc_id").alias("leader"))
     shared = store(buckets.where(F.col("texts") > 1))
     members = store(maybe_among(entries, shared, ["band", "key"]).join(shared, ["band", "key"]))
+    is_large = F.col("texts") > part_texts
+    if not shared.where(is_large).isEmpty():
+        left = store(_without_loners(members.where(is_large), distinct, similarity).drop("texts"))
+        sizes = left.groupBy("band", "key").agg(F.count("*").alias("texts"))
+        members = members.where(~is_large).unionByName(store(lookup(left, sizes, ["band", "key"], "inner")))
     blocked = store(_with_blocks(distinct, members, part_texts))
 
     parts = F.ceil(F.col("texts") / part_texts)
@@ -105,6 +111,21 @@ def _visits(distinct: DataFrame, similarity: Similarity, part_texts: int, store:
     return blocked.join(wanted, "doc_id")
 
 
+def _without_loners(members: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """Prune all the pairs of a text at once if too few of its values match those of *any* other member.
+
+    A passage that many texts share fills large buckets with texts that have nothing else in common, and this empties
+    them in linear time. Values are compared two at a time, since single ones match by chance among so many.
+    """
+    halves = F.transform("signature", lambda key: F.array(F.shiftright(key, 32), key.bitwiseAND(0xFFFFFFFF)))
+    values = distinct.join(members, "doc_id", "left_semi").select("doc_id", F.posexplode(F.flatten(halves)))
+    holders = values.groupBy("pos", "col").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    unmatched = holders.where(F.col("holders") == 1).groupBy("doc_id").count()
+    compared = 2 * similarity.bands
+    allowed = compared - replace(similarity, threshold=similarity.threshold**2).matches_needed(compared)
+    return members.join(unmatched.where(F.col("count") > allowed), "doc_id", "left_anti")
+
+
 def _with_blocks(distinct: DataFrame, members: DataFrame, part_texts: int) -> DataFrame:
     """Put texts with the same smallest candidate into one ``block``, or as many as their length needs.
 

@@ -75,11 +75,15 @@ class Similarity:
         terms = (math.log(math.comb(trials, k)) + k * hit + (trials - k) * miss for k in range(trials))
         return list(accumulate(map(math.exp, terms)))
 
+    def matches_needed(self, compared: int) -> int:
+        """The fewest matches among ``compared`` values with which a pair is not pruned."""
+        return bisect_left(self.posterior(compared)[:-1], self.tolerance)
+
     @cached_property
     def _looks(self) -> list[tuple[slice, int]]:
         """The bands that each look adds to a comparison, and the matches that a pair needs by then to go on."""
         bands = [slice(at, min(at + _BANDS_PER_LOOK, self.bands)) for at in range(0, self.bands, _BANDS_PER_LOOK)]
-        return [(new, bisect_left(self.posterior(new.stop * BAND_VALUES)[:-1], self.tolerance)) for new in bands]
+        return [(new, self.matches_needed(new.stop * BAND_VALUES)) for new in bands]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row of band keys per set."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firstbell.llm import jobs
+from firstbell.llm import jaccard_join, jobs
 from firstbell.llm.components import smallest_connected
 from firstbell.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from firstbell.llm.minhash import Similarity, shingle_sets
@@ -72,6 +72,22 @@ def test_a_tie_with_the_threshold_links_and_a_chain_is_one_class(spark):
     assert_same_rows(near_duplicate_classes(documents(spark, rows), part_texts=2), expected)
 
 
+def test_texts_that_only_share_a_passage_are_dropped_before_pairs_are_formed(spark, monkeypatch):
+    sizes, thin = [], jaccard_join._without_loners
+
+    def counted(members, *arguments):
+        left = thin(members, *arguments)
+        sizes.extend([members.count(), left.count()])
+        return left
+
+    monkeypatch.setattr(jaccard_join, "_without_loners", counted)
+    texts = [text_of(prose("common", 60), prose(number, 90)) for number in range(2000)]
+    texts += [f"{text} again" for text in texts[:50]]
+    expected = [(number, number % 2000, int(number % 2000 < 50)) for number in range(len(texts))]
+    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), part_texts=20), expected)
+    assert sizes[1] < sizes[0] / 5
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     for matches, chance in enumerate(Similarity().posterior(16)):
