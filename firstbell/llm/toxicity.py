@@ -31,7 +31,7 @@ TOKEN_BUCKETS = 1 << 22
 STEM_CHARS = 5
 
 # A token is a sign of toxicity if its odds ratio exceeds MIN_ODDS_RATIO by this many standard errors.
-MIN_ODDS_RATIO = 3.0
+MIN_ODDS_RATIO = 2.0
 STANDARD_ERRORS = 2.0
 
 _COUNTING_SLICE_BYTES = 2 << 20
@@ -64,12 +64,16 @@ class ChanceLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``slope`` and ``intercept`` turn the evidence of a text's passages into the log-odds that it is toxic."""
+    """``slope`` and ``intercept`` turn the evidence of a text's passages into the log-odds that they are toxic.
+
+    ``base_rate`` is the chance that a text is toxic in a way that no passage shows.
+    """
 
     lexicon: Lexicon
     law: ChanceLaw
     slope: float
     intercept: float
+    base_rate: float
 
 
 def fit_toxicity(
@@ -77,7 +81,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    prior_strength: float = 10.0,
+    prior_strength: float = 5.0,
     max_expected: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0.
@@ -109,7 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     scanned = _with_segments(docs, model.lexicon)
     found = scanned.withColumn("passages", model.law.significant(F.col("passages"), F.col("n_words")))
-    return found.withColumn("score", 1 / (1 + F.exp(-model.slope * _evidence(F.col("passages")) - model.intercept)))
+    shown = 1 / (1 + F.exp(-model.slope * _evidence(F.col("passages")) - model.intercept))
+    return found.withColumn("score", 1 - (1 - model.base_rate) * (1 - shown))
 
 
 class Segment(NamedTuple):
@@ -247,13 +252,18 @@ def _evidence(passages: Column) -> Column:
     return F.log1p(_total(passages, "surprise"))
 
 
-def _link(scanned: DataFrame, law: ChanceLaw) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit of the labels, from a histogram of the examples' evidence."""
-    evidence = F.round(_evidence(law.significant(F.col("passages"), F.col("n_words"))), 2)
-    cells = sorted(scanned.groupBy(evidence).agg(F.count("*"), F.count_if("toxic")).collect())
-    # An imagined example without evidence, all but certainly clean, decides the score where real ones are lacking.
-    slope, intercept = minimise(partial(_logistic_loss, *np.array([(0, 1, 1e-3), *cells], float).T), np.zeros(2))
-    return float(slope), float(intercept)
+def _link(scanned: DataFrame, law: ChanceLaw) -> tuple[float, float, float]:
+    """The slope and intercept of a logistic fit, and the base rate, from a histogram of the examples' evidence.
+
+    Toxic examples without evidence make up the base rate. In the fit, they would only flatten the slope.
+    """
+    level = F.round(_evidence(law.significant(F.col("passages"), F.col("n_words"))), 2)
+    cells = sorted(scanned.groupBy(level).agg(F.count("*"), F.count_if("toxic")).collect())
+    # An imagined clean example without evidence decides the score where real ones are lacking.
+    evidence, examples, toxic = np.array([(0, 1, 0), *cells], float).T
+    blank = evidence == 0
+    slope, intercept = minimise(partial(_logistic_loss, evidence, examples, np.where(blank, 1e-3, toxic)), np.zeros(2))
+    return float(slope), float(intercept), float(toxic[blank].sum() / examples[blank].sum())
 
 
 def _logistic_loss(

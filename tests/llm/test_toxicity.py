@@ -62,9 +62,11 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
 
     cases = [truth[row["doc_id"]] | row for row in rows if row["held_out"] and row["doc_id"] in truth]
-    assert sum(case["toxic"] == case["predicted"] for case in cases) > 0.99 * len(cases)
-    # Some junk is labelled toxic although no insult is left in it, so the ranking is measured on sound prose.
-    assert roc_area(*zip(*((case["toxic"], case["score"]) for case in cases if case["quality"]))) > 0.99
+    # Some junk is labelled toxic although no insult is left in it, so more is asked on sound prose.
+    sound = [case for case in cases if case["quality"]]
+    for some, least in ((cases, 0.98), (sound, 0.99)):
+        assert sum(case["toxic"] == case["predicted"] for case in some) > least * len(some)
+    assert roc_area(*zip(*((case["toxic"], case["score"]) for case in sound))) > 0.99
 
 
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
