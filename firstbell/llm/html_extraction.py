@@ -21,7 +21,7 @@ _BLOCK_DISPLAYS = frozenset({"block", "flex", "flow-root", "grid", "list-item",
 _TRANSPARENT = frozenset({"0", "0.0", ".0"})
 
 # No character has so high a number, and Python refuses to read very long ones.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _render_pages(pages: pa.Array) -> Columns:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    tree, flow = Tree(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)), Flow()
+    tree, flow = Tree(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html)), Flow()
     styles = Styles(tree.style_sheets)
     # An explicit stack, since pages nest deeper than Python recurses.
     stack = [_lay_out(tree.root, {}, _Context(flow))]
