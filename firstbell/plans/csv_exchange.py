@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.files import Location
+from firstbell.scratch import scratch_folder
 from firstbell.sources import csv_records, offerings_csv
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
 
 
-def _unpacked_lines(data_dir: str, output: JobOutput) -> DataFrame:
-    archive = read_table(output.spark, data_dir, "offering_files")
-    return csv_records.land_and_read(archive, output.folder / "unpacked_csv")
+def _archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    with scratch_folder(spark) as folder:
+        lines = csv_records.land_and_read(read_table(spark, data_dir, "offering_files"), folder)
+        return offerings_csv.file_records(lines)
 
 
-def _screened_records(lines: DataFrame, output: JobOutput) -> DataFrame:
-    records = offerings_csv.file_records(lines)
+def _screened(records: DataFrame, output: JobOutput) -> DataFrame:
     output.quarantine("csv_records").replace(offerings_csv.over_long_records(records))
     return records
 
@@ -24,8 +25,7 @@ def read_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Records with more fields than their header go to quarantine.
     """
-    output = JobOutput(spark, output_dir)
-    return offerings_csv.typed_offerings(_screened_records(_unpacked_lines(data_dir, output), output))
+    return offerings_csv.typed_offerings(_screened(_archived_records(spark, data_dir), JobOutput(spark, output_dir)))
 
 
 def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,8 +34,11 @@ def import_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     The files are the data folder's own ``*.csv`` or, if it has none, those archived in ``offering_files``.
     """
     output, folder = JobOutput(spark, output_dir), Location(spark, data_dir)
-    lines = csv_records.read_lines(folder / "*.csv") if folder.holds("*.csv") else _unpacked_lines(data_dir, output)
-    return output.store("offerings", offerings_csv.numbered_offerings(_screened_records(lines, output)))
+    if folder.holds("*.csv"):
+        records = offerings_csv.file_records(csv_records.read_lines(folder / "*.csv"))
+    else:
+        records = _archived_records(spark, data_dir)
+    return output.store("offerings", offerings_csv.numbered_offerings(_screened(records, output)))
 
 
 def export_offerings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

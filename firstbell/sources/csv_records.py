@@ -18,7 +18,7 @@ _STARTS = {"outside": False, "inside": True}
 
 
 def land_and_read(files: DataFrame, folder: Location) -> DataFrame:
-    """Write each ``csv_text`` as a file of its own into one folder, and return the lines of those files.
+    """Write each ``csv_text`` as a file of its own into a new folder, and return the lines of those files.
 
     Spark names a file after its task and its place in that task, which is also what numbers the rows here.
     """
@@ -27,7 +27,7 @@ def land_and_read(files: DataFrame, folder: Location) -> DataFrame:
     if texts.rdd.getNumPartitions() < cores:
         texts = texts.repartition(cores, "file_id")
     numbered = checkpoint(texts.withColumn("file_no", F.monotonically_increasing_id()))
-    numbered.select("csv_text").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder.path)
+    numbered.select("csv_text").write.option("maxRecordsPerFile", 1).text(folder.path)
 
     task, place = (F.regexp_extract("file_id", r"/part-(\d+)-[^/]*-c(\d+)\.txt$", n).cast("bigint") for n in (1, 2))
     lines = read_lines(folder).withColumn("file_no", F.shiftleft(task, 33) + place).drop("file_id")
