@@ -11,7 +11,6 @@ split into parts of bounded size, and each pair of parts, a *tile*, is a unit of
 """
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firstbell.llm.batches import Columns, map_batches, map_texts
 from firstbell.llm.components import smallest_connected
+from firstbell.llm.large_buckets import BUCKET, find_cliques, with_parts, without_loners
 from firstbell.llm.minhash import Similarity, overlaps, shingle_sets
 from firstbell.llm.steps import ROW_KEY, Store, keyed_texts, scratch_tables, text_hash
 from firstbell.llm.words import lists_by_row, ranges, slices
@@ -33,6 +33,9 @@ from firstbell.scratch import checkpoint
 PART_TEXTS = 500
 _TEXT_SHINGLES = 500
 
+# Up to this many parts, comparing a bucket's signatures costs less than the passes that would thin it out.
+_MAX_PLAIN_PARTS = 8
+
 # A neighbourhood that would fill few blocks is cut into up to this many smaller ones, to spread it over more tasks.
 _SPREAD_BLOCKS = 32
 _MIN_BLOCK_TEXTS = 64
@@ -47,7 +50,7 @@ def near_duplicate_classes(
 
     A class holds the documents that links connect, and is named by its smallest id. Words are separated by ASCII
     white space and lower-cased. Every link is verified; see ``Similarity`` for the chance that one is missed. Exact
-    copies cost nothing, while n different texts that are all alike take n * n comparisons, spread over many tasks.
+    and very close copies take linear time. Looser copies of one text are compared pair by pair, over many tasks.
 
     A text shorter than a shingle is linked only to texts of the same words; null and empty texts are copies of each
     other. Rows without an id are left out. Rows that share an id are one document, whose text is the one of least
@@ -62,9 +65,12 @@ def near_duplicate_classes(
         distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
         distinct = store(distinct.select("digest", "first.*", "copies"))
 
-        visits = store(_visits(distinct, similarity, part_texts, store))
-        links = store(_links(maybe_among(texts, visits, ["doc_id"]).join(visits, list(ROW_KEY)), similarity))
-        classes = _classes(distinct, links, store)
+        members = _bucket_members(distinct, store)
+        parts, cliques = _parts_and_cliques(members, distinct, texts, similarity, part_texts, store)
+        blocked = store(_with_blocks(distinct, members, part_texts).join(cliques, "doc_id", "left"))
+        visits = store(_visits(parts, blocked, similarity))
+        verified = _links(maybe_among(texts, visits, ["doc_id"]).join(visits, list(ROW_KEY)), similarity)
+        classes = _classes(distinct, store(verified.unionByName(_clique_links(blocked))), store)
         return checkpoint(sketches.join(classes, "digest").select("doc_id", "class_id", "n_links"))
 
 
@@ -89,43 +95,39 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     }
 
 
-def _visits(distinct: DataFrame, similarity: Similarity, part_texts: int, store: Store) -> DataFrame:
-    """The texts that have promising partners, each with its own ``block`` and the ``blocks`` of those partners."""
-    entries = distinct.select("doc_id", F.posexplode("signature").alias("band", "key"))
-    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("texts"), F.min("doc_id").alias("leader"))
+def _bucket_members(distinct: DataFrame, store: Store) -> DataFrame:
+    """A row per text and bucket that it shares, with the bucket's number of ``texts`` and smallest id as ``leader``."""
+    entries = distinct.select("doc_id", F.posexplode("signature").alias(*BUCKET))
+    buckets = entries.groupBy(*BUCKET).agg(F.count("*").alias("texts"), F.min("doc_id").alias("leader"))
     shared = store(buckets.where(F.col("texts") > 1))
-    members = store(maybe_among(entries, shared, ["band", "key"]).join(shared, ["band", "key"]))
-    is_large = F.col("texts") > part_texts
-    if not shared.where(is_large).isEmpty():
-        left = store(_without_loners(members.where(is_large), distinct, similarity).drop("texts"))
-        sizes = left.groupBy("band", "key").agg(F.count("*").alias("texts"))
-        members = members.where(~is_large).unionByName(store(lookup(left, sizes, ["band", "key"], "inner")))
-    blocked = store(_with_blocks(distinct, members, part_texts))
+    return store(maybe_among(entries, shared, BUCKET).join(shared, BUCKET))
+
 
+def _parts_and_cliques(
+    members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity, part_texts: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``side`` and the parts they must ``meet``, and the cliques of the large buckets."""
     parts = F.ceil(F.col("texts") / part_texts)
-    dealt = members.join(blocked, "doc_id").withColumn("side", F.pmod(F.xxhash64("doc_id"), parts))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tiles = _tiles(dealt, ["band", "key"], F.struct("side", "doc_id", "signature", "block"))
+    is_large, side = parts > _MAX_PLAIN_PARTS, F.pmod(F.xxhash64("doc_id"), parts)
+    small = members.where(~is_large).select(*BUCKET, "doc_id", side.alias("side"), parts.alias("meet"))
+    large = members.where(is_large).select(*BUCKET, "doc_id")
+    if not large.count():
+        return small, members.selectExpr("doc_id", "doc_id AS clique").limit(0)
+    left = store(without_loners(large, distinct, similarity))
+    cliques = store(find_cliques(left, texts, similarity, store))
+    return small.unionByName(with_parts(store(left.join(cliques, "doc_id", "left")), part_texts)), cliques
+
+
+def _visits(parts: DataFrame, blocked: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that have promising partners, each with its own ``block`` and the ``blocks`` of those partners."""
+    dealt = parts.where(F.col("meet") > 0).join(blocked, "doc_id")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meet") - 1)))
+    tiles = _tiles(dealt, BUCKET, F.struct("side", "doc_id", "clique", "signature", "block"))
     found = map_batches(tiles, partial(_prune, similarity=similarity), "doc_id long, blocks array<long>")
     wanted = found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     return blocked.join(wanted, "doc_id")
 
 
-def _without_loners(members: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Prune all the pairs of a text at once if too few of its values match those of *any* other member.
-
-    A passage that many texts share fills large buckets with texts that have nothing else in common, and this empties
-    them in linear time. Values are compared two at a time, since single ones match by chance among so many.
-    """
-    halves = F.transform("signature", lambda key: F.array(F.shiftright(key, 32), key.bitwiseAND(0xFFFFFFFF)))
-    values = distinct.join(members, "doc_id", "left_semi").select("doc_id", F.posexplode(F.flatten(halves)))
-    holders = values.groupBy("pos", "col").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    unmatched = holders.where(F.col("holders") == 1).groupBy("doc_id").count()
-    compared = 2 * similarity.bands
-    allowed = compared - replace(similarity, threshold=similarity.threshold**2).matches_needed(compared)
-    return members.join(unmatched.where(F.col("count") > allowed), "doc_id", "left_anti")
-
-
 def _with_blocks(distinct: DataFrame, members: DataFrame, part_texts: int) -> DataFrame:
     """Put texts with the same smallest candidate into one ``block``, or as many as their length needs.
 
@@ -142,10 +144,17 @@ def _with_blocks(distinct: DataFrame, members: DataFrame, part_texts: int) -> Da
 def _links(visitors: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked text (``node``): its ``links`` there, and as ``parent`` the least id they lead to."""
     dealt = visitors.select("*", F.col("block").alias("side"), F.explode("blocks").alias("other"))
-    tiles = _tiles(dealt, [], F.struct("side", "doc_id", "signature", "copies", "text"))
+    tiles = _tiles(dealt, [], F.struct("side", "doc_id", "clique", "signature", "copies", "text"))
     return map_batches(tiles, partial(_verify, similarity=similarity), "node long, parent long, links long")
 
 
+def _clique_links(blocked: DataFrame) -> DataFrame:
+    """The same for the pairs inside cliques, which no tile examines."""
+    inside = blocked.where(F.col("clique").isNotNull())
+    totals = inside.groupBy("clique").agg(F.min("doc_id").alias("parent"), F.sum("copies").alias("total"))
+    return lookup(inside, totals, ["clique"], "inner").selectExpr("doc_id AS node", "parent", "total - copies AS links")
+
+
 def _classes(distinct: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """The ``class_id`` and ``n_links`` that all copies of a text share, by its ``digest``."""
     roots = smallest_connected(links.where(F.col("parent") < F.col("node")), store)
@@ -166,15 +175,18 @@ def _tiles(dealt: DataFrame, group: list[str], member: Column) -> DataFrame:
 
 
 def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each pair of members that a tile stands for, in portions: across its two parts, or inside its only one."""
-    sizes = tiles["members"].value_lengths().to_numpy()
+    """In portions, the pairs across each tile's two parts, or inside its only one, that are not in one clique."""
+    members, sizes = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
     tile_of, ends = np.repeat(np.arange(len(sizes)), sizes), np.repeat(np.cumsum(sizes), sizes)
-    sides, places = tiles["members"].flatten().field("side").to_numpy(), np.arange(len(tile_of))
+    sides, places = members.field("side").to_numpy(), np.arange(len(members))
+    cliques = members.field("clique").dictionary_encode().indices.fill_null(-1).to_numpy()
     lower, upper = (sides == tiles[name].to_numpy()[tile_of] for name in ("lower", "upper"))
     upper_sizes = np.bincount(tile_of[upper], minlength=len(sizes))[tile_of]
     partners = np.where(lower, np.minimum(upper_sizes, ends - places - 1), 0)
     for part in slices(partners, _MAX_PAIRS):
-        yield np.repeat(places[part], partners[part]), ranges(ends[part] - partners[part], partners[part])
+        left, right = np.repeat(places[part], partners[part]), ranges(ends[part] - partners[part], partners[part])
+        unsettled = (cliques[left] != cliques[right]) | (cliques[left] < 0)
+        yield left[unsettled], right[unsettled]
 
 
 def _signatures(members: pa.StructArray) -> np.ndarray:

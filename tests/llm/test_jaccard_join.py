@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from firstbell.llm import jaccard_join, jobs
 from firstbell.llm.components import smallest_connected
@@ -54,7 +55,7 @@ def test_the_sample_matches_all_pairs(spark, data_dir):
     assert_same_rows(jobs.jaccard_classes(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("threshold", "size", "part_texts"), [(0.8, 5, 500), (0.8, 5, 12), (0.7, 2, 40)])
+@pytest.mark.parametrize(("threshold", "size", "part_texts"), [(0.8, 5, 500), (0.8, 5, 12), (0.8, 5, 5), (0.7, 2, 40)])
 def test_a_large_group_around_the_threshold_loses_no_link(spark, many_partitions, threshold, size, part_texts):
     draw, bases = random.Random(size), [prose("hot", 120)] * 3 + [prose("other", 90)]
     texts = [edited(draw.choice(bases), draw.randrange(6 if size == 5 else 14), draw) for _ in range(200)]
@@ -73,21 +74,29 @@ def test_a_tie_with_the_threshold_links_and_a_chain_is_one_class(spark):
 
 
 def test_texts_that_only_share_a_passage_are_dropped_before_pairs_are_formed(spark, monkeypatch):
-    sizes, thin = [], jaccard_join._without_loners
+    sizes, thin = [], jaccard_join.without_loners
 
     def counted(members, *arguments):
         left = thin(members, *arguments)
         sizes.extend([members.count(), left.count()])
         return left
 
-    monkeypatch.setattr(jaccard_join, "_without_loners", counted)
+    monkeypatch.setattr(jaccard_join, "without_loners", counted)
     texts = [text_of(prose("common", 60), prose(number, 90)) for number in range(2000)]
     texts += [f"{text} again" for text in texts[:50]]
     expected = [(number, number % 2000, int(number % 2000 < 50)) for number in range(len(texts))]
-    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), part_texts=20), expected)
+    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), part_texts=3), expected)
     assert sizes[1] < sizes[0] / 5
 
 
+def test_tens_of_thousands_of_close_copies_are_counted_without_forming_their_pairs(spark):
+    page, count = prose("page", 60), 30_000
+    copies = spark.range(count).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(page), "id").alias("text"))
+    others = documents(spark, [(count, f"{text_of(page)} 7"), (count + 1, text_of(page[:51])), (count + 2, "apart")])
+    classes = near_duplicate_classes(copies.union(others)).groupBy("class_id", "n_links").count()
+    assert_same_rows(classes, [(0, count + 1, count + 2), (count + 2, 0, 1)])
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     for matches, chance in enumerate(Similarity().posterior(16)):
