@@ -69,7 +69,7 @@ def test_wrapping_comment_marks_and_near_relatives(spark):
     }
     rows = by_id(scan_licenses(documents(spark, enumerate(cases))))
     assert [[match["license"] for match in row["matches"]] for row in rows] == list(cases.values())
-    assert [row["terms"] for row in rows] == ["permissive", "copyleft", "copyleft", "permissive", None]
+    assert [row["terms"] for row in rows] == ["permissive", "restricted", "copyleft", "permissive", None]
 
 
 def test_odd_rows_and_tied_templates(spark):
