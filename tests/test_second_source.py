@@ -97,7 +97,7 @@ def test_pages_without_data_are_reported_and_store_no_table(spark, tables, out):
     pages = [{"page_year": 2021, "html": html} for html in (None, "", hidden)] + [page(), page(("only", "two"))]
 
     assert second_source.ingest_performance_pages(spark, tables(html_pages=pages), out).isEmpty()
-    assert stored(spark, out, "performance").data_folders() == []
+    assert not stored(spark, out, "performance").is_written()
     problems = {line["page_id"]: line["problem"] for line in report(out, "unusable_pages")}
     assert problems == dict(enumerate(["no_second_table"] * 3 + ["no_data_rows"] * 2, start=1))
 
