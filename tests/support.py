@@ -43,10 +43,14 @@ def load(data_dir: str, name: str) -> list[dict]:
 
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of the named SQL statement over a data folder."""
+    return queried(data_dir, sql.statement(name))
+
+
+def queried(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
-        return pa.table(database.sql(sql.statement(name)))
+        return pa.table(database.sql(statement))
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
