@@ -1,12 +1,11 @@
 """The jobs whose result is stated in SQL return exactly that, on the sample with null, empty and repeated texts."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from firstbell.llm import jobs, statements
-from tests.support import assert_same_rows, load
+from tests.support import assert_same_rows, load, queried
 
 
 @pytest.mark.parametrize(
@@ -22,8 +21,6 @@ def test_job_returns_what_its_statement_says(spark, small_dir, tmp_path, job, st
     docs, items = load(small_dir, "documents"), load(small_dir, "benchmark")
     docs += [{"doc_id": -at, "text": text} for at, text in enumerate([None, "", "\t", docs[0]["text"]], start=1)]
     items += [{"item_id": -1, "text": None}, {"item_id": -2, "text": "Of THE"}]
-    with duckdb.connect() as database:
-        for name, rows in {"documents": docs, "benchmark": items}.items():
-            pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path / name}.parquet')")
-        assert_same_rows(job(spark, str(tmp_path)), pa.table(database.sql(statement)))
+    for name, rows in {"documents": docs, "benchmark": items}.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), queried(str(tmp_path), statement))
