@@ -44,13 +44,14 @@ _MAX_PAIRS = 250_000
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, part_texts: int = PART_TEXTS
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = True, part_texts: int = PART_TEXTS
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``, the number of other documents similar to it.
 
     A class holds the documents that links connect, and is named by its smallest id. Words are separated by ASCII
     white space and lower-cased. Every link is verified; see ``Similarity`` for the chance that one is missed. Exact
     and very close copies take linear time. Looser copies of one text are compared pair by pair, over many tasks.
+    Without ``count_links`` there is no ``n_links``, and all the copies that are similar to one text take linear time.
 
     A text shorter than a shingle is linked only to texts of the same words; null and empty texts are copies of each
     other. Rows without an id are left out. Rows that share an id are one document, whose text is the one of least
@@ -66,17 +67,18 @@ def near_duplicate_classes(
         distinct = store(distinct.select("digest", "first.*", "copies"))
 
         members = _bucket_members(distinct, store)
-        parts, cliques = _parts_and_cliques(members, distinct, texts, similarity, part_texts, store)
+        parts, cliques = _parts_and_cliques(members, distinct, texts, similarity, count_links, part_texts, store)
         blocked = store(_with_blocks(distinct, members, part_texts).join(cliques, "doc_id", "left"))
         visits = store(_visits(parts, blocked, similarity))
         verified = _links(maybe_among(texts, visits, ["doc_id"]).join(visits, list(ROW_KEY)), similarity)
         classes = _classes(distinct, store(verified.unionByName(_clique_links(blocked))), store)
-        return checkpoint(sketches.join(classes, "digest").select("doc_id", "class_id", "n_links"))
+        classed = sketches.join(classes, "digest").select("doc_id", "class_id", "n_links")
+        return checkpoint(classed if count_links else classed.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document of smallest id from each class, once, with its columns. Rows without an id all stay."""
-    classes = near_duplicate_classes(docs, similarity)
+    classes = near_duplicate_classes(docs, similarity, count_links=False)
     boxed = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
     leaders = boxed.join(classes.where(F.col("doc_id") == F.col("class_id")), "doc_id", "left_semi")
     once = first_per_key(leaders, ["doc_id"], ["text_hash"]).select("row.*")
@@ -104,18 +106,26 @@ def _bucket_members(distinct: DataFrame, store: Store) -> DataFrame:
 
 
 def _parts_and_cliques(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity, part_texts: int, store: Store
+    members: DataFrame,
+    distinct: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    count_links: bool,
+    part_texts: int,
+    store: Store,
 ) -> tuple[DataFrame, DataFrame]:
     """The members with their ``side`` and the parts they must ``meet``, and the cliques of the large buckets."""
     parts = F.ceil(F.col("texts") / part_texts)
-    is_large, side = parts > _MAX_PLAIN_PARTS, F.pmod(F.xxhash64("doc_id"), parts)
-    small = members.where(~is_large).select(*BUCKET, "doc_id", side.alias("side"), parts.alias("meet"))
-    large = members.where(is_large).select(*BUCKET, "doc_id")
+    dealt = *BUCKET, "doc_id", F.pmod(F.xxhash64("doc_id"), parts).alias("side"), parts.alias("meet")
+    large = members.where(parts > _MAX_PLAIN_PARTS).select(*BUCKET, "doc_id")
     if not large.count():
-        return small, members.selectExpr("doc_id", "doc_id AS clique").limit(0)
+        return members.select(*dealt), members.selectExpr("doc_id", "doc_id AS clique").limit(0)
     left = store(without_loners(large, distinct, similarity))
-    cliques = store(find_cliques(left, texts, similarity, store))
-    return small.unionByName(with_parts(store(left.join(cliques, "doc_id", "left")), part_texts)), cliques
+    cliques = store(find_cliques(left, texts, similarity, count_links, store))
+    # Copies that were changed in the same place also fill smaller buckets, where their clique spares pairs as well.
+    split = left.unionByName(members.where(parts.between(2, _MAX_PLAIN_PARTS)).select(*left.columns))
+    split = with_parts(store(split.join(cliques, "doc_id", "left")), part_texts)
+    return members.where(parts == 1).select(*dealt).unionByName(split), cliques
 
 
 def _visits(parts: DataFrame, blocked: DataFrame, similarity: Similarity) -> DataFrame:

@@ -3,8 +3,11 @@
 Buckets grow large for two reasons. A passage that many texts share brings together *loners*, which have nothing else
 in common. A page that is copied with tiny changes gives a *clique*, in which every text is similar to every other.
 Both are recognised in linear time. What is left is split into parts of bounded size.
+
+Where links are not counted, texts need only be connected, so all that are similar to one of them serve as a clique.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstbell.llm.batches import Columns, with_text_columns
+from firstbell.llm.batches import Columns, map_batches, with_text_columns
 from firstbell.llm.minhash import Similarity, shingle_sets
 from firstbell.llm.steps import Store
 from firstbell.operators.joins import lookup, maybe_among
@@ -21,6 +24,9 @@ from firstbell.operators.ordering import first_per_key
 
 BUCKET = ["band", "key"]
 
+# This many texts vote on the shingles of a centre. A poor centre costs time, but changes no result.
+_VOTERS = 5
+
 _ROUNDING = 1e-9
 
 
@@ -38,18 +44,25 @@ def without_loners(members: DataFrame, signatures: DataFrame, similarity: Simila
     return members.join(unmatched.where(F.col("count") > allowed), "doc_id", "left_anti")
 
 
-def find_cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The ``doc_id`` and ``clique`` of the members that are within half the allowed distance of their buckets' first.
+def find_cliques(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool, store: Store
+) -> DataFrame:
+    """The ``doc_id`` and ``clique`` of the members that are so near a centre that their pairs need no comparing.
 
-    Jaccard distance obeys the triangle inequality, so any two of them are similar for certain.
+    The centre has the shingles that most of the central texts hold, so it restores a page even if only changed copies
+    of it are left. Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of it are
+    similar for certain. Without ``count_links``, the centre is the most central text and the whole distance is allowed.
     """
-    firsts = members.groupBy(*BUCKET).agg(F.min("doc_id").alias("clique"))
-    led = store(lookup(members, firsts, BUCKET, "inner").groupBy("doc_id").agg(F.min("clique").alias("clique")))
+    voters, reach = (_VOTERS, (1 + similarity.threshold) / 2 + _ROUNDING) if count_links else (1, similarity.threshold)
+    led = store(_led_by_most_central(members, store))
     own = store(first_per_key(maybe_among(texts, led, ["doc_id"]).join(led, "doc_id"), ["doc_id"], ["text_hash"]))
-    centres = own.select(F.col("doc_id").alias("clique"), F.col("text").alias("centre"))
-    paired = own.join(maybe_among(centres, led, ["clique"]), "clique")
+
+    central = first_per_key(own, ["clique"], [F.desc("centrality"), "doc_id"], voters)
+    panels = central.groupBy("clique").agg(F.collect_list(F.coalesce("text", F.lit(""))).alias("texts"))
+    centres = store(map_batches(panels, partial(_centres, similarity=similarity), "clique long, centre binary"))
+    paired = lookup(own, centres, ["clique"], "inner")
     measured = with_text_columns(paired, partial(_jaccard, similarity=similarity), "jaccard double", "text", "centre")
-    return measured.where(F.col("jaccard") >= (1 + similarity.threshold) / 2 + _ROUNDING).select("doc_id", "clique")
+    return measured.where(F.col("jaccard") >= reach).select("doc_id", "clique")
 
 
 def with_parts(members: DataFrame, part_texts: int) -> DataFrame:
@@ -72,11 +85,27 @@ def with_parts(members: DataFrame, part_texts: int) -> DataFrame:
     )
 
 
+def _led_by_most_central(members: DataFrame, store: Store) -> DataFrame:
+    """Per text, its ``centrality``, the summed size of its buckets, and as ``clique`` the most central text in them."""
+    sized = lookup(members, members.groupBy(*BUCKET).count(), BUCKET, "inner")
+    rated = store(sized.groupBy("doc_id").agg(F.sum("count").alias("centrality")))
+    leaders = members.join(rated, "doc_id").groupBy(*BUCKET).agg(F.max(F.struct("centrality", "doc_id")).alias("best"))
+    led = lookup(members, leaders, BUCKET, "inner").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("clique"))
+    return led.join(rated, "doc_id")
+
+
+def _centres(panels: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
+    """The shingles that more than half of each row's ``texts`` hold, as the bytes of their hashes."""
+    for clique, texts in zip(panels["clique"].to_pylist(), panels["texts"]):
+        sets = shingle_sets(texts.values, similarity.shingle_words)
+        shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+        yield {"clique": [clique], "centre": [shingles[2 * votes > len(sets)].tobytes()]}
+
+
 def _jaccard(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> Columns:
-    coded = centres.fill_null("").dictionary_encode()
-    centre_sets = shingle_sets(coded.dictionary, similarity.shingle_words)
     indices = []
-    for own, code in zip(shingle_sets(texts, similarity.shingle_words), coded.indices.to_pylist()):
-        common = len(np.intersect1d(own, centre_sets[code], assume_unique=True))
-        indices.append(common / (len(own) + len(centre_sets[code]) - common))
+    for own, packed in zip(shingle_sets(texts, similarity.shingle_words), centres):
+        centre = np.frombuffer(packed.as_py(), np.uint64)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        indices.append(common / (len(own) + len(centre) - common))
     return {"jaccard": indices}

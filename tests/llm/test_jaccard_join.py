@@ -97,6 +97,45 @@ def test_tens_of_thousands_of_close_copies_are_counted_without_forming_their_pai
     assert_same_rows(classes, [(0, count + 1, count + 2), (count + 2, 0, 1)])
 
 
+@pytest.fixture
+def clique_sizes(monkeypatch) -> list[int]:
+    """The sizes of the cliques that a join finds."""
+    sizes, find = [], jaccard_join.find_cliques
+
+    def counted(*arguments):
+        cliques = find(*arguments)
+        sizes.extend(size for _, size in cliques.groupBy("clique").count().collect())
+        return cliques
+
+    monkeypatch.setattr(jaccard_join, "find_cliques", counted)
+    return sizes
+
+
+def stamped(words: list[str], number: int) -> str:
+    """A copy with the number in place of one inner word, which changes five shingles."""
+    at = 4 + number % (len(words) - 8)
+    return text_of(words[:at], [str(number)], words[at + 1 :])
+
+
+def test_copies_of_a_page_that_is_itself_absent_are_one_clique(spark, clique_sizes):
+    # Each copy has a similarity of 0.91 to the page, but of only 0.83 to most other copies.
+    rows = [(number, stamped(prose("page", 110), number)) for number in range(300)]
+    expected = [(number, 0, 299) for number in range(300)]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), part_texts=5), expected)
+    assert clique_sizes == [300]
+
+
+def test_loose_copies_are_classed_through_their_original_when_links_are_not_counted(spark, clique_sizes):
+    # Each copy has a similarity of 0.84 to the page and of 0.70 to most other copies. The last rows drift further.
+    page = prose("page", 60)
+    rows = [*((number, stamped(page, number)) for number in range(200)), (200, text_of(page))]
+    rows += [(-extra, text_of([stamped(page, 20)], prose("tail", extra))) for extra in (10, 20, 80)]
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in joined(rows)]
+    assert Counter(class_id for _, class_id in expected) == {-20: 203, -80: 1}
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), count_links=False, part_texts=5), expected)
+    assert max(clique_sizes) > 180
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     for matches, chance in enumerate(Similarity().posterior(16)):
