@@ -51,9 +51,14 @@ def pin(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a table of narrow rows once: into memory if it has at most ``max_rows``, else into a checkpoint."""
     if summary.isLocal():
         return summary
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return checkpoint(summary)
+    # The projection gives this a cache entry of its own, so releasing it leaves one of the caller's in place.
+    cached = summary.select("*").persist()
+    try:
+        head = cached.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows:
+            return checkpoint(cached)
+    finally:
+        cached.unpersist()
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 

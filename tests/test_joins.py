@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firstbell.operators.joins import attach, lookup, maybe_among
+from firstbell.operators.joins import attach, lookup, maybe_among, pin
 from firstbell.operators.rows import has_more_rows_than
 from tests.support import assert_same_rows, final_plan
 
@@ -47,6 +47,20 @@ def test_a_summary_is_broadcast_only_within_the_limit(rows, table, many_partitio
     assert_same_rows(attached, [(1, "a", 10), (2, "a", 10), (3, None, 20)])
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_a_summary_of_any_length_is_computed_once(spark, limit):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    pinned = pin(spark.range(100).mapInArrow(counted, "id long").groupBy("id").count(), limit)
+    assert_same_rows(pinned, [(number, 1) for number in range(100)])
+    assert rows_read.value == 100
+
+
 def test_a_one_row_summary_is_attached_without_a_join(rows, table):
     attached = attach(rows.select("id"), table.agg(F.sum("value").alias("total")), [])
     assert "Join" not in final_plan(attached)
