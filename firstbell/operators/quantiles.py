@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firstbell.functions.aggregates import quantile_grid
 from firstbell.functions.numbers import clip
-from firstbell.operators.joins import attach
+from firstbell.operators.joins import attach, pin
 from firstbell.operators.rows import for_sketching, has_more_rows_than
 
 MAX_VALUES_IN_MEMORY = 250_000
@@ -79,16 +79,23 @@ def _within_bracket(quantile: Quantile, low: Column, high: Column) -> Column:
 def _with_brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], max_values: int
 ) -> DataFrame:
-    """Give each row its group's bracket for every quantile, narrowed until it holds few enough values."""
+    """Give each row its group's bracket for every quantile, narrowed until it holds few enough values.
+
+    The first sketching scan also measures the groups, which tells how many more it takes.
+    """
     whole_line = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
-    bracketed = rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles)))
     narrower = F.struct(*(_narrow(quantile, *_bracket_of(name)).alias(name) for name, quantile in quantiles.items()))
 
-    values_left = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    def sketch(bracketed: DataFrame) -> DataFrame:
+        groups = for_sketching(bracketed).groupBy(*keys)
+        return pin(groups.agg(narrower.alias("_brackets"), F.count("*").alias("_size")))
+
+    brackets = sketch(rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles))))
+    values_left = brackets.agg(F.max("_size")).first()[0] / _NARROWING
     while values_left > max_values:
-        bracketed = attach(rows, for_sketching(bracketed).groupBy(*keys).agg(narrower.alias("_brackets")), keys)
+        brackets = sketch(attach(rows, brackets, keys))
         values_left /= _NARROWING
-    return bracketed
+    return attach(rows, brackets.drop("_size"), keys)
 
 
 def _narrow(quantile: Quantile, low: Column, high: Column) -> Column:
