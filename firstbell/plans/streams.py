@@ -1,12 +1,16 @@
 """Each job streams an input table through a streaming job until none of it is left, and returns the result.
 
 Run again with the same ``output_dir``, a job resumes from its checkpoint. Where the table is a folder, it also takes
-the files that have landed there since. If the table has changed in any other way, it is streamed from the start.
+the files that have landed there since. If the table has changed in any other way, or a setting has, it is streamed
+from the start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbell.ml.onnx_scoring import newest_model
+from firstbell.operators.price_windows import WINDOW_DAYS
+from firstbell.operators.responses import MAX_ATTEMPTS
+from firstbell.operators.staging import FIRST_YEAR
 from firstbell.schemas import RETURN_COLUMNS
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table, standing_offerings
@@ -23,10 +27,17 @@ def stream_payload_health(spark: SparkSession, data_dir: str, output_dir: str |
     return catch_up(PayloadHealth(output), data_dir, "payloads", output)
 
 
-def stream_resolve_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_resolve_details(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
     """Keep every recent issue paired with the best detail response that has landed for it."""
     output = JobOutput(spark, output_dir)
-    return catch_up(DetailPairings(output), data_dir, "payloads", output)
+    return catch_up(DetailPairings(output, first_year, max_attempts), data_dir, "payloads", output)
 
 
 def stream_bid_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,10 +52,12 @@ def stream_price_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     return catch_up(LatestCloses(output), data_dir, "prices", output)
 
 
-def stream_listing_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_listing_returns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Keep the returns of pending offerings current as daily closes arrive in any order."""
     output = JobOutput(spark, output_dir)
-    job = ListingReturns(output, read_table(spark, data_dir, "offerings"))
+    job = ListingReturns(output, read_table(spark, data_dir, "offerings"), window_days)
     return catch_up(job, data_dir, "prices", output)
 
 

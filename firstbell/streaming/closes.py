@@ -77,11 +77,14 @@ class ListingReturns(StreamingJob):
 
     name = "listing_returns"
 
-    def __init__(self, output: JobOutput, offerings: DataFrame):
-        self.offerings = offerings
+    def __init__(self, output: JobOutput, offerings: DataFrame, window_days: int = WINDOW_DAYS):
+        self.offerings, self.window_days = offerings, window_days
         self.table = output.table(self.name, OFFERING_KEY, ["period"])
         self.pending = output.table(f"{self.name}_pending", partition_by=["period"])
 
+    def settings(self) -> dict[str, int]:
+        return {"window_days": self.window_days}
+
     def state(self) -> list[StoredTable]:
         return [self.table, self.pending]
 
@@ -96,9 +99,12 @@ class ListingReturns(StreamingJob):
 
     def apply(self, prices: DataFrame, batch_id: int) -> None:
         self.prepare()
-        listing_periods = F.array(period_of(F.date_sub("trade_date", WINDOW_DAYS)), period_of("trade_date"))
+        # Steps of four weeks meet every period that a window of any length can begin in.
+        days_back = [*range(0, self.window_days, 28), self.window_days]
+        listing_periods = F.array(*(period_of(F.date_sub("trade_date", days)) for days in days_back))
         periods = touched_by(prices.select(F.explode(listing_periods).alias("period")), "period")
-        touched = with_tallies(self.pending.read(periods), prices).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tallied = with_tallies(self.pending.read(periods), prices, self.window_days)
+        touched = tallied.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if self.table.is_written():
             touched = self._added_to(self.table.read(periods), touched)
         self.table.upsert(with_listing_returns(touched))

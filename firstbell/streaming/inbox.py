@@ -28,7 +28,8 @@ def catch_up(job: StreamingJob, data_dir: str, table_name: str, output: JobOutpu
 
     A folder or a stored table is streamed where it lies. A batch cannot be smaller than a file, so a table that is a
     single file is replayed in several deliveries instead. Files that land in a folder later are found by the next
-    call. A stream cannot take rows back, so after any other change to the table the job starts afresh.
+    call. A stream cannot take rows back, so the job starts afresh if the table has changed in any other way, or if its
+    own settings have.
     """
     table, folder = read_table(output.spark, data_dir, table_name), Location(output.spark, data_dir)
     source, stored = folder / f"{table_name}.parquet", StoredTable(folder / table_name)
@@ -47,14 +48,15 @@ def catch_up(job: StreamingJob, data_dir: str, table_name: str, output: JobOutpu
 
 
 def _work_folder(job: StreamingJob, output: JobOutput, stamps: DataFrame, may_grow: bool) -> Location:
-    """The folder of the job's last run if the files are as they were; else a new one, with the state retired."""
+    """The folder of the last run if files and settings are as they were; else a new one, with the state retired."""
     home = output.folder / "streams" / job.name
     bookmark, seen = Bookmark(home / "current"), StoredTable(home / "seen_files")
-    name = bookmark.read().get("name")
+    last_run = bookmark.read()
+    name = last_run.pop("name", None)
     if name:
         before = seen.read()
         changed = before.subtract(stamps) if may_grow else before.subtract(stamps).union(stamps.subtract(before))
-        if not changed.isEmpty():
+        if last_run != job.settings() or not changed.isEmpty():
             name = None
             bookmark.write({})
     seen.replace(stamps)
@@ -62,7 +64,7 @@ def _work_folder(job: StreamingJob, output: JobOutput, stamps: DataFrame, may_gr
         for table in job.state():
             table.retire()
         name = f"pass-{uuid.uuid4().hex[:12]}"
-        bookmark.write({"name": name})
+        bookmark.write({"name": name, **job.settings()})
     return home / name
 
 

@@ -21,6 +21,10 @@ class StreamingJob(ABC):
     def prepare(self) -> None:
         """Take account of what has changed outside the stream since the last run."""
 
+    def settings(self) -> dict[str, int]:
+        """The settings that shape the job's state, which cannot be carried on under others."""
+        return {}
+
     def state(self) -> list[StoredTable]:
         """The tables that belong with the stream's checkpoint, and must be given up together with it."""
         return [self.table]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstbell.concurrency import run_together
 from firstbell.operators import feed, populations, responses, returns, staging
 from firstbell.operators.joins import lookup
-from firstbell.operators.responses import ATTEMPT_ORDER, DETAIL, ISSUE_LIST, OK, PRICES
+from firstbell.operators.responses import ATTEMPT_ORDER, DETAIL, ISSUE_LIST, MAX_ATTEMPTS, OK, PRICES
 from firstbell.schemas import OFFERING_KEY, RETURN_COLUMNS
 from firstbell.scratch import checkpoint
 from firstbell.sources.output import JobOutput
@@ -70,10 +70,14 @@ class DetailPairings(StreamingJob):
 
     name = "pairings"
 
-    def __init__(self, output: JobOutput):
+    def __init__(self, output: JobOutput, first_year: int = staging.FIRST_YEAR, max_attempts: int = MAX_ATTEMPTS):
+        self.first_year, self.max_attempts = first_year, max_attempts
         self.table = output.table(self.name, key=["payload_id", "list_pos"])
         self.ledger = output.table(f"{self.name}_ledger", self.table.key, ["symbol_bucket", "request_range"])
 
+    def settings(self) -> dict[str, int]:
+        return {"first_year": self.first_year, "max_attempts": self.max_attempts}
+
     def state(self) -> list[StoredTable]:
         return [self.table, self.ledger]
 
@@ -81,7 +85,7 @@ class DetailPairings(StreamingJob):
         return payloads.writeStream.foreachBatch(self.apply)
 
     def apply(self, payloads: DataFrame, batch_id: int) -> None:
-        triaged = feed.with_issues(responses.triage(payloads, with_bodies=[ISSUE_LIST]))
+        triaged = feed.with_issues(responses.triage(payloads, [ISSUE_LIST], self.max_attempts))
         symbol = F.when(F.col("kind") == ISSUE_LIST, F.col("issue.symbol")).otherwise(F.col("symbol"))
         entries = triaged.withColumn("issue", F.explode_outer("issues")).select(
             *("payload_id", "request_id", "attempt", "kind", "series", "status"),
@@ -94,10 +98,10 @@ class DetailPairings(StreamingJob):
         symbols = change.touched().select("symbol", "symbol_bucket").distinct()
         nearby = change.entries(touched_by(symbols, "symbol_bucket"))
         entries = lookup(nearby, symbols.select("symbol"), ["symbol"], "left_semi", match_nulls=True)
-        issues = staging.opened_since(entries.drop("series"))
+        issues = staging.opened_since(entries.drop("series"), self.first_year)
         paired = staging.with_detail_choice(issues, entries.where(F.col("kind") == DETAIL))
         pairings = paired.select(*self.table.key, "symbol", "series", "detail_payload_id")
-        self.table.upsert(pairings, removed=staging.opened_since(change.displaced))
+        self.table.upsert(pairings, removed=staging.opened_since(change.displaced, self.first_year))
 
 
 class ResumableEnrichment(StreamingJob):

@@ -99,6 +99,28 @@ def test_a_table_that_has_changed_is_streamed_from_the_start(spark, tables, out)
     assert summary() == [(2021, 4.0)]
 
 
+def test_another_window_length_starts_the_returns_afresh(spark, tables, out):
+    closes = {LISTING: 11.0, LISTING + timedelta(400): 15.0}
+    prices = [{"symbol": "A", "series": "EQ", "trade_date": day, "close_price": close} for day, close in closes.items()]
+    data_dir = tables(offerings=[{"symbol": "A", "listing_date": LISTING, "issue_price": 10.0}])
+    for price in prices:
+        land(data_dir, "prices", [price])
+    for window_days, week_gain in ((15, 10.0), (900, 50.0)):
+        returns = streams.stream_listing_returns(spark, data_dir, out, window_days=window_days)
+        assert_same_rows(returns.select("day_gain", "week_gain"), [(10.0, week_gain)])
+
+
+def test_another_first_year_and_attempt_limit_start_the_pairings_afresh(spark, tables, out):
+    def pairings(**settings: int):
+        return streams.stream_resolve_details(spark, data_dir, out, **settings).select("symbol", "detail_payload_id")
+
+    issues = [{"symbol": "OLD", "ipoStartDate": "1-Jan-2015"}, {"symbol": "NEW", "ipoStartDate": "1-Jan-2020"}]
+    data_dir, late = tables(), response("detail", {}, 2, attempt=4, symbol="NEW", series="EQ")
+    land(data_dir, "payloads", [response("master", issues, 1), late])
+    assert_same_rows(pairings(), [("NEW", None)])
+    assert_same_rows(pairings(first_year=2015, max_attempts=4), [("OLD", None), ("NEW", 2)])
+
+
 def test_a_stored_table_is_streamed_where_it_lies_with_its_changes(spark, small_dir, tmp_path, out):
     built = str(tmp_path / "built")
     for change in (cleaning.refresh_offerings, enrichment.enrich_listing_returns):
