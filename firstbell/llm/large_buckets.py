@@ -25,7 +25,7 @@ from firstbell.operators.ordering import first_per_key
 BUCKET = ["band", "key"]
 
 # This many texts vote on the shingles of a centre. A poor centre costs time, but changes no result.
-_VOTERS = 5
+_VOTERS = 15
 
 _ROUNDING = 1e-9
 
@@ -49,7 +49,7 @@ def find_cliques(
 ) -> DataFrame:
     """The ``doc_id`` and ``clique`` of the members that are so near a centre that their pairs need no comparing.
 
-    The centre has the shingles that most of the central texts hold, so it restores a page even if only changed copies
+    The centre has the shingles that most of a group's voters hold, so it restores a page even if only changed copies
     of it are left. Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of it are
     similar for certain. Without ``count_links``, the centre is the most central text and the whole distance is allowed.
     """
@@ -57,8 +57,9 @@ def find_cliques(
     led = store(_led_by_most_central(members, store))
     own = store(first_per_key(maybe_among(texts, led, ["doc_id"]).join(led, "doc_id"), ["doc_id"], ["text_hash"]))
 
-    central = first_per_key(own, ["clique"], [F.desc("centrality"), "doc_id"], voters)
-    panels = central.groupBy("clique").agg(F.collect_list(F.coalesce("text", F.lit(""))).alias("texts"))
+    # The other voters are drawn by hash, since the most central copies tend to be changed in the same place.
+    voting = first_per_key(own, ["clique"], [F.col("doc_id") != F.col("clique"), F.xxhash64("doc_id")], voters)
+    panels = voting.groupBy("clique").agg(F.collect_list(F.coalesce("text", F.lit(""))).alias("texts"))
     centres = store(map_batches(panels, partial(_centres, similarity=similarity), "clique long, centre binary"))
     paired = lookup(own, centres, ["clique"], "inner")
     measured = with_text_columns(paired, partial(_jaccard, similarity=similarity), "jaccard double", "text", "centre")
@@ -86,12 +87,11 @@ def with_parts(members: DataFrame, part_texts: int) -> DataFrame:
 
 
 def _led_by_most_central(members: DataFrame, store: Store) -> DataFrame:
-    """Per text, its ``centrality``, the summed size of its buckets, and as ``clique`` the most central text in them."""
+    """Give each text as ``clique`` the most central one in its buckets: that whose own buckets hold the most texts."""
     sized = lookup(members, members.groupBy(*BUCKET).count(), BUCKET, "inner")
     rated = store(sized.groupBy("doc_id").agg(F.sum("count").alias("centrality")))
     leaders = members.join(rated, "doc_id").groupBy(*BUCKET).agg(F.max(F.struct("centrality", "doc_id")).alias("best"))
-    led = lookup(members, leaders, BUCKET, "inner").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("clique"))
-    return led.join(rated, "doc_id")
+    return lookup(members, leaders, BUCKET, "inner").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("clique"))
 
 
 def _centres(panels: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:

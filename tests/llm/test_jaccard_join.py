@@ -119,10 +119,11 @@ def stamped(words: list[str], number: int) -> str:
 
 def test_copies_of_a_page_that_is_itself_absent_are_one_clique(spark, clique_sizes):
     # Each copy has a similarity of 0.91 to the page, but of only 0.83 to most other copies.
-    rows = [(number, stamped(prose("page", 110), number)) for number in range(300)]
-    expected = [(number, 0, 299) for number in range(300)]
-    assert_same_rows(near_duplicate_classes(documents(spark, rows), part_texts=5), expected)
-    assert clique_sizes == [300]
+    page, count = prose("page", 110), 3000
+    rows = [(number, stamped(page, number)) for number in range(count)]
+    expected = [(number, 0, count - 1) for number in range(count)]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), part_texts=50), expected)
+    assert clique_sizes == [count]
 
 
 def test_loose_copies_are_classed_through_their_original_when_links_are_not_counted(spark, clique_sizes):
