@@ -18,6 +18,7 @@ from firstbell.llm.batches import Columns, ship_library, text_slices, with_text_
 from firstbell.llm.fitting import MAX_EXAMPLES, labelled_texts, minimise, sigmoid
 from firstbell.llm.steps import scratch_tables
 from firstbell.llm.words import Words, mix
+from firstbell.operators.ordering import first_per_key
 
 FEATURES = 1 << 18
 
@@ -64,8 +65,9 @@ def fit_grades(
     Each task maximises its shard's likelihood, less ``penalty`` times half the squared weights, and the shards'
     models are averaged, which keeps the thresholds in order. The result does not depend on the cluster's size.
 
-    Ratings that are null, lack an id or lie off the scale are ignored, and a document's highest rating counts. A
-    grade that nobody gave gets almost no probability. Without examples, all grades are equally likely.
+    Ratings that are null, lack an id or lie off the scale are ignored, and a document's highest rating counts. Rows
+    that share an id are one example, whose text is the one of least hash. A grade that nobody gave gets almost no
+    probability. Without examples, all grades are equally likely.
     """
     if grade_count < 2:
         raise ValueError("a scale needs at least two grades")
@@ -73,6 +75,8 @@ def fit_grades(
     on_scale = ratings.where(F.col("grade").between(0, grade_count - 1))
     with scratch_tables(docs.sparkSession) as store:
         examples = store(labelled_texts(docs, on_scale, "grade", max_examples))
+        if not examples.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+            examples = store(first_per_key(examples, ["doc_id"], [F.xxhash64("text")]))
         shards = max(1, math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
         fits = (
             examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))

@@ -80,6 +80,12 @@ def test_examples_are_bounded_and_the_same_under_any_partitioning(spark):
     assert len(first) == 40 and first == second
 
 
+def test_a_much_repeated_id_is_one_example(spark):
+    rows, marks = [(n, essay(n % 4, n)) for n in range(8)], ratings(spark, [(n, n % 4) for n in range(8)])
+    plain, swollen = (fit_grades(documents(spark, rows + rows[:1] * copies), marks, 4) for copies in (0, 500))
+    assert np.allclose(plain.weights, swollen.weights) and np.allclose(plain.thresholds, swollen.thresholds)
+
+
 def test_the_optimiser_follows_a_curved_valley():
     def valley(point: np.ndarray) -> tuple[float, np.ndarray]:
         x, y = point
