@@ -53,8 +53,19 @@ def _in_either_series(windows: DataFrame) -> DataFrame:
 
 
 def _join_by_day(windows: DataFrame, closes: DataFrame, window_days: int) -> DataFrame:
+    """Pair each window with the closes of its days, always by a sort-merge join.
+
+    Spark's size estimate does not count the rows that ``explode`` adds. Left to choose, it takes the days for as few
+    as the windows, and gathers them all in one process to broadcast them.
+    """
     offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(window_days))))
-    return offsets.withColumn("trade_date", F.date_add("listing_date", "offset")).join(closes, list(_TRADING_DAY))
+    days = offsets.withColumn("trade_date", F.date_add("listing_date", "offset"))
+    return days.hint("merge").join(closes, list(_TRADING_DAY))
+
+
+def _with_window_row(offerings: DataFrame, per_window: DataFrame, how: str = "left") -> DataFrame:
+    """Give each offering its window's row. Neither side is broadcast: both are far larger in memory than on disk."""
+    return lookup(offerings, per_window.hint("merge"), WINDOW_KEY, how)
 
 
 def _relevant_closes(offerings: DataFrame, prices: DataFrame, window_days: int) -> DataFrame:
@@ -104,7 +115,7 @@ def with_day_record(offerings: DataFrame, prices: DataFrame, window_days: int =
     """Add the ``series``, ``trade_date`` and ``close_price`` of each offering's first record; null if it has none."""
     keyed = with_wanted_series(offerings)
     firsts = _leading(keyed, prices, 1, window_days)
-    return lookup(keyed, firsts.select(*WINDOW_KEY, "series", "trade_date", "close_price"), WINDOW_KEY)
+    return _with_window_row(keyed, firsts.select(*WINDOW_KEY, "series", "trade_date", "close_price"))
 
 
 def with_first_records(offerings: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -112,7 +123,7 @@ def with_first_records(offerings: DataFrame, prices: DataFrame, window_days: int
     keyed = with_wanted_series(offerings)
     records = F.sort_array(F.collect_list(_record(F.col("price_seq"), F.col("close_price")))).alias("records")
     firsts = _leading(keyed, prices, WEEK_RECORDS, window_days)
-    return lookup(keyed, firsts.groupBy(*WINDOW_KEY).agg(records), WINDOW_KEY)
+    return _with_window_row(keyed, firsts.groupBy(*WINDOW_KEY).agg(records))
 
 
 def _daily_tallies(closes: DataFrame) -> DataFrame:
@@ -137,7 +148,7 @@ def with_tallies(offerings: DataFrame, prices: DataFrame, window_days: int = WIN
         F.sum(F.col("count") - fallback_count).alias("wanted_count"),
         F.sum(fallback_count).alias("fallback_count"),
     )
-    return lookup(keyed, tallies, WINDOW_KEY, "inner")
+    return _with_window_row(keyed, tallies, "inner")
 
 
 def merge_first_records(first: Column, second: Column) -> Column:
@@ -160,6 +171,6 @@ def window_prices(pending: DataFrame, prices: DataFrame, window_days: int = WIND
     closes = checkpoint(_relevant_closes(keyed, prices, window_days))
     sme_days = closes.where(F.col("series") == SME_SERIES).select(*_TRADING_DAY).distinct()
     traded = _join_by_day(_windows(keyed).withColumn("series", F.col("wanted_series")), sme_days, window_days)
-    chosen = lookup(keyed, traded.select(*WINDOW_KEY, "series").distinct(), WINDOW_KEY).fillna({"series": MAIN_SERIES})
+    chosen = _with_window_row(keyed, traded.select(*WINDOW_KEY, "series").distinct()).fillna({"series": MAIN_SERIES})
     paired = _join_by_day(chosen, closes, window_days)
     return paired.select("issue_seq", "price_seq", "series", "trade_date", "close_price")

@@ -65,6 +65,13 @@ def test_prices_are_scanned_once_within_date_bounds_and_filtered_by_key(all_plan
     assert re.search("BroadcastHashJoin.*xxhash64.*LeftSemi", text)
 
 
+@pytest.mark.parametrize("name", ["staged_to_yearly_summary", "listing_returns", "listing_window_prices"])
+def test_windows_and_their_days_are_not_broadcast_however_few_they_seem(all_plans, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    joins = re.findall(r"(\w+Join)\S* \[(?:coalesce\()?symbol#[^]]*?(trade_date|listing_date)#", all_plans(name))
+    assert set(joins) == {("SortMergeJoin", "trade_date"), ("SortMergeJoin", "listing_date")}
+
+
 def test_estimating_medians_shuffles_no_feature_rows(all_plans):
     text = all_plans("approx_feature_medians")
     (sketching,) = [plan for plan in text.split("== Physical Plan ==") if "qib_subscription" in plan]
