@@ -115,7 +115,8 @@ class ListingReturns(StreamingJob):
         due = F.col("stored").isNull() | (F.col("stored.batch_id") < F.col("batch_id"))
         sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in self.COUNTS}
         records = merge_first_records(F.col("records"), F.col("stored.records"))
-        compared = lookup(touched, stored, OFFERING_KEY, match_nulls=True)
+        # The state is many times larger in memory than in its files, by whose size Spark would choose to broadcast it.
+        compared = lookup(touched, stored.hint("merge"), OFFERING_KEY, match_nulls=True)
         return compared.where(due).withColumns({"records": records, **sums}).drop("stored")
 
     def result(self) -> DataFrame:

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from firstbell.plans.catalog import all_jobs
+from firstbell.sources.output import JobOutput
+from firstbell.sources.tables import read_table
+from firstbell.streaming.closes import ListingReturns
 from tests.support import final_plan, plans_run_by
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -72,6 +75,20 @@ def test_windows_and_their_days_are_not_broadcast_however_few_they_seem(all_plan
     assert set(joins) == {("SortMergeJoin", "trade_date"), ("SortMergeJoin", "listing_date")}
 
 
+def test_a_batch_of_closes_broadcasts_neither_offerings_nor_their_stored_returns(spark, small_dir, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.ui.explainMode": "simple"})
+    job = ListingReturns(JobOutput(spark, out), read_table(spark, small_dir, "offerings"))
+    prices = read_table(spark, small_dir, "prices")
+    job.apply(prices.where("price_seq % 2 = 0"), 0)
+
+    def second_batch():
+        job.apply(prices.where("price_seq % 2 = 1"), 1)
+        return job.result()
+
+    joins = re.findall(r"(\w+Join)\S* \[.*\], (Inner|LeftOuter)", plans_run_by(spark, second_batch))
+    assert set(joins) == {("SortMergeJoin", "Inner"), ("SortMergeJoin", "LeftOuter")}
+
+
 def test_estimating_medians_shuffles_no_feature_rows(all_plans):
     text = all_plans("approx_feature_medians")
     (sketching,) = [plan for plan in text.split("== Physical Plan ==") if "qib_subscription" in plan]
