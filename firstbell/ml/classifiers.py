@@ -35,7 +35,8 @@ SEED = 42
 # follow from the rows alone, and never from the cluster.
 USUAL_PARTITIONS = 8
 MIN_PARTITION_ROWS = {LOGISTIC: 20_000, RANDOM_FOREST: 250, BOOSTED_TREES: 5_000}
-MAX_PARTITION_ROWS = 200_000
+# The forest keeps a bootstrap count and a node per row and tree, so each of its passes reads about 2.7 KB a row.
+MAX_PARTITION_ROWS = {LOGISTIC: 200_000, RANDOM_FOREST: 50_000, BOOSTED_TREES: 200_000}
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
 
@@ -43,7 +44,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
 def lay_out(examples: DataFrame, row_count: int, model_name: str) -> DataFrame:
     """Deal and order the rows by ``issue_seq`` alone, so that a seed gives the same model wherever it is fitted."""
     usual = min(USUAL_PARTITIONS, row_count // MIN_PARTITION_ROWS[model_name])
-    partitions = max(1, usual, math.ceil(row_count / MAX_PARTITION_ROWS))
+    partitions = max(1, usual, math.ceil(row_count / MAX_PARTITION_ROWS[model_name]))
     needed = examples.select("issue_seq", "label", *FEATURES)
     return checkpoint(needed.repartition(partitions, "issue_seq").sortWithinPartitions("issue_seq"))
 

@@ -115,6 +115,15 @@ def test_the_forest_does_not_depend_on_the_number_of_cores(spark, data_dir, monk
     assert_same_rows(scores(2), scores(5))
 
 
+@pytest.mark.parametrize("row_count", [500_000, 1_500_000])
+def test_more_rows_give_the_forest_more_tasks_and_not_larger_ones(spark, row_count):
+    examples = spark.range(row_count).selectExpr("id AS issue_seq", "0 AS label", *(f"0D {name}" for name in FEATURES))
+    laid_out = classifiers.lay_out(examples, row_count, classifiers.RANDOM_FOREST)
+    total, largest = laid_out.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert total == row_count
+    assert largest < 52_000
+
+
 def test_a_backtest_takes_any_number_of_years(spark, tables):
     offerings = [{"ipo_year": year, "day_gain": -1.0 if year == 600 else 1.0} for year in range(1, 602)]
     backtest = modelling.walk_forward_backtest(spark, tables(offerings=offerings))
