@@ -35,7 +35,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         if "output_dir" in parameters:
             command.add_argument("output_dir", help="folder for the job's tables, quarantine and reports")
         for setting in list(parameters.values())[2:]:
-            if setting.name != "output_dir":
+            if setting.name != "output_dir" and setting.kind != setting.VAR_KEYWORD:
                 flag = f"--{setting.name.replace('_', '-')}"
                 command.add_argument(flag, default=setting.default, **_SETTINGS.get(setting.name, {}))
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")

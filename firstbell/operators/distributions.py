Compute shared results once in refresh_and_republish

Symptom: refresh_and_republish read the same offerings over and over, both for the charts of its two reports and for each step that updates the stored table.
Evidence: Every median first probed the table's length, the yearly figures were computed four times and the overview and box quartiles twice per report, and a fill applied the table's change sets four times and an upsert three times. On 0.01 GB that came to 3,707,898 rows read in 307 stages.
Fix: A report now works out its length, figures per period and quartiles once and hands them to the charts. A fill and an upsert each read the stored table once. All 22 charts are still written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2652 -> 2411 s, shuffle 6.12 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 256 MB; at 6 GB of input CPU 8471 -> 6126 s, shuffle 39.90 -> 32.98 GB, spill 0.00 -> 0.00 GB, read 30.17 -> 25.56 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 445 MB; with hot keys, at 1 GB of input CPU 2945 -> 2710 s, shuffle 5.95 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.46 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 222 MB.

@@ -42,10 +42,13 @@ def histogram(gains: DataFrame, bins: int) -> DataFrame:
     return all_bins.join(counts, "bin_no", "left").fillna({"gain_count": 0})
 
 
-def clipped_histogram(listed: DataFrame, bins: int = 60, limits: tuple[float, float] = CLIPPED_RANGE) -> DataFrame:
+def clipped_histogram(
+    listed: DataFrame, bins: int = 60, limits: tuple[float, float] = CLIPPED_RANGE, *, large: bool | None = None
+) -> DataFrame:
     """The histogram and median of all gains, with extremes moved to the nearer limit."""
     clipped = listed.select(clip(F.col("day_gain"), *limits).alias("day_gain"))
-    return attach(histogram(clipped, bins), summarize(clipped, [], {"median_gain": median_of("day_gain")}), [])
+    median = summarize(clipped, [], {"median_gain": median_of("day_gain")}, large=large)
+    return attach(histogram(clipped, bins), median, [])
 
 
 def zoomed_histogram(listed: DataFrame, bins: int = 40, limits: tuple[float, float] = ZOOMED_RANGE) -> DataFrame:
@@ -53,19 +56,33 @@ def zoomed_histogram(listed: DataFrame, bins: int = 40, limits: tuple[float, flo
     return histogram(listed.where(F.col("day_gain").between(*limits)), bins)
 
 
-def _with_box(listed: DataFrame, limits: tuple[float, float]) -> DataFrame:
+def _boxed(listed: DataFrame, limits: tuple[float, float]) -> DataFrame:
+    return with_year(listed).where(F.col("day_gain").between(*limits))
+
+
+def box_quartiles(
+    listed: DataFrame, limits: tuple[float, float] = BOX_RANGE, *, large: bool | None = None
+) -> DataFrame:
+    """Each year's quartiles of the gains within the limits. Boxes and outliers can share them as ``quartiles``."""
+    figures = {name: Quantile("day_gain", fraction) for name, fraction in QUARTILES.items()}
+    return summarize(_boxed(listed, limits), ["ipo_year"], figures, large=large)
+
+
+def _with_box(listed: DataFrame, limits: tuple[float, float], quartiles: DataFrame | None) -> DataFrame:
     """The gains within the limits, with their year's quartiles and ``side``, which is null inside the fences."""
-    shown = with_year(listed).where(F.col("day_gain").between(*limits))
-    quartiles = {name: Quantile("day_gain", fraction) for name, fraction in QUARTILES.items()}
+    if quartiles is None:
+        quartiles = box_quartiles(listed, limits)
     gain, reach = F.col("day_gain"), FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
     side = F.when(gain < F.col("q1") - reach, "low").when(gain > F.col("q3") + reach, "high")
-    return attach(shown, summarize(shown, ["ipo_year"], quartiles), ["ipo_year"]).withColumn("side", side)
+    return attach(_boxed(listed, limits), quartiles, ["ipo_year"]).withColumn("side", side)
 
 
-def boxes_by_year(listed: DataFrame, limits: tuple[float, float] = BOX_RANGE) -> DataFrame:
+def boxes_by_year(
+    listed: DataFrame, limits: tuple[float, float] = BOX_RANGE, *, quartiles: DataFrame | None = None
+) -> DataFrame:
     """Each year's box plot. A whisker ends at the furthest gain inside its fence, but never inside the box."""
     inlier = F.when(F.col("side").isNull(), F.col("day_gain"))
-    boxes = _with_box(listed, limits).groupBy("ipo_year", *QUARTILES).agg(
+    boxes = _with_box(listed, limits, quartiles).groupBy("ipo_year", *QUARTILES).agg(
         F.count("*").alias("gain_count"),
         F.least(F.min(inlier), "q1").alias("whisker_low"),
         F.greatest(F.max(inlier), "q3").alias("whisker_high"),
@@ -74,9 +91,11 @@ def boxes_by_year(listed: DataFrame, limits: tuple[float, float] = BOX_RANGE) ->
     return boxes.select("ipo_year", "gain_count", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
 
 
-def outliers_by_year(listed: DataFrame, limits: tuple[float, float] = BOX_RANGE) -> DataFrame:
+def outliers_by_year(
+    listed: DataFrame, limits: tuple[float, float] = BOX_RANGE, *, quartiles: DataFrame | None = None
+) -> DataFrame:
     """The offerings beyond the fences of their year's box plot."""
-    outliers = _with_box(listed, limits).where(F.col("side").isNotNull())
+    outliers = _with_box(listed, limits, quartiles).where(F.col("side").isNotNull())
     return outliers.select("issue_seq", "ipo_year", "symbol", "day_gain", "side")
 
 

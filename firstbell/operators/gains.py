@@ -1,6 +1,8 @@
 """First-day gains of listed offerings, overall and by year, type, board, price, month and registrar.
 
 Unless it says otherwise, a function takes :func:`firstbell.operators.populations.listed`. Nothing is rounded.
+A caller that wants several tables of the same rows can pass on what it knows of them: ``large``, as for
+:func:`~.quantiles.summarize`, and ``periods``, their table of :func:`by_period`.
 """
 
 from collections.abc import Sequence
@@ -20,6 +22,7 @@ from firstbell.operators.quantiles import Quantile, median_of, summarize
 
 PRICE_CUTS = (50, 100, 200, 500, 1000, 2500)
 SHORT_NAME_LENGTH = 20
+ALL_YEARS = "all"
 
 
 def gain_figures(*names: str) -> dict[str, Column | Quantile]:
@@ -36,12 +39,15 @@ def gain_figures(*names: str) -> dict[str, Column | Quantile]:
     return {name: figures[name] for name in names or figures}
 
 
-def yearly_summary(listed: DataFrame, *figures: str) -> DataFrame:
+def yearly_summary(listed: DataFrame, *figures: str, periods: DataFrame | None = None) -> DataFrame:
     """The given figures per year; by default count, mean, median, hit rate, best and worst."""
-    return summarize(with_year(listed), ["ipo_year"], gain_figures(*figures))
+    if periods is None:
+        return summarize(with_year(listed), ["ipo_year"], gain_figures(*figures))
+    years = periods.where(F.col("period") != ALL_YEARS)
+    return years.select(F.col("period").cast("int").alias("ipo_year"), *gain_figures(*figures))
 
 
-def overview(listed: DataFrame) -> DataFrame:
+def overview(listed: DataFrame, *, periods: DataFrame | None = None) -> DataFrame:
     """One row over all listings. A gain of exactly zero is neither positive nor negative."""
     gain = F.col("day_gain")
     figures = {
@@ -51,18 +57,22 @@ def overview(listed: DataFrame) -> DataFrame:
         "max_gain": F.max(gain),
         "min_gain": F.min(gain),
     }
-    return summarize(listed, [], figures)
+    if periods is None:
+        return summarize(listed, [], figures)
+    names = {"hit_rate": "positive_pct", "best_gain": "max_gain", "worst_gain": "min_gain"}
+    return periods.where(F.col("period") == ALL_YEARS).withColumnsRenamed(names).select(*figures)
 
 
-def by_period(listed: DataFrame) -> DataFrame:
+def by_period(listed: DataFrame, *, large: bool | None = None) -> DataFrame:
     """The standard figures and the percent of losses per ``period``: a year as text, or 'all' for every row."""
     figures = {
         **gain_figures("listed_count", "mean_gain", "median_gain", "hit_rate"),
         "negative_pct": percent_where(F.col("day_gain") < 0),
         **gain_figures("best_gain", "worst_gain"),
     }
-    years = summarize(with_year(listed).withColumn("period", F.col("ipo_year").cast("string")), ["period"], figures)
-    return years.unionByName(summarize(listed, [], figures).withColumn("period", F.lit("all")))
+    dated = with_year(listed).withColumn("period", F.col("ipo_year").cast("string"))
+    years = summarize(dated, ["period"], figures, large=large)
+    return years.unionByName(summarize(listed, [], figures, large=large).withColumn("period", F.lit(ALL_YEARS)))
 
 
 def volume_by_year(equity: DataFrame) -> DataFrame:
@@ -79,10 +89,10 @@ def _with_board(listed: DataFrame) -> DataFrame:
     return listed.withColumn("board", board(F.col("security_type")))
 
 
-def by_board(listed: DataFrame) -> DataFrame:
+def by_board(listed: DataFrame, *, large: bool | None = None) -> DataFrame:
     """Mainboard against small-company listings."""
     figures = gain_figures("listed_count", "mean_gain", "median_gain", "hit_rate")
-    return summarize(_with_board(listed), ["board"], figures)
+    return summarize(_with_board(listed), ["board"], figures, large=large)
 
 
 def tail_risk_by_board(listed: DataFrame) -> DataFrame:
@@ -98,20 +108,20 @@ def tail_risk_by_board(listed: DataFrame) -> DataFrame:
     return summarize(_with_board(listed), ["board"], figures)
 
 
-def by_price_bucket(listed: DataFrame, cuts: Sequence[float] = PRICE_CUTS) -> DataFrame:
+def by_price_bucket(listed: DataFrame, cuts: Sequence[float] = PRICE_CUTS, *, large: bool | None = None) -> DataFrame:
     """Gains per range of issue price. A range includes its upper edge; prices of zero are left out."""
     labels = [f"₹{low}-{high}" for low, high in pairwise((0, *cuts))] + [f"₹{cuts[-1]}+"]
     price = F.col("issue_price")
     bucketed = listed.where(price > 0).withColumn("bucket_no", bucket_number(price, cuts, cut_goes_below=True))
     figures = gain_figures("listed_count", "mean_gain", "median_gain")
     label = F.element_at(F.lit(labels), F.col("bucket_no")).alias("bucket_label")
-    return summarize(bucketed, ["bucket_no"], figures).select("bucket_no", label, *figures)
+    return summarize(bucketed, ["bucket_no"], figures, large=large).select("bucket_no", label, *figures)
 
 
-def by_month(listed: DataFrame) -> DataFrame:
+def by_month(listed: DataFrame, *, large: bool | None = None) -> DataFrame:
     """Count and median gain for all twelve months of opening; an empty month has zeros."""
     opened = listed.where(F.col("start_date").isNotNull()).withColumn("ipo_month", F.month("start_date"))
-    stats = summarize(opened, ["ipo_month"], gain_figures("listed_count", "median_gain"))
+    stats = summarize(opened, ["ipo_month"], gain_figures("listed_count", "median_gain"), large=large)
     month = F.col("id").cast("int")
     months = listed.sparkSession.range(1, 13, numPartitions=1).select(
         month.alias("ipo_month"), F.monthname(F.make_date(F.lit(2000), month, F.lit(1))).alias("month_name")
@@ -119,14 +129,14 @@ def by_month(listed: DataFrame) -> DataFrame:
     return months.join(stats, "ipo_month", "left").fillna(0)
 
 
-def top_registrars(listed: DataFrame, count: int = 8) -> DataFrame:
+def top_registrars(listed: DataFrame, count: int = 8, *, large: bool | None = None) -> DataFrame:
     """Gains of the registrars with the most listings. They are ranked first, so only their medians are needed."""
     named = listed.where(F.col("registrar").isNotNull()).select(
         registrar_name(F.col("registrar")).alias("registrar_name"), "day_gain"
     )
     leaders = top_rows(named.groupBy("registrar_name").count(), [-F.col("count"), "registrar_name"], count)
     figures = gain_figures("listed_count", "mean_gain", "median_gain", "hit_rate")
-    stats = summarize(attach(named, leaders, ["registrar_name"]), ["registrar_name", "place"], figures)
+    stats = summarize(attach(named, leaders, ["registrar_name"]), ["registrar_name", "place"], figures, large=large)
     short_name = F.substring("registrar_name", 1, SHORT_NAME_LENGTH).alias("short_name")
     return stats.select("registrar_name", "place", short_name, *figures)
 

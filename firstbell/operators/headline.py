@@ -28,7 +28,7 @@ def best_and_worst(listed: DataFrame) -> DataFrame:
     return summarize(listed, [], _extremes())
 
 
-def headline_figures(equity: DataFrame) -> DataFrame:
+def headline_figures(equity: DataFrame, *, large: bool | None = None) -> DataFrame:
     """One row about the equity offerings; the figures on gains cover those that have listed."""
     gain = F.col("day_gain")
     mainboard_gain, sme_gain = (F.when(board(F.col("security_type")) == name, gain) for name in (MAINBOARD, SME_BOARD))
@@ -44,7 +44,7 @@ def headline_figures(equity: DataFrame) -> DataFrame:
         "mainboard_mean_gain": F.avg(mainboard_gain),
         "sme_mean_gain": F.avg(sme_gain),
     }
-    return summarize(equity, [], figures)
+    return summarize(equity, [], figures, large=large)
 
 
 def _percent(value: float | None, number_format: str = ".2f") -> str | None:

@@ -9,6 +9,7 @@ from firstbell.operators.joins import lookup
 from firstbell.operators.ordering import first_per_key, with_row_number
 from firstbell.operators.rows import nans_to_nulls
 from firstbell.schemas import MERGED_COLUMNS, RETURN_COLUMNS
+from firstbell.scratch import checkpoint
 
 # What makes a row of a new batch the same offering as a stored row.
 MATCH_KEY = ("symbol", "start_date")
@@ -34,12 +35,12 @@ def changes_from_batch(offerings: DataFrame, batch: DataFrame) -> DataFrame:
 
     The batch's last word on an offering counts. An updated row keeps its returns only while the issue price
     and listing date they were computed from stand. Inserted rows are numbered on from the greatest stored
-    ``issue_seq``, in the batch's order.
+    ``issue_seq``, in the batch's order. ``offerings`` is read once, and only in the columns that decide these things.
     """
     latest = first_per_key(batch.where(_can_match()), MATCH_KEY, [F.desc("issue_seq")])
-    stored = nans_to_nulls(offerings.where(_can_match())).select(
-        *MATCH_KEY, F.struct("issue_seq", "issue_price", "listing_date", *RETURN_COLUMNS).alias("stored")
-    )
+    compared = ("issue_seq", "issue_price", "listing_date", *RETURN_COLUMNS)
+    standing = checkpoint(offerings.select(*MATCH_KEY, *compared))
+    stored = nans_to_nulls(standing.where(_can_match())).select(*MATCH_KEY, F.struct(*compared).alias("stored"))
 
     same_price = F.col("issue_price").eqNullSafe(F.col("stored.issue_price"))
     same_listing = F.col("listing_date").eqNullSafe(F.col("stored.listing_date"))
@@ -50,7 +51,7 @@ def changes_from_batch(offerings: DataFrame, batch: DataFrame) -> DataFrame:
         *(F.when(same_price & same_listing, F.col("stored")[name]).alias(name) for name in RETURN_COLUMNS),
     )
     unmatched = latest.join(stored.select(*MATCH_KEY).distinct(), list(MATCH_KEY), "left_anti")
-    greatest = offerings.agg(F.max("issue_seq")).first()[0] or 0
+    greatest = standing.agg(F.max("issue_seq")).first()[0] or 0
     inserted = with_row_number(unmatched, ["issue_seq"]).select(
         F.lit("inserted").alias("action"), (F.col("row_no") + greatest).alias("issue_seq"), *MERGED_COLUMNS
     )

@@ -43,19 +43,27 @@ def median_of(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
+def is_large(rows: DataFrame, max_values: int = MAX_VALUES_IN_MEMORY) -> bool:
+    """Whether a group of these rows might be too long to gather in one task."""
+    return has_more_rows_than(rows, max_values)
+
+
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],
     figures: Mapping[str, Column | Quantile],
     max_values: int = MAX_VALUES_IN_MEMORY,
+    *,
+    large: bool | None = None,
 ) -> DataFrame:
     """One row per group with the named figures: ordinary aggregates, and exact quantiles of double columns.
 
     No task holds more than about ``max_values`` values per group and quantile. ``rows`` must hold no NaN. It is
-    scanned more than once, so checkpoint it first if it is costly to compute.
+    scanned more than once, so checkpoint it first if it is costly to compute. ``large`` saves one of the scans: it is
+    what :func:`is_large` says of ``rows``, or of any table that holds all their values.
     """
     quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
-    if quantiles and has_more_rows_than(rows, max_values):
+    if quantiles and (is_large(rows, max_values) if large is None else large):
         rows = _with_brackets(rows, keys, quantiles, max_values)
         exact = {name: _within_bracket(quantile, *_bracket_of(name)) for name, quantile in quantiles.items()}
     else:
@@ -91,7 +99,7 @@ def _with_brackets(
         return pin(groups.agg(narrower.alias("_brackets"), F.count("*").alias("_size")))
 
     brackets = sketch(rows.withColumn("_brackets", F.struct(*(whole_line.alias(name) for name in quantiles))))
-    values_left = brackets.agg(F.max("_size")).first()[0] / _NARROWING
+    values_left = (brackets.agg(F.max("_size")).first()[0] or 0) / _NARROWING
     while values_left > max_values:
         brackets = sketch(attach(rows, brackets, keys))
         values_left /= _NARROWING

@@ -53,10 +53,10 @@ def correlations(listed: DataFrame, metrics: Sequence[str] = METRICS) -> DataFra
     return listed.dropna(subset=list(metrics)).agg(entries.alias("entries")).select(F.inline("entries"))
 
 
-def subscription_by_year(listed: DataFrame) -> DataFrame:
+def subscription_by_year(listed: DataFrame, *, large: bool | None = None) -> DataFrame:
     """Each year's median subscription per investor class. The cap applies to the median, not to its inputs."""
     medians = {f"{prefix}_median": median_of(f"{prefix}_subscription") for prefix in ("qib", "nii", "rii")}
-    yearly = summarize(with_year(_subscribed(listed)), ["ipo_year"], medians)
+    yearly = summarize(with_year(_subscribed(listed)), ["ipo_year"], medians, large=large)
     return yearly.withColumns({name: clip(F.col(name), high=CLASS_SUBSCRIPTION_CAP) for name in medians})
 
 

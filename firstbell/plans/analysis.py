@@ -1,4 +1,7 @@
-"""Jobs that analyse first-day gains. Each returns the table behind a chart; :func:`analysis_report` writes them all."""
+"""Jobs that analyse first-day gains. Each returns the table behind a chart; :func:`analysis_report` writes them all.
+
+Through ``known``, the report hands a job's operator the results that several charts have in common.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -9,6 +12,7 @@ from firstbell.concurrency import run_together
 from firstbell.operators import distributions, gains, headline, populations, price_paths, relationships, trends
 from firstbell.operators.joins import pin
 from firstbell.operators.price_windows import WINDOW_DAYS
+from firstbell.operators.quantiles import is_large
 from firstbell.scratch import scratch_folder
 from firstbell.sources.output import JobOutput
 from firstbell.sources.tables import read_table
@@ -22,29 +26,29 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return populations.listed(read_table(spark, data_dir, "offerings"))
 
 
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_summary(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Sum up each year's listings: count, mean and median gain, hit rate, best and worst."""
-    return gains.yearly_summary(_listed(spark, data_dir))
+    return gains.yearly_summary(_listed(spark, data_dir), **known)
 
 
-def gain_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_by_year(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Set each year's mean first-day gain beside its median."""
-    return gains.yearly_summary(_listed(spark, data_dir), "listed_count", "mean_gain", "median_gain")
+    return gains.yearly_summary(_listed(spark, data_dir), "listed_count", "mean_gain", "median_gain", **known)
 
 
-def hit_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_rate_by_year(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Give the percent of each year's listings that closed their first day above the issue price."""
-    return gains.yearly_summary(_listed(spark, data_dir), "listed_count", "hit_rate")
+    return gains.yearly_summary(_listed(spark, data_dir), "listed_count", "hit_rate", **known)
 
 
-def gain_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_overview(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Sum up the first-day gains of all listings in one row."""
-    return gains.overview(_listed(spark, data_dir))
+    return gains.overview(_listed(spark, data_dir), **known)
 
 
-def gain_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_by_period(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Sum up the first-day gains of each year and of all years together, with the percent of losses."""
-    return gains.by_period(_listed(spark, data_dir))
+    return gains.by_period(_listed(spark, data_dir), **known)
 
 
 def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +56,9 @@ def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.volume_by_year(_equity(spark, data_dir))
 
 
-def gain_histogram_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_histogram_clipped(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Count all first-day gains in 60 bins, after clipping them to between -100 and 300 percent."""
-    return distributions.clipped_histogram(_listed(spark, data_dir))
+    return distributions.clipped_histogram(_listed(spark, data_dir), **known)
 
 
 def gain_histogram_zoomed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +66,14 @@ def gain_histogram_zoomed(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.zoomed_histogram(_listed(spark, data_dir))
 
 
-def gain_box_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_box_by_year(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Describe each year's box plot of the first-day gains from -100 to 200 percent."""
-    return distributions.boxes_by_year(_listed(spark, data_dir))
+    return distributions.boxes_by_year(_listed(spark, data_dir), **known)
 
 
-def gain_outliers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_outliers_by_year(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Name the offerings that lie beyond the whiskers of their year's box plot."""
-    return distributions.outliers_by_year(_listed(spark, data_dir))
+    return distributions.outliers_by_year(_listed(spark, data_dir), **known)
 
 
 def approx_gain_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +86,9 @@ def security_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.by_security_type(_listed(spark, data_dir))
 
 
-def board_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_comparison(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Set the mainboard's gains and hit rate against those of small companies."""
-    return gains.by_board(_listed(spark, data_dir))
+    return gains.by_board(_listed(spark, data_dir), **known)
 
 
 def board_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +96,9 @@ def board_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.tail_risk_by_board(_listed(spark, data_dir))
 
 
-def subscription_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_by_year(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Show how heavily each investor class oversubscribed the median offering of each year."""
-    return relationships.subscription_by_year(_listed(spark, data_dir))
+    return relationships.subscription_by_year(_listed(spark, data_dir), **known)
 
 
 def gain_by_demand_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +106,9 @@ def gain_by_demand_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.gain_by_demand(_listed(spark, data_dir))
 
 
-def price_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_bucket_stats(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Show whether cheap shares list better than dear ones, in seven ranges of issue price."""
-    return gains.by_price_bucket(_listed(spark, data_dir))
+    return gains.by_price_bucket(_listed(spark, data_dir), **known)
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +116,9 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.correlations(_listed(spark, data_dir))
 
 
-def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_seasonality(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Count the listings that opened in each calendar month and give their median gain."""
-    return gains.by_month(_listed(spark, data_dir))
+    return gains.by_month(_listed(spark, data_dir), **known)
 
 
 def subscription_gain_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,35 +161,35 @@ def top_bottom_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.top_and_bottom(_listed(spark, data_dir))
 
 
-def top_registrars(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_registrars(spark: SparkSession, data_dir: str, **known) -> DataFrame:
     """Show how the listings of the eight busiest registrars fared."""
-    return gains.top_registrars(_listed(spark, data_dir))
-
-
-_CHARTS = (
-    yearly_summary,
-    gain_overview,
-    gain_by_period,
-    expanding_mean_gain,
-    rolling_mean_gain,
-    metric_correlations,
-    top_registrars,
-    gain_box_by_year,
-    gain_outliers_by_year,
-    gain_histogram_clipped,
-    gain_histogram_zoomed,
-    volume_by_year,
-    gain_by_year,
-    hit_rate_by_year,
-    subscription_gain_points,
-    day_week_points,
-    top_bottom_gains,
-    security_type_stats,
-    subscription_by_year,
-    price_bucket_stats,
-    monthly_seasonality,
-    board_comparison,
-)
+    return gains.top_registrars(_listed(spark, data_dir), **known)
+
+
+# The charts beside gain_by_period, each with the shared results that it takes over.
+_CHARTS = {
+    yearly_summary: ["periods"],
+    gain_overview: ["periods"],
+    expanding_mean_gain: [],
+    rolling_mean_gain: [],
+    metric_correlations: [],
+    top_registrars: ["large"],
+    gain_box_by_year: ["quartiles"],
+    gain_outliers_by_year: ["quartiles"],
+    gain_histogram_clipped: ["large"],
+    gain_histogram_zoomed: [],
+    volume_by_year: [],
+    gain_by_year: ["periods"],
+    hit_rate_by_year: ["periods"],
+    subscription_gain_points: [],
+    day_week_points: [],
+    top_bottom_gains: [],
+    security_type_stats: [],
+    subscription_by_year: ["large"],
+    price_bucket_stats: ["large"],
+    monthly_seasonality: ["large"],
+    board_comparison: ["large"],
+}
 
 _CHARTED_COLUMNS = (
     "issue_seq",
@@ -200,24 +204,44 @@ _CHARTED_COLUMNS = (
 )
 
 
+def _shared_results(spark: SparkSession, data_dir: str) -> dict:
+    """What several charts need. Both tables have a row per year, so the periods are written as a single file."""
+    listed = _listed(spark, data_dir)
+    large = is_large(listed)
+    periods, quartiles = run_together(
+        spark,
+        [
+            lambda: pin(gain_by_period(spark, data_dir, large=large)),
+            lambda: pin(distributions.box_quartiles(listed, large=large)),
+        ],
+    )
+    return {"large": large, "periods": periods.coalesce(1), "quartiles": quartiles}
+
+
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every chart's table under ``charts`` and the summary as JSON, and return the summary's figures.
 
     The offerings are read once, into a narrow copy that all charts share. They therefore agree with each other
-    even if the table is updated meanwhile.
+    even if the table is updated meanwhile. The copy's size, its figures per period and its quartiles are each worked
+    out once for all the charts that need them.
     """
     output = JobOutput(spark, output_dir)
 
-    def write_chart(chart: Callable[[SparkSession, str], DataFrame], source_dir: str) -> None:
-        chart(spark, source_dir).write.mode("overwrite").parquet(output.chart_folder(chart.__name__).path)
+    def write_table(name: str, table: DataFrame) -> None:
+        table.write.mode("overwrite").parquet(output.chart_folder(name).path)
+
+    def write_chart(chart: Callable[..., DataFrame], source_dir: str, shared: dict) -> None:
+        write_table(chart.__name__, chart(spark, source_dir, **{name: shared[name] for name in _CHARTS[chart]}))
 
     with scratch_folder(spark) as snapshot:
         _equity(spark, data_dir).select(*_CHARTED_COLUMNS).write.parquet((snapshot / "offerings.parquet").path)
+        shared = _shared_results(spark, snapshot.path)
         figures, *_ = run_together(
             spark,
             [
-                lambda: pin(headline.headline_figures(_equity(spark, snapshot.path))),
-                *(partial(write_chart, chart, snapshot.path) for chart in _CHARTS),
+                lambda: pin(headline.headline_figures(_equity(spark, snapshot.path), large=shared["large"])),
+                lambda: write_table(gain_by_period.__name__, shared["periods"]),
+                *(partial(write_chart, chart, snapshot.path, shared) for chart in _CHARTS),
             ],
         )
     output.report_figures("summary", headline.summary_report(figures.first()))

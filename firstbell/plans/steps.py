@@ -45,7 +45,9 @@ def upsert_batch(output: JobOutput, offerings: StoredTable, batch: DataFrame) ->
 
 def fill_from_history(output: JobOutput, offerings: StoredTable, prices: DataFrame, window_days: int) -> None:
     """Give the offerings that are pending now their returns from the price history."""
-    _write_found(output, offerings, returns.find_in_history(populations.pending(offerings.read()), prices, window_days))
+    # The search reads these rows four times, and every read of the table would apply its change sets again.
+    pending = checkpoint(populations.pending(offerings.read()))
+    _write_found(output, offerings, returns.find_in_history(pending, prices, window_days))
 
 
 def fill_from_responses(output: JobOutput, offerings: StoredTable, triaged: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Jobs of several stages, against the statements of the single jobs run one after another."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -122,3 +123,19 @@ def test_the_report_is_published_before_and_after_a_refresh(request, spark, tabl
     assert_same_rows(end_to_end.refresh_and_republish(spark, data_dir, out), expected)
     for chart in ("yearly_summary", "gain_overview"):
         assert_same_rows(spark.read.parquet(f"{out}/charts/{chart}"), stated(current, chart))
+
+
+def test_a_refresh_counts_repeated_offerings_and_those_without_symbol_or_year(spark, tables):
+    listing = {"security_type": "EQ", "ipo_year": 2024, "listing_date": date(2024, 2, 20), "issue_price": 10.0}
+    repeated = {**listing, "issue_seq": 9, "symbol": "B", "day_gain": -10.0}
+    close = {"series": "EQ", "trade_date": date(2024, 2, 20), "close_price": 15.0}
+    data_dir = tables(
+        offerings=[{**listing, "symbol": "A", "ipo_year": None}, listing, repeated, repeated],
+        prices=[{**close, "symbol": "A"}, close],
+        issues_raw=[{"symbol": "A"}],
+        bids_raw=[],
+    )
+    year = ("2024", 2, -10.0, -10.0, 0.0, 100.0, -10.0, -10.0)
+    overall = ("all", 3, 10.0, -10.0, 100 / 3, 200 / 3, 50.0, -10.0)
+    expected = [(run_no, *row) for run_no in (1, 2) for row in (year, overall)]
+    assert_same_rows(end_to_end.refresh_and_republish(spark, data_dir), expected)

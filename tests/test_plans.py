@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from firstbell.operators.merging import merge_offerings
+from firstbell.plans import steps
 from firstbell.plans.catalog import all_jobs
 from firstbell.sources.output import JobOutput
-from firstbell.sources.tables import read_table
+from firstbell.sources.tables import read_table, standing_offerings
 from firstbell.streaming.closes import ListingReturns
 from tests.support import final_plan, plans_run_by
 
@@ -89,6 +91,28 @@ def test_a_batch_of_closes_broadcasts_neither_offerings_nor_their_stored_returns
     assert set(joins) == {("SortMergeJoin", "Inner"), ("SortMergeJoin", "LeftOuter")}
 
 
+def scans_of(path: str, plans: str) -> int:
+    return len([line for line in plans.splitlines() if "FileScan" in line and path in line])
+
+
+def test_the_charts_of_a_report_share_their_scans(all_plans):
+    assert 0 < scans_of("firstbell-scratch", all_plans("analysis_report")) <= 27
+
+
+def test_each_step_of_a_refresh_reads_the_stored_table_once(spark, small_dir, out, settings):
+    settings({"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"})
+    output = JobOutput(spark, out)
+    table = standing_offerings(output, small_dir)
+    issues, bids, prices = (read_table(spark, small_dir, name) for name in ("issues_raw", "bids_raw", "prices"))
+
+    def upsert_and_fill():
+        changes = steps.upsert_batch(output, table, merge_offerings(issues, bids))
+        steps.fill_from_history(output, table, prices, 15)
+        return changes
+
+    assert scans_of(table.data_folders()[0].name, plans_run_by(spark, upsert_and_fill)) == 2
+
+
 def test_estimating_medians_shuffles_no_feature_rows(all_plans):
     text = all_plans("approx_feature_medians")
     (sketching,) = [plan for plan in text.split("== Physical Plan ==") if "qib_subscription" in plan]
