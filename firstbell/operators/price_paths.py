Halve the shuffle of post_listing_price_path

Symptom: post_listing_price_path shuffled 206 MB for 0.06 GB of input.
Evidence: Spelling out each listing window day by day turned 195,712 rows into 4,596,896 before a shuffle (79 MB). Every path value was then shuffled three times (32 MB) to find the medians.
Fix: A window now stays one row and joins its prices by symbol and stretch of the calendar, in a partitioning that the next step reuses. Totals per band of values locate each median, so only that band is sorted. Medians stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 750 s, shuffle 2.52 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 327 -> 206 MB; at 6 GB of input CPU 3343 -> 2533 s, shuffle 16.39 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 654 -> 394 MB; with hot keys, at 1 GB of input CPU 902 -> 739 s, shuffle 2.33 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 352 -> 197 MB.

@@ -1,11 +1,11 @@
 """What became of new listings on each later trading day, measured against their own first close."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstbell.functions.market import MAIN_SERIES, SME_SERIES, board
 from firstbell.functions.numbers import finite
-from firstbell.operators.joins import attach, lookup, maybe_among
+from firstbell.operators.joins import attach, lookup, maybe_among, pin
 from firstbell.operators.ordering import with_running_totals
 from firstbell.operators.price_windows import WINDOW_DAYS, with_day_record
 from firstbell.scratch import checkpoint
@@ -13,6 +13,9 @@ from firstbell.scratch import checkpoint
 _SHARE = ("symbol", "series")
 _POINT = ("board", "day_no")
 
+# Values within about this share of each other form a band. The width affects the work only, never a result.
+_BAND_WIDTH = 0.02
+
 
 def by_board(equity: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Per board and trading day from 1: the offerings that reach it, and their value if day 1's close is 100.
@@ -48,18 +51,41 @@ def _histories(listings: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _weighted_figures(values: DataFrame) -> DataFrame:
-    """The exact median lies where the running weight of a point's sorted values passes half of the whole."""
+    """The exact median lies where the running weight of a point's sorted values passes half of the whole.
+
+    Totals per band of values tell in which band that happens, so only the values of that band are shuffled and sorted.
+    """
     weight, count = F.col("weight"), F.col("offering_count")
-    sums = (F.sum(name).alias(name) for name in ("weight", "better"))
-    distinct = checkpoint(values.groupBy(*_POINT, "value").agg(*sums))
-    ranked = with_running_totals(distinct, ["value"], {"reached": weight}, _POINT)
-    sized = attach(ranked, distinct.groupBy(*_POINT).agg(F.sum(weight).alias("offering_count")), _POINT)
+    banded = checkpoint(values).withColumn("band", F.floor(F.log1p("value") / _BAND_WIDTH))
+    points = pin(_point_totals(banded))
+    middle = attach(banded, points, _POINT).where(F.col("band").between(F.col("low_band"), F.col("high_band")))
+    distinct = checkpoint(middle.groupBy(*_POINT, "value").agg(F.sum(weight).alias("weight")))
+    ranked = attach(with_running_totals(distinct, ["value"], {"reached": weight}, _POINT), points, _POINT)
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("reached") >= rank, F.col("value")))
+    low, high = _at_middle("value", F.col("weight_below") + F.col("reached"))
+    figures = ranked.groupBy(*_POINT, count, "mean_value", "better_pct").agg(((low + high) / 2).alias("median_value"))
+    return figures.select(*_POINT, count, "mean_value", "median_value", "better_pct")
 
-    return sized.groupBy(*_POINT, count).agg(
-        (F.sum(F.col("value") * weight) / count).alias("mean_value"),
-        ((value_at(count / 2) + value_at((count + 1) / 2)) / 2).alias("median_value"),
+
+def _point_totals(banded: DataFrame) -> DataFrame:
+    """Each point's figures but the median, the bands of its two middle values, and the weight below those bands."""
+    weight, count, reached = F.col("weight"), F.col("offering_count"), F.col("reached")
+    sums = (F.sum(name).alias(name) for name in ("weight", "better"))
+    bands = banded.groupBy(*_POINT, "band").agg(*sums, F.sum(F.col("value") * weight).alias("value_sum"))
+    # A point has a limited number of bands, however many offerings reach it.
+    point = Window.partitionBy(*_POINT)
+    running = {"offering_count": F.sum(weight).over(point), "reached": F.sum(weight).over(point.orderBy("band"))}
+    low, high = _at_middle("band", reached)
+    return bands.withColumns(running).groupBy(*_POINT, count).agg(
+        (F.sum("value_sum") / count).alias("mean_value"),
         (100 * F.sum("better") / count).alias("better_pct"),
+        low.alias("low_band"),
+        high.alias("high_band"),
+        F.sum(F.when(reached < count / 2, weight).otherwise(0)).alias("weight_below"),
     )
+
+
+def _at_middle(name: str, reached: Column) -> tuple[Column, Column]:
+    """Two aggregates: an ascending column where the weight ``reached`` first covers either middle rank."""
+    count = F.col("offering_count")
+    return tuple(F.min(F.when(reached >= rank, F.col(name))) for rank in (count / 2, (count + 1) / 2))

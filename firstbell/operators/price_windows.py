@@ -5,9 +5,10 @@ symbol cannot pile up:
 
 * Only the dates from the first window to the last are read, and a Bloom filter drops the symbols and months that no
   window needs as they are scanned.
-* Each window is spelt out day by day, which makes the range join an equi-join on symbol, series and day.
-* Each day's prices are cut down to the few that can matter before they are shuffled, and the join reuses that
-  shuffle. However often a symbol is polled, a window meets at most five of its prices per day and series.
+* The calendar is cut into stretches a few windows long, which makes the range join an equi-join on symbol and
+  stretch. A window is shuffled as one row, and is compared with the days of one stretch only.
+* Each day's prices are cut down to the few that can matter before they are shuffled. However often a symbol is
+  polled, a window meets at most five of its prices per day and series.
 * Windows are made distinct, so offerings that repeat one add no work.
 """
 
@@ -30,6 +31,12 @@ WINDOW_KEY = ("symbol", "listing_date", "wanted_series")
 _TRADING_DAY = ("symbol", "series", "trade_date")
 _RECORD_ORDER = ("is_fallback", "trade_date", "price_seq")
 
+# A stretch is as long as this many windows. Longer ones copy fewer days to the stretch before, but compare more.
+_WINDOWS_PER_STRETCH = 8
+# The column that names a stretch, by its first day.
+_STRETCH = "first_trade_date"
+_PLACED_WINDOW = (*WINDOW_KEY, _STRETCH)
+
 
 def with_wanted_series(offerings: DataFrame) -> DataFrame:
     """Complete the window key of each offering."""
@@ -52,8 +59,28 @@ def _in_either_series(windows: DataFrame) -> DataFrame:
     return windows.withColumn("series", F.explode(F.array_distinct(F.array("wanted_series", F.lit(MAIN_SERIES)))))
 
 
-def _join_by_day(windows: DataFrame, closes: DataFrame, window_days: int) -> DataFrame:
-    """Pair each window with the closes of its days, always by a sort-merge join.
+def _join_by_day(windows: DataFrame, daily: DataFrame, window_days: int) -> DataFrame:
+    """Pair distinct windows with the few rows of each of their days, in the wanted and in the main series.
+
+    A window belongs to the stretch of the calendar in which it starts. A day goes to its own stretch and, if windows
+    reach it from the one before, to that one too. All pairs of a window therefore lie in one partition, and grouping
+    them by ``_PLACED_WINDOW`` takes no shuffle. Both sides grow with the input, so neither is broadcast.
+    """
+    length = _WINDOWS_PER_STRETCH * (window_days + 1)
+    day, listing = F.col("trade_date"), F.col("listing_date")
+
+    def stretch(date: Column) -> Column:
+        return F.date_sub(date, F.pmod(F.unix_date(date), F.lit(length)))
+
+    reached_from = F.array_distinct(F.array(stretch(day), stretch(F.date_sub(day, window_days))))
+    placed = windows.withColumn(_STRETCH, stretch(listing)).hint("merge")
+    pairs = placed.join(daily.withColumn(_STRETCH, F.explode(reached_from)), ["symbol", _STRETCH])
+    in_series = F.col("series").isin(F.col("wanted_series"), MAIN_SERIES)
+    return pairs.where(in_series & day.between(listing, F.date_add(listing, window_days)))
+
+
+def _join_every_close(windows: DataFrame, closes: DataFrame, window_days: int) -> DataFrame:
+    """Pair windows with the closes of their days. Either may repeat at will, so the day is part of the join key.
 
     Spark's size estimate does not count the rows that ``explode`` adds. Left to choose, it takes the days for as few
     as the windows, and gathers them all in one process to broadcast them.
@@ -65,7 +92,7 @@ def _join_by_day(windows: DataFrame, closes: DataFrame, window_days: int) -> Dat
 
 def _with_window_row(offerings: DataFrame, per_window: DataFrame, how: str = "left") -> DataFrame:
     """Give each offering its window's row. Neither side is broadcast: both are far larger in memory than on disk."""
-    return lookup(offerings, per_window.hint("merge"), WINDOW_KEY, how)
+    return lookup(offerings, per_window.drop(_STRETCH).hint("merge"), WINDOW_KEY, how)
 
 
 def _relevant_closes(offerings: DataFrame, prices: DataFrame, window_days: int) -> DataFrame:
@@ -92,14 +119,14 @@ def _relevant_closes(offerings: DataFrame, prices: DataFrame, window_days: int)
 
 
 def _candidates(offerings: DataFrame, daily: DataFrame, window_days: int) -> DataFrame:
-    joined = _join_by_day(_in_either_series(_windows(offerings)), daily, window_days)
+    joined = _join_by_day(_windows(offerings), daily, window_days)
     return joined.withColumn("is_fallback", F.col("series") != F.col("wanted_series"))
 
 
 def _leading(offerings: DataFrame, prices: DataFrame, count: int, window_days: int) -> DataFrame:
     """The first ``count`` closes of each window, those of the wanted series ahead of the others."""
     daily = first_per_key(_relevant_closes(offerings, prices, window_days), _TRADING_DAY, ["price_seq"], count)
-    return first_per_key(_candidates(offerings, daily, window_days), WINDOW_KEY, _RECORD_ORDER, count)
+    return first_per_key(_candidates(offerings, daily, window_days), _PLACED_WINDOW, _RECORD_ORDER, count)
 
 
 def _record(price_seq: Column, close_price: Column) -> Column:
@@ -123,7 +150,7 @@ def with_first_records(offerings: DataFrame, prices: DataFrame, window_days: int
     keyed = with_wanted_series(offerings)
     records = F.sort_array(F.collect_list(_record(F.col("price_seq"), F.col("close_price")))).alias("records")
     firsts = _leading(keyed, prices, WEEK_RECORDS, window_days)
-    return _with_window_row(keyed, firsts.groupBy(*WINDOW_KEY).agg(records))
+    return _with_window_row(keyed, firsts.groupBy(*_PLACED_WINDOW).agg(records))
 
 
 def _daily_tallies(closes: DataFrame) -> DataFrame:
@@ -143,7 +170,7 @@ def with_tallies(offerings: DataFrame, prices: DataFrame, window_days: int = WIN
     days = _candidates(keyed, _daily_tallies(_relevant_closes(keyed, prices, window_days)), window_days)
     records = F.transform("firsts", lambda close: _record(close["price_seq"], close["close_price"]))
     fallback_count = F.when(F.col("is_fallback"), F.col("count")).otherwise(0)
-    tallies = days.groupBy(*WINDOW_KEY).agg(
+    tallies = days.groupBy(*_PLACED_WINDOW).agg(
         _first_week(F.flatten(F.collect_list(records))).alias("records"),
         F.sum(F.col("count") - fallback_count).alias("wanted_count"),
         F.sum(fallback_count).alias("fallback_count"),
@@ -170,7 +197,7 @@ def window_prices(pending: DataFrame, prices: DataFrame, window_days: int = WIND
     keyed = with_wanted_series(pending).select("issue_seq", *WINDOW_KEY)
     closes = checkpoint(_relevant_closes(keyed, prices, window_days))
     sme_days = closes.where(F.col("series") == SME_SERIES).select(*_TRADING_DAY).distinct()
-    traded = _join_by_day(_windows(keyed).withColumn("series", F.col("wanted_series")), sme_days, window_days)
-    chosen = _with_window_row(keyed, traded.select(*WINDOW_KEY, "series").distinct()).fillna({"series": MAIN_SERIES})
-    paired = _join_by_day(chosen, closes, window_days)
+    traded = _join_by_day(_windows(keyed), sme_days, window_days).select(*_PLACED_WINDOW, "series")
+    chosen = _with_window_row(keyed, traded.distinct()).fillna({"series": MAIN_SERIES})
+    paired = _join_every_close(chosen, closes, window_days)
     return paired.select("issue_seq", "price_seq", "series", "trade_date", "close_price")

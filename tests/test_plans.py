@@ -77,6 +77,12 @@ def test_windows_and_their_days_are_not_broadcast_however_few_they_seem(all_plan
     assert set(joins) == {("SortMergeJoin", "trade_date"), ("SortMergeJoin", "listing_date")}
 
 
+def test_a_window_is_shuffled_as_one_row_and_its_prices_stay_where_they_were_joined(all_plans):
+    text = all_plans("post_listing_price_path")
+    assert "offset#" not in text
+    assert len(re.findall(r"- Exchange hashpartitioning\(symbol#\d+, listing_date#", text)) == 1
+
+
 def test_a_batch_of_closes_broadcasts_neither_offerings_nor_their_stored_returns(spark, small_dir, out, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.ui.explainMode": "simple"})
     job = ListingReturns(JobOutput(spark, out), read_table(spark, small_dir, "offerings"))
