@@ -5,7 +5,10 @@ cannot know. Each *piece* of a file is therefore followed under both assumptions
 row per piece, then tells which assumption held.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firstbell.files import Location
@@ -16,6 +19,10 @@ from firstbell.scratch import checkpoint
 _PIECE = ("file_id", "piece")
 _STARTS = {"outside": False, "inside": True}
 
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# With Spark's usual 128 MB per task, this lets a task open about a thousand files at most.
+_OPEN_COST = "128k"
+
 
 def land_and_read(files: DataFrame, folder: Location) -> DataFrame:
     """Write each ``csv_text`` as a file of its own into a new folder, and return the lines of those files.
@@ -46,7 +53,8 @@ def read_lines(files: Location) -> DataFrame:
 
 def records_of(lines: DataFrame) -> DataFrame:
     """Each file's ``record`` texts with a ``record_no`` from 0. Blank lines between records are skipped."""
-    followed = checkpoint(_followed(lines))
+    with _small_files_packed(lines.sparkSession):
+        followed = checkpoint(_followed(lines))
     placed = attach(followed, _piece_starts(followed), _PIECE)
     actual = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
     ends_record = ~actual["in_quotes"]
@@ -61,6 +69,22 @@ def records_of(lines: DataFrame) -> DataFrame:
     return numbered.groupBy("file_id", "record_no").agg(F.array_join(in_order["line"], "\n").alias("record"))
 
 
+@contextmanager
+def _small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Let a task read more small files, within the same limit on its bytes. A session's own setting is respected.
+
+    Spark counts each file as 4 MB more than it is, so on files of a few KB a task costs more to start than to run.
+    """
+    by_default = spark.conf.get(_OPEN_COST_SETTING, None) is None
+    if by_default:
+        spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+    try:
+        yield
+    finally:
+        if by_default:
+            spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def _is_blank() -> Column:
     return F.col("line").isin("", "\r")
 

@@ -8,6 +8,8 @@ from datetime import date, datetime
 from itertools import cycle
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from firstbell.files import Location
 from firstbell.functions.text import PLACEHOLDERS
 from firstbell.plans import analysis, csv_exchange
@@ -109,6 +111,35 @@ def test_one_file_is_read_in_many_pieces_although_its_fields_hold_line_breaks(sp
     assert_same_rows(imported, [(number, *row) for number, row in enumerate([['5" pipe', "x"], *cells], start=1)])
 
 
+def test_small_files_share_tasks_unless_the_session_sets_its_own_cost_of_opening(spark, tmp_path, settings):
+    cores, open_cost = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
+    for number in range(20 * cores):
+        (tmp_path / f"{number}.csv").write_text("Symbol\n")
+    settings({"spark.sql.files.maxPartitionBytes": "8m"})
+
+    def reading_tasks() -> int:
+        lines = csv_records.read_lines(Location(spark, tmp_path))
+        tasks = csv_records.records_of(lines.withColumn("line", F.spark_partition_id().cast("string")))
+        assert tasks.count() == 20 * cores
+        return tasks.select("record").distinct().count()
+
+    assert reading_tasks() <= 2 * cores
+    assert spark.conf.get(open_cost, None) is None
+    spark.conf.set(open_cost, "8m")
+    try:
+        assert reading_tasks() == 20 * cores
+        assert spark.conf.get(open_cost) == "8m"
+    finally:
+        spark.conf.unset(open_cost)
+
+
+def test_null_and_blank_texts_give_nothing_and_files_of_one_id_are_read_as_one(spark, tables):
+    texts = [(1, None), (2, ""), (3, "\n\r\n"), (4, "Symbol\nA"), (4, "Symbol\nA"), (None, "Symbol\nB")]
+    data_dir = tables(offering_files=[{"file_id": file_id, "csv_text": text} for file_id, text in texts])
+    offerings = csv_exchange.read_offerings_csv(spark, data_dir).select("file_id", "symbol")
+    assert_same_rows(offerings, [(4, "A"), (4, "Symbol"), (4, "A"), (None, "B")])
+
+
 def test_awkward_values_survive_the_export(spark, tables):
     texts = ['a,"b"', '"', '""', "\\", 'x\\"', "1\n2", "1\r\n2", "1\r2\r", " padded\t", " ", "वस्त्र ₹", "#", "NA"]
     numbers = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, -12345678.123456789]
